@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run inside the JVM."""
+"""Column expressions. All are built from Spark's own functions and run inside the JVM.
+
+The longer ones are written as SQL and take their operands as SQL too, which is usually just a
+column name. SQL reaches the JVM in one call, whereas every ``Column`` operation costs a dozen.
+"""

@@ -10,33 +10,38 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from formbook.functions.sql import literal
+
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _BLANK_LINES = r"(?:[ \t]*+\r?\n)*+"
 _BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
-_RECORD = (
+_NEXT_RECORD = literal(
     rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}(?![ \t]*+\z)({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 )
+_NEXT_FIELD = literal(rf"\G({_FIELD}),")
+_OUTER_QUOTES = literal(r'\A"|"\z')
 
 
-def csv_records(content: Column) -> Column:
+def csv_records(content: str) -> Column:
     """All records of a file, header included, without lines of nothing but spaces and tabs."""
-    return F.regexp_extract_all(content, F.lit(_RECORD), 1)
+    return F.expr(f"regexp_extract_all({content}, {_NEXT_RECORD})")
 
 
-def first_csv_record(content: Column) -> Column:
+def first_csv_record(content: str) -> Column:
     """The first record of a file, or empty text if it has none."""
-    return F.coalesce(F.regexp_extract(content, _RECORD, 1), F.lit(""))
+    return F.expr(f"coalesce(regexp_extract({content}, {_NEXT_RECORD}), '')")
 
 
-def csv_fields(record: Column) -> Column:
+def csv_fields(record: str) -> Column:
     """The unquoted fields of one record."""
-    fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(fields, _unquote)).otherwise(
-        F.split(record, ",")
-    )
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)
+    return F.expr(f"""
+        CASE
+            WHEN NOT contains({record}, '"') THEN split({record}, ',')
+            ELSE transform(
+                regexp_extract_all({record} || ',', {_NEXT_FIELD}),
+                field -> if(
+                    startswith(field, '"'),
+                    replace(regexp_replace(field, {_OUTER_QUOTES}, ''), '""', '"'),
+                    field))
+        END""")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def day_of(name: str) -> Column:
     """The calendar day of a timestamp column."""
-    return F.col(name).try_cast("date")
+    return F.expr(f"try_cast({name} AS date)")
 
 
 def month_of(name: str) -> Column:

@@ -1,7 +1,10 @@
 """Read hand-typed text as typed values.
 
-Every parser ignores case and surrounding Unicode white space, and gives null for text that it
-cannot read. None of them raises, whether or not ANSI mode is on.
+Every parser takes a text column by name, ignores case and surrounding Unicode white space, and
+gives null for text that it cannot read. None of them raises, whether or not ANSI mode is on.
+
+Nearly all input is spelled in one of a few ways. Those are recognized by plain comparison, and only
+the rest is matched against regular expressions, which cost several times as much.
 """
 
 from __future__ import annotations
@@ -12,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from formbook.functions.sql import literal, literals
+
 # Accepted spellings of the overtime flag and of the knockout rounds.
 TRUE_WORDS = ("YES", "Y", "1", "OT", "O/T", "T", "TRUE")
 FALSE_WORDS = ("NO", "N", "0", "F", "FALSE")
@@ -19,95 +24,121 @@ SEMIFINAL_WORDS = ("SF", "SEMIFINAL", "SEMI-FINAL")
 FINAL_WORDS = ("FINAL", "F")
 KNOCKOUT_WORDS = SEMIFINAL_WORDS + FINAL_WORDS
 
+_COMMON_COUNTS = literals(map(str, range(32)))
+_PLAIN_COUNT = literal(r"\A[0-9]{1,18}\z")
 _NUMERAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:e[+-]?[0-9]++)?"
+
+_PLAIN_DATE = literal(r"\A20[0-9]{2}-[0-9]{2}-[0-9]{2}\z")
 # 1678 to 2261: the years that a nanosecond timestamp holds, so exports load in any dataframe tool.
-_YEAR = r"(?:2[01][0-9]{2}|1[7-9][0-9]{2}|167[89]|16[89][0-9]|22[0-5][0-9]|226[01])"
+_YEAR = r"(?:167[89]|16[89][0-9]|1[7-9][0-9]{2}|2[01][0-9]{2}|22[0-5][0-9]|226[01])"
 _TIME = r"(?:[01][0-9]|2[0-3]):[0-5][0-9](?::[0-5][0-9])?"
 _DATE = rf"{_YEAR}-[0-9]{{1,2}}-[0-9]{{1,2}}(?:[ T]{_TIME})?"
 
 
 def _padded(pattern: str) -> str:
-    return rf"(?iU)\A\s*+({pattern})\s*+\z"
+    return literal(rf"(?iU)\A\s*+({pattern})\s*+\z")
+
 
+def _spells(raw: str, words: Sequence[str]) -> str:
+    return f"{raw} RLIKE {_padded('|'.join(map(re.escape, words)))}" if words else "false"
 
-def is_blank(raw: Column) -> Column:
+
+def is_blank(raw: str) -> Column:
     """Whether the text is empty or nothing but white space."""
-    return raw.rlike(_padded(""))
+    return F.expr(_spells(raw, [""]))
 
 
-def is_one_of(raw: Column, words: Sequence[str]) -> Column:
+def is_one_of(raw: str, words: Sequence[str]) -> Column:
     """Whether the text is one of ``words``."""
-    return raw.rlike(_padded("|".join(map(re.escape, words)))) if words else F.lit(False)
+    return F.expr(_spells(raw, words))
 
 
-def _initial(raw: Column, first: str, second: str) -> Column:
-    return F.when(raw.rlike(rf"(?iU)\A\s*+{first}"), first).when(
-        raw.rlike(rf"(?iU)\A\s*+{second}"), second
-    )
+def _initial(raw: str, letters: str) -> Column:
+    plain = (f"WHEN startswith({raw}, '{letter}') THEN '{letter}'" for letter in letters)
+    loose = (rf"WHEN {raw} RLIKE r'(?iU)\A\s*+{letter}' THEN '{letter}'" for letter in letters)
+    return F.expr(f"CASE {' '.join(plain)} {' '.join(loose)} END")
 
 
-def parse_result(raw: Column) -> Column:
+def parse_result(raw: str) -> Column:
     """``W`` or ``L``, by the first letter."""
-    return _initial(raw, "W", "L")
+    return _initial(raw, "WL")
 
 
-def parse_venue(raw: Column) -> Column:
+def parse_venue(raw: str) -> Column:
     """``H`` or ``A``, by the first letter."""
-    return _initial(raw, "H", "A")
+    return _initial(raw, "HA")
 
 
-def parse_flag(raw: Column) -> Column:
+def parse_flag(raw: str) -> Column:
     """True or false for the accepted spellings of yes and no."""
-    return F.when(is_one_of(raw, FALSE_WORDS), False).when(is_one_of(raw, TRUE_WORDS), True)
 
+    def common(words: Sequence[str]) -> str:
+        return literals(case(word) for word in words for case in (str.upper, str.lower, str.title))
+
+    return F.expr(f"""
+        CASE
+            WHEN {raw} IN ({common(FALSE_WORDS)}) THEN false
+            WHEN {raw} IN ({common(TRUE_WORDS)}) OR {_spells(raw, TRUE_WORDS)} THEN true
+            WHEN {_spells(raw, FALSE_WORDS)} THEN false
+        END""")
 
-def parse_phase(raw: Column, knockout_rounds: Sequence[str] = KNOCKOUT_WORDS) -> Column:
+
+def parse_phase(raw: str, knockout_rounds: Sequence[str] = KNOCKOUT_WORDS) -> Column:
     """``Knockout`` for one of ``knockout_rounds``, and ``Group`` for anything else, even null."""
-    return F.when(is_one_of(raw, knockout_rounds), "Knockout").otherwise("Group")
+    return F.expr(f"if({_spells(raw, knockout_rounds)}, 'Knockout', 'Group')")
 
 
-def parse_date(raw: Column, other_formats: Sequence[str] = ()) -> Column:
+def parse_date(raw: str, other_formats: Sequence[str] = ()) -> Column:
     """A year-month-day with an optional time of day, as a timestamp without zone.
 
     ``other_formats`` are Spark datetime patterns, tried in turn on text of any other form.
     """
-    text = F.replace(F.regexp_extract(raw, _padded(_DATE), 1), F.lit("t"), F.lit("T"))
-    others = [
-        F.try_to_timestamp(F.trim(raw), F.lit(pattern)).cast("timestamp_ntz")
-        for pattern in other_formats
-    ]
-    return F.coalesce(text.try_cast("timestamp_ntz"), *others)
+    bare = f"replace(regexp_extract({raw}, {_padded(_DATE)}), 't', 'T')"
+    others = [f"try_to_timestamp(trim({raw}), {literal(pattern)})" for pattern in other_formats]
+    return F.expr(f"""
+        CASE
+            WHEN {raw} RLIKE {_PLAIN_DATE} THEN try_cast({raw} AS timestamp_ntz)
+            WHEN {raw} RLIKE {_padded(_DATE)} THEN try_cast({bare} AS timestamp_ntz)
+            ELSE cast(coalesce({", ".join([*others, "NULL"])}) AS timestamp_ntz)
+        END""")
 
 
-def parse_count(raw: Column) -> Column:
+def parse_count(raw: str) -> Column:
     """A decimal numeral whose value is whole and fits 64 bits, such as ``5``, ``5.0`` or ``1e2``.
 
-    Plain digits, which are nearly all of the input, are cast directly. Any other numeral is whole
-    exactly when rounding it keeps its significant digits, a test that needs no floating point.
+    A numeral is whole exactly when rounding it keeps its significant digits, a test that needs no
+    floating point. Its size is checked first, as rounding would spell out a huge exponent.
+
+    That rare case sits in a lambda, which Spark leaves out of generated code. Inlined for every
+    count of a row, it would make a method too large for the JVM to compile.
     """
-    numeral = F.regexp_extract(raw, _padded(_NUMERAL), 1)
-    digits = F.btrim(F.regexp_replace(raw, r"(?is)e.*|[^0-9]", ""), F.lit("0"))
-    rounded = numeral.try_cast("decimal(19, 0)")
-    return (
-        F.when(raw.rlike(r"\A[0-9]{1,18}\z"), raw.cast("long"))
-        .when(numeral == "", None)
-        .when(digits == "", 0)
-        # Rounding a numeral with a huge negative exponent would spell out all of its zeros.
-        .when(F.abs(numeral.try_cast("double")) < 1, None)
-        .when(digits == F.btrim(rounded.cast("string"), F.lit("-0")), rounded.try_cast("long"))
-    )
-
-
-def parse_number(raw: Column) -> Column:
+    digits = "btrim(regexp_replace(numeral, '(?i)e.*|[^0-9]', ''), '0')"
+    rounded = "try_cast(numeral AS decimal(19, 0))"
+    return F.expr(f"""
+        CASE
+            WHEN {raw} IN ({_COMMON_COUNTS}) OR {raw} RLIKE {_PLAIN_COUNT} THEN bigint({raw})
+            WHEN {raw} IS NOT NULL THEN transform(
+                array(regexp_extract({raw}, {_padded(_NUMERAL)})),
+                numeral -> CASE
+                    WHEN numeral = '' THEN NULL
+                    WHEN {digits} = '' THEN 0
+                    WHEN abs(try_cast(numeral AS double)) < 1 THEN NULL
+                    WHEN abs(try_cast(numeral AS double)) > 1e19 THEN NULL
+                    WHEN {digits} = btrim(string({rounded}), '-0') THEN try_cast({rounded} AS bigint)
+                END)[0]
+        END""")
+
+
+def parse_number(raw: str) -> Column:
     """A finite decimal numeral, as a double."""
-    return finite(F.regexp_extract(raw, _padded(_NUMERAL), 1).try_cast("double"))
+    return finite(f"try_cast(regexp_extract({raw}, {_padded(_NUMERAL)}) AS double)")
 
 
-def is_finite(value: Column) -> Column:
+def is_finite(value: str) -> Column:
     """False for NaN and the infinities; Spark orders NaN above every other number."""
-    return (value > float("-inf")) & (value < float("inf"))
+    return F.expr(f"{value} > double('-inf') AND {value} < double('inf')")
 
 
-def finite(value: Column) -> Column:
+def finite(value: str) -> Column:
     """The value, with NaN and the infinities turned into null."""
-    return F.when(is_finite(value), value)
+    return F.when(is_finite(value), F.expr(value))

@@ -1,4 +1,8 @@
-"""Expressions and aggregates over the ``result`` and ``p_win_pre`` columns of a match table."""
+"""Expressions and aggregates over the ``result`` and ``p_win_pre`` columns of a match table.
+
+Rating forecasts have three places, so they are added up in thousandths. Sums of those whole numbers
+are exact, and the same in whatever order Spark adds them.
+"""
 
 from __future__ import annotations
 
@@ -7,86 +11,77 @@ from pyspark.sql import functions as F
 
 from formbook.functions.rounding import round_scaled
 
-UNKNOWN = "Unknown"
-
 
 def or_unknown(name: str) -> Column:
     """The text column ``name``, with ``Unknown`` in place of null."""
-    return F.coalesce(F.col(name), F.lit(UNKNOWN)).alias(name)
+    return F.expr(f"coalesce({name}, 'Unknown') AS {name}")
 
 
 def is_win() -> Column:
-    return F.col("result") == "W"
+    return F.expr("result = 'W'")
 
 
 def is_loss() -> Column:
-    return F.col("result") == "L"
+    return F.expr("result = 'L'")
 
 
 def has_result() -> Column:
-    return F.col("result").isNotNull()
+    return F.expr("result IS NOT NULL")
 
 
 def outcome() -> Column:
     """1 for a win, 0 for a loss and null without a result."""
-    return is_win().cast("double")
+    return F.expr("double(result = 'W')")
 
 
 def is_favored_loss() -> Column:
     """Lost although the forecast was above one half. Never null."""
-    return F.coalesce(is_loss() & (F.col("p_win_pre") > 0.5), F.lit(False))
+    return F.expr("(result = 'L' AND p_win_pre > 0.5d) IS TRUE")
 
 
 def is_underdog_win() -> Column:
     """Won although the forecast was below one half. Never null."""
-    return F.coalesce(is_win() & (F.col("p_win_pre") < 0.5), F.lit(False))
-
-
-def thousandths(probability: Column) -> Column:
-    """A probability times 1000.
-
-    Rating forecasts have three places, so they become whole numbers. Sums of those are exact, and
-    the same in whatever order Spark adds them.
-    """
-    return probability * 1000
+    return F.expr("(result = 'W' AND p_win_pre < 0.5d) IS TRUE")
 
 
 def surprise() -> Column:
     """The outcome minus its forecast."""
-    return (thousandths(outcome()) - thousandths(F.col("p_win_pre"))) / 1000
+    return F.expr("(double(result = 'W') * 1000 - p_win_pre * 1000) / 1000")
+
+
+def row_count(name: str) -> Column:
+    """Aggregate: all rows, as the column ``name``."""
+    return F.expr(f"count(*) AS {name}")
 
 
 def games() -> Column:
     """Aggregate: the rows that have a result."""
-    return F.count("result").alias("games")
+    return F.expr("count(result) AS games")
 
 
 def wins() -> Column:
-    return F.count_if(is_win()).alias("wins")
+    return F.expr("count_if(result = 'W') AS wins")
 
 
 def losses() -> Column:
-    return F.count_if(is_loss()).alias("losses")
+    return F.expr("count_if(result = 'L') AS losses")
 
 
 def total(name: str) -> Column:
     """Aggregate: the sum of a count, 0 if all are missing and null only if it overflows."""
-    return F.try_sum(F.coalesce(F.col(name), F.lit(0))).alias(name)
+    return F.expr(f"try_sum(coalesce({name}, 0)) AS {name}")
 
 
 def total_of_totals(name: str) -> Column:
     """Aggregate: the sum of several ``total`` values, null if it or any of them overflowed."""
-    return F.when(F.count(name) == F.count("*"), F.try_sum(name)).alias(name)
+    return F.expr(f"if(count({name}) = count(*), try_sum({name}), NULL) AS {name}")
 
 
-def expected_wins(counted: Column | None = None) -> Column:
-    """Aggregate: the sum of the forecasts, of the ``counted`` rows only if that is given."""
-    forecast = thousandths(F.col("p_win_pre"))
-    if counted is not None:
-        forecast = F.when(counted, forecast).otherwise(0.0)
-    return (F.sum(forecast) / 1000).alias("exp_wins")
+def expected_wins() -> Column:
+    """Aggregate: the sum of the forecasts of the rows that have a result."""
+    return F.expr("sum(if(result IS NULL, 0, p_win_pre * 1000)) / 1000 AS exp_wins")
 
 
 def win_rate(out_of: str = "games") -> Column:
     """``wins`` as a share of the column ``out_of``, to three places; 0 when that is 0."""
-    return F.coalesce(round_scaled(F.try_divide("wins", out_of), 3), F.lit(0.0))
+    return round_scaled(f"coalesce(try_divide(wins, {out_of}), 0)", 3)

@@ -1,4 +1,4 @@
-"""The three ways in which report figures are rounded.
+"""The three ways in which report figures are rounded. Each takes a SQL expression.
 
 All send halves to the even neighbour, unlike Spark's ``round``. They differ in what counts as a
 half: 1/80 is 0.0125 on paper but slightly more as a double, so to three places it becomes 0.013
@@ -14,27 +14,34 @@ from pyspark.sql import functions as F
 _RELIABLE_PLACES = 13
 
 
-def round_scaled(value: Column, places: int) -> Column:
+def round_scaled(value: str, places: int) -> Column:
     """Multiply by a power of ten, round and divide back, as NumPy does."""
-    return F.rint(value * 10.0**places) / 10.0**places
+    return F.expr(f"rint(({value}) * 1e{places}) / 1e{places}")
 
 
-def round_binary(value: Column, places: int) -> Column:
+def round_binary(value: str, places: int) -> Column:
     """Round the exact binary value of the double, as Python's ``round`` does.
 
     Scaling can itself round onto a half. The part that it lost is recovered exactly by splitting
     the value into a short head and a tail (Dekker's product), and its sign breaks the tie.
     """
-    scale = 10.0**places
-    scaled = value * scale
-    head = value.cast("float").cast("double")
-    lost = (head * scale - scaled) + (value - head) * scale
-    nudge = F.when(F.abs(scaled % 1.0) == 0.5, F.signum(lost) / 4).otherwise(0.0)
-    return F.rint(scaled + nudge) / scale
+    scale = f"1e{places}"
+    scaled, head = f"({value}) * {scale}", f"double(float({value}))"
+    lost = f"({head} * {scale} - {scaled}) + (({value}) - {head}) * {scale}"
+    nudge = f"if(abs({scaled} % 1) = 0.5d, signum({lost}) / 4, 0)"
+    return F.expr(f"rint({scaled} + {nudge}) / {scale}")
 
 
-def round_decimal(value: Column, places: int) -> Column:
+def round_decimal(value: str, places: int) -> Column:
     """Round the decimal number that a computed double stands for, ignoring its last-bit noise."""
-    units = F.rint(value * 10.0**_RELIABLE_PLACES)
+    return F.expr(f"{_decimal_units(value, places)} / 1e{places}")
+
+
+def percent(share: str, places: int) -> Column:
+    """A share times 100, rounded like ``round_decimal``."""
+    return F.expr(f"{_decimal_units(share, places + 2)} / 1e{places}")
+
+
+def _decimal_units(value: str, places: int) -> str:
     # Adding zero turns the negative zero of a small negative value into a plain one.
-    return F.rint(units / 10.0 ** (_RELIABLE_PLACES - places)) / 10.0**places + 0.0
+    return f"(rint(rint(({value}) * 1e{_RELIABLE_PLACES}) / 1e{_RELIABLE_PLACES - places}) + 0)"

@@ -18,12 +18,12 @@ EDIT_KINDS = ("upsert", "delete")
 
 
 def _is_valid_edit() -> Column:
-    return F.coalesce(is_one_of(F.col("edit_kind"), EDIT_KINDS), F.lit(False))
+    return F.coalesce(is_one_of("edit_kind", EDIT_KINDS), F.lit(False))
 
 
 def latest_edits(edits: DataFrame) -> DataFrame:
     """The latest valid edit of each match, with ``deleted`` in place of its kind."""
-    deleted = is_one_of(F.col("edit_kind"), ["delete"]).alias("deleted")
+    deleted = is_one_of("edit_kind", ["delete"]).alias("deleted")
     edit = F.struct("edited_at", "edit_id", deleted, "team_id", *RAW_COLUMNS)
     latest = edits.where(_is_valid_edit()).groupBy("match_id").agg(F.max(edit).alias("edit"))
     return latest.select("match_id", "edit.*")

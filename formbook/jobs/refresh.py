@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.elo import DEFAULT_RULE, EloRule
+from formbook.functions.results import row_count
 from formbook.operators.cleaning import normalize
 from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
@@ -82,7 +83,7 @@ class RatingRefresher:
             join_null_safe(new.rows, earlier, ["team_id"])
             .groupBy("team_id")
             .agg(
-                F.count("*").alias("new_matches"),
+                row_count("new_matches"),
                 F.count_if(key < reached).alias("late_matches"),
                 F.max(F.greatest(key, reached)).alias("last"),
             )

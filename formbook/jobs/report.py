@@ -9,20 +9,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from formbook.concurrency import together
 from formbook.functions.elo import DEFAULT_RULE, EloRule
 from formbook.functions.parsing import parse_number
-from formbook.jobs.exports import export_blocks, export_matches, export_pages
+from formbook.functions.results import row_count
+from formbook.jobs.exports import SUMMARY_CSVS, export_blocks, export_matches, export_pages
+from formbook.jobs.ingest import ingest, open_logs
 from formbook.operators.cleaning import normalize
 from formbook.operators.form import FORM_MATCHES
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import final_ratings, rate
 from formbook.operators.summary import summarize
-from formbook.sources import filesystem
 from formbook.sources.artifacts import OutputFolder
-from formbook.sources.csv_files import load_csv_files
-from formbook.sources.schemas import TABLE_SCHEMAS
-from formbook.sources.uploads import LoadedLogs, load_uploads
 
 CALIBRATION_BINS_RANGE = (2, 50)
 
@@ -64,13 +61,17 @@ class ReportOptions:
 
 
 def run_report(
-    spark: SparkSession, source: str, folder: str, options: ReportOptions = ReportOptions()
+    spark: SparkSession,
+    source: str,
+    folder: str,
+    options: ReportOptions = ReportOptions(),
+    mixed_headers: bool = False,
 ) -> DataFrame:
     """Load, validate, clean, rate and summarize match logs, and write all artifacts to ``folder``.
 
-    ``source`` is a table of uploads if it ends in ``.parquet``, and otherwise CSV files. Those are
-    one team's log unless they have a ``team_id`` column. The matches are written first and all else
-    is derived from the written table, so logs are parsed and rated once.
+    ``source`` and ``mixed_headers`` are as for ``open_logs``. CSV files are one team's log unless
+    they have a ``team_id`` column. Each step starts from the table that the step before it wrote,
+    so logs are parsed once and rated once.
 
     Returns:
         One row per team with its headline figures and row counts, read from the artifacts.
@@ -78,19 +79,16 @@ def run_report(
     Raises:
         FileNotFoundError: If ``source`` does not exist. Nothing has been written by then.
     """
-    loaded, out = _load(spark, source), OutputFolder(folder)
-    by = ["team_id"] if "team_id" in loaded.matches.columns else []
-    log = MatchLog.of(normalize(loaded.matches), by, loaded.tiebreak)
+    out = OutputFolder(folder)
+    loaded = ingest(open_logs(spark, source, mixed_headers), out)
+    matches = normalize(loaded.matches)
+    log = MatchLog.of(matches, ["team_id"] if "team_id" in matches.columns else [], loaded.tiebreak)
     if options.use_elo:
-        log = rate(log, options.rule())
+        log = export_matches(rate(log, options.rule()), out)
     else:
-        supplied = parse_number(log.optional("p_win_pre", "string"))
-        log = log.with_rows(log.rows.withColumn("p_win_pre", supplied))
-
-    problems = {"quarantined_records": loaded.quarantined}
-    if loaded.rejected is not None:
-        problems["rejected_files"] = loaded.rejected
-    log, _ = together(spark, lambda: export_matches(log, out), lambda: export_blocks(problems, out))
+        supplied = parse_number("p_win_pre" if log.has("p_win_pre") else "NULL")
+        log = export_matches(log.with_rows(log.rows.withColumn("p_win_pre", supplied)), out)
+        out.empty_csv_if_present(spark, "ratings")
 
     summary = summarize(
         log,
@@ -100,24 +98,13 @@ def run_report(
         calibration_bins=options.calibration_bins,
         scout_recent=options.scout_recent,
     )
-    del summary["records"]
-    if not options.use_elo:
-        out.empty_csv_if_present(spark, "ratings")
-    written, _ = together(
-        spark, lambda: export_blocks(summary, out), lambda: export_pages(summary, log.by, out)
-    )
+    blocks = {name: summary[name] for name in summary if name != "records"}
+    written = export_blocks(blocks, out)
+    # Pages start from what was written, except where the CSV output leaves out the positions.
+    export_pages(written | {name: blocks[name] for name in SUMMARY_CSVS}, log.by, out)
     return _overview(log.rows, written)
 
 
-def _load(spark: SparkSession, source: str) -> LoadedLogs:
-    if not filesystem.glob(spark, source):
-        raise FileNotFoundError(f"input not found: {source}")
-    if source.rstrip("/").endswith(".parquet"):
-        uploads = spark.read.schema(TABLE_SCHEMAS["match_files"]).parquet(source)
-        return load_uploads(uploads, optional=["p_win_pre"])
-    return load_csv_files(spark, source)
-
-
 def _overview(matches: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:
     """Stack a few columns of each artifact and fold them per team, in place of many joins."""
     figures = {
@@ -135,7 +122,7 @@ def _overview(matches: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame
     parts = [matches.groupBy("team_id").agg(F.count_distinct("file_id").alias("files"))]
     parts += [written[name].select("team_id", *figures[name]) for name in figures if name in written]
     parts += [
-        written[name].groupBy("team_id").agg(F.count("*").alias(counts[name]))
+        written[name].groupBy("team_id").agg(row_count(counts[name]))
         for name in counts
         if name in written
     ]

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from formbook.functions.elo import MARGIN_MODES, EloRule
 from formbook.functions.probability import bin_index
-from formbook.functions.results import has_result
+from formbook.functions.results import has_result, row_count
 from formbook.jobs.report import CALIBRATION_BINS_RANGE, ReportOptions
-from formbook.operators.calibration import error_millionths, match_pairs, reported_brier
+from formbook.operators.calibration import ERROR_MILLIONTHS, match_pairs, reported_brier
 from formbook.operators.groups import Groups
 from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
@@ -55,7 +55,7 @@ def serve_requests(requests: DataFrame, log: MatchLog, folder: str) -> DataFrame
     wanted = log.rows.join(accepted.select("team_id").distinct(), "team_id", "left_semi")
     log = log.with_rows(checkpoint_table(wanted.select("team_id", *log.order, *RATING_INPUTS, "phase")))
     sizes = log.rows.groupBy("team_id").agg(
-        F.count("*").alias("games"),
+        row_count("games"),
         F.count_distinct("tournament_no").alias("tournament_rows"),
         F.count_distinct("phase").alias("phase_rows"),
     )
@@ -94,7 +94,7 @@ def _rating_figures(requests: DataFrame, log: MatchLog) -> DataFrame:
         .groupBy(*keys)
         .agg(
             current_rating(),
-            reported_brier(F.sum(error_millionths()), F.count("result")),
+            reported_brier(f"sum({ERROR_MILLIONTHS})", "count(result)"),
             F.collect_set(F.when(has_result(), F.col("p"))).alias("forecasts"),
         )
     )

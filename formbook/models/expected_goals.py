@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.elo import venue_sign
+from formbook.functions.results import row_count
 from formbook.models.newton import fit_cells, poisson
 from formbook.sources.artifacts import OutputFolder
 from formbook.sources.workspace import checkpoint_table
@@ -38,7 +39,7 @@ def fit_goal_model(usable: DataFrame) -> dict[str, float]:
     terms = _terms()
     cells = (
         usable.groupBy("shots_for", "home_or_away", "phase")
-        .agg(F.count("*").alias("matches"), F.sum("goals_for").alias("goals"))
+        .agg(row_count("matches"), F.sum("goals_for").alias("goals"))
         .select("matches", "goals", *terms.values())
     )
     table = np.array(sorted(cells.collect()), float).reshape(-1, len(cells.columns))
@@ -52,7 +53,7 @@ def finishing(usable: DataFrame, coefficients: dict[str, float]) -> DataFrame:
     return (
         usable.groupBy("team_id")
         .agg(
-            F.count("*").alias("matches"),
+            row_count("matches"),
             F.sum("goals_for").alias("goals"),
             F.sum(expected).alias("expected_goals"),
         )

@@ -6,21 +6,20 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.concurrency import map_concurrently
+from formbook.models.features import RATING_FEATURES, TEAM_FEATURES, match_features
 from formbook.models.win_model import (
-    RATING_FEATURES,
-    TEAM_FEATURES,
     ModelSettings,
     fit_win_model,
     forecast_scores,
-    match_features,
     with_model_forecast,
 )
 from formbook.operators.match_log import MatchLog
 from formbook.sources.stored_table import StoredTable
+from formbook.sources.workspace import checkpoint_table
 
 CANDIDATES = (
     ModelSettings("rating_only", RATING_FEATURES),
@@ -47,12 +46,12 @@ def run_experiment(
     beats the plain ratings: it is trained on all matches and saved under ``promoted/<experiment>``.
     The runs are added to ``recorded_runs`` under a new experiment number, and returned.
     """
-    spark, features = log.rows.sparkSession, match_features(log)
+    spark, features = log.rows.sparkSession, checkpoint_table(match_features(log))
 
     def backtest(trial: tuple[ModelSettings, date]) -> dict:
         settings, start = trial
-        model = fit_win_model(features.where(F.col("day") < start), settings)
-        tested = with_model_forecast(features.where(_quarter() == start), model)
+        model = fit_win_model(features.where(F.col("period") < start), settings)
+        tested = with_model_forecast(features.where(F.col("period") == start), model)
         return {
             "candidate": settings.name,
             "features": ",".join(settings.features),
@@ -75,10 +74,6 @@ def run_experiment(
     return record.append(spark.createDataFrame(rows, _RUNS_SCHEMA).repartition(1), experiment)
 
 
-def _quarter() -> Column:
-    return F.trunc("day", "quarter")
-
-
 def _last_quarters(features: DataFrame, count: int) -> list[date]:
-    played = features.where(F.isnotnull("won")).select(_quarter().alias("start")).distinct()
-    return sorted(row.start for row in played.orderBy(F.desc("start")).take(count))
+    played = features.where(F.isnotnull("won")).select("period").distinct()
+    return sorted(row.period for row in played.orderBy(F.desc("period")).take(count))

@@ -1,87 +1,142 @@
-"""Solve for one value per node of a two-sided graph, such as teams and their opponents.
+"""Solve for values of teams and opponents that each depend on those of the sides they met.
 
-A sweep updates one side from the other and then the reverse, with joins and aggregates. Sweeps
+A sweep updates the teams from the opponents and then the reverse, with joins and aggregates. Sweeps
 alone converge slowly when both sides can drift together, so each starts from the blend of earlier
 results that cancels their errors best (Anderson acceleration). Values stay in DataFrames; only a
 few inner products per sweep are collected.
+
+Opponent names are usually few. If they are measured to fit a broadcast, the meetings are
+partitioned by team once and no sweep shuffles them again; a team cannot be hot there, as it has a
+few meetings per name at most. Otherwise every join is a shuffle, whose hot keys Spark splits.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Mapping, Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.joins import BROADCAST_BYTES
+from formbook.operators.joins import BROADCAST_BYTES, join_null_safe
 from formbook.sources.workspace import checkpoint_table
 
-_HISTORY = 8
-# A broadcast row of one id and one value, with the overhead of its hash table.
-_BYTES_PER_NODE = 64
+_KEYS = ("team_id", "opponent")
+_TOTALS = ("games", "gained", "given")
+_HISTORY = 10
+# What a broadcast row takes besides its name: the values, and its place in the hash table.
+_BYTES_PER_ROW = 80
+
+_logger = logging.getLogger(__name__)
 
 
 def solve(
-    links: DataFrame, update: Column, tolerance: float = 1e-7, max_sweeps: int = 500
+    meetings: DataFrame,
+    updates: Mapping[str, str],
+    tolerance: float = 1e-7,
+    unit: float = 1.0,
+    max_sweeps: int = 500,
 ) -> DataFrame:
-    """Find the ``value`` of every ``node`` that ``update`` leaves unchanged, starting from zero.
+    """Find the values that ``updates`` leave unchanged, starting from zero.
 
     Args:
-        links: Rows from a ``node`` to an ``other`` node, both bigint, for both directions.
-            ``leads`` is true where the node is on the side that is updated first.
-        update: An aggregate over a node's links that gives its new value. It can use ``value``,
-            ``other_value`` and the other columns of the links.
-        tolerance: Stop when a sweep moves no value by more than this, relative to 1 plus its size.
+        meetings: A stored table of ``team_id``, ``opponent``, ``games``, the team's ``advantage``,
+            and what the team ``gained`` and has ``given``.
+        updates: For each value, a SQL aggregate over a side's meetings, seen from that side. It can
+            use the side's own values by name, and its rival's with the prefix ``other_``.
+        tolerance: Stop when no value moves by more than this share of its size plus ``unit``.
+
+    Returns:
+        A row per team and per opponent: its ``kind``, its id or name as ``entity``, its totals of
+        ``games``, ``gained`` and ``given``, and its values.
 
     Raises:
         RuntimeError: If the values have not settled after ``max_sweeps``.
     """
-    links = checkpoint_table(links)
-    nothing = F.array().cast("array<double>")
-    state = checkpoint_table(
-        links.select("node").distinct().withColumns({"results": nothing, "moves": nothing})
+    sides = checkpoint_table(
+        meetings.groupingSets([[key] for key in _KEYS], *_KEYS).agg(
+            *(F.sum(name).alias(name) for name in _TOTALS)
+        )
     )
-    fits_broadcast = state.count() * _BYTES_PER_NODE <= BROADCAST_BYTES
+    size = sides.agg(F.sum(F.octet_length("opponent") + _BYTES_PER_ROW)).first()[0] or 0
+    few_opponents = size <= BROADCAST_BYTES
+    if few_opponents:
+        meetings = meetings.repartition("team_id").sortWithinPartitions("team_id").persist()
 
-    def lookup(values: DataFrame, *names: str) -> DataFrame:
-        renamed = values.select("node", "value").toDF(*names)
-        return F.broadcast(renamed) if fits_broadcast else renamed
+    histories = [f"{name}_{kind}" for name in updates for kind in ("results", "moves")]
+    state = sides.withColumns(dict.fromkeys(histories, F.array().cast("array<double>")))
+    blend = _Blend()
+    try:
+        for _ in range(max_sweeps):
+            current = state.withColumns({name: blend.of(f"{name}_results") for name in updates})
+            state = checkpoint_table(_sweep(meetings, current, updates, few_opponents))
+            largest, *products = state.selectExpr(*_progress(list(updates), unit)).first()
+            _logger.info("values moved by up to %s of their size", largest)
+            if largest is None or largest <= tolerance:
+                return state.selectExpr(
+                    "if(opponent IS NULL, 'team', 'opponent') AS kind",
+                    "coalesce(opponent, string(team_id)) AS entity",
+                    *_TOTALS,
+                    *(f"{name}_results[0] AS {name}" for name in updates),
+                )
+            blend.record(products)
+    finally:
+        meetings.unpersist()
+    raise RuntimeError(f"values still move by {largest:.2g} after {max_sweeps} sweeps")
 
-    def updated(side: Column, own: DataFrame, others: DataFrame) -> DataFrame:
+
+def _sweep(
+    meetings: DataFrame, state: DataFrame, updates: Mapping[str, str], few_opponents: bool
+) -> DataFrame:
+    """Put the new values, and how far they moved, at the front of every side's histories."""
+
+    def look_up(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+        if not few_opponents:
+            return join_null_safe(rows, values, [key], "inner")
+        return rows.join(values.hint("broadcast" if key == "opponent" else "merge"), key)
+
+    def updated(seen: DataFrame, own: DataFrame, rivals: DataFrame) -> DataFrame:
+        key, rival_key = own.columns[0], rivals.columns[0]
+        rivals = rivals.toDF(rival_key, *(f"other_{name}" for name in updates))
         return (
-            links.where(side)
-            .join(lookup(others, "other", "other_value"), "other")
-            .join(lookup(own, "node", "value"), "node")
-            .groupBy("node", "value")
-            .agg(update.alias("result"))
-            .select("node", F.col("result").alias("value"))
+            look_up(look_up(seen, rivals, rival_key), own, key)
+            .groupBy(key)
+            .agg(*(F.expr(f"{update} AS new_{name}") for name, update in updates.items()))
         )
 
-    blend = _Blend()
-    for _ in range(max_sweeps):
-        current = state.withColumn("value", blend.of(F.col("results")))
-        leading = updated(F.col("leads"), current, current)
-        swept = leading.union(updated(~F.col("leads"), current, leading))
-        result = F.col("result")
-        state = checkpoint_table(
-            current.join(lookup(swept, "node", "result"), "node").select(
-                "node",
-                _remember("results", result),
-                _remember("moves", result - F.col("value")),
-            )
-        )
-        move = F.col("moves")[0]
-        largest, *products = state.agg(
-            F.max(F.abs(move) / (1 + F.abs(F.col("results")[0]))),
-            *(F.sum(move * F.get("moves", age)) for age in range(_HISTORY)),
-        ).first()
-        if largest is None or largest <= tolerance:
-            return state.select("node", F.col("results")[0].alias("value"))
-        blend.record(products)
-    raise RuntimeError(f"values still move by {largest:.2g} after {max_sweeps} sweeps")
+    teams, opponents = state.where("opponent IS NULL"), state.where("opponent IS NOT NULL")
+    opponent_values = opponents.select("opponent", *updates)
+    mirrored = meetings.selectExpr(
+        *_KEYS, "games", "-advantage AS advantage", "given AS gained", "gained AS given"
+    )
+    new_teams = updated(meetings, teams.select("team_id", *updates), opponent_values)
+    new_opponents = updated(mirrored, opponent_values, new_teams)
+    newest = {"results": "new_{0}", "moves": "new_{0} - {0}"}
+    histories = [
+        f"slice(array({value.format(name)}) || {name}_{kind}, 1, {_HISTORY}) AS {name}_{kind}"
+        for name in updates
+        for kind, value in newest.items()
+    ]
+    return (
+        look_up(new_teams, teams, "team_id")
+        .unionByName(new_opponents.join(opponents, "opponent"))
+        .selectExpr(*_KEYS, *_TOTALS, *histories)
+    )
 
 
-def _remember(history: str, newest: Column) -> Column:
-    return F.slice(F.concat(F.array(newest), history), 1, _HISTORY).alias(history)
+def _progress(names: Sequence[str], unit: float) -> list[str]:
+    """Aggregates: the largest relative move, and the newest moves times those of each age."""
+    moved = (f"try_divide(abs({name}_moves[0]), abs({name}_results[0]) + {unit})" for name in names)
+    # The opponents' values determine those of the teams, so only their moves steer the blend.
+    products = (
+        " + ".join(f"{name}_moves[0] * get({name}_moves, {age})" for name in names)
+        for age in range(_HISTORY)
+    )
+    return [
+        f"max(greatest(0d, {', '.join(moved)}))",
+        *(f"sum(if(opponent IS NULL, 0, games) * ({product}))" for product in products),
+    ]
 
 
 class _Blend:
@@ -90,21 +145,23 @@ class _Blend:
     def __init__(self) -> None:
         self._products = np.zeros((0, 0))
 
-    def record(self, products: list[float]) -> None:
+    def record(self, products: Sequence[float]) -> None:
         """Take the inner products of the newest move with itself and with the earlier ones."""
+        best = self._products.diagonal().min(initial=np.inf)
         # A blend that made things worse is not built upon; the next sweep is a plain one.
-        worse = len(self._products) > 0 and products[0] > 4 * self._products.diagonal().min()
-        size = 1 if worse else min(len(self._products) + 1, _HISTORY)
+        size = min(len(self._products) + 1, _HISTORY) if 0 < products[0] < 4 * best else 1
         grown = np.empty((size, size))
         grown[1:, 1:] = self._products[: size - 1, : size - 1]
         grown[0, :] = grown[:, 0] = products[:size]
         self._products = grown
 
-    def of(self, results: Column) -> Column:
-        """The blended value of a node, given its latest results."""
+    def of(self, results: str) -> Column:
+        """The blended value of a side, given the column of its latest results."""
+        if len(self._products) < 2:
+            return F.expr(f"coalesce(get({results}, 0), 0)")
         lengths = np.sqrt(self._products.diagonal())
         cosines = self._products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
         weights = np.linalg.solve(cosines, 1 / lengths) / lengths
-        shares = F.lit((weights / weights.sum()).tolist()).cast("array<double>")
-        terms = F.zip_with(results, shares, lambda result, share: result * share)
-        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + F.coalesce(term, F.lit(0.0)))
+        shares = ", ".join(f"{share:.17e}" for share in weights / weights.sum())
+        terms = f"zip_with({results}, array({shares}), (result, share) -> result * share)"
+        return F.expr(f"aggregate({terms}, 0d, (total, term) -> total + coalesce(term, 0))")

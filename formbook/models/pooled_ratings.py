@@ -11,45 +11,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.elo import DEFAULT_RULE, POINTS_PER_LOG_ODDS, EloRule
-from formbook.functions.probability import logistic
-from formbook.functions.results import losses, wins
+from formbook.functions.results import losses, row_count, wins
 from formbook.models.fixed_point import solve
 from formbook.operators.match_log import MatchLog
 from formbook.operators.opponents import decided_games
-from formbook.sources.workspace import checkpoint
+from formbook.sources.workspace import checkpoint_table
 
 PLAUSIBLE_GOALS = (0, 99)
 
 
-def _meeting_graph(meetings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Number the entities, and give every meeting a link in each direction.
-
-    ``meetings`` has ``team_id``, ``opponent``, ``games``, the team's ``advantage``, and what each
-    side achieved as ``gained`` and ``given``. Links have the same from their node's point of view,
-    and entities have their totals.
-    """
-    team = F.struct(F.lit("team").alias("kind"), F.col("team_id").cast("string").alias("entity"))
-    opponent = F.struct(F.lit("opponent").alias("kind"), F.col("opponent").alias("entity"))
-    names = ("own", "rival", "advantage", "gained", "given")
-    views = (
-        (team, opponent, F.col("advantage"), F.col("gained"), F.col("given")),
-        (opponent, team, -F.col("advantage"), F.col("given"), F.col("gained")),
-    )
-    both = F.array(*(F.struct(*(value.alias(name) for value, name in zip(view, names))) for view in views))
-    directed = checkpoint(meetings).select("games", F.inline(both))
-    entities = checkpoint(
-        directed.groupBy("own")
-        .agg(*(F.sum(name).alias(name) for name in ("games", "gained", "given")))
-        .withColumn("node", F.monotonically_increasing_id())
-    )
-    nodes = entities.select("own", "node")
-    links = (
-        directed.join(nodes, "own")
-        .join(nodes.toDF("rival", "other"), "rival")
-        .withColumn("leads", F.col("own.kind") == "team")
-        .drop("own", "rival")
+def _meetings(
+    games: DataFrame, gained: Column, given: Column, advantage: Column | float = 0.0
+) -> DataFrame:
+    """Store the games of each team against each opponent, with two aggregates over them."""
+    return checkpoint_table(
+        games.groupBy("team_id", "opponent", F.lit(advantage).alias("advantage")).agg(
+            row_count("games"), gained.alias("gained"), given.alias("given")
+        )
     )
-    return entities.select("node", "own.*", "games", "gained", "given"), links
+
+
+def _mean(rows: DataFrame, name: str) -> Column:
+    return F.lit(rows.agg(F.avg(name)).first()[0]).cast("double")
 
 
 def common_scale_ratings(log: MatchLog, rule: EloRule = DEFAULT_RULE) -> DataFrame:
@@ -58,19 +41,14 @@ def common_scale_ratings(log: MatchLog, rule: EloRule = DEFAULT_RULE) -> DataFra
     Strengths, in log odds, maximize the likelihood of all results under a standard normal prior.
     """
     advantage = rule.advantage(F.col("home_or_away")) / POINTS_PER_LOG_ODDS
-    entities, links = _meeting_graph(
-        decided_games(log)
-        .groupBy("team_id", "opponent", advantage.alias("advantage"))
-        .agg(F.count("*").alias("games"), wins().alias("gained"), losses().alias("given"))
-    )
-    strength, played = F.col("value"), F.col("games")
-    p = logistic(strength - F.col("other_value") + F.col("advantage"))
-    newton = (F.sum(F.col("gained") - played * p) - strength) / (F.sum(played * p * (1 - p)) + 1)
+    p = "(1 / (1 + exp(other_strength - strength - advantage)))"
+    newton = f"(sum(gained - games * {p}) - max(strength)) / (sum(games * {p} * (1 - {p})) + 1)"
     # Shortened like this, a Newton step on the logistic loss can never overshoot.
-    strengths = solve(links, strength + F.signum(newton) * F.log1p(F.abs(newton)))
-    return entities.join(strengths, "node").select(
-        "kind", "entity", "games", (rule.start + strength * POINTS_PER_LOG_ODDS).alias("rating")
-    )
+    update = f"max(strength) + signum({newton}) * log1p(abs({newton}))"
+    sides = solve(_meetings(decided_games(log), wins(), losses(), advantage), {"strength": update})
+    # The best strengths average zero. Their common level is what sweeps are slowest to settle.
+    rating = rule.start + (F.col("strength") - _mean(sides, "strength")) * POINTS_PER_LOG_ODDS
+    return sides.select("kind", "entity", "games", rating.alias("rating"))
 
 
 def attack_and_defence(matches: DataFrame, shrinkage: float = 10.0) -> DataFrame:
@@ -79,69 +57,37 @@ def attack_and_defence(matches: DataFrame, shrinkage: float = 10.0) -> DataFrame
     Goals are modelled as the overall mean plus the scorer's attack plus the conceder's weakness,
     fitted by ridge regression. ``shrinkage`` acts like that many extra games of average play.
     """
-    entities, links = _meeting_graph(
+    games = (
         matches.where(F.isnotnull("opponent"))
         .where(F.col("goals_for").between(*PLAUSIBLE_GOALS))
         .where(F.col("goals_against").between(*PLAUSIBLE_GOALS))
-        .groupBy("team_id", "opponent")
-        .agg(
-            F.count("*").alias("games"),
-            F.lit(0.0).alias("advantage"),
-            F.sum("goals_for").alias("gained"),
-            F.sum("goals_against").alias("given"),
-        )
     )
-    mean = entities.agg(F.sum("gained") / F.sum("games")).first()[0] or 0.0
-
-    # Every entity is two nodes, and its attack is linked with the weakness of those it met.
-    def attack(name: str) -> Column:
-        return 2 * F.col(name)
-
-    def weakness(name: str) -> Column:
-        return 2 * F.col(name) + 1
-
-    scoring = links.select(attack("node"), weakness("other"), "leads", "games", "gained")
-    conceding = links.select(weakness("node"), attack("other"), "leads", "games", "given")
-    unexplained = F.col("goals") - F.col("games") * (mean + F.col("other_value"))
-    effects = solve(
-        scoring.union(conceding).toDF("node", "other", "leads", "games", "goals"),
-        F.sum(unexplained) / (F.sum("games") + shrinkage),
-    ).withColumn("value", mean + F.col("value"))
-    return (
-        entities.withColumns({"attack": attack("node"), "weakness": weakness("node")})
-        .join(effects.toDF("attack", "scores"), "attack")
-        .join(effects.toDF("weakness", "concedes"), "weakness")
-        .select("kind", "entity", "games", "scores", "concedes")
+    meetings = _meetings(games, F.sum("goals_for"), F.sum("goals_against"))
+    mean = meetings.selectExpr("sum(gained + given) / sum(2 * games)").first()[0] or 0.0
+
+    def effect(goals: str, rival: str) -> str:
+        return f"sum({goals} - games * ({mean:.17e} + other_{rival})) / (sum(games) + {shrinkage})"
+
+    updates = {"attack": effect("gained", "weakness"), "weakness": effect("given", "attack")}
+    return solve(meetings, updates).select(
+        "kind",
+        "entity",
+        "games",
+        (mean + F.col("attack")).alias("scores"),
+        (mean + F.col("weakness")).alias("concedes"),
     )
 
 
 def win_graph_scores(log: MatchLog, damping: float = 0.85) -> DataFrame:
     """PageRank over wins: every entity passes its score to those who beat it. Scores average 1.
 
-    What unbeaten entities spread over everyone only scales all scores alike. So it is left out of
-    the iteration, and the scores are scaled to their mean at the end.
+    The value solved for is an entity's score per loss, the prize for beating it once. What unbeaten
+    entities spread over everyone only scales all scores alike. So it is left out of the iteration,
+    and the scores are scaled to their mean at the end.
     """
-    entities, links = _meeting_graph(
-        decided_games(log)
-        .groupBy("team_id", "opponent")
-        .agg(
-            F.count("*").alias("games"),
-            F.lit(0.0).alias("advantage"),
-            wins().alias("gained"),
-            losses().alias("given"),
-        )
-    )
-    beaten = entities.select(F.col("node").alias("other"), F.col("given").alias("all_losses"))
-    share = F.coalesce(F.try_divide("gained", "all_losses"), F.lit(0.0)).alias("share")
-    scores = solve(
-        links.join(beaten, "other").select("node", "other", "leads", share),
-        1 - damping + damping * F.sum(F.col("share") * F.col("other_value")),
-    )
-    mean = scores.agg(F.avg("value")).first()[0] or 1.0
-    return entities.join(scores, "node").select(
-        "kind",
-        "entity",
-        F.col("gained").alias("wins"),
-        F.col("given").alias("losses"),
-        (F.col("value") / mean).alias("score"),
+    prize = f"(1 - {damping} + {damping} * sum(gained * other_prize)) / greatest(sum(given), 1)"
+    sides = solve(_meetings(decided_games(log), wins(), losses()), {"prize": prize}, unit=0.0)
+    scores = sides.selectExpr(
+        "kind", "entity", "gained AS wins", "given AS losses", "prize * greatest(given, 1) AS score"
     )
+    return scores.withColumn("score", F.col("score") / _mean(scores, "score"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from formbook.functions.probability import log_odds, logistic, squared_error
-from formbook.functions.results import thousandths
+from formbook.functions.results import row_count
 from formbook.models.newton import binomial, fit_cells
 from formbook.operators.calibration import binary_pairs
 from formbook.operators.joins import join_null_safe
@@ -29,8 +29,8 @@ def isotonic_mapping(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """The best non-decreasing ``calibrated_p`` for each forecast in thousandths, ``p_milli``."""
     histogram = (
         binary_pairs(pairs)
-        .groupBy(*by, F.rint(thousandths(F.col("p"))).cast("int").alias("p_milli"))
-        .agg(F.count("*").alias("n"), F.count_if(F.col("y") == 1).alias("wins"))
+        .groupBy(*by, F.rint(F.col("p") * 1000).cast("int").alias("p_milli"))
+        .agg(row_count("n"), F.count_if(F.col("y") == 1).alias("wins"))
     )
     schema = StructType([*histogram.schema, StructField("calibrated_p", DoubleType())])
     return histogram.groupBy(*by).applyInArrow(_pool_adjacent_violators, schema)
@@ -60,7 +60,7 @@ def logistic_correction(pairs: DataFrame, by: Sequence[str], is_training: Column
     cells = (
         pairs.where(training)
         .groupBy(*by, y, F.rint(x * _CELLS_PER_LOG_ODDS).alias("cell"))
-        .agg(F.count("*").alias("n"), F.avg(x).alias("x"))
+        .agg(row_count("n"), F.avg(x).alias("x"))
     )
 
     def fit_line(group: pa.Table) -> pa.Table:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.concurrency import map_concurrently
+from formbook.functions.results import row_count
 from formbook.sources.artifacts import OutputFolder
 from formbook.sources.workspace import checkpoint
 
@@ -29,7 +30,7 @@ def style_features(matches: DataFrame, min_matches: int = 10) -> DataFrame:
     return (
         matches.groupBy("team_id")
         .agg(
-            F.count("*").alias("matches"),
+            row_count("matches"),
             *(F.avg(name).alias(f"mean_{name}") for name in averaged),
             F.coalesce(share, F.lit(0.0)).alias("player_1_share"),
         )

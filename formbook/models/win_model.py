@@ -1,9 +1,4 @@
-"""A learned win probability that improves on the ratings.
-
-An Elo rating knows only the wins and losses of one log. A logistic regression adds what it leaves
-out: the team's margins in goals and shots, and what all logs together say about the opponent and
-about home advantage on the map.
-"""
+"""A learned win probability: logistic regression on what was known before each match."""
 
 from __future__ import annotations
 
@@ -12,30 +7,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.dates import day_of
-from formbook.functions.elo import DEFAULT_RULE, POINTS_PER_LOG_ODDS, venue_sign
-from formbook.functions.probability import clip, log_loss, log_odds, squared_error
+from formbook.functions.probability import log_loss, squared_error
 from formbook.functions.results import outcome
+from formbook.models.features import RATING_FEATURES, SHARED_FEATURES, TEAM_FEATURES, match_features
 from formbook.operators.match_log import MatchLog
-from formbook.operators.ordering import with_preceding
-from formbook.operators.ratings import rate
 from formbook.sources.artifacts import OutputFolder
-from formbook.sources.workspace import checkpoint_table
-
-RATING_FEATURES = ("rating_log_odds", "venue")
-TEAM_FEATURES = ("team_strength", "win_margin", "goal_margin", "shot_margin")
-SHARED_FEATURES = ("opponent", "map_and_venue", "phase")
-
-_HASH_SLOTS = 2**14
-# A team's mean margins start out as if it had played this many even matches.
-_EVEN_MATCHES = 10
 
 _logger = logging.getLogger(__name__)
 
@@ -49,60 +32,17 @@ class ModelSettings:
     penalty: float = 10.0
 
 
-def match_features(log: MatchLog) -> DataFrame:
-    """The dated matches with their ``day``, the label ``won``, and features known before them.
-
-    The table is stored, because every fit and evaluation reads it again.
-    """
-    margins = {
-        "win_margin": 2 * outcome() - 1,
-        "goal_margin": clip(F.col("goal_diff"), -5, 5),
-        "shot_margin": clip(F.try_subtract("shots_for", "shots_against"), -15, 15),
-    }
-    known = {
-        "day": day_of("date"),
-        "venue": venue_sign(F.col("home_or_away")),
-        "map_and_venue": F.concat("home_or_away", "map"),
-    }
-    described = log.with_rows(log.rows.withColumns({**margins, **known}))
-    rated = rate(described, keep=["match_id", "result", "opponent", "phase", *known, *margins])
-    sums = {f"{name}_sum": F.col(name) for name in margins}
-    counts = {f"{name}_n": F.isnotnull(name).cast("int") for name in margins}
-    history = with_preceding(rated.rows, log.groups, ["seq"], sums={**sums, **counts})
-    features = history.where(F.isnotnull("day")).select(
-        *log.by,
-        "seq",
-        "match_id",
-        "result",
-        "p_win_pre",
-        outcome().alias("won"),
-        "opponent",
-        "phase",
-        *known,
-        log_odds(F.col("p_win_pre")).alias("rating_log_odds"),
-        ((F.col("elo_pre") - DEFAULT_RULE.start) / POINTS_PER_LOG_ODDS).alias("team_strength"),
-        *(
-            (F.col(f"{name}_sum") / (F.col(f"{name}_n") + _EVEN_MATCHES)).alias(name)
-            for name in margins
-        ),
-    )
-    return checkpoint_table(features)
-
-
 def fit_win_model(features: DataFrame, settings: ModelSettings) -> PipelineModel | None:
     """Fit a model to the rows that have a result; ``None`` unless there are wins and losses."""
     training = features.where(F.isnotnull("won"))
     rows, wins = training.agg(F.count("*"), F.count_if(F.col("won") == 1)).first()
     if wins in (0, rows):
         return None
-    # Hashing gives any number of opponent and map names a model of fixed size.
-    hasher = FeatureHasher(
-        inputCols=list(settings.features), outputCol="features", numFeatures=_HASH_SLOTS
-    )
-    regression = LogisticRegression(
-        labelCol="won", regParam=settings.penalty / rows, standardization=False, tol=1e-5
-    )
-    return PipelineModel([hasher, regression.fit(hasher.transform(training))])
+    stages = [
+        VectorAssembler(inputCols=list(settings.features), outputCol="features"),
+        LogisticRegression(labelCol="won", regParam=settings.penalty / rows, tol=1e-5),
+    ]
+    return Pipeline(stages=stages).fit(training)
 
 
 def with_model_forecast(features: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -129,10 +69,12 @@ def train_and_forecast(
 ) -> DataFrame:
     """Train on the matches before ``cutoff`` and forecast the dated matches from that day on.
 
-    The model is saved as ``win_model`` and the forecasts come from the saved copy. Its scores on
-    the later matches, next to those of the ratings, go to ``held_out_scores.parquet``.
+    The model is saved as ``win_model``, beside its ``features.parquet``, and the forecasts come
+    from the saved copy. Its scores on the later matches, next to those of the ratings, go to
+    ``held_out_scores.parquet``.
     """
-    features, out = match_features(log), OutputFolder(folder)
+    out = OutputFolder(folder)
+    features = out.write_parquet("features", match_features(log, cutoff))
     model = fit_win_model(features.where(F.col("day") < cutoff), settings)
     if model is not None:
         model.write().overwrite().save(f"{folder}/win_model")

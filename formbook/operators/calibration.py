@@ -18,7 +18,7 @@ from formbook.functions.probability import (
     bin_label,
     squared_error,
 )
-from formbook.functions.results import outcome, thousandths
+from formbook.functions.results import outcome, row_count
 from formbook.functions.rounding import round_decimal
 from formbook.operators.groups import Groups
 from formbook.operators.joins import join_null_safe
@@ -26,9 +26,12 @@ from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_preceding
 from formbook.sources.workspace import checkpoint
 
+# A pair's squared error times a million: a whole number for a three-place forecast.
+ERROR_MILLIONTHS = "(p * 1000 - y * 1000) * (p * 1000 - y * 1000)"
+
 
 def _is_valid() -> Column:
-    return is_finite(F.col("p")) & is_finite(F.col("y"))
+    return is_finite("p") & is_finite("y")
 
 
 def valid_pairs(pairs: DataFrame) -> DataFrame:
@@ -46,14 +49,9 @@ def match_pairs(log: MatchLog) -> DataFrame:
     return log.rows.withColumns({"p": F.col("p_win_pre").try_cast("double"), "y": outcome()})
 
 
-def error_millionths() -> Column:
-    """A pair's squared error times a million: a whole number for a three-place forecast."""
-    return squared_error(thousandths(F.col("p")), thousandths(F.col("y")))
-
-
-def reported_brier(millionths: Column, n: Column) -> Column:
-    """The Brier score to four places, from the summed ``error_millionths`` of ``n`` pairs."""
-    return round_decimal(F.try_divide(millionths, n * 1e6), 4).alias("brier")
+def reported_brier(millionths: str, n: str) -> Column:
+    """The Brier score to four places, from the summed ``ERROR_MILLIONTHS`` of ``n`` pairs."""
+    return round_decimal(f"try_divide({millionths}, {n} * 1e6)", 4).alias("brier")
 
 
 def brier_scores(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -68,9 +66,10 @@ def brier_scores(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def reported_brier_scores(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     """Each group's ``n`` valid pairs and their Brier score to four places, null without any."""
-    error = F.when(_is_valid(), error_millionths())
-    return pairs.groupBy(*by).agg(
-        F.count(error).alias("n"), reported_brier(F.sum(error), F.count(error))
+    return (
+        pairs.withColumn("error", F.when(_is_valid(), F.expr(ERROR_MILLIONTHS)))
+        .groupBy(*by)
+        .agg(F.count("error").alias("n"), reported_brier("sum(error)", "count(error)"))
     )
 
 
@@ -87,16 +86,16 @@ def reliability(pairs: DataFrame, by: Sequence[str], bins: int = 10) -> DataFram
         valid_pairs(pairs)
         .groupBy(*by, bin_index(F.col("p"), bins).alias("bin_idx"))
         .agg(
-            F.count("*").alias("n"),
-            (F.avg(thousandths(F.col("p"))) / 1000).alias("mean_p"),
+            row_count("n"),
+            F.expr("avg(p * 1000) / 1000 AS mean_p"),
             F.avg("y").alias("emp_rate"),
-            F.sum(error_millionths()).alias("error"),
+            F.expr(f"sum({ERROR_MILLIONTHS}) AS error"),
         )
     )
     entry = F.struct("bin_idx", F.struct("n", "mean_p", "emp_rate"))
     groups = filled.groupBy(*by).agg(
         F.map_from_entries(F.collect_list(entry)).alias("filled"),
-        reported_brier(F.sum("error"), F.sum("n")),
+        reported_brier("sum(error)", "sum(n)"),
     )
 
     index = F.col("bin_idx")
@@ -131,7 +130,7 @@ def quantile_reliability(pairs: DataFrame, groups: Groups, bins: int = 10) -> Da
     values = checkpoint(
         valid_pairs(pairs)
         .groupBy(*groups.by, "p")
-        .agg(F.count("*").alias("n"), F.sum("y").alias("wins"))
+        .agg(row_count("n"), F.sum("y").alias("wins"))
     )
     edges_below = F.size(F.filter("edges", lambda edge: edge["floor"] < F.col("p")))
     index = F.col("bin_idx")
@@ -142,10 +141,8 @@ def quantile_reliability(pairs: DataFrame, groups: Groups, bins: int = 10) -> Da
         .groupBy(*groups.by, index, low.alias("bin_lo"), F.coalesce(high, low).alias("bin_hi"))
         .agg(
             F.sum("n").alias("n"),
-            round_decimal(
-                F.sum(thousandths(F.col("p")) * F.col("n")) / (F.sum("n") * 1e3), 3
-            ).alias("p_mean"),
-            round_decimal(F.sum("wins") / F.sum("n"), 3).alias("win_rate"),
+            round_decimal("sum(p * 1000 * n) / (sum(n) * 1e3)", 3).alias("p_mean"),
+            round_decimal("sum(wins) / sum(n)", 3).alias("win_rate"),
         )
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.parsing import (
@@ -37,22 +37,15 @@ def normalize(
         knockout_rounds: The round labels that count as the knockout phase.
     """
     require_columns(raw.columns)
-    typed = raw.withColumns(
-        {
-            "date": parse_date(_text("date"), date_formats),
-            "home_or_away": parse_venue(_text("home_or_away")),
-            "ot": parse_flag(_text("ot")),
-            **{name: parse_count(_text(name)) for name in COUNT_COLUMNS},
-        }
-    )
-    return typed.withColumns(
-        {
-            "result": parse_result(_text("win_or_loss")),
-            "goal_diff": F.try_subtract("goals_for", "goals_against"),
-            "phase": parse_phase(_text("round"), knockout_rounds),
-        }
-    )
-
-
-def _text(name: str) -> Column:
-    return F.col(name).cast("string")
+    typed = {
+        "date": parse_date("string(date)", date_formats),
+        "home_or_away": parse_venue("string(home_or_away)"),
+        "ot": parse_flag("string(ot)"),
+        **{name: parse_count(f"string({name})") for name in COUNT_COLUMNS},
+    }
+    derived = {
+        "result": parse_result("string(win_or_loss)"),
+        "goal_diff": F.try_subtract("goals_for", "goals_against"),
+        "phase": parse_phase("string(round)", knockout_rounds),
+    }
+    return raw.withColumns(typed).withColumns(derived)

@@ -18,9 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from formbook.functions.columns import quoted
 from formbook.functions.elo import POINTS_PER_DECADE, EloRule
 from formbook.functions.results import has_result, outcome
+from formbook.functions.sql import identifier
 from formbook.operators.match_log import MatchLog
 
 # The name under which a team appears among the ratings of its own log.
@@ -105,14 +105,13 @@ def in_play_order(
 
 
 def _opening_steps(openings: DataFrame, keys: Sequence[str]) -> DataFrame:
-    focal = F.col("is_focal")
-    return openings.select(
+    return openings.selectExpr(
         *keys,
-        F.col("entity").alias("opponent"),
-        F.when(focal, _TEAM_OPENING).otherwise(_OPPONENT_OPENING).alias("_kind"),
-        F.when(focal, F.col("seq")).otherwise(0).alias("_played"),
-        F.col("rating").alias("_value"),
-        *(F.lit(0.0).alias(name) for name in ("_advantage", "_stake", "_damping")),
+        "entity AS opponent",
+        f"if(is_focal, {_TEAM_OPENING}, {_OPPONENT_OPENING}) AS _kind",
+        "if(is_focal, seq, 0) AS _played",
+        "rating AS _value",
+        *(f"0d AS {name}" for name in ("_advantage", "_stake", "_damping")),
     )
 
 
@@ -122,7 +121,7 @@ def replay(ordered: DataFrame, start: float, keep: Sequence[str]) -> DataFrame:
     Returns the columns ``keep``, ``seq``, and both sides' ratings before and after each match.
     Spark cannot prune columns through Python, which is why they are listed.
     """
-    carried = F.struct(*map(quoted, keep), "seq").alias("_carried")
+    carried = F.struct(*map(identifier, keep), "seq").alias("_carried")
     source = ordered.select(carried, *STEP_FIELDS)
     schema = StructType(
         [source.schema["_carried"], *(StructField(name, DoubleType()) for name in _RATING_FIELDS)]
@@ -139,28 +138,20 @@ def replay(ordered: DataFrame, start: float, keep: Sequence[str]) -> DataFrame:
             is_match = batch["_kind"].to_numpy() == _MATCH
             yield rated if is_match.all() else rated.filter(is_match)
 
-    return source.mapInArrow(rate_batches, schema).select(
+    return source.mapInArrow(rate_batches, schema).selectExpr(
         "_carried.*",
         "elo_pre",
-        (F.col("elo_pre") + F.col("_move")).alias("elo_post"),
+        "elo_pre + _move AS elo_post",
         "opp_elo_pre",
-        (F.col("opp_elo_pre") - F.col("_move")).alias("opp_elo_post"),
+        "opp_elo_pre - _move AS opp_elo_post",
     )
 
 
 def both_sides() -> Column:
     """A generator that gives a rated match one row for the team and one for its opponent."""
-    sides = (
-        (F.lit(FOCAL_ENTITY), True, "elo_pre", "elo_post"),
-        (F.col("opponent"), False, "opp_elo_pre", "opp_elo_post"),
-    )
-    rows = [
-        F.struct(
-            entity.alias("entity"),
-            F.lit(is_focal).alias("is_focal"),
-            F.col(before).alias("before"),
-            F.col(after).alias("after"),
-        )
-        for entity, is_focal, before, after in sides
-    ]
-    return F.inline(F.array(*rows))
+    return F.expr(f"""
+        stack(
+            2,
+            '{FOCAL_ENTITY}', true, elo_pre, elo_post,
+            opponent, false, opp_elo_pre, opp_elo_post
+        ) AS (entity, is_focal, before, after)""")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formbook.functions.probability import bin_index, clip, log_loss, squared_error
-from formbook.functions.results import has_result, outcome
+from formbook.functions.results import has_result, outcome, row_count
 from formbook.operators.calibration import binary_pairs
 from formbook.operators.groups import Groups
 from formbook.operators.joins import join_null_safe
@@ -34,7 +34,7 @@ def decompose_brier(pairs: DataFrame, by: Sequence[str], bins: int = 10) -> Data
         binary_pairs(pairs)
         .groupBy(*by, bin_index(p, bins).alias("bin_idx"))
         .agg(
-            F.count("*").alias("n"),
+            row_count("n"),
             F.sum(y).alias("wins"),
             F.avg(p).alias("mean_p"),
             F.sum(squared_error(p, y)).alias("error"),
@@ -103,7 +103,7 @@ def skill_against_ratings(forecasts: DataFrame, rated: MatchLog) -> DataFrame:
     return (
         last_words.groupBy("forecaster")
         .agg(
-            F.count("*").alias("matches"),
+            row_count("matches"),
             F.avg(squared_error(F.col("p"), F.col("won"))).alias("brier"),
             F.avg(squared_error(F.col("p_win_pre"), F.col("won"))).alias("rating_brier"),
         )
@@ -123,7 +123,7 @@ def brier_intervals(
     errors = (
         binary_pairs(pairs)
         .groupBy(*by, squared_error(F.col("p"), F.col("y")).alias("error"))
-        .agg(F.count("*").alias("copies"))
+        .agg(row_count("copies"))
     )
     # Decimal sums do not depend on the order of addition.
     exact = "decimal(38, 22)"

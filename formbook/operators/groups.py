@@ -15,12 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import broadcast_if_small, join_null_safe
-from formbook.sources.workspace import checkpoint, checkpoint_table
+from formbook.sources.workspace import checkpoint, checkpoint_table, source_bytes
 
 ROWS_PER_TASK_SETTING = "spark.formbook.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 2_000_000
 SEGMENT = "_segment"
 
+# Stored rows take more than this, so a small enough input needs no search for long groups.
+_LEAST_BYTES_PER_ROW = 8
 # A group at the limit is seen about this often when sizes are estimated: an error of some 3%.
 _SIGHTINGS_AT_LIMIT = 1000
 # Segments aim well below the limit, because range boundaries are approximate.
@@ -52,9 +54,9 @@ class Groups:
 
     @cached_property
     def _long_keys(self) -> DataFrame | None:
-        if self._known_short:
-            return None
         limit = rows_per_task(self._rows.sparkSession)
+        if self._known_short or source_bytes(self._rows) <= limit * _LEAST_BYTES_PER_ROW:
+            return None
         rate = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
         keys = (
             self._rows.select(*self.by)

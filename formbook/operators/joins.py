@@ -19,8 +19,8 @@ def join_null_safe(
     was just grouped by the same keys. That is what lets adaptive execution split a hot key.
     """
     renamed = {name: f"_right_{name}" for name in on}
-    same = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+    same = " AND ".join(f"{name} <=> {other}" for name, other in renamed.items())
+    return left.join(right.withColumnsRenamed(renamed), F.expr(same), how).drop(*renamed.values())
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

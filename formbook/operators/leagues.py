@@ -15,13 +15,13 @@ from formbook.functions.results import (
     is_win,
     losses,
     or_unknown,
-    thousandths,
+    row_count,
     total,
     total_of_totals,
     win_rate,
     wins,
 )
-from formbook.operators.calibration import error_millionths, match_pairs, valid_pairs
+from formbook.operators.calibration import ERROR_MILLIONTHS, match_pairs, valid_pairs
 from formbook.operators.groups import Groups
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_position
@@ -39,7 +39,7 @@ def league_tables(
 ) -> DataFrame:
     """Rank the listed teams of each league by rating, then by wins and goal difference."""
     records = rated.rows.groupBy("team_id").agg(
-        F.count("*").alias("games"),
+        row_count("games"),
         wins(),
         losses(),
         F.try_subtract(total("goals_for"), total("goals_against")).alias("goal_diff"),
@@ -86,7 +86,7 @@ def record_cube(log: MatchLog, teams: DataFrame) -> DataFrame:
         .agg(*map(total_of_totals, figures))
     )
     cube = team_cubes.groupingSets([("league", *dimensions), dimensions], "league", *dimensions).agg(
-        F.count("*").alias("teams"), *map(total_of_totals, figures)
+        row_count("teams"), *map(total_of_totals, figures)
     )
     # Real values are never null here, so a null marks a dimension that was summed over.
     bits = dict(zip(("league", *dimensions), (8, 4, 2, 1)))
@@ -110,10 +110,10 @@ def monthly_calibration(rated: MatchLog, teams: DataFrame) -> DataFrame:
         .where(F.col("date").isNotNull())
         .groupBy("team_id", month_of("date").alias("month"))
         .agg(
-            F.count("*").alias("n"),
-            F.sum(thousandths(F.col("p"))).alias("expected"),
+            row_count("n"),
+            F.expr("sum(p * 1000) AS expected"),
             F.sum("y").alias("won"),
-            F.sum(error_millionths()).alias("error"),
+            F.expr(f"sum({ERROR_MILLIONTHS}) AS error"),
         )
     )
     months = (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from formbook.operators.groups import Groups
 from formbook.operators.ordering import first_rows, with_position
+from formbook.sources.workspace import checkpoint_table
 
 CHRONOLOGY = ("date", "tournament_no", "game_no")
 
@@ -62,6 +63,10 @@ class MatchLog:
         """The same logs with other columns, with fewer rows, or read back from storage."""
         return replace(self, rows=rows)
 
+    def stored(self) -> MatchLog:
+        """The same logs, computed once and kept in the shared folder for repeated use."""
+        return self.with_rows(checkpoint_table(self.rows))
+
     def oldest_first(self) -> list[Column]:
         return [F.asc_nulls_last(name) for name in self.order]
 

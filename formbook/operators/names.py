@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.functions.results import row_count
 from formbook.sources.workspace import checkpoint
 
 
@@ -37,7 +38,7 @@ def resolve_opponents(matches: DataFrame, roster: DataFrame, max_edits: int = 2)
     typed = checkpoint(
         matches.where(F.isnotnull("opponent"))
         .groupBy("opponent")
-        .agg(F.count("*").alias("matches"), F.count_distinct("team_id").alias("teams"))
+        .agg(row_count("matches"), F.count_distinct("team_id").alias("teams"))
         .withColumn("typed", fold_name(F.col("opponent")))
     )
     pieces = max_edits + 1

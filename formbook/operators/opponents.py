@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.results import games, has_result, losses, thousandths, wins
+from formbook.functions.results import games, has_result, losses, row_count, wins
 from formbook.operators.groups import Groups
 from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
@@ -46,14 +46,13 @@ def schedule_strength(log: MatchLog) -> DataFrame:
 
 def nemeses(rated: MatchLog, count: int = 3) -> DataFrame:
     """The opponents against which each team falls furthest short of its expected wins."""
-    expected = F.col("expected")
     shortfalls = (
         decided_games(rated)
         .groupBy(*rated.by, "opponent")
-        .agg(games(), wins(), F.sum(thousandths(F.col("p_win_pre"))).alias("expected"))
-        .withColumn("exp_wins", expected / 1000)
-        .withColumn("shortfall", (expected - thousandths(F.col("wins"))) / 1000)
-        .where(F.col("shortfall") > 0)
+        .agg(games(), wins(), F.expr("sum(p_win_pre * 1000) AS expected"))
+        .withColumn("exp_wins", F.expr("expected / 1000"))
+        .withColumn("shortfall", F.expr("(expected - wins * 1000) / 1000"))
+        .where("shortfall > 0")
     )
     order = [F.desc("shortfall"), F.desc("games"), "opponent"]
     worst = first_rows(shortfalls, rated.groups, order, count, "position")
@@ -73,7 +72,7 @@ def difficulty(rated: MatchLog, roster: DataFrame) -> DataFrame:
         .drop(*rated.by)
     )
     totals = meetings.groupBy("opponent").agg(
-        F.count("*").alias("teams"),
+        row_count("teams"),
         F.sum("games").alias("games"),
         F.try_divide(F.sum("losses"), F.sum("games")).alias("opponent_win_rate"),
         F.avg("rating").alias("mean_rating"),

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from formbook.functions.results import row_count
 from formbook.operators.groups import SEGMENT, Groups, rows_per_task
 from formbook.operators.joins import join_null_safe
 from formbook.sources.workspace import checkpoint
@@ -128,7 +129,7 @@ def with_standing(rows: DataFrame, score: str, by: Sequence[str] = ()) -> DataFr
     """
     keys = [*by, "_everyone"]
     rows = checkpoint(rows.withColumn("_everyone", F.lit(True)))
-    levels = rows.groupBy(*keys, score).agg(F.count("*").alias("tied"))
+    levels = rows.groupBy(*keys, score).agg(row_count("tied"))
     groups = Groups(levels, keys)
     levels = with_preceding(levels, groups, [F.desc(score)], sums={"above": F.col("tied")})
     levels = with_preceding(levels, groups, [F.asc(score)], sums={"below": F.col("tied")})

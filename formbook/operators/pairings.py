@@ -75,7 +75,7 @@ def forecast_pairings_as_of(
 
 def _with_forecast(pairings: DataFrame, rule: EloRule) -> DataFrame:
     sides = ("team_rating", "opponent_rating")
-    advantage = rule.advantage(parse_venue(F.col("home_or_away")))
+    advantage = rule.advantage(parse_venue("home_or_away"))
     known = pairings.withColumns({side: F.coalesce(side, F.lit(rule.start)) for side in sides})
     return known.withColumn("p_win", win_probability(*map(F.col, sides), advantage))
 
@@ -86,8 +86,8 @@ def update_pairs(pairs: DataFrame, rule: EloRule = DEFAULT_RULE) -> DataFrame:
     Missing ratings and step sizes come from ``rule``. A score of 0.5 is a draw; one outside 0..1 is
     not ``applied``.
     """
-    a, b = (F.coalesce(finite(F.col(side)), F.lit(rule.start)) for side in ("rating_a", "rating_b"))
-    k = F.coalesce(finite(F.col("k")), F.lit(rule.k))
+    a, b = (F.coalesce(finite(side), F.lit(rule.start)) for side in ("rating_a", "rating_b"))
+    k = F.coalesce(finite("k"), F.lit(rule.k))
     move = F.when(F.col("applied"), k * (F.col("score_a") - F.col("expected_a"))).otherwise(0.0)
     return (
         pairs.withColumn("expected_a", win_probability(a, b))

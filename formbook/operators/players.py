@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from formbook.functions.results import games, total, total_of_totals, wins
+from formbook.functions.results import games, row_count, total, total_of_totals, wins
 from formbook.operators.components import connected_components
 from formbook.operators.joins import join_null_safe
 from formbook.operators.ordering import with_standing
@@ -31,7 +31,7 @@ def scoring_table(matches: DataFrame, teams: DataFrame) -> DataFrame:
         return F.struct(F.col(player).alias("player_id"), f"{tallied}.*")
 
     per_team = matches.groupBy("team_id").agg(
-        F.count("*").alias("matches"),
+        row_count("matches"),
         total("goals_for"),
         tally(first).alias("first"),
         tally(second).alias("second"),
@@ -48,7 +48,7 @@ def scoring_table(matches: DataFrame, teams: DataFrame) -> DataFrame:
         .where(F.isnotnull("player_id"))
         .groupBy("player_id")
         .agg(
-            F.count("*").alias("teams"),
+            row_count("teams"),
             *map(total_of_totals, ("matches", "goals", "hat_tricks", "goals_for")),
         )
         .withColumn("goal_share", share.otherwise(0.0))

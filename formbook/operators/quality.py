@@ -13,7 +13,7 @@ from formbook.functions.parsing import (
     parse_result,
     parse_venue,
 )
-from formbook.functions.results import is_loss, is_win
+from formbook.functions.results import is_loss, is_win, row_count
 from formbook.operators.cleaning import COUNT_COLUMNS, normalize
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_preceding
@@ -37,19 +37,19 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     counted = (
         raw.unpivot([], names, "column_name", "value")
         .groupBy(column, value)
-        .agg(F.count("*").alias("rows"))
+        .agg(row_count("rows"))
     )
     # A count of zero for each column keeps it in the profile of an empty table.
     nothing = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(names)), F.lit(None).cast("string"), F.lit(0)
     )
     readable = F.coalesce(
-        *(F.when(column == name, parse(value).isNotNull()) for name, parse in _PARSERS.items()),
-        parse_count(value).isNotNull(),
+        *(F.when(column == name, parse("value").isNotNull()) for name, parse in _PARSERS.items()),
+        parse_count("value").isNotNull(),
     )
     verdict = (
         F.when(value.isNull(), "absent")
-        .when(is_blank(value), "blank")
+        .when(is_blank("value"), "blank")
         .when(readable, "readable")
         .otherwise("unreadable")
     )
@@ -104,7 +104,7 @@ def latest_entries(matches: DataFrame) -> DataFrame:
         entries.groupBy(*game, unnumbered)
         .agg(
             F.max(F.struct("logged_at", "match_id", *details)).alias("latest"),
-            F.count("*").alias("entries"),
+            row_count("entries"),
             F.sum("count").alias("deliveries"),
             ((F.count_if(is_win()) > 0) & (F.count_if(is_loss()) > 0)).alias("conflicting"),
         )

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.elo import DEFAULT_RULE, EloRule, win_probability
+from formbook.functions.results import row_count
 from formbook.functions.rounding import round_binary, round_scaled
 from formbook.operators.elo_replay import both_sides, in_play_order, replay, step_columns
 from formbook.operators.elo_segments import segment_openings
@@ -62,7 +63,11 @@ def rate(
         rated = replay(in_play_order(steps, log.by, order, openings), rule.start, carried)
 
     expected = win_probability(F.col("elo_pre"), F.col("opp_elo_pre"), F.col("_advantage"))
-    rated = rated.withColumn("p_win_pre", round_scaled(expected, 3)).drop("_advantage")
+    rated = (
+        rated.withColumn("p_win_pre", expected)
+        .withColumn("p_win_pre", round_scaled("p_win_pre", 3))
+        .drop("_advantage")
+    )
     return MatchLog(rated, log.groups, ("seq",))
 
 
@@ -73,14 +78,9 @@ def margin_factor(rule: EloRule) -> Column:
     return rule.margin_weight(goal_diff) / (1 + rule.margin_damping(goal_diff) * gap)
 
 
-def last_rating() -> Column:
-    """Aggregate: the team's rating after the latest of the rated matches."""
-    return F.max_by("elo_post", "seq")
-
-
 def current_rating() -> Column:
-    """Aggregate: ``last_rating`` to one place, as reports show it."""
-    return round_binary(last_rating(), 1).alias("current_rating")
+    """Aggregate: the team's rating after its latest match, to one place."""
+    return round_binary("max_by(elo_post, seq)", 1).alias("current_rating")
 
 
 def final_ratings(rated: MatchLog) -> DataFrame:
@@ -101,16 +101,12 @@ def leaderboard(ratings: DataFrame, groups: Groups) -> DataFrame:
 
     Ratings are compared at six places, so that rounding noise does not decide between equals.
     """
-    order = [
-        round_scaled(F.col("rating"), 6).desc(),
-        F.desc("is_focal"),
-        F.asc_nulls_last("entity"),
-    ]
+    order = [round_scaled("rating", 6).desc(), F.desc("is_focal"), F.asc_nulls_last("entity")]
     placed = with_position(ratings, groups, order)
     return placed.select(*groups.by, "position", "entity", "is_focal", "rating")
 
 
 def rating_standings(rated: MatchLog) -> DataFrame:
     """Every team's current rating, its standing among all teams and the share of them below it."""
-    current = rated.rows.groupBy(*rated.by).agg(F.count("*").alias("matches"), current_rating())
+    current = rated.rows.groupBy(*rated.by).agg(row_count("matches"), current_rating())
     return with_standing(current, "current_rating")

@@ -14,6 +14,7 @@ from formbook.functions.results import (
     is_loss,
     losses,
     or_unknown,
+    row_count,
     total,
     win_rate,
     wins,
@@ -56,23 +57,21 @@ def record_rates() -> dict[str, Column]:
 def _overall_rates() -> dict[str, Column]:
     return {
         "goal_diff": F.try_subtract("goals_for", "goals_against"),
-        "win_pct": round_binary(F.col("wins") / F.col("games"), 3),
-        "goals_per_game": round_binary(F.col("goals_for") / F.col("games"), 2),
+        "win_pct": round_binary("wins / games", 3),
+        "goals_per_game": round_binary("goals_for / games", 2),
         "player_1_goal_share_percentage": round_binary(_goal_share("player_1_goals"), 2),
         "player_2_goal_share_percentage": round_binary(_goal_share("player_2_goals"), 2),
     }
 
 
-def _goal_share(name: str) -> Column:
-    return F.when(F.col("goals_for") > 0, F.col(name) / F.col("goals_for") * 100).otherwise(0.0)
+def _goal_share(name: str) -> str:
+    return f"if(goals_for > 0, {name} / goals_for * 100, 0)"
 
 
 def overall(log: MatchLog) -> DataFrame:
     """Each log's headline figures. Here every row counts as a game, with or without a result."""
-    totals = log.rows.groupBy(*log.by).agg(
-        F.count("*").alias("games"), wins(), losses(), *map(total, GOAL_COLUMNS)
-    )
-    return totals.withColumns(_overall_rates())
+    totals = [row_count("games"), wins(), losses(), *map(total, GOAL_COLUMNS)]
+    return log.rows.groupBy(*log.by).agg(*totals).withColumns(_overall_rates())
 
 
 def records_by(log: MatchLog, key: str) -> DataFrame:
@@ -111,7 +110,7 @@ def all_records(log: MatchLog, sections: Sequence[str] = tuple(BREAKDOWNS)) -> D
     totals = (
         _with_named_venues(log)
         .groupingSets(grouping_sets, *log.by, *keys.values())
-        .agg(section.alias("section"), F.count("*").alias("matches"), *record_totals())
+        .agg(section.alias("section"), row_count("matches"), *record_totals())
     )
 
     is_overall = F.col("section") == "overall"
@@ -138,11 +137,11 @@ def all_records(log: MatchLog, sections: Sequence[str] = tuple(BREAKDOWNS)) -> D
 
 def section_of(records: DataFrame, by: Sequence[str], section: str) -> DataFrame:
     """One section of ``all_records``, with the columns that ``overall`` or ``breakdown`` gives."""
-    rows = records.where(F.col("section") == section)
+    rows = records.where(f"section = '{section}'")
     if section == "overall":
         return rows.select(*by, *RECORD_TOTALS).withColumns(_overall_rates())
-    key = F.col("item").try_cast("long") if section == "tournaments" else F.col("item")
-    return rows.select(*by, key.alias(BREAKDOWNS[section]), "position", *RECORD_FIGURES)
+    key = "try_cast(item AS bigint)" if section == "tournaments" else "item"
+    return rows.selectExpr(*by, f"{key} AS {BREAKDOWNS[section]}", "position", *RECORD_FIGURES)
 
 
 def _with_named_venues(log: MatchLog) -> DataFrame:
@@ -187,7 +186,7 @@ def shot_records(log: MatchLog) -> DataFrame:
         .where(F.col("goals_against").between(0, faced))
         .groupBy(*log.by)
         .agg(
-            F.count("*").alias("matches"),
+            row_count("matches"),
             *map(total, ("shots_for", "shots_against", "goals_for", "goals_against")),
             F.count_if(is_loss() & (taken > faced)).alias("wasteful_losses"),
         )

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.dates import month_of
+from formbook.functions.results import row_count
 from formbook.operators.calibration import binary_pairs
 from formbook.operators.joins import join_null_safe
 from formbook.operators.leagues import with_league
@@ -30,7 +31,7 @@ def approx_decile_reliability(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     # A sketch depends on the order of its merges, so the edges are fixed before they are used.
     edges = checkpoint(
         pairs.groupBy(*by).agg(
-            F.count("*").alias("total"),
+            row_count("total"),
             F.concat(F.array(F.min("p")), inner, F.array(F.max("p"))).alias("edges"),
         )
     )
@@ -38,7 +39,7 @@ def approx_decile_reliability(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     filled = (
         join_null_safe(pairs, edges, by)
         .groupBy(*by, decile.alias("decile"))
-        .agg(F.count("*").alias("n"), F.avg("p").alias("p_mean"), F.avg("y").alias("win_rate"))
+        .agg(row_count("n"), F.avg("p").alias("p_mean"), F.avg("y").alias("win_rate"))
     )
     deciles = edges.withColumn("decile", F.explode(F.sequence(F.lit(1), F.lit(10))))
     return join_null_safe(deciles, filled, [*by, "decile"]).select(
@@ -60,7 +61,7 @@ def approx_rating_spread(rated: MatchLog, teams: DataFrame) -> DataFrame:
     return (
         with_league(rated.rows.where(F.isnotnull("date")), teams)
         .groupBy("league", month_of("date").alias("month"))
-        .agg(F.count("*").alias("n"), *(quantiles[i].alias(name) for i, name in enumerate(levels)))
+        .agg(row_count("n"), *(quantiles[i].alias(name) for i, name in enumerate(levels)))
     )
 
 
@@ -73,7 +74,7 @@ def approx_teams_per_opponent(matches: DataFrame) -> DataFrame:
         matches.where(F.isnotnull("opponent"))
         .groupBy("opponent", month_of("date").alias("month"))
         .agg(
-            F.count("*").alias("matches"),
+            row_count("matches"),
             F.hll_sketch_agg("team_id", _DISTINCT_PRECISION).alias("teams"),
         )
     )
@@ -104,7 +105,7 @@ def approx_common_matchups(
         .select(F.to_json(F.array("opponent", "map")).alias("matchup"))
         .agg(
             F.expr(f"approx_top_k(matchup, {candidates}, {max(tracked, candidates)})").alias("top"),
-            F.count("*").alias("total"),
+            row_count("total"),
         )
     )
     names = F.from_json("item", "array<string>")

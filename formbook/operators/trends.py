@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from formbook.functions.dates import month_of
 from formbook.functions.elo import DEFAULT_RULE
 from formbook.functions.parsing import FINAL_WORDS, SEMIFINAL_WORDS, is_one_of
-from formbook.functions.results import expected_wins, games, has_result, is_win, wins
+from formbook.functions.results import expected_wins, games, is_win, row_count, wins
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_preceding, with_standing
 from formbook.operators.ratings import current_rating
@@ -19,11 +19,11 @@ def tournament_finishes(rated: MatchLog) -> DataFrame:
 
     If a final was logged more than once, the last entry decides the title.
     """
-    final_seq = F.when(is_one_of(F.col("round"), FINAL_WORDS), F.col("seq"))
+    final_seq = F.when(is_one_of("round", FINAL_WORDS), F.col("seq"))
     finish = (
         F.when(F.max_by(is_win(), final_seq), "champion")
         .when(F.count(final_seq) > 0, "finalist")
-        .when(F.bool_or(is_one_of(F.col("round"), SEMIFINAL_WORDS)), "semifinalist")
+        .when(F.bool_or(is_one_of("round", SEMIFINAL_WORDS)), "semifinalist")
         .otherwise("group")
     )
     return (
@@ -33,7 +33,7 @@ def tournament_finishes(rated: MatchLog) -> DataFrame:
             finish.alias("finish"),
             games(),
             wins(),
-            expected_wins(has_result()),
+            expected_wins(),
             F.min_by("elo_pre", "seq").alias("rating_start"),
             F.sum(F.col("elo_post") - F.col("elo_pre")).alias("rating_change"),
         )
@@ -73,7 +73,7 @@ def month_end_ratings(rated: MatchLog) -> DataFrame:
     played = (
         rated.rows.where(F.col("date").isNotNull())
         .groupBy(*rated.by, month_of("date").alias("played_in"))
-        .agg(F.count("*").alias("matches"), current_rating())
+        .agg(row_count("matches"), current_rating())
     )
     played_in = F.col("played_in")
     next_played = F.lead(played_in).over(Window.partitionBy(*rated.by).orderBy(played_in))

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.elo import DEFAULT_RULE, MARGIN_MODES, POINTS_PER_DECADE, EloRule
-from formbook.functions.results import has_result
-from formbook.operators.calibration import error_millionths, match_pairs, valid_pairs
+from formbook.functions.results import has_result, row_count
+from formbook.operators.calibration import ERROR_MILLIONTHS, match_pairs, valid_pairs
 from formbook.operators.elo_replay import STEP_FIELDS, Ledger, as_list, in_play_order, step_columns
 from formbook.operators.groups import Groups
 from formbook.operators.match_log import MatchLog
@@ -103,7 +103,7 @@ def _score_as_separate_logs(log: MatchLog, rules: Sequence[EloRule]) -> DataFram
     rule = EloRule(F.col("elo_k"), F.col("elo_home_adv"), F.col("elo_mov"))
     logs = MatchLog(copies, Groups(copies, [*log.by, "rule"]), log.order)
     pairs = valid_pairs(match_pairs(rate(logs, rule, keep=["result"])))
-    return pairs.groupBy("rule").agg(F.count("*"), F.sum(error_millionths()))
+    return pairs.groupBy("rule").agg(F.count("*"), F.sum(F.expr(ERROR_MILLIONTHS)))
 
 
 def pooled_start_ratings(log: MatchLog, passes: int = 5, rule: EloRule = DEFAULT_RULE) -> DataFrame:
@@ -125,7 +125,7 @@ def pooled_start_ratings(log: MatchLog, passes: int = 5, rule: EloRule = DEFAULT
             .groupBy(*log.by, "opponent")
             .agg(F.max_by("opp_elo_post", "seq").alias("rating"))
             .groupBy("opponent", F.lit(pass_no).alias("pass_no"))
-            .agg(F.count("*").alias("teams"), F.avg("rating").alias("pooled_rating"))
+            .agg(row_count("teams"), F.avg("rating").alias("pooled_rating"))
         )
         history.append(pooled)
         openings = meetings.join(pooled, "opponent").select(

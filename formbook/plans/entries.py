@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from formbook.jobs.audit import audit_matches
 from formbook.jobs.edits import MatchStore
+from formbook.jobs.ingest import ingest
 from formbook.operators import quality
 from formbook.operators.match_log import CHRONOLOGY
 from formbook.operators.names import resolve_opponents
-from formbook.plans.inputs import cleaned_log
+from formbook.plans.inputs import cleaned_log, new_output
 from formbook.sources.tables import read_table
 from formbook.sources.uploads import check_headers, load_uploads
 from formbook.sources.workspace import new_folder
@@ -22,8 +23,9 @@ def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all accepted uploads, as one table of raw text."""
-    return load_uploads(read_table(spark, folder, "match_files")).matches
+    """Load the accepted uploads as one table of raw text, setting bad files and records aside."""
+    uploads = load_uploads(read_table(spark, folder, "match_files"))
+    return ingest(uploads, new_output(spark, "ingest")).matches
 
 
 def normalize_matches(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,7 +64,7 @@ WITH asked AS MATERIALIZED (
         coalesce(elo_home_adv, 50) AS h, coalesce(elo_mov, 'none') AS mov,
         coalesce(calibration_bins, 10) AS bins, coalesce(scout_recent, 10) AS depth,
         bins BETWEEN 2 AND 50 AND mov IN ('none', 'simple') AND depth >= 0
-            AND k BETWEEN 0 AND 400 AND h BETWEEN 0 AND 400 AS valid
+            AND NOT isnan(k + h) AND k BETWEEN 0 AND 400 AND h BETWEEN 0 AND 400 AS valid
     FROM report_requests),
 served AS (
     SELECT request_id, count(*) AS games,

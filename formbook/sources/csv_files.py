@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from formbook.functions.columns import quoted
 from formbook.functions.csv_text import csv_fields, first_csv_record
+from formbook.functions.sql import identifier
 from formbook.sources.schemas import require_columns
-from formbook.sources.uploads import LoadedLogs, null_if_token
+from formbook.sources.uploads import OVERLONG, LoadedLogs, null_if_token
 
 _IRREGULAR = "_irregular_record"
 
@@ -17,7 +17,8 @@ def load_csv_files(spark: SparkSession, path: str, multi_line: bool = True) -> L
     """Read a CSV file, a folder of them or a glob, with every column as text.
 
     Extra columns are kept, and so are those named by folders such as ``team_id=7``. Files whose
-    headers differ fail the scan instead of having their columns mixed up.
+    headers differ fail the scan instead of having their columns mixed up; read such files with
+    ``files_as_uploads``.
 
     Args:
         multi_line: Allow line breaks inside quotes. Without it, many tasks can share a large file.
@@ -38,24 +39,21 @@ def load_csv_files(spark: SparkSession, path: str, multi_line: bool = True) -> L
     names = header.fieldNames()
     require_columns(names)
 
-    # Spark keeps the text of every record that has too few or too many fields.
-    record = first_csv_record(F.col(_IRREGULAR))
     origin = {
         "file_id": F.col("_metadata.file_path"),
         "file_offset": F.col("_metadata.file_block_start"),
         "record_no": F.monotonically_increasing_id(),
     }
+    # Spark keeps the text of every record that has too few or too many fields.
+    irregular = F.col(_IRREGULAR)
     records = (
         spark.read.options(**options)
         .schema(header.add(_IRREGULAR, "string"))
         .csv(path)
-        .withColumns(origin)
-        .where(F.isnull(_IRREGULAR) | (record != ""))
-    )
-    overlong = F.isnotnull(_IRREGULAR) & (F.size(csv_fields(record)) > len(names))
-    values = {name: null_if_token(quoted(name)) for name in names}
-    return LoadedLogs(
-        matches=records.where(~overlong).withColumns(values).drop(_IRREGULAR),
-        tiebreak=tuple(origin),
-        quarantined=records.where(overlong).select(*origin, record.alias("record")),
+        .withColumns({**origin, _IRREGULAR: F.when(irregular.isNotNull(), first_csv_record(_IRREGULAR))})
+        .where(irregular.isNull() | (irregular != ""))
+        .withColumns({name: null_if_token(identifier(name)) for name in names})
+        .withColumn(OVERLONG, F.when(F.size(csv_fields(_IRREGULAR)) > len(names), irregular))
+        .drop(_IRREGULAR)
     )
+    return LoadedLogs(records, tuple(origin))

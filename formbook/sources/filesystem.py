@@ -28,15 +28,10 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
-def make_folder(spark: SparkSession, location: str) -> None:
+def file_count(spark: SparkSession, location: str) -> int:
+    """The files in a folder and its subfolders; 1 if the path is a file itself."""
     filesystem, path = _resolve(spark, location)
-    filesystem.mkdirs(path)
-
-
-def move(spark: SparkSession, source: str, target: str) -> None:
-    filesystem, path = _resolve(spark, source)
-    if not filesystem.rename(path, _resolve(spark, target)[1]):
-        raise OSError(f"could not move {source} to {target}")
+    return filesystem.getContentSummary(path).getFileCount()
 
 
 def discard_on_exit(spark: SparkSession, location: str) -> None:

@@ -11,6 +11,10 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read Parquet files with the declared schema of a table, so that none has to be inferred."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Scan an input table with its declared schema, so that no file is opened to infer one."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
+    return scan(spark, table_path(folder, name), name)

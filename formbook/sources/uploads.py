@@ -8,33 +8,56 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.csv_text import csv_fields, csv_records, first_csv_record
+from formbook.functions.sql import columns, literals
 from formbook.sources.schemas import NULL_TOKENS, RAW_COLUMNS
 
+OVERLONG = "overlong_record"
+
 
 @dataclass(frozen=True)
 class LoadedLogs:
     """What came of reading CSV logs.
 
     Attributes:
-        matches: The records, with every raw column as text.
-        tiebreak: The columns of ``matches`` that give the order in which they were written down.
-        quarantined: Records with more fields than their header.
+        records: Every data record, with each raw column as text. The column ``OVERLONG`` holds the
+            whole text of those that have more fields than their header.
+        tiebreak: The columns that give the order in which the records were written down.
         rejected: Files whose header lacks or repeats a required column, if the source allows any.
     """
 
-    matches: DataFrame
+    records: DataFrame
     tiebreak: tuple[str, ...]
-    quarantined: DataFrame
     rejected: DataFrame | None = None
 
+    @property
+    def matches(self) -> DataFrame:
+        """The records that fit their header."""
+        return self.records.where(F.isnull(OVERLONG)).drop(OVERLONG)
+
+    @property
+    def quarantined(self) -> DataFrame:
+        """Where each of the other records stands, and its text."""
+        return self.records.where(F.isnotnull(OVERLONG)).select(*self.tiebreak, OVERLONG)
+
 
-def null_if_token(field: Column) -> Column:
+def null_if_token(field: str) -> Column:
     """The field, or null if it is one of the ways to write "no value"."""
-    return F.when(~field.isin(*NULL_TOKENS), field)
+    return F.expr(f"if({field} IN ({literals(NULL_TOKENS)}), NULL, {field})")
+
+
+def files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
+    """Read CSV files whose headers may differ as a table of uploads, with paths for ``file_id``.
+
+    Folders such as ``team_id=7`` become columns. Each file must fit in one task's memory.
+    """
+    files = spark.read.text(path, wholetext=True)
+    return files.withColumn("file_id", F.col("_metadata.file_path")).withColumnRenamed(
+        "value", "content"
+    )
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:
@@ -42,16 +65,17 @@ def check_headers(uploads: DataFrame) -> DataFrame:
 
     Names must match exactly, but their order is free and extra columns are allowed.
     """
-    required, header = F.lit(list(RAW_COLUMNS)), F.col("header")
-
-    def is_repeated(name: Column) -> Column:
-        return F.size(header) - F.size(F.array_remove(header, name)) > 1
-
+    required = f"array({literals(RAW_COLUMNS)})"
+    is_repeated = "name -> size(header) - size(array_remove(header, name)) > 1"
+    faults = {
+        "missing": f"array_join(array_except({required}, header), ',')",
+        "repeated": f"array_join(filter({required}, {is_repeated}), ',')",
+    }
     return (
-        uploads.withColumn("header", csv_fields(first_csv_record(F.col("content"))))
-        .withColumn("missing", F.array_join(F.array_except(required, header), ","))
-        .withColumn("repeated", F.array_join(F.filter(required, is_repeated), ","))
-        .withColumn("accepted", (F.col("missing") == "") & (F.col("repeated") == ""))
+        uploads.withColumn("header", first_csv_record("content"))
+        .withColumn("header", csv_fields("header"))
+        .withColumns(columns(faults))
+        .withColumn("accepted", F.expr("missing = '' AND repeated = ''"))
     )
 
 
@@ -64,32 +88,24 @@ def load_uploads(
 
     Args:
         optional: Further CSV columns to read; they are null for files that lack them.
-        keep: Columns of ``uploads`` to repeat on every record.
+        keep: Columns to repeat on every record, as far as ``uploads`` has them.
     """
-    names = [*RAW_COLUMNS, *optional]
+    names, kept = [*RAW_COLUMNS, *optional], [name for name in keep if name in uploads.columns]
     checked = check_headers(uploads)
-    places = F.transform(F.lit(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    lines = F.posexplode(F.when(F.col("accepted"), csv_records("content")))
+    places = f"transform(array({literals(names)}), name -> int(array_position(header, name)) - 1)"
+    values = {
+        name: null_if_token(f"get(fields, places[{number}])") for number, name in enumerate(names)
+    }
     records = (
-        checked.withColumns({"width": F.size("header"), "places": places})
-        .select(
-            "*",
-            F.posexplode(F.when(F.col("accepted"), csv_records(F.col("content")))).alias(
-                "record_no", "record"
-            ),
-        )
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("long"))
-        # A generator, so that the filters below use these fields instead of splitting again.
-        .withColumn("fields", F.explode(F.array(csv_fields(F.col("record")))))
-    )
-    overlong, origin = F.size("fields") > F.col("width"), ["file_id", "record_no", *keep]
-    values = [
-        null_if_token(F.get("fields", F.col("places")[number])).alias(name)
-        for number, name in enumerate(names)
-    ]
-    return LoadedLogs(
-        matches=records.where(~overlong).select(*origin, *values),
-        tiebreak=("file_id", "record_no"),
-        quarantined=records.where(overlong).select(*origin, "record"),
-        rejected=checked.where(~F.col("accepted")).select(*uploads.columns, "missing", "repeated"),
+        checked.withColumns(columns({"width": "size(header)", "places": places}))
+        .select("file_id", lines.alias("record_no", "record"), *kept, "width", "places")
+        .where("record_no > 0")
+        .withColumn("record_no", F.expr("bigint(record_no)"))
+        # A generator, so that later filters use these fields instead of splitting again.
+        .withColumn("fields", F.explode(F.array(csv_fields("record"))))
+        .withColumns({**values, OVERLONG: F.expr("if(size(fields) > width, record, NULL)")})
+        .drop("record", "width", "places", "fields")
     )
+    rejected = checked.where("NOT accepted").select(*uploads.columns, "missing", "repeated")
+    return LoadedLogs(records, ("file_id", "record_no"), rejected)

@@ -1,8 +1,9 @@
-"""Bring a streaming job up to date by feeding it stored tables in their order of arrival."""
+"""Bring a new streaming job up to date by feeding it stored tables, unchanged, in batches."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,41 +11,46 @@ from pyspark.sql import functions as F
 from formbook.concurrency import map_concurrently
 from formbook.functions.dates import day_of
 from formbook.sources import filesystem
-from formbook.streaming.job import StreamJob, read_arrivals
+from formbook.sources.tables import read_table, table_path
+from formbook.streaming.job import FILES_PER_BATCH, StreamJob, read_arrivals
 
-# The column that says when a row of each table arrived.
-ARRIVAL_TIMES = {"match_log": "logged_at", "match_files": "uploaded_at", "forecasts": "issued_at"}
+# A table is streamed where it lies if that gives every batch at least this many files.
+_LEAST_FILES_PER_BATCH = 2
 
 
-def backfill(job: StreamJob, tables: Mapping[str, DataFrame], deliveries: int = 3) -> DataFrame:
-    """Deliver the tables in several parts, run the job after each, and return its stored result.
+def backfill(job: StreamJob, folder: str, batches: int = 3) -> DataFrame:
+    """Stream the job's tables in ``folder`` through it, in any order, and return its result.
 
-    ``tables`` maps table names to their rows, in the order in which the job takes its streams.
-    Rows arrive unchanged in ``inbox/<table>`` under the job's folder, each part in a folder of its
-    own, and live files can follow them there.
+    A batch takes whole files, so a table of too few is first copied to smaller ones, in the
+    ``inbox`` under the job's folder. Very large tables take more than ``batches`` batches.
     """
-    spark = job.spark
-    staging, inbox = f"{job.folder}/backfill", f"{job.folder}/inbox"
-    map_concurrently(
-        spark,
-        lambda name: _stage(tables[name], ARRIVAL_TIMES[name], deliveries, f"{staging}/{name}"),
-        tables,
-    )
-    for number in range(deliveries):
-        for name in tables:
-            part = f"{staging}/{name}/delivery={number}"
-            filesystem.make_folder(spark, f"{inbox}/{name}")
-            if filesystem.exists(spark, part):
-                filesystem.move(spark, part, f"{inbox}/{name}/backfill-{number}")
-        streams = [read_arrivals(spark, f"{inbox}/{name}/*", name) for name in tables]
-        job.start(*streams).awaitTermination()
+    spark, enough_files = job.spark, batches * _LEAST_FILES_PER_BATCH
+
+    def stream(table: str) -> DataFrame:
+        path = table_path(folder, table)
+        if filesystem.file_count(spark, path) < enough_files:
+            rows, path = read_table(spark, folder, table), f"{job.folder}/inbox/{table}"
+            rows_per_file = math.ceil(rows.count() / (2 * enough_files))
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+        share = math.ceil(filesystem.file_count(spark, path) / batches)
+        return read_arrivals(spark, path, table, min(share, FILES_PER_BATCH))
+
+    job.start(*map_concurrently(spark, stream, job.reads)).awaitTermination()
     return job.table()
 
 
-def _stage(rows: DataFrame, arrival: str, deliveries: int, path: str) -> None:
-    """Cut the rows into runs of whole days that are about equally large."""
+def backfill_in_order(job: StreamJob, folder: str, arrival: str, batches: int = 3) -> DataFrame:
+    """Like ``backfill``, for a job that needs its one table in order of the time ``arrival``.
+
+    Runs of whole days, about equally large, are delivered to the ``inbox`` one after the other. The
+    job is started after each and takes all of it as one batch.
+    """
+    (table,) = job.reads
+    rows, inbox = read_table(job.spark, folder, table), f"{job.folder}/inbox/{table}"
     day = F.unix_date(day_of(arrival))
-    shares = [number / deliveries for number in range(1, deliveries + 1)]
+    shares = [number / batches for number in range(1, batches + 1)]
     last_days = rows.agg(F.percentile_approx(day, shares, 100)).first()[0] or []
-    delivery = sum(((day > last).cast("int") for last in last_days[:-1]), F.lit(0))
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(path)
+    for number, (after, until) in enumerate(pairwise([-math.inf, *last_days[:-1], math.inf])):
+        rows.where((day > after) & (day <= until)).write.parquet(f"{inbox}/{number}")
+        job.start(read_arrivals(job.spark, f"{inbox}/*", table, None)).awaitTermination()
+    return job.table()

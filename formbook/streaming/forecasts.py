@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from formbook.functions.dates import day_of
 from formbook.functions.probability import squared_error
-from formbook.functions.results import has_result, or_unknown, outcome
+from formbook.functions.results import has_result, or_unknown, outcome, row_count
 from formbook.operators.calibration import binary_pairs
 from formbook.sources.stored_table import StoredTable
 from formbook.streaming.job import StreamJob, store_batches
@@ -18,6 +18,7 @@ from formbook.streaming.matches import first_deliveries
 class SlidingBrier(StreamJob):
     """Keeps each forecaster's Brier score over windows of ``days`` that start at every midnight."""
 
+    reads = ("forecasts",)
     _SCHEMA = """
         forecaster string, window_start date, n bigint, brier double, mean_p double, emp_rate double
     """
@@ -34,7 +35,7 @@ class SlidingBrier(StreamJob):
             binary_pairs(forecasts)
             .groupBy(or_unknown("forecaster"), F.window("issued_at", f"{self._days} days", "1 day"))
             .agg(
-                F.count("*").alias("n"),
+                row_count("n"),
                 F.avg(squared_error(F.col("p"), F.col("y"))).alias("brier"),
                 F.avg("p").alias("mean_p"),
                 F.avg("y").alias("emp_rate"),
@@ -53,6 +54,7 @@ class ForecastSettlement(StreamJob):
     A forecast is settled if the match was logged after it was issued, and within ``days`` of that.
     """
 
+    reads = ("forecasts", "match_log")
     _SCHEMA = """
         forecast_id bigint, match_id bigint, team_id bigint, forecaster string, p double,
         result string, squared_error double, lead_seconds bigint

@@ -4,30 +4,42 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formbook.sources.schemas import TABLE_SCHEMAS
 
+FILES_PER_BATCH = 10_000
+
 
 def read_arrivals(
-    spark: SparkSession, path: str, table: str, batch_bytes: int = 16 * 1024**3
+    spark: SparkSession, path: str, table: str, files_per_batch: int | None = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream the Parquet files that arrive under ``path``, with the schema declared for ``table``.
 
-    ``batch_bytes`` limits how much of a backlog one batch takes on.
+    ``files_per_batch`` limits how much of a backlog one batch takes on.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
 
 
 class StreamJob(ABC):
     """A streaming query, and the folder that holds its checkpoint and its stored tables.
 
     A job started again on the same folder resumes where it stopped, and stores every row once.
+
+    Attributes:
+        reads: The tables that the job takes as streams, in the order of ``start``'s arguments.
+        lookups: The tables that its constructor takes after the folder.
     """
 
+    reads: ClassVar[tuple[str, ...]] = ("match_log",)
+    lookups: ClassVar[tuple[str, ...]] = ()
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark, self.folder = spark, folder
 

@@ -13,6 +13,7 @@ from formbook.functions.results import (
     is_favored_loss,
     is_underdog_win,
     losses,
+    row_count,
     total,
     total_of_totals,
     wins,
@@ -168,6 +169,7 @@ class DailyLeagueResults(StreamJob):
     figures of the days that it touches.
     """
 
+    lookups = ("teams",)
     _DAY = ("league", "day")
     _FIGURES = (
         "matches",
@@ -192,7 +194,7 @@ class DailyLeagueResults(StreamJob):
     def _store(self, batch: DataFrame, version: int) -> None:
         day = day_of("logged_at")
         team_days = batch.groupBy("team_id", day.alias("day")).agg(
-            F.count("*").alias("matches"),
+            row_count("matches"),
             wins(),
             losses(),
             F.count_if("ot").alias("overtime_games"),
@@ -242,7 +244,7 @@ class PlaySessions(StreamJob):
         slots = batch.groupBy("team_id", slot.alias("slot")).agg(
             F.min("logged_at").alias("session_start"),
             F.max("logged_at").alias("session_end"),
-            F.count("*").alias("matches"),
+            row_count("matches"),
             wins(),
             losses(),
             total("goal_diff"),
