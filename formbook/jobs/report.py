@@ -88,7 +88,8 @@ def run_report(
     else:
         supplied = parse_number("p_win_pre" if log.has("p_win_pre") else "NULL")
         log = export_matches(log.with_rows(log.rows.withColumn("p_win_pre", supplied)), out)
-        out.empty_csv_if_present(spark, "ratings")
+        for name in ("ratings", "current_rating"):
+            out.empty_if_present(spark, name)
 
     summary = summarize(
         log,

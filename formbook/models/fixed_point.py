@@ -54,11 +54,10 @@ def solve(
     Raises:
         RuntimeError: If the values have not settled after ``max_sweeps``.
     """
-    sides = checkpoint_table(
-        meetings.groupingSets([[key] for key in _KEYS], *_KEYS).agg(
-            *(F.sum(name).alias(name) for name in _TOTALS)
-        )
-    )
+    totals = [F.sum(name).alias(name) for name in _TOTALS]
+    teams = meetings.groupBy("team_id").agg(*totals)
+    opponents = _mirrored(meetings).groupBy("opponent").agg(*totals)
+    sides = checkpoint_table(teams.unionByName(opponents, allowMissingColumns=True))
     size = sides.agg(F.sum(F.octet_length("opponent") + _BYTES_PER_ROW)).first()[0] or 0
     few_opponents = size <= BROADCAST_BYTES
     if few_opponents:
@@ -86,6 +85,13 @@ def solve(
     raise RuntimeError(f"values still move by {largest:.2g} after {max_sweeps} sweeps")
 
 
+def _mirrored(meetings: DataFrame) -> DataFrame:
+    """The meetings as the opponents see them."""
+    return meetings.selectExpr(
+        *_KEYS, "games", "-advantage AS advantage", "given AS gained", "gained AS given"
+    )
+
+
 def _sweep(
     meetings: DataFrame, state: DataFrame, updates: Mapping[str, str], few_opponents: bool
 ) -> DataFrame:
@@ -107,11 +113,8 @@ def _sweep(
 
     teams, opponents = state.where("opponent IS NULL"), state.where("opponent IS NOT NULL")
     opponent_values = opponents.select("opponent", *updates)
-    mirrored = meetings.selectExpr(
-        *_KEYS, "games", "-advantage AS advantage", "given AS gained", "gained AS given"
-    )
     new_teams = updated(meetings, teams.select("team_id", *updates), opponent_values)
-    new_opponents = updated(mirrored, opponent_values, new_teams)
+    new_opponents = updated(_mirrored(meetings), opponent_values, new_teams)
     newest = {"results": "new_{0}", "moves": "new_{0} - {0}"}
     histories = [
         f"slice(array({value.format(name)}) || {name}_{kind}, 1, {_HISTORY}) AS {name}_{kind}"

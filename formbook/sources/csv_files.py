@@ -46,12 +46,15 @@ def load_csv_files(spark: SparkSession, path: str, multi_line: bool = True) -> L
     }
     # Spark keeps the text of every record that has too few or too many fields.
     irregular = F.col(_IRREGULAR)
+    text = F.when(irregular.isNotNull(), first_csv_record(_IRREGULAR))
+    # It refuses to read that column alone, so this test looks at one of the fields too.
+    is_blank_line = irregular.eqNullSafe("") & F.isnull(identifier(names[-1]))
     records = (
         spark.read.options(**options)
         .schema(header.add(_IRREGULAR, "string"))
         .csv(path)
-        .withColumns({**origin, _IRREGULAR: F.when(irregular.isNotNull(), first_csv_record(_IRREGULAR))})
-        .where(irregular.isNull() | (irregular != ""))
+        .withColumns({**origin, _IRREGULAR: text})
+        .where(~is_blank_line)
         .withColumns({name: null_if_token(identifier(name)) for name in names})
         .withColumn(OVERLONG, F.when(F.size(csv_fields(_IRREGULAR)) > len(names), irregular))
         .drop(_IRREGULAR)

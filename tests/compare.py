@@ -2,35 +2,44 @@
 
 from __future__ import annotations
 
+from importlib import import_module
+from importlib.util import find_spec
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 
+from formbook.plans.catalog import named_queries
 from formbook.sources.schemas import TABLE_SCHEMAS
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
-    """Run DuckDB SQL over the input tables in ``folder``."""
+def sql_of(name: str) -> str | None:
+    """The SQL that stands beside a named query, if it has any."""
+    module = f"{named_queries()[name].__module__}_sql"
+    return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
+
+
+def run_sql(sql: str, folder: str | Path) -> pa.Table:
+    """Run DuckDB SQL over those input tables that ``folder`` has."""
     with duckdb.connect() as connection:
         for name in TABLE_SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{folder}/{name}.parquet'")
+            path = Path(folder) / f"{name}.parquet"
+            if path.exists():
+                files = path / "*.parquet" if path.is_dir() else path
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Both tables have the same columns, types and rows, in any row order."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     exact_first = sorted(actual.schema, key=lambda field: pa.types.is_floating(field.type))
     order = [(field.name, "ascending") for field in exact_first]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for field in exact_first:
-        got, wanted = actual[field.name], expected[field.name]
-        if pa.types.is_floating(field.type):
-            same = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-10, atol=1e-9, equal_nan=True)
-            same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
-        else:
-            same = np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())], bool)
+        same = _same_values(actual[field.name], expected[field.name])
         if not same.all():
             row = int(np.argmin(same))
             raise AssertionError(
@@ -38,3 +47,10 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
                 f"  actual   {actual.slice(row, 1).to_pylist()}\n"
                 f"  expected {expected.slice(row, 1).to_pylist()}"
             )
+
+
+def _same_values(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> np.ndarray:
+    if not pa.types.is_floating(got.type):
+        return np.array([a == b for a, b in zip(got.to_pylist(), wanted.to_pylist())], bool)
+    close = np.isclose(got.to_numpy(), wanted.to_numpy(), rtol=1e-10, atol=1e-9, equal_nan=True)
+    return close & (got.is_null().to_numpy() == wanted.is_null().to_numpy())
