@@ -11,23 +11,26 @@ own row says how many matches came before.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from formbook.functions.elo import POINTS_PER_DECADE, EloRule
+from formbook.functions.elo import EloRule
 from formbook.functions.results import has_result, outcome
 from formbook.functions.sql import identifier
+from formbook.operators.elo_ledger import Ledger, array_of, play_in_turn
 from formbook.operators.match_log import MatchLog
 
 # The name under which a team appears among the ratings of its own log.
 FOCAL_ENTITY = "team_player"
 
 _MATCH, _TEAM_OPENING, _OPPONENT_OPENING = 0, 1, 2
-STEP_FIELDS = ("_opens_log", "_kind", "opponent", "_value", "_advantage", "_stake", "_damping")
+TERMS = ("_value", "_advantage", "_stake", "_damping")
+STEP_FIELDS = ("_opens_log", "_kind", "opponent", *TERMS)
 _RATING_FIELDS = ("elo_pre", "opp_elo_pre", "_move")
 
 
@@ -43,43 +46,6 @@ def step_columns(log: MatchLog, rule: EloRule) -> dict[str, Column]:
     }
 
 
-class Ledger:
-    """The ratings of the log that a task is working through, kept from batch to batch."""
-
-    def __init__(self, start: float) -> None:
-        self._start = self._team = float(start)
-        self._opponents: dict[str | None, float] = {}
-
-    def play(self, steps: Iterable[tuple]) -> tuple[list[float], list[float], list[float]]:
-        """Take rows of ``STEP_FIELDS``; give both ratings before each, and the team's gain."""
-        start, team, opponents = self._start, self._team, self._opponents
-        team_before, opponent_before, moves = [], [], []
-        for opens_log, kind, name, value, advantage, stake, damping in steps:
-            if opens_log:
-                team, opponents = start, {}
-            if kind == _TEAM_OPENING:
-                team = value
-            opponent = value if kind == _OPPONENT_OPENING else opponents.get(name, start)
-            gap = opponent - team - advantage
-            try:
-                expected = 1 / (1 + 10.0 ** (gap / POINTS_PER_DECADE))
-            except OverflowError:
-                expected = 0.0
-            move = stake * (value - expected) / (1 + damping * abs(gap))
-            team_before.append(team)
-            opponent_before.append(opponent)
-            moves.append(move)
-            team += move
-            opponents[name] = opponent - move
-        self._team, self._opponents = team, opponents
-        return team_before, opponent_before, moves
-
-
-def as_list(batch: pa.RecordBatch, name: str) -> list:
-    """A column as Python values; the detour through NumPy is several times faster."""
-    return batch[name].to_numpy(zero_copy_only=False).tolist()
-
-
 def in_play_order(
     steps: DataFrame,
     keys: Sequence[str],
@@ -115,6 +81,17 @@ def _opening_steps(openings: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def open_ledger(
+    batch: pa.RecordBatch, start: float, previous: Ledger | None = None
+) -> tuple[Ledger, np.ndarray]:
+    """The ledger for a batch of ``STEP_FIELDS`` with its openings entered, and which are matches."""
+    ledger = Ledger(batch, start, previous)
+    kind, value = array_of(batch, "_kind"), array_of(batch, "_value")
+    places, is_match = np.where(kind == _TEAM_OPENING, ledger.team, ledger.opponent), kind == _MATCH
+    ledger.ratings[places[~is_match]] = value[~is_match]
+    return ledger, is_match
+
+
 def replay(ordered: DataFrame, start: float, keep: Sequence[str]) -> DataFrame:
     """Rate steps that are ``in_play_order``.
 
@@ -128,14 +105,12 @@ def replay(ordered: DataFrame, start: float, keep: Sequence[str]) -> DataFrame:
     )
 
     def rate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ledger = Ledger(start)
+        ledger = None
         for batch in batches:
-            ratings = ledger.play(zip(*(as_list(batch, name) for name in STEP_FIELDS)))
-            rated = pa.record_batch(
-                [batch["_carried"], *(pa.array(values, pa.float64()) for values in ratings)],
-                names=["_carried", *_RATING_FIELDS],
-            )
-            is_match = batch["_kind"].to_numpy() == _MATCH
+            ledger, is_match = open_ledger(batch, start, ledger)
+            terms = (array_of(batch, name) for name in TERMS)
+            ratings = play_in_turn(ledger.ratings, ledger.team, ledger.opponent, *terms)
+            rated = pa.record_batch([batch["_carried"], *ratings], names=schema.names)
             yield rated if is_match.all() else rated.filter(is_match)
 
     return source.mapInArrow(rate_batches, schema).selectExpr(

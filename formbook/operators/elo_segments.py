@@ -1,9 +1,10 @@
 """Find the ratings at which each segment of a very long log opens, without a serial replay.
 
-This is multiple shooting, as used to solve differential equations in parallel over time. All
-segments are replayed at once from guessed openings. A quick walk over their summaries, one row per
-segment, then corrects the guesses, and the two alternate until every segment opens where the one
-before it closed. The replay from those openings is the serial one, to within ``SEAM_TOLERANCE``.
+Segments are sorted once and packed into one row of numbers each. A few such rows are quickest to
+play one after the other. For more, this is multiple shooting, as used to solve differential
+equations in parallel over time. All segments are played at once from guessed openings. A walk over
+their closing ratings then corrects the guesses, and the two alternate until every segment opens
+where the one before it closed, to within ``SEAM_TOLERANCE``.
 
 The correction rests on two properties of Elo. A side forgets an error in its opening rating at a
 known rate per match, and what it forgets is not lost but passes to the other sides, because every
@@ -21,16 +22,27 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
-
-from formbook.functions.elo import POINTS_PER_LOG_ODDS, win_probability
-from formbook.functions.probability import clip
-from formbook.operators.elo_replay import both_sides, in_play_order, replay
+from pyspark.sql.types import StructType
+
+from formbook.functions.elo import POINTS_PER_LOG_ODDS
+from formbook.operators.elo_ledger import array_of, play_in_turn, win_chances
+from formbook.operators.elo_replay import (
+    FOCAL_ENTITY,
+    STEP_FIELDS,
+    TERMS,
+    in_play_order,
+    open_ledger,
+)
 from formbook.operators.groups import SEGMENT
+from formbook.operators.joins import join_null_safe
 from formbook.sources.workspace import checkpoint
 
 # In rating points. Rounding in a serial replay of a few million matches is of the same size.
 SEAM_TOLERANCE = 1e-9
+# One task plays this many packed segments in about the time that ten parallel passes take.
+SEGMENTS_IN_TURN = 24
+
+_STEPS = ("places", *TERMS)
 
 _logger = logging.getLogger(__name__)
 
@@ -44,108 +56,131 @@ def segment_openings(
 ) -> DataFrame:
     """The openings of every segment of ``steps``, given those of the logs as a whole."""
     keys = [*by, SEGMENT]
-    guess = None
+    if openings is not None:
+        pair = f"stack(2, '{FOCAL_ENTITY}', true, opponent, false) AS (entity, is_focal)"
+        sides = steps.selectExpr(*keys, pair).distinct()
+        openings = join_null_safe(sides, openings, [*by, "entity", "is_focal"], "inner")
+    guessed = packed = checkpoint(_pack(in_play_order(steps, keys, order, openings), keys, start))
+    in_turn = packed.groupBy(*by).count().where(F.col("count") > SEGMENTS_IN_TURN).isEmpty()
+
     while True:
-        ordered = in_play_order(steps, keys, order, guess)
-        effects = _effects(replay(ordered, start, [*keys, "opponent", "_advantage", "_stake"]), keys)
-        if openings is not None:
-            effects = effects.unionByName(_as_earlier_segment(openings, by, start))
-        guess = checkpoint(_corrected(effects, by, start))
-        widest_seam = guess.agg(F.max("seam")).first()[0] or 0.0
+        corrected = checkpoint(_walk(guessed if in_turn else _play_all(guessed), by))
+        widest_seam = corrected.agg(F.max("seam")).first()[0] or 0.0
         _logger.info("segments of long logs meet to within %.3g rating points", widest_seam)
         if widest_seam <= SEAM_TOLERANCE:
-            return guess.drop("seam")
+            break
+        guessed = join_null_safe(packed.drop("opening"), corrected.select(*keys, "opening"), keys)
 
+    return corrected.selectExpr("*", "posexplode(opening) AS (place, rating)").selectExpr(
+        *keys, "get(names, place - 1) AS entity", "place = 0 AS is_focal", "rating", "seq"
+    )
 
-def _effects(rated: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per segment and side: its first and last rating, and how much of an opening error it keeps."""
-    expected = win_probability(F.col("elo_pre"), F.col("opp_elo_pre"), F.col("_advantage"))
-    forgotten = F.col("_stake") * expected * (1 - expected) / POINTS_PER_LOG_ODDS
-    return (
-        rated.withColumn("log_kept", F.log1p(-clip(forgotten, 0.0, 0.99)))
-        .select(*keys, "seq", "log_kept", both_sides())
-        .groupBy(*keys, "entity", "is_focal")
-        .agg(
-            F.min_by("before", "seq").alias("opening"),
-            F.max_by("after", "seq").alias("closing"),
-            F.exp(F.sum("log_kept")).alias("kept"),
-            F.count_if("is_focal").alias("matches"),
+
+def _pack(ordered: DataFrame, keys: Sequence[str], start: float) -> DataFrame:
+    """One row per segment, whose size is limited, with its steps and a first guess as arrays.
+
+    ``opening`` has the rating of the team and then those of the opponents ``names``. ``seq`` counts
+    the matches that came before the whole log.
+    """
+
+    def pack(segment: pa.Table) -> pa.Table:
+        (steps,) = segment.sort_by("seq").combine_chunks().to_batches()
+        ledger, is_match = open_ledger(steps, start)
+        matches = steps.filter(is_match)
+        met, firsts, places = np.unique(ledger.opponent[is_match], return_index=True, return_inverse=True)
+        packed = _with_values(
+            matches.select(keys)[:1],
+            matches=len(matches),
+            seq=matches["seq"][0].as_py() - 1,
+            names=matches["opponent"].take(firsts),
+            opening=ledger.ratings[[ledger.team[0], *met]],
+            places=places + 1,
+            **{name: array_of(matches, name) for name in TERMS},
         )
+        return pa.table(packed)
+
+    terms = ", ".join(f"{name} array<double>" for name in TERMS)
+    fields = "matches long, seq long, names array<string>, opening array<double>, places array<long>"
+    return (
+        ordered.select(*keys, "seq", *STEP_FIELDS)
+        .groupBy(*keys)
+        .applyInArrow(pack, _extended(ordered.select(*keys), f"{fields}, {terms}"))
     )
 
 
-def _as_earlier_segment(openings: DataFrame, by: Sequence[str], start: float) -> DataFrame:
-    """Saved ratings, as the effect of a segment that comes before all the others."""
-    return openings.select(
-        *by,
-        F.lit(-1).alias(SEGMENT),
-        "entity",
-        "is_focal",
-        F.lit(float(start)).alias("opening"),
-        F.col("rating").alias("closing"),
-        F.lit(1.0).alias("kept"),
-        F.when(F.col("is_focal"), F.col("seq")).otherwise(0).alias("matches"),
-    )
+def _play_all(packed: DataFrame) -> DataFrame:
+    """Replace the steps of every segment by the ``closing`` and ``kept`` that they lead to."""
 
+    def play_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for segment in _rows(batches):
+            closing, kept = _play(segment, _values(segment, "opening"))
+            yield _with_values(segment.drop_columns(list(_STEPS)), closing=closing, kept=kept)
 
-def _corrected(effects: DataFrame, by: Sequence[str], start: float) -> DataFrame:
-    """Better openings, and ``seam``: how far a segment opened from where the earlier ones closed."""
+    schema = _extended(packed.drop(*_STEPS), "closing array<double>, kept array<double>")
+    return packed.mapInArrow(play_segments, schema)
+
+
+def _play(segment: pa.RecordBatch, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each side's closing rating, and the share of an error in its opening that it keeps."""
+    places, won, advantage, stake, damping = (_values(segment, name) for name in _STEPS)
+    ratings, team = opening.copy(), np.zeros_like(places)
+    own, other, _ = play_in_turn(ratings, team, places, won, advantage, stake, damping)
+    expected = win_chances(own, other, advantage)
+    log_kept = np.log1p(-np.clip(stake * expected * (1 - expected) / POINTS_PER_LOG_ODDS, 0, 0.99))
+    return ratings, np.exp(np.bincount(np.append(team, places), np.tile(log_kept, 2)))
+
+
+def _walk(segments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Better openings, and ``seam``: how far a segment opened from where the earlier ones closed.
+
+    Segments that still have their steps are played on the way, which leaves no seam.
+    """
     in_order = Window.partitionBy(*by).orderBy(SEGMENT)
-    # A segment has a bounded number of rows, and so of sides to collect.
-    summaries = (
-        effects.groupBy(*by, SEGMENT)
-        .agg(
-            F.collect_list(F.struct("entity", "is_focal", "opening", "closing", "kept")).alias("sides"),
-            F.sum("matches").alias("matches"),
-        )
-        .repartition(*by)
-        .withColumn("seq", F.sum("matches").over(in_order) - F.col("matches"))
+    passed_on = [*by, SEGMENT, "seq", "names"]
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        closings = {}
+        for segment in _rows(batches):
+            if segment["opens_log"][0].as_py():
+                closings = {}
+            sides = [(), *((name,) for name in _values(segment, "names"))]
+            opening = _values(segment, "opening")
+            earlier = [closings.get(side, (first, first)) for side, first in zip(sides, opening)]
+            played, corrected = np.array(earlier).T
+            if "closing" in segment.column_names:
+                closing, kept = _values(segment, "closing"), _values(segment, "kept")
+            else:
+                opening, (closing, kept) = corrected, _play(segment, corrected)
+            error, forgotten = corrected - opening, 1 - kept
+            shared = np.average(error, weights=forgotten) if forgotten.any() else 0.0
+            closings.update(zip(sides, zip(closing, closing + kept * error + forgotten * shared)))
+            seam = np.abs(played - opening).max()
+            yield _with_values(segment.select(passed_on), opening=corrected, seam=seam)
+
+    return (
+        segments.repartition(*by)
+        .withColumn("seq", F.col("seq") + F.sum("matches").over(in_order) - F.col("matches"))
         .withColumn("opens_log", F.row_number().over(in_order) == 1)
         .sortWithinPartitions(*by, SEGMENT)
-    )
-    schema = StructType(
-        [
-            *summaries.schema,
-            StructField("ratings", ArrayType(DoubleType())),
-            StructField("seam", DoubleType()),
-        ]
-    )
-    side = F.col("sides")[F.col("index")]
-    return (
-        summaries.mapInArrow(lambda batches: _walk_segments(batches, start), schema)
-        .select("*", F.posexplode("ratings").alias("index", "rating"))
-        .select(
-            *by,
-            SEGMENT,
-            side["entity"].alias("entity"),
-            side["is_focal"].alias("is_focal"),
-            "rating",
-            "seq",
-            "seam",
-        )
+        .mapInArrow(walk, _extended(segments.select(passed_on), "opening array<double>, seam double"))
     )
 
 
-def _walk_segments(batches: Iterator[pa.RecordBatch], start: float) -> Iterator[pa.RecordBatch]:
-    """Carry each side's replayed and corrected closing rating from one segment to the next."""
-    closings: dict[tuple, tuple[float, float]] = {}
-    for batch in batches:
-        ratings, seams = [], []
-        for opens_log, summary in zip(batch["opens_log"].to_pylist(), batch["sides"]):
-            if opens_log:
-                closings = {}
-            entity, is_focal, opening, closing, kept = (
-                field.to_numpy(zero_copy_only=False) for field in summary.values.flatten()
-            )
-            sides = list(zip(entity.tolist(), is_focal.tolist()))
-            replayed, corrected = np.array([closings.get(s, (start, start)) for s in sides], float).T
-            error, forgotten = corrected - opening, 1 - kept
-            shared = np.average(error, weights=forgotten) if forgotten.any() else 0.0
-            corrected_closing = closing + kept * error + forgotten * shared
-            closings.update(zip(sides, zip(closing.tolist(), corrected_closing.tolist())))
-            ratings.append(corrected)
-            seams.append(np.abs(replayed - opening).max())
-        yield pa.record_batch(
-            [*batch.columns, pa.array(ratings, pa.list_(pa.float64())), pa.array(seams)],
-            names=[*batch.schema.names, "ratings", "seam"],
-        )
+def _extended(rows: DataFrame, fields: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(fields)]).toNullable()
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
+
+
+def _values(row: pa.RecordBatch, name: str) -> np.ndarray:
+    return row[name].flatten().to_numpy(zero_copy_only=False)
+
+
+def _with_values(row: pa.RecordBatch, **values: object) -> pa.RecordBatch:
+    added = [
+        pa.array([value]) if np.isscalar(value) else pa.ListArray.from_arrays([0, len(value)], value)
+        for value in values.values()
+    ]
+    return pa.record_batch([*row.columns, *added], names=[*row.column_names, *values])

@@ -80,20 +80,27 @@ class Groups:
         )
 
     def split(self, rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
-        """Like ``separate``, with a ``SEGMENT`` number added to the rows of the long groups.
-
-        Within a group, segment numbers rise with ``order``. Rows that tie in it may be parted, so
-        even a mass of identical copies is spread out.
-
-        Row ids and range boundaries can differ from one computation to the next. Each is stored
-        before anything depends on it, which makes retries safe and computes ``rows`` only once.
-        """
+        """``separate`` and ``segmented`` together, for rows that are too costly to compute twice."""
         marked = join_null_safe(rows, self._long_keys, self.by).withColumns(
             {"_long": F.col("_long").isNotNull(), "_row": F.monotonically_increasing_id()}
         )
         stored = checkpoint_table(marked, "_long")
-        short, long = stored.where(~F.col("_long")), stored.where("_long")
-        segments = math.ceil(long.count() * _SEGMENTS_PER_LIMIT / rows_per_task(rows.sparkSession))
-        ranged = long.repartitionByRange(max(segments, 1), *self.by, *order, "_row")
-        segmented = ranged.withColumn(SEGMENT, F.spark_partition_id()).drop("_long", "_row")
-        return short.drop("_long", "_row"), checkpoint_table(segmented)
+        short, long = (stored.where(test).drop("_long") for test in ("NOT _long", "_long"))
+        return short.drop("_row"), self._cut(long, order)
+
+    def segmented(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        """Store the rows of long groups with a ``SEGMENT`` number that rises with ``order``.
+
+        Rows that tie in the order may be parted, so even a mass of identical copies is spread out.
+        """
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        return self._cut(checkpoint_table(numbered), order)
+
+    def _cut(self, numbered: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+        # Row ids and range boundaries can differ from one computation to the next. Each is stored
+        # before anything depends on it, which makes retries safe.
+        segments = numbered.count() * _SEGMENTS_PER_LIMIT / rows_per_task(numbered.sparkSession)
+        if segments <= 1:
+            return numbered.withColumn(SEGMENT, F.lit(0)).drop("_row")
+        ranged = numbered.repartitionByRange(math.ceil(segments), *self.by, *order, "_row")
+        return checkpoint_table(ranged.withColumn(SEGMENT, F.spark_partition_id()).drop("_row"))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,9 +21,13 @@ from formbook.functions.results import (
 )
 from formbook.operators.calibration import ERROR_MILLIONTHS, match_pairs, valid_pairs
 from formbook.operators.groups import Groups
+from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_position
 from formbook.operators.ratings import current_rating
+from formbook.sources.workspace import checkpoint_table
+
+_DIMENSIONS = ("league", "map", "phase", "home_or_away")
 
 
 def with_league(rows: DataFrame, teams: DataFrame) -> DataFrame:
@@ -67,40 +69,49 @@ def record_cube(log: MatchLog, teams: DataFrame) -> DataFrame:
     ``level`` has a bit for each dimension that is summed over, 8 for the league down to 1 for the
     venue, and such a dimension shows ``All``.
 
-    The last three dimensions are cubed per team first. A team then has one row per cell and is in
-    one league, so distinct teams are a plain count and the cube needs no distinct aggregate.
+    Sums are cubed from league totals. Distinct teams do not add up, so each team is reduced to a
+    bit mask of the phases and venues it played in, per map and over all maps. Teams are counted by
+    mask, and only that small table is multiplied by the subtotals.
     """
-    dimensions = ("map", "phase", "home_or_away")
     figures = ("games", "wins", "losses", "goals_for", "goals_against")
-    cells = log.rows.groupBy("team_id", *map(or_unknown, dimensions)).agg(
+    cells = log.rows.groupBy("team_id", *map(or_unknown, _DIMENSIONS[1:])).agg(
         games(), wins(), losses(), total("goals_for"), total("goals_against")
     )
-    team_cubes = (
-        with_league(cells, teams)
-        .groupingSets(
-            [("team_id", "league", *kept) for kept in _subsets(dimensions)],
-            "team_id",
-            "league",
-            *dimensions,
-        )
-        .agg(*map(total_of_totals, figures))
-    )
-    cube = team_cubes.groupingSets([("league", *dimensions), dimensions], "league", *dimensions).agg(
-        row_count("teams"), *map(total_of_totals, figures)
-    )
+    cells = checkpoint_table(with_league(cells, teams))
+    sums = cells.groupBy(*_DIMENSIONS).agg(*map(total_of_totals, figures))
+    sums = sums.cube(*_DIMENSIONS).agg(*map(total_of_totals, figures))
+
     # Real values are never null here, so a null marks a dimension that was summed over.
-    bits = dict(zip(("league", *dimensions), (8, 4, 2, 1)))
-    return cube.select(
-        sum(F.isnull(name).cast("int") * bit for name, bit in bits.items()).alias("level"),
-        *(F.coalesce(name, F.lit("All")).alias(name) for name in bits),
+    level = " + ".join(f"if({name} IS NULL, {8 >> n}, 0)" for n, name in enumerate(_DIMENSIONS))
+    return join_null_safe(sums, _teams_per_cell(cells), _DIMENSIONS).select(
+        F.expr(level).alias("level"),
+        *(F.expr(f"coalesce({name}, 'All') AS {name}") for name in _DIMENSIONS),
         "teams",
         *figures,
         win_rate().alias("win_pct"),
     )
 
 
-def _subsets(names: tuple[str, ...]) -> list[tuple[str, ...]]:
-    return [kept for size in range(len(names) + 1) for kept in combinations(names, size)]
+def _teams_per_cell(cells: DataFrame) -> DataFrame:
+    # A cell's place in the mask is 4 * phase + venue, both counted from 1, with 0 for a subtotal.
+    phases, venues = "array('Group', 'Knockout')", "array('H', 'A', 'Unknown')"
+    place = f"array_position({phases}, phase) * 4 + array_position({venues}, home_or_away)"
+    reached = [f"shiftleft(1, int({place}) & {kept})" for kept in (0b1111, 0b1100, 0b0011, 0)]
+    masks = (
+        cells.groupBy("league", "team_id", "map")
+        .agg(F.expr(f"bit_or({' | '.join(reached)}) AS mask"))
+        .groupingSets([["league", "team_id", "map"], ["league", "team_id"]], "league", "team_id", "map")
+        .agg(F.bit_or("mask").alias("mask"))
+        .groupBy("league", "map", "mask")
+        .count()
+    )
+    return (
+        masks.selectExpr("*", "explode(filter(sequence(0, 11), n -> getbit(mask, n) = 1)) AS place")
+        .withColumn("phase", F.expr(f"get({phases}, int(place DIV 4) - 1)"))
+        .withColumn("home_or_away", F.expr(f"get({venues}, place % 4 - 1)"))
+        .groupingSets([_DIMENSIONS, _DIMENSIONS[1:]], *_DIMENSIONS)
+        .agg(F.sum("count").alias("teams"))
+    )
 
 
 def monthly_calibration(rated: MatchLog, teams: DataFrame) -> DataFrame:

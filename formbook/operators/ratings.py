@@ -51,7 +51,8 @@ def rate(
     steps, order = log.rows.withColumns(terms).drop(*unused), log.oldest_first()
 
     if log.groups.any_long:
-        short, long = log.groups.split(steps, order)
+        short, long = log.groups.separate(steps)
+        long = log.groups.segmented(long, order)
         short_openings, long_openings = (
             (None, None) if openings is None else log.groups.separate(openings)
         )

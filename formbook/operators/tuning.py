@@ -11,10 +11,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from formbook.functions.elo import DEFAULT_RULE, MARGIN_MODES, POINTS_PER_DECADE, EloRule
+from formbook.functions.elo import DEFAULT_RULE, MARGIN_MODES, EloRule
 from formbook.functions.results import has_result, row_count
 from formbook.operators.calibration import ERROR_MILLIONTHS, match_pairs, valid_pairs
-from formbook.operators.elo_replay import STEP_FIELDS, Ledger, as_list, in_play_order, step_columns
+from formbook.operators.elo_ledger import Ledger, array_of, play, play_in_turn, win_chances
+from formbook.operators.elo_replay import STEP_FIELDS, TERMS, in_play_order, step_columns
 from formbook.operators.groups import Groups
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import RATING_INPUTS, rate
@@ -22,6 +23,7 @@ from formbook.sources.workspace import checkpoint, checkpoint_table
 
 # Under this rule the terms of a step are the factors that any other rule only scales or ignores.
 _UNIT_RULE = EloRule(k=1.0, home_advantage=1.0, margin="simple")
+_LOGS_PLAYED_TOGETHER = 4
 
 
 def rule_grid(
@@ -58,45 +60,62 @@ def score_rules(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
 
 
 def _each_rule(rules: Sequence[EloRule]) -> Column:
-    rows = [
-        F.struct(
-            F.lit(number).alias("rule"),
-            F.lit(rule.k).alias("elo_k"),
-            F.lit(rule.home_advantage).alias("elo_home_adv"),
-            F.lit(rule.margin).alias("elo_mov"),
-        )
+    rows = (
+        f"struct({number} AS rule, {_number(rule.k)} AS elo_k, "
+        f"{_number(rule.home_advantage)} AS elo_home_adv, '{rule.margin}' AS elo_mov)"
         for number, rule in enumerate(rules)
-    ]
-    return F.inline(F.array(*rows))
+    )
+    return F.expr(f"inline(array({', '.join(rows)}))")
+
+
+def _number(value: float) -> str:
+    return str(value) if isinstance(value, int) else f"{value}d"
 
 
 def _score_in_one_pass(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
-    """Shuffle and sort the logs once, and keep one ledger per rule in each task."""
+    """Shuffle and sort the logs once, and keep a rating per rule for every side."""
     steps = log.rows.withColumns(step_columns(log, _UNIT_RULE)).withColumn("_scored", has_result())
     ordered = in_play_order(steps, log.by, log.oldest_first()).select(*STEP_FIELDS, "_scored")
+    settings = [(rule.k, rule.home_advantage, rule.margin == "simple", rule.start) for rule in rules]
+    k, home_advantage, scales, start = np.array(settings, float).T
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ledgers = [Ledger(rule.start) for rule in rules]
-        n, errors = 0, np.zeros(len(rules))
+        ledger, n, errors = None, 0, np.zeros(len(k))
         for batch in batches:
-            shared = [as_list(batch, name) for name in STEP_FIELDS[:4]]
-            won, venue, weight, damping = (batch[name].to_numpy() for name in STEP_FIELDS[3:])
-            scored = batch["_scored"].to_numpy(zero_copy_only=False)
+            ledger = Ledger(batch, start, ledger)
+            fields = (array_of(batch, name)[:, None] for name in (*TERMS, "_scored"))
+            won, venue, weight, damping, scored = fields
+            stake = np.where(scales, weight, scored) * k
+            forecasts = _forecast(ledger, won, venue * home_advantage, stake, damping * scales)
+            errors += (np.square(np.rint(forecasts * 1000) - won * 1000) * scored).sum(axis=0)
             n += int(scored.sum())
-            for number, (rule, ledger) in enumerate(zip(rules, ledgers)):
-                scaled = rule.margin == "simple"
-                advantage = venue * rule.home_advantage
-                terms = (advantage, (weight if scaled else scored) * float(rule.k), damping * scaled)
-                team, opponent, _ = ledger.play(zip(*shared, *(term.tolist() for term in terms)))
-                gap = np.array(opponent) - np.array(team) - advantage
-                forecast = np.rint(1000 / (1 + 10 ** (gap / POINTS_PER_DECADE)))
-                errors[number] += np.square(forecast - 1000 * won)[scored].sum()
-        numbers = pa.array(range(len(rules)), pa.int32())
-        yield pa.record_batch({"rule": numbers, "n": [n] * len(rules), "error": errors})
+        numbers = np.arange(len(k), dtype="int32")
+        yield pa.record_batch({"rule": numbers, "n": [n] * len(k), "error": errors})
 
     return ordered.mapInArrow(score_batches, "rule int, n long, error double")
 
 
+def _forecast(ledger: Ledger, *terms: np.ndarray) -> np.ndarray:
+    """Play a batch whose terms have a column per rule, and give every match's forecasts.
+
+    The first matches of all its logs are played together, then the second ones, and so on. What
+    remains of the longest logs is quicker to play in turn.
+    """
+    team, opponent, terms = ledger.team, ledger.opponent, np.broadcast_arrays(*terms)
+    depth = np.arange(len(team)) - np.searchsorted(team, team)
+    widths = np.bincount(depth)
+    ends = np.cumsum(widths[widths >= _LOGS_PLAYED_TOGETHER])
+    *together, rest = np.split(np.argsort(depth, kind="stable"), ends)
+
+    played = np.empty((3, *terms[0].shape))
+    for rows in together:
+        played[:, rows] = play(ledger.ratings, [[field[rows] for field in (team, opponent, *terms)]])
+    for rule, ratings in enumerate(ledger.ratings.T):
+        steps = (team[rest], opponent[rest], *(term[rest, rule] for term in terms))
+        played[:, rest, rule] = play_in_turn(ratings, *steps)
+    return win_chances(played[0], played[1], advantage=terms[1])
+
+
 def _score_as_separate_logs(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
     """Rate one copy of each log per rule, which lets very long logs be cut into segments."""
     copies = log.rows.select("*", _each_rule(rules))

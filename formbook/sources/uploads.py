@@ -73,7 +73,7 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     }
     return (
         uploads.withColumn("header", first_csv_record("content"))
-        .withColumn("header", csv_fields("header"))
+        .withColumn("header", _computed_once(csv_fields("header")))
         .withColumns(columns(faults))
         .withColumn("accepted", F.expr("missing = '' AND repeated = ''"))
     )
@@ -102,10 +102,14 @@ def load_uploads(
         .select("file_id", lines.alias("record_no", "record"), *kept, "width", "places")
         .where("record_no > 0")
         .withColumn("record_no", F.expr("bigint(record_no)"))
-        # A generator, so that later filters use these fields instead of splitting again.
-        .withColumn("fields", F.explode(F.array(csv_fields("record"))))
+        .withColumn("fields", _computed_once(csv_fields("record")))
         .withColumns({**values, OVERLONG: F.expr("if(size(fields) > width, record, NULL)")})
         .drop("record", "width", "places", "fields")
     )
     rejected = checked.where("NOT accepted").select(*uploads.columns, "missing", "repeated")
     return LoadedLogs(records, ("file_id", "record_no"), rejected)
+
+
+def _computed_once(value: Column) -> Column:
+    """The value as a generator, which Spark cannot copy into the filters that use it."""
+    return F.explode(F.array(value))

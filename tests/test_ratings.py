@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook import EloRule, MatchLog, final_ratings, rate
+from formbook.operators import elo_segments
 from formbook.operators.pairings import update_pairs
 from formbook.operators.ratings import leaderboard
 from formbook.operators.tuning import pooled_start_ratings, rule_grid, score_rules
@@ -67,8 +68,14 @@ def test_history_equals_a_plain_replay_across_arrow_batches(spark, rule):
         assert_history(rate(log, rule), replayed(log, rule))
 
 
-@pytest.mark.parametrize("rule", [*RULES, EloRule(k=400)])
-def test_long_logs_rated_in_segments_equal_a_plain_replay(spark, tiny_tasks, rule):
+@pytest.mark.parametrize(
+    ("rule", "in_turn"),
+    [(RULES[0], 1000), *((rule, 0) for rule in [*RULES, EloRule(k=400)])],
+)
+def test_long_logs_rated_in_segments_equal_a_plain_replay(
+    spark, tiny_tasks, monkeypatch, rule, in_turn
+):
+    monkeypatch.setattr(elo_segments, "SEGMENTS_IN_TURN", in_turn)
     log = log_of(spark, random_entries(500) + [entry(999)] * 3 * tiny_tasks)
     assert log.groups.any_long
     assert_history(rate(log, rule), replayed(log, rule))
