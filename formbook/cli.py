@@ -1,13 +1,13 @@
-"""The ``formbook`` command: run the report, a named query, a stream or an update of stored tables."""
+"""The ``formbook`` command: run the report, a named query, a stream or an update."""
 
 from __future__ import annotations
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from formbook.functions.elo import MARGIN_MODES
 from formbook.jobs.edits import MatchStore
@@ -48,7 +48,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     shown = "write the result as Parquet to this new folder, instead of showing its first rows"
 
-    def command(name: str, run: object) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
@@ -109,7 +109,7 @@ def _list(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a named query over a folder of input tables."""
-    result: DataFrame = named_queries()[args.name](_session(args), args.tables)
+    result = named_queries()[args.name](_session(args), args.tables)
     if args.out is None:
         result.show()
     else:

@@ -124,7 +124,8 @@ def parse_count(raw: str) -> Column:
                     WHEN {digits} = '' THEN 0
                     WHEN abs(try_cast(numeral AS double)) < 1 THEN NULL
                     WHEN abs(try_cast(numeral AS double)) > 1e19 THEN NULL
-                    WHEN {digits} = btrim(string({rounded}), '-0') THEN try_cast({rounded} AS bigint)
+                    WHEN {digits} = btrim(string({rounded}), '-0')
+                        THEN try_cast({rounded} AS bigint)
                 END)[0]
         END""")
 

@@ -12,7 +12,7 @@ from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import FINAL_RATINGS_SCHEMA, RATING_INPUTS, final_ratings, rate
 from formbook.sources.schemas import RAW_COLUMNS, RAW_FIELDS, TABLE_SCHEMAS
 from formbook.sources.stored_table import StoredTable
-from formbook.sources.workspace import checkpoint
+from formbook.sources.workspace import checkpoint_table
 
 EDIT_KINDS = ("upsert", "delete")
 
@@ -63,17 +63,14 @@ class MatchStore:
         unknown = edits.where(~_is_valid_edit()).distinct()
         self._unknown_edits.replace(unknown, self._unknown_edits.next_version())
 
-        stamp = F.struct(F.col("changed_at").alias("edited_at"), "edit_id")
-        stored = self._matches.read().select(
-            "match_id", F.col("origin").alias("was"), stamp.alias("last_edit")
+        stored = self._matches.read().selectExpr(
+            "match_id", "origin AS was", "struct(changed_at AS edited_at, edit_id) AS last_edit"
         )
-        was = F.coalesce("was", F.lit("absent"))
-        is_newer = was.isin("absent", "logged") | (F.struct("edited_at", "edit_id") > F.col("last_edit"))
         changes = (
             latest_edits(edits)
             .join(stored, "match_id", "left")
-            .where(is_newer)
-            .withColumn("origin", F.when(was.isin("logged", "updated"), "updated").otherwise("inserted"))
+            .where("was IS NULL OR was = 'logged' OR struct(edited_at, edit_id) > last_edit")
+            .withColumn("origin", F.expr("if(was IN ('logged', 'updated'), 'updated', 'inserted')"))
             .withColumnRenamed("edited_at", "changed_at")
         )
         self._matches.replace(changes, self._matches.next_version())
@@ -105,24 +102,29 @@ class CorrectedRatings:
         A match that moved between teams touches both. Returns each touched team's number of
         matches and rating, without and with the edits.
         """
-        latest = checkpoint(latest_edits(edits))
+        latest = checkpoint_table(latest_edits(edits))
         columns = ["match_id", "team_id", *RAW_COLUMNS]
-        upserts = latest.where(~F.col("deleted")).select(*columns)
-        edited = match_log.join(latest, "match_id", "left_semi")
-        touched = checkpoint(edited.select("team_id").union(upserts.select("team_id")).distinct())
-        unedited = match_log.join(touched, "team_id", "left_semi").join(latest, "match_id", "left_anti")
-        corrected = self._rate(unedited.select(*columns).union(upserts))
+        upserts = latest.where("NOT deleted").select(*columns)
+        edited = match_log.join(latest, "match_id", "left_semi").select(*columns)
+        touched = checkpoint_table(edited.union(upserts).select("team_id").distinct())
+        their_logs = match_log.join(touched, "team_id", "left_semi")
+        unedited = their_logs.join(latest, "match_id", "left_anti").select(*columns)
+        corrected = self._rate(unedited.union(upserts))
         self._table.replace(corrected, self._table.next_version(), cleared=touched)
 
-        report = touched
-        for moment, ratings in (("before", self._table.read(before=1)), ("after", self.ratings())):
-            teams = ratings.where("is_focal").select("team_id", F.struct("seq", "rating").alias(moment))
-            report = report.join(teams, "team_id", "left")
-        moments, start = ("before", "after"), F.lit(self._rule.start)
-        return report.select(
-            "team_id",
-            *(F.coalesce(f"{moment}.seq", F.lit(0)).alias(f"matches_{moment}") for moment in moments),
-            *(F.coalesce(f"{moment}.rating", start).alias(f"rating_{moment}") for moment in moments),
+        def teams(ratings: DataFrame, name: str) -> DataFrame:
+            return ratings.where("is_focal").selectExpr("team_id", f"struct(seq, rating) AS {name}")
+
+        return (
+            touched.join(teams(self._table.read(before=1), "before"), "team_id", "left")
+            .join(teams(self.ratings(), "after"), "team_id", "left")
+            .selectExpr(
+                "team_id",
+                "coalesce(before.seq, 0) AS matches_before",
+                "coalesce(after.seq, 0) AS matches_after",
+                f"coalesce(before.rating, {self._rule.start}) AS rating_before",
+                f"coalesce(after.rating, {self._rule.start}) AS rating_after",
+            )
         )
 
     def ratings(self) -> DataFrame:

@@ -87,5 +87,5 @@ class RatingRefresher:
                 F.count_if(key < reached).alias("late_matches"),
                 F.max(F.greatest(key, reached)).alias("last"),
             )
-            .select("team_id", "new_matches", "late_matches", *(f"last.{name}" for name in new.order))
+            .select("team_id", "new_matches", "late_matches", "last.*")
         )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -111,7 +111,7 @@ def _overview(matches: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame
     figures = {
         "overall": ["games", "wins", "losses", "goal_diff", "win_pct"],
         "current_rating": ["current_rating"],
-        "calibration": [F.col("n").alias("scored"), "brier"],
+        "calibration": ["n AS scored", "brier"],
         "form": ["exp_wins"],
     }
     counts = {
@@ -121,12 +121,13 @@ def _overview(matches: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame
         "tournaments": "tournament_rows",
     }
     parts = [matches.groupBy("team_id").agg(F.count_distinct("file_id").alias("files"))]
-    parts += [written[name].select("team_id", *figures[name]) for name in figures if name in written]
-    parts += [
-        written[name].groupBy("team_id").agg(row_count(counts[name]))
-        for name in counts
-        if name in written
-    ]
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    folded = stacked.groupBy("team_id").agg(*(F.max(name).alias(name) for name in stacked.columns[1:]))
+    for name, wanted in figures.items():
+        if name in written:
+            parts.append(written[name].selectExpr("team_id", *wanted))
+    for name, count in counts.items():
+        if name in written:
+            parts.append(written[name].groupBy("team_id").agg(row_count(count)))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    only_values = [F.expr(f"max({name}) AS {name}") for name in stacked.columns[1:]]
+    folded = stacked.groupBy("team_id").agg(*only_values)
     return folded.fillna(0, [name for name in counts.values() if name in folded.columns])

@@ -18,14 +18,13 @@ from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_position, with_preceding
 from formbook.operators.ratings import RATING_INPUTS, current_rating, rate
 from formbook.sources.artifacts import OutputFolder
-from formbook.sources.workspace import checkpoint_table
 
 RATING_POINTS_RANGE = (0, 400)
 _RULE_OPTIONS = ("elo_k", "elo_home_adv", "elo_mov")
 
 
 def validate_requests(requests: DataFrame) -> DataFrame:
-    """Fill in the default for every null option, and list the ``invalid_options`` of each request."""
+    """Fill in the default for every null option, and list each request's ``invalid_options``."""
     defaults = {
         name: F.coalesce(name, F.lit(default)) for name, default in asdict(ReportOptions()).items()
     }
@@ -53,7 +52,7 @@ def serve_requests(requests: DataFrame, log: MatchLog, folder: str) -> DataFrame
     accepted = checked.where(~is_rejected).drop("invalid_options")
 
     wanted = log.rows.join(accepted.select("team_id").distinct(), "team_id", "left_semi")
-    log = log.with_rows(checkpoint_table(wanted.select("team_id", *log.order, *RATING_INPUTS, "phase")))
+    log = log.with_rows(wanted.select("team_id", *log.order, *RATING_INPUTS, "phase")).stored()
     sizes = log.rows.groupBy("team_id").agg(
         row_count("games"),
         F.count_distinct("tournament_no").alias("tournament_rows"),

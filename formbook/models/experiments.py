@@ -70,8 +70,9 @@ def run_experiment(
     experiment, promoted = record.next_version(), best.name if gain(best) > 0 else None
     if promoted is not None:
         fit_win_model(features, best).write().overwrite().save(f"{folder}/promoted/{experiment}")
-    rows = [run | {"experiment": experiment, "promoted": run["candidate"] == promoted} for run in runs]
-    return record.append(spark.createDataFrame(rows, _RUNS_SCHEMA).repartition(1), experiment)
+    for run in runs:
+        run.update(experiment=experiment, promoted=run["candidate"] == promoted)
+    return record.append(spark.createDataFrame(runs, _RUNS_SCHEMA).repartition(1), experiment)
 
 
 def _last_quarters(features: DataFrame, count: int) -> list[date]:

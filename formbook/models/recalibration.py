@@ -12,13 +12,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from formbook.functions.probability import log_odds, logistic, squared_error
 from formbook.functions.results import row_count
 from formbook.models.newton import binomial, fit_cells
 from formbook.operators.calibration import binary_pairs
 from formbook.operators.joins import join_null_safe
+from formbook.sources.schemas import extended
+from formbook.sources.workspace import checkpoint_table
 
 # Log odds span -7..7, so this makes at most 140,000 cells per outcome. Replacing the rows of a cell
 # by their mean changes the fit only in the second order of its width, about 1e-9.
@@ -32,7 +33,7 @@ def isotonic_mapping(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
         .groupBy(*by, F.rint(F.col("p") * 1000).cast("int").alias("p_milli"))
         .agg(row_count("n"), F.count_if(F.col("y") == 1).alias("wins"))
     )
-    schema = StructType([*histogram.schema, StructField("calibrated_p", DoubleType())])
+    schema = extended(histogram, "calibrated_p double")
     return histogram.groupBy(*by).applyInArrow(_pool_adjacent_violators, schema)
 
 
@@ -56,7 +57,7 @@ def logistic_correction(pairs: DataFrame, by: Sequence[str], is_training: Column
     is overconfident. A prior pulls both towards 1, which leaves the forecasts as they are.
     """
     p, y, x, training = F.col("p"), F.col("y"), F.col("x"), F.col("training")
-    pairs = binary_pairs(pairs).select(*by, p, y, log_odds(p).alias("x"), is_training.alias("training"))
+    pairs = binary_pairs(pairs).withColumns({"x": log_odds(p), "training": is_training})
     cells = (
         pairs.where(training)
         .groupBy(*by, y, F.rint(x * _CELLS_PER_LOG_ODDS).alias("cell"))
@@ -70,8 +71,8 @@ def logistic_correction(pairs: DataFrame, by: Sequence[str], is_training: Column
         keys = {name: group[name][:1] for name in by}
         return pa.table({**keys, "intercept": [intercept], "slope": [slope]})
 
-    line = StructType.fromDDL("intercept double, slope double")
-    lines = cells.groupBy(*by).applyInArrow(fit_line, StructType([*cells.select(*by).schema, *line]))
+    schema = extended(cells.select(*by), "intercept double, slope double")
+    lines = checkpoint_table(cells.groupBy(*by).applyInArrow(fit_line, schema))
     corrected = logistic(F.col("intercept") + F.col("slope") * x)
     return (
         join_null_safe(pairs, lines, by)

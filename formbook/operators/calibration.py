@@ -20,6 +20,7 @@ from formbook.functions.probability import (
 )
 from formbook.functions.results import outcome, row_count
 from formbook.functions.rounding import round_decimal
+from formbook.functions.sql import columns
 from formbook.operators.groups import Groups
 from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
@@ -50,8 +51,11 @@ def match_pairs(log: MatchLog) -> DataFrame:
 
 
 def reported_brier(millionths: str, n: str) -> Column:
-    """The Brier score to four places, from the summed ``ERROR_MILLIONTHS`` of ``n`` pairs."""
-    return round_decimal(f"try_divide({millionths}, {n} * 1e6)", 4).alias("brier")
+    """The Brier score to four places, from the summed ``ERROR_MILLIONTHS`` of ``n`` pairs.
+
+    A score lies half way only if the sum is whole, so its rounding noise is removed first.
+    """
+    return F.expr(f"rint(try_divide(round({millionths}, 4), {n} * 100)) / 1e4 AS brier")
 
 
 def brier_scores(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -102,7 +106,7 @@ def reliability(pairs: DataFrame, by: Sequence[str], bins: int = 10) -> DataFram
     in_range, figures = index != OUT_OF_RANGE_BIN, F.try_element_at("filled", index)
     low, high = (F.when(in_range, bin_edge(edge, bins)) for edge in (index, index + 1))
     return (
-        groups.withColumn("bin_idx", F.explode(F.sequence(F.lit(OUT_OF_RANGE_BIN), F.lit(bins - 1))))
+        groups.withColumn("bin_idx", F.expr(f"explode(sequence({OUT_OF_RANGE_BIN}, {bins - 1}))"))
         .where(in_range | figures.isNotNull())
         .select(
             *by,
@@ -157,20 +161,22 @@ def _quantile_edges(values: DataFrame, groups: Groups, bins: int) -> DataFrame:
     ranked = with_preceding(values, groups, [p], sums={"below": n}, maxima={"previous": p})
     ranked = with_preceding(ranked, groups, [p.desc()], sums={"above": n})
 
-    # Ranks are multiplied by the number of bins, which makes the rank of every edge whole.
-    first = F.col("below") * bins
-    last = first + (n - 1) * bins
-    spacing = F.col("below") + n + F.col("above") - 1
-    ranks = F.transform(F.sequence(F.lit(0), F.lit(bins)), lambda edge: edge * spacing)
-    reached = F.filter(ranks, lambda rank: (rank > first - bins) & (rank <= last))
-
-    short_by = (first - F.col("rank")) / bins
-    edge = F.struct(
-        F.when(short_by > 0, F.col("previous")).otherwise(p).alias("floor"),
-        F.when(short_by > 0, p - (p - F.col("previous")) * short_by).otherwise(p).alias("value"),
-    )
+    # Edge i has the zero-based rank i * last_rank / bins. A value takes the edges that lie after
+    # the value before it, up to its own last copy. Whole numbers keep these comparisons exact.
+    reach = {
+        "first_edge": f"if(below = 0, 0, (below - 1) * {bins} DIV last_rank + 1)",
+        "last_edge": f"if(above = 0, {bins}, (below + n - 1) * {bins} DIV last_rank)",
+    }
+    edge = """
+        if(short_by > 0,
+            struct(previous AS floor, p - (p - previous) * short_by AS value),
+            struct(p AS floor, p AS value))"""
     return (
-        ranked.withColumn("rank", F.explode(reached))
+        ranked.withColumn("last_rank", F.expr("below + n + above - 1"))
+        .withColumns(columns(reach))
+        .where("first_edge <= last_edge")
+        .withColumn("edge", F.expr("explode(sequence(first_edge, last_edge))"))
+        .withColumn("short_by", F.expr(f"(below * {bins} - edge * last_rank) / {bins}"))
         .groupBy(*groups.by)
-        .agg(F.array_sort(F.collect_set(edge)).alias("edges"))
+        .agg(F.expr(f"sort_array(collect_set({edge})) AS edges"))
     )

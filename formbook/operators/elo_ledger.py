@@ -11,7 +11,7 @@ from numpy.typing import ArrayLike
 from formbook.functions.elo import POINTS_PER_DECADE
 
 # Stands for the team among the names of a log, which can be any text or None.
-_TEAM = 0
+TEAM = 0
 
 
 def play(ratings: list | np.ndarray, steps: Iterable[tuple]) -> list:
@@ -66,9 +66,10 @@ class Ledger:
         """Open every side at ``start``, except in a log that continues from ``previous``."""
         logs = np.cumsum(array_of(batch, "_opens_log"))
         names = batch["opponent"].dictionary_encode(null_encoding="encode")
-        self._names = [_TEAM, *names.dictionary.to_pylist()]
+        self._names = [TEAM, *names.dictionary.to_pylist()]
         teams = logs * len(self._names)
-        sides, places = np.unique([teams, teams + 1 + names.indices.to_numpy()], return_inverse=True)
+        opponents = teams + 1 + names.indices.to_numpy()
+        sides, places = np.unique([teams, opponents], return_inverse=True)
         self._log_of, self._name_of = np.divmod(sides, len(self._names))
         self.team, self.opponent = places.reshape(2, -1)
         self.ratings = np.full((len(sides), *np.shape(start)), start, float)

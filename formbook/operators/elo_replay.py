@@ -84,7 +84,7 @@ def _opening_steps(openings: DataFrame, keys: Sequence[str]) -> DataFrame:
 def open_ledger(
     batch: pa.RecordBatch, start: float, previous: Ledger | None = None
 ) -> tuple[Ledger, np.ndarray]:
-    """The ledger for a batch of ``STEP_FIELDS`` with its openings entered, and which are matches."""
+    """The ledger of a batch of steps, with its openings entered, and which steps are matches."""
     ledger = Ledger(batch, start, previous)
     kind, value = array_of(batch, "_kind"), array_of(batch, "_value")
     places, is_match = np.where(kind == _TEAM_OPENING, ledger.team, ledger.opponent), kind == _MATCH

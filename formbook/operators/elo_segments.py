@@ -22,10 +22,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from formbook.functions.elo import POINTS_PER_LOG_ODDS
-from formbook.operators.elo_ledger import array_of, play_in_turn, win_chances
+from formbook.operators.elo_ledger import TEAM, array_of, play_in_turn, win_chances
 from formbook.operators.elo_replay import (
     FOCAL_ENTITY,
     STEP_FIELDS,
@@ -35,6 +34,7 @@ from formbook.operators.elo_replay import (
 )
 from formbook.operators.groups import SEGMENT
 from formbook.operators.joins import join_null_safe
+from formbook.sources.schemas import extended
 from formbook.sources.workspace import checkpoint
 
 # In rating points. Rounding in a serial replay of a few million matches is of the same size.
@@ -86,8 +86,8 @@ def _pack(ordered: DataFrame, keys: Sequence[str], start: float) -> DataFrame:
     def pack(segment: pa.Table) -> pa.Table:
         (steps,) = segment.sort_by("seq").combine_chunks().to_batches()
         ledger, is_match = open_ledger(steps, start)
-        matches = steps.filter(is_match)
-        met, firsts, places = np.unique(ledger.opponent[is_match], return_index=True, return_inverse=True)
+        matches, opponents = steps.filter(is_match), ledger.opponent[is_match]
+        met, firsts, places = np.unique(opponents, return_index=True, return_inverse=True)
         packed = _with_values(
             matches.select(keys)[:1],
             matches=len(matches),
@@ -99,12 +99,13 @@ def _pack(ordered: DataFrame, keys: Sequence[str], start: float) -> DataFrame:
         )
         return pa.table(packed)
 
-    terms = ", ".join(f"{name} array<double>" for name in TERMS)
-    fields = "matches long, seq long, names array<string>, opening array<double>, places array<long>"
+    fields = f"""
+        matches long, seq long, names array<string>, opening array<double>, places array<long>,
+        {", ".join(f"{name} array<double>" for name in TERMS)}"""
     return (
         ordered.select(*keys, "seq", *STEP_FIELDS)
         .groupBy(*keys)
-        .applyInArrow(pack, _extended(ordered.select(*keys), f"{fields}, {terms}"))
+        .applyInArrow(pack, extended(ordered.select(*keys), fields))
     )
 
 
@@ -116,7 +117,7 @@ def _play_all(packed: DataFrame) -> DataFrame:
             closing, kept = _play(segment, _values(segment, "opening"))
             yield _with_values(segment.drop_columns(list(_STEPS)), closing=closing, kept=kept)
 
-    schema = _extended(packed.drop(*_STEPS), "closing array<double>, kept array<double>")
+    schema = extended(packed.drop(*_STEPS), "closing array<double>, kept array<double>")
     return packed.mapInArrow(play_segments, schema)
 
 
@@ -143,8 +144,7 @@ def _walk(segments: DataFrame, by: Sequence[str]) -> DataFrame:
         for segment in _rows(batches):
             if segment["opens_log"][0].as_py():
                 closings = {}
-            sides = [(), *((name,) for name in _values(segment, "names"))]
-            opening = _values(segment, "opening")
+            sides, opening = [TEAM, *_values(segment, "names")], _values(segment, "opening")
             earlier = [closings.get(side, (first, first)) for side, first in zip(sides, opening)]
             played, corrected = np.array(earlier).T
             if "closing" in segment.column_names:
@@ -157,19 +157,16 @@ def _walk(segments: DataFrame, by: Sequence[str]) -> DataFrame:
             seam = np.abs(played - opening).max()
             yield _with_values(segment.select(passed_on), opening=corrected, seam=seam)
 
+    schema = extended(segments.select(passed_on), "opening array<double>, seam double")
     return (
         segments.repartition(*by)
         .withColumn("seq", F.col("seq") + F.sum("matches").over(in_order) - F.col("matches"))
         .withColumn("opens_log", F.row_number().over(in_order) == 1)
         .sortWithinPartitions(*by, SEGMENT)
-        .mapInArrow(walk, _extended(segments.select(passed_on), "opening array<double>, seam double"))
+        .mapInArrow(walk, schema)
     )
 
 
-def _extended(rows: DataFrame, fields: str) -> StructType:
-    return StructType([*rows.schema, *StructType.fromDDL(fields)]).toNullable()
-
-
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(row, 1) for batch in batches for row in range(batch.num_rows))
 
@@ -180,7 +177,7 @@ def _values(row: pa.RecordBatch, name: str) -> np.ndarray:
 
 def _with_values(row: pa.RecordBatch, **values: object) -> pa.RecordBatch:
     added = [
-        pa.array([value]) if np.isscalar(value) else pa.ListArray.from_arrays([0, len(value)], value)
-        for value in values.values()
+        pa.array([cell]) if np.isscalar(cell) else pa.ListArray.from_arrays([0, len(cell)], cell)
+        for cell in values.values()
     ]
     return pa.record_batch([*row.columns, *added], names=[*row.column_names, *values])

@@ -8,7 +8,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from formbook.functions.probability import bin_index, clip, log_loss, squared_error
 from formbook.functions.results import has_result, outcome, row_count
@@ -17,6 +16,7 @@ from formbook.operators.groups import Groups
 from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_preceding
+from formbook.sources.schemas import extended
 
 # Forecasts per bootstrap shard. A task holds this many times the number of resamples in memory.
 _SHARD_ROWS = 10_000
@@ -151,16 +151,12 @@ def brier_intervals(
             }
         )
 
-    figures = StructType.fromDDL("resample long, drawn long, error double")
+    schema = extended(sharded.select(*by), "resample long, drawn long, error double")
     bounds = (
         sharded.groupBy(*by, "stream")
-        .applyInArrow(resample, StructType([*sharded.select(*by).schema, *figures]).toNullable())
+        .applyInArrow(resample, schema)
         .groupBy(*by, "resample")
-        .agg(
-            F.try_divide(F.sum(F.col("error").cast(exact)).cast("double"), F.sum("drawn")).alias(
-                "brier"
-            )
-        )
+        .agg(F.expr(f"try_divide(double(sum(cast(error AS {exact}))), sum(drawn)) AS brier"))
         .groupBy(*by)
         .agg(F.percentile("brier", [0.025, 0.975]).alias("bounds"))
     )

@@ -80,7 +80,7 @@ class Groups:
         )
 
     def split(self, rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
-        """``separate`` and ``segmented`` together, for rows that are too costly to compute twice."""
+        """``separate`` and ``segmented`` together, for rows too costly to compute twice."""
         marked = join_null_safe(rows, self._long_keys, self.by).withColumns(
             {"_long": F.col("_long").isNotNull(), "_row": F.monotonically_increasing_id()}
         )

@@ -97,10 +97,11 @@ def _teams_per_cell(cells: DataFrame) -> DataFrame:
     phases, venues = "array('Group', 'Knockout')", "array('H', 'A', 'Unknown')"
     place = f"array_position({phases}, phase) * 4 + array_position({venues}, home_or_away)"
     reached = [f"shiftleft(1, int({place}) & {kept})" for kept in (0b1111, 0b1100, 0b0011, 0)]
+    team = ["league", "team_id"]
     masks = (
-        cells.groupBy("league", "team_id", "map")
+        cells.groupBy(*team, "map")
         .agg(F.expr(f"bit_or({' | '.join(reached)}) AS mask"))
-        .groupingSets([["league", "team_id", "map"], ["league", "team_id"]], "league", "team_id", "map")
+        .groupingSets([[*team, "map"], team], *team, "map")
         .agg(F.bit_or("mask").alias("mask"))
         .groupBy("league", "map", "mask")
         .count()
@@ -151,7 +152,7 @@ def monthly_calibration(rated: MatchLog, teams: DataFrame) -> DataFrame:
 
 
 def home_advantage(matches: DataFrame, key: str = "map") -> DataFrame:
-    """How often the host wins for each value of ``key``, and the rating points that this implies."""
+    """How often the host wins for each value of ``key``, and the rating points this implies."""
     home = F.col("home_or_away") == "H"
     counts = (
         matches.where(has_result() & F.isnotnull("home_or_away") & F.isnotnull(key))
@@ -166,6 +167,5 @@ def home_advantage(matches: DataFrame, key: str = "map") -> DataFrame:
     played = F.col("home_games") + F.col("away_games")
     host_wins = F.col("home_wins") + F.col("away_games") - F.col("away_wins")
     odds = F.when(host_wins > 0, F.try_divide(host_wins, played - host_wins))
-    return counts.withColumns(
-        {"host_win_rate": host_wins / played, "implied_advantage": POINTS_PER_DECADE * F.log10(odds)}
-    )
+    points = POINTS_PER_DECADE * F.log10(odds)
+    return counts.withColumns({"host_win_rate": host_wins / played, "implied_advantage": points})

@@ -20,7 +20,8 @@ def fold_name(name: Column) -> Column:
 
     @F.arrow_udf("string")
     def normalized(names: pa.Array) -> pa.Array:
-        folded = [text and unicodedata.normalize("NFKC", text).lower() for text in names.to_pylist()]
+        texts = names.to_pylist()
+        folded = [text and unicodedata.normalize("NFKC", text).lower() for text in texts]
         return pa.array(folded, pa.string())
 
     return F.trim(F.regexp_replace(normalized(name), r"(?U)\s+", " "))
@@ -43,7 +44,8 @@ def resolve_opponents(matches: DataFrame, roster: DataFrame, max_edits: int = 2)
     )
     pieces = max_edits + 1
     known = (
-        roster.select("opponent_id", "opponent_name", fold_name(F.col("opponent_name")).alias("known"))
+        roster.select("opponent_id", "opponent_name")
+        .withColumn("known", fold_name(F.col("opponent_name")))
         .withColumn("length", F.length("known"))
         .withColumn("piece", _each(0, max_edits))
         .withColumn("text", _piece("known", pieces))
@@ -67,7 +69,7 @@ def resolve_opponents(matches: DataFrame, roster: DataFrame, max_edits: int = 2)
         .groupBy("typed")
         .agg(
             F.min(F.struct("distance", "opponent_id", "opponent_name")).alias("best"),
-            F.min_by("opponent_id", F.struct("distance", F.bitwise_not("opponent_id"))).alias("last"),
+            F.expr("max_by(opponent_id, struct(-distance, opponent_id)) AS last"),
         )
     )
     return typed.join(nearest, "typed", "left").select(
@@ -86,6 +88,6 @@ def _each(first: Column | int, last: Column | int) -> Column:
 
 
 def _piece(name: str, pieces: int, shift: Column | int = 0) -> Column:
-    """The text of ``name`` where piece ``piece`` of a ``length`` long name lies, moved by ``shift``."""
+    """The text of ``name`` where a name of that ``length`` has its ``piece``, plus ``shift``."""
     begin, end = (F.floor(F.col("length") * (F.col("piece") + n) / pieces) for n in (0, 1))
     return F.substr(name, (begin + shift + 1).cast("int"), (end - begin).cast("int"))

@@ -103,18 +103,17 @@ def all_records(log: MatchLog, sections: Sequence[str] = tuple(BREAKDOWNS)) -> D
     ``all`` of section ``overall``. A breakdown whose key column is absent has no rows.
     """
     keys = {section: BREAKDOWNS[section] for section in sections if log.has(BREAKDOWNS[section])}
-    section = F.coalesce(
-        *(F.when(F.grouping(key) == 0, name) for name, key in keys.items()), F.lit("overall")
-    )
+    names = [f"if(grouping({key}) = 0, '{name}', NULL)" for name, key in keys.items()]
+    section = F.coalesce(*map(F.expr, names), F.lit("overall")).alias("section")
     grouping_sets = [log.by, *((*log.by, key) for key in keys.values())]
     totals = (
         _with_named_venues(log)
         .groupingSets(grouping_sets, *log.by, *keys.values())
-        .agg(section.alias("section"), row_count("matches"), *record_totals())
+        .agg(section, row_count("matches"), *record_totals())
     )
 
-    is_overall = F.col("section") == "overall"
-    item = F.coalesce(*(F.col(key).cast("string") for key in keys.values()), F.when(is_overall, "all"))
+    is_overall = F.expr("section = 'overall'")
+    items = [F.expr(f"string({key})") for key in keys.values()]
     rates, headline = record_rates(), _overall_rates()
     for name, overall_name in (
         ("win_pct", "win_pct"),
@@ -123,9 +122,9 @@ def all_records(log: MatchLog, sections: Sequence[str] = tuple(BREAKDOWNS)) -> D
     ):
         rates[name] = F.when(is_overall, headline[overall_name]).otherwise(rates[name])
     records = (
-        totals.withColumn("item", item)
-        .where(F.col("item").isNotNull())
-        .withColumn("games", F.when(is_overall, F.col("matches")).otherwise(F.col("games")))
+        totals.withColumn("item", F.coalesce(*items, F.when(is_overall, "all")))
+        .where("item IS NOT NULL")
+        .withColumn("games", F.expr("if(section = 'overall', matches, games)"))
         .withColumns(rates)
     )
 

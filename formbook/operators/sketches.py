@@ -14,7 +14,7 @@ from formbook.operators.calibration import binary_pairs
 from formbook.operators.joins import join_null_safe
 from formbook.operators.leagues import with_league
 from formbook.operators.match_log import MatchLog
-from formbook.sources.workspace import checkpoint
+from formbook.sources.workspace import checkpoint_table
 
 # Quantile sketches err by at most one part in this many of a group's rows.
 _QUANTILE_ACCURACY = 2000
@@ -29,7 +29,7 @@ def approx_decile_reliability(pairs: DataFrame, by: Sequence[str]) -> DataFrame:
     pairs = binary_pairs(pairs)
     inner = F.percentile_approx("p", [n / 10 for n in range(1, 10)], _QUANTILE_ACCURACY)
     # A sketch depends on the order of its merges, so the edges are fixed before they are used.
-    edges = checkpoint(
+    edges = checkpoint_table(
         pairs.groupBy(*by).agg(
             row_count("total"),
             F.concat(F.array(F.min("p")), inner, F.array(F.max("p"))).alias("edges"),
@@ -108,11 +108,9 @@ def approx_common_matchups(
             row_count("total"),
         )
     )
-    names = F.from_json("item", "array<string>")
     return (
         sketch.select(F.inline("top"), "total")
         .where(F.col("count") / F.col("total") >= share)
-        .select(
-            names[0].alias("opponent"), names[1].alias("map"), F.col("count").alias("matches"), "total"
-        )
+        .withColumn("names", F.from_json("item", "array<string>"))
+        .selectExpr("names[0] AS opponent", "names[1] AS map", "count AS matches", "total")
     )

@@ -19,7 +19,7 @@ from formbook.operators.elo_replay import STEP_FIELDS, TERMS, in_play_order, ste
 from formbook.operators.groups import Groups
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import RATING_INPUTS, rate
-from formbook.sources.workspace import checkpoint, checkpoint_table
+from formbook.sources.workspace import checkpoint
 
 # Under this rule the terms of a step are the factors that any other rule only scales or ignores.
 _UNIT_RULE = EloRule(k=1.0, home_advantage=1.0, margin="simple")
@@ -76,8 +76,9 @@ def _score_in_one_pass(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
     """Shuffle and sort the logs once, and keep a rating per rule for every side."""
     steps = log.rows.withColumns(step_columns(log, _UNIT_RULE)).withColumn("_scored", has_result())
     ordered = in_play_order(steps, log.by, log.oldest_first()).select(*STEP_FIELDS, "_scored")
-    settings = [(rule.k, rule.home_advantage, rule.margin == "simple", rule.start) for rule in rules]
-    k, home_advantage, scales, start = np.array(settings, float).T
+    settings = [(rule.k, rule.home_advantage, rule.start) for rule in rules]
+    k, home_advantage, start = np.array(settings, float).T
+    scales = np.array([rule.margin == "simple" for rule in rules])
 
     def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ledger, n, errors = None, 0, np.zeros(len(k))
@@ -109,7 +110,8 @@ def _forecast(ledger: Ledger, *terms: np.ndarray) -> np.ndarray:
 
     played = np.empty((3, *terms[0].shape))
     for rows in together:
-        played[:, rows] = play(ledger.ratings, [[field[rows] for field in (team, opponent, *terms)]])
+        step = (team[rows], opponent[rows], *(term[rows] for term in terms))
+        played[:, rows] = play(ledger.ratings, [step])
     for rule, ratings in enumerate(ledger.ratings.T):
         steps = (team[rest], opponent[rest], *(term[rest, rule] for term in terms))
         played[:, rest, rule] = play_in_turn(ratings, *steps)
@@ -132,7 +134,7 @@ def pooled_start_ratings(log: MatchLog, passes: int = 5, rule: EloRule = DEFAULT
     in the logs that hold it. The next pass starts it there. Teams always start afresh.
     """
     inputs = [name for name in RATING_INPUTS if log.has(name)]
-    log = log.with_rows(checkpoint_table(log.rows.select(*log.by, *log.order, *inputs)))
+    log = log.with_rows(log.rows.select(*log.by, *log.order, *inputs)).stored()
     named = F.isnotnull("opponent")
     meetings = checkpoint(log.rows.where(named).select(*log.by, "opponent").distinct())
 

@@ -29,8 +29,8 @@ SELECT f.*, coalesce(r.fields, []) AS header,
         list_filter({_REQUIRED}, lambda c: NOT list_contains(coalesce(r.fields, []), c)), ','), '')
         AS missing,
     coalesce(array_to_string(
-        list_filter({_REQUIRED}, lambda c: len(list_filter(r.fields, lambda x: x = c)) > 1), ','), '')
-        AS repeated,
+        list_filter({_REQUIRED}, lambda c: len(list_filter(r.fields, lambda x: x = c)) > 1),
+        ','), '') AS repeated,
     missing = '' AND repeated = '' AS accepted
 FROM match_files f LEFT JOIN ({_CSV_RECORDS}) r ON r.file_id = f.file_id AND r.record_no = 0
 """

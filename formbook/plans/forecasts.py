@@ -81,5 +81,5 @@ def isotonic_recalibration(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_recalibration(spark: SparkSession, folder: str) -> DataFrame:
     """Each forecaster's bias and overconfidence, and how correcting them scores later on."""
-    is_training = day_of("issued_at") < FIRST_TEST_DAY
-    return recalibration.logistic_correction(named_forecasts(spark, folder), _FORECASTER, is_training)
+    pairs, is_training = named_forecasts(spark, folder), day_of("issued_at") < FIRST_TEST_DAY
+    return recalibration.logistic_correction(pairs, _FORECASTER, is_training)

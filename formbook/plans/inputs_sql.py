@@ -108,7 +108,8 @@ def rated(
             0::DOUBLE AS chance, 0::DOUBLE AS margin_factor
         FROM ({runs}) JOIN (
             SELECT team_id, list(first_rating ORDER BY slot) AS others
-            FROM (SELECT DISTINCT team_id, slot, ({opponent_start})::DOUBLE AS first_rating FROM steps)
+            FROM (SELECT DISTINCT team_id, slot, ({opponent_start})::DOUBLE AS first_rating
+                FROM steps)
             GROUP BY team_id) USING (team_id)
         UNION ALL
         SELECT team_id, k, h, mov, seq,

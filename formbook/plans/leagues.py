@@ -38,7 +38,8 @@ def opponent_difficulty(spark: SparkSession, folder: str) -> DataFrame:
 
 def player_scoring_table(spark: SparkSession, folder: str) -> DataFrame:
     """Each player's goals over all their teams, and their standing among the scorers."""
-    return players.scoring_table(cleaned_log(spark, folder).rows, read_table(spark, folder, "teams"))
+    teams = read_table(spark, folder, "teams")
+    return players.scoring_table(cleaned_log(spark, folder).rows, teams)
 
 
 def player_circles(spark: SparkSession, folder: str) -> DataFrame:

@@ -93,7 +93,8 @@ reach AS (
     SELECT team_id, team_id AS source FROM teams
     UNION
     SELECT b.team_id, source
-    FROM reach JOIN seats a USING (team_id) JOIN seats b USING (player_id) WHERE b.team_id > source),
+    FROM reach JOIN seats a USING (team_id) JOIN seats b USING (player_id)
+    WHERE b.team_id > source),
 members AS (SELECT team_id, min(source) AS circle_id FROM reach GROUP BY team_id)
 SELECT team_id, circle_id, circle_teams, circle_players, circle_games, circle_wins
 FROM members

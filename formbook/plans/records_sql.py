@@ -17,7 +17,7 @@ _TOTALS = f"""
     {total("player_1_goals")} AS player_1_goals, {total("player_2_goals")} AS player_2_goals,
     {total("goals_for")} - {total("goals_against")} AS goal_diff
 """
-WIN_PCT = f"CASE WHEN count(result) > 0 THEN {round_scaled(f'{WINS} / count(result)', 3)} ELSE 0 END"
+WIN_PCT = f"if(count(result) > 0, {round_scaled(f'{WINS} / count(result)', 3)}, 0)"
 
 
 def _share(player: int) -> str:

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 # The columns that every match log must have, in their documented order.
 RAW_COLUMNS = (
     "date",
@@ -92,3 +95,8 @@ def require_columns(present: Sequence[str], required: Sequence[str] = RAW_COLUMN
     missing = [name for name in required if name not in present]
     if missing:
         raise ValueError(f"required columns are missing: {', '.join(missing)}")
+
+
+def extended(rows: DataFrame, fields: str) -> StructType:
+    """The schema of ``rows`` with further fields, for the output of a Python function."""
+    return StructType([*rows.schema, *StructType.fromDDL(fields)]).toNullable()

@@ -24,6 +24,7 @@ from formbook.operators.joins import join_null_safe
 from formbook.sources import filesystem
 
 _FULL, _CHANGES = "full", "changes"
+_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 class StoredTable:
@@ -77,7 +78,7 @@ class StoredTable:
         return self._read_changes([version]).select(*self.columns)
 
     def replace(self, rows: DataFrame, version: int, cleared: DataFrame | None = None) -> None:
-        """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their old rows too."""
+        """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their rows too."""
         if version in self.versions():
             return
         rows = changed = rows.select(*self.columns)
@@ -115,4 +116,5 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
         # Overwriting only ever meets the remains of an interrupted attempt at this same version.
-        rows.write.mode("overwrite").parquet(self._folder(kind, version))
+        writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, "true")
+        writer.parquet(self._folder(kind, version))

@@ -47,8 +47,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def checkpoint_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Like ``checkpoint``, but as a Parquet table that lasts until the application ends.
 
-    Use it for large results that are read in part or often, and inside loops of joins: a table has
-    a true size, whereas a checkpoint inherits an estimate that every join multiplies.
+    Use it for large results that are read in part or often, and for those that are joined. A table
+    has a true size, by which Spark decides whether to broadcast it, whereas a checkpoint inherits
+    an estimate that every join multiplies.
     """
     path = new_folder(rows.sparkSession, "table")
     rows.write.partitionBy(*partition_by).parquet(path)

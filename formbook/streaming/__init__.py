@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as entries arrive.
 
 Entries can be weeks late and none may be lost, so no job sets a watermark. State therefore grows
-with the data; use Spark's RocksDB state store, which keeps it off the heap.
+with the data; ``build_session`` selects Spark's RocksDB state store, which keeps it off the heap.
 """

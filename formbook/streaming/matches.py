@@ -66,7 +66,8 @@ class OpponentRecords(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._records = StoredTable(spark, f"{folder}/records", self._SCHEMA, ["team_id", "opponent"])
+        key = ["team_id", "opponent"]
+        self._records = StoredTable(spark, f"{folder}/records", self._SCHEMA, key)
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         records = (
@@ -184,7 +185,7 @@ class DailyLeagueResults(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, teams: DataFrame) -> None:
         super().__init__(spark, folder)
         self._teams = teams
-        schema = ", ".join(["league string, day date", *(f"{name} bigint" for name in self._FIGURES)])
+        schema = "league string, day date, " + ", ".join(f"{name} bigint" for name in self._FIGURES)
         self._days = StoredTable(spark, f"{folder}/days", schema, self._DAY)
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:

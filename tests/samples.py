@@ -1,4 +1,4 @@
-"""Small inputs, and helpers to run jobs on them. All names and figures here are made up for the tests."""
+"""Small inputs, all made up for the tests, and helpers to run jobs on them."""
 
 from __future__ import annotations
 

@@ -22,7 +22,7 @@ CASES = {
     parsing.parse_result: {
         "W": "W",
         " won": "W",
-        " lose　": "L",
+        "\u00a0lose\u3000": "L",
         "\tL": "L",
         "draw": None,
         "Ｗ": None,
@@ -50,7 +50,7 @@ CASES = {
     },
     parsing.parse_date: {
         "2025-08-01": datetime(2025, 8, 1),
-        " 2025-8-1 ": datetime(2025, 8, 1),
+        "\u00a02025-8-1 ": datetime(2025, 8, 1),
         "2024-02-29t07:05": datetime(2024, 2, 29, 7, 5),
         "1678-01-01 23:59:59": datetime(1678, 1, 1, 23, 59, 59),
         "2261-12-31": datetime(2261, 12, 31),
@@ -67,7 +67,7 @@ CASES = {
     parsing.parse_count: {
         "5": 5,
         "05": 5,
-        " +5 ": 5,
+        " +5\u00a0": 5,
         "5.": 5,
         "1E2": 100,
         "-3": -3,

@@ -20,14 +20,15 @@ AWKWARD_NAMES = ["a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nl
 
 
 def uploads(spark, *contents):
-    rows = [(number, 1, "log.csv", datetime(2025, 1, 1), text) for number, text in enumerate(contents)]
+    sent = datetime(2025, 1, 1)
+    rows = [(number, 1, "log.csv", sent, text) for number, text in enumerate(contents)]
     return frame(spark, rows, "match_files")
 
 
 def test_headers_are_judged_file_by_file(spark):
     files = uploads(
         spark,
-        f"﻿ \t\r\n{HEADER},notes,notes\r\n",
+        f"\ufeff \t\r\n{HEADER},notes,notes\r\n",
         ",".join(f'"{name}"' for name in reversed(RAW_COLUMNS)),
         HEADER.replace("map", "Map").replace(",ot,", ", ot,"),
         f"{HEADER},score,date",
@@ -47,7 +48,8 @@ def test_uploads_give_back_what_a_csv_writer_wrote(spark):
     for file_id in range(20):
         header, text = draw.sample(RAW_COLUMNS, len(RAW_COLUMNS)), io.StringIO()
         quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        writer = csv.DictWriter(text, header, quoting=quoting, lineterminator=draw.choice(["\n", "\r\n"]))
+        ending = draw.choice(["\n", "\r\n"])
+        writer = csv.DictWriter(text, header, quoting=quoting, lineterminator=ending)
         writer.writeheader()
         for record_no in range(1, 10):
             texts = [*AWKWARD_NAMES, "plain", "", "N/A", " NA", 'long "note", ' * 2000]
@@ -64,19 +66,21 @@ def test_ingest_sets_overlong_records_and_bad_files_aside(spark, tmp_path):
     files = uploads(spark, f"{HEADER}\n{overlong}\n \n2025-01-02,7\n", f"date\n{csv_line()}")
     loaded = ingest(load_uploads(files), OutputFolder(str(tmp_path)))
     assert values(loaded.matches, "record_no", "tournament_no", "round") == [(2, "7", None)]
-    assert values(spark.read.parquet(f"{tmp_path}/quarantined_records.parquet")) == [(0, 1, overlong)]
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantined_records.parquet")
+    assert values(quarantined) == [(0, 1, overlong)]
     assert values(spark.read.parquet(f"{tmp_path}/rejected_files.parquet"), "file_id") == [(1,)]
 
 
 @pytest.mark.parametrize("multi_line", [True, False])
 def test_csv_files_keep_extra_columns_folder_keys_and_their_order(spark, tmp_path, multi_line):
-    lines = [csv_line(map='"a,b"') + ",x", "", csv_line() + ",y,z", csv_line(map="NULL"), "2025-01-01"]
+    overlong = csv_line() + ",y,z"
+    lines = [csv_line(map='"a,b"') + ",x", "", overlong, csv_line(map="NULL"), "2025-01-01"]
     (tmp_path / "logs/team_id=7").mkdir(parents=True)
     (tmp_path / "logs/team_id=7/log.csv").write_text("\n".join([f"{HEADER},my.note", *lines]))
     loaded = load_csv_files(spark, f"{tmp_path}/logs", multi_line)
     in_order = loaded.matches.orderBy(*loaded.tiebreak).select("team_id", "map", "`my.note`")
     assert in_order.collect() == [(7, "a,b", "x"), (7, None, None), (7, None, None)]
-    assert values(loaded.quarantined, "overlong_record") == [(lines[2],)]
+    assert values(loaded.quarantined, "overlong_record") == [(overlong,)]
 
 
 @pytest.mark.parametrize("header", [HEADER.replace(",ot,", ","), f"{HEADER},ot"])
@@ -98,7 +102,8 @@ def test_files_with_different_headers_are_never_mixed_up(spark, tmp_path):
 
 def test_csv_artifact_reads_back_exactly_and_is_replaced_by_a_rerun(spark, tmp_path):
     out, schema = OutputFolder(str(tmp_path)), "id long, name string, share double"
-    names = [*AWKWARD_NAMES, "", None, "NA", "null", "#1", "\r", "﻿", "\0", '""', "x" * 100_000]
+    names = [*AWKWARD_NAMES, "", None, "NA", "null", "#1", "\r", "\ufeff", "\0", '""']
+    names.append("long" * 25_000)
     rows = [(number, name, 1 / (number + 3)) for number, name in enumerate(names)]
     out.write_csv("names", frame(spark, [(99, "old", 0.0)], schema))
     assert values(out.write_csv("names", frame(spark, rows, schema))) == rows

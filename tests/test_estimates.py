@@ -30,8 +30,8 @@ def forecasts() -> dict[str, tuple[np.ndarray, np.ndarray]]:
 @pytest.fixture(scope="module")
 def pairs(spark, forecasts):
     rows = [(name, *pair) for name, (p, y) in forecasts.items() for pair in zip(p, y)]
-    unusable = [("coarse", math.nan, 1.0), ("coarse", 1.5, 0.0), ("once", 0.2, 0.5), ("no", None, 1.0)]
-    return frame(spark, rows + unusable, "name string, p double, y double")
+    rows += [("coarse", math.nan, 1.0), ("coarse", 1.5, 0.0), ("once", 0.2, 0.5), ("no", None, 1.0)]
+    return frame(spark, rows, "name string, p double, y double")
 
 
 def assert_near_quantile(data: np.ndarray, estimate: float, share: float, error: float) -> None:
@@ -67,7 +67,8 @@ def test_rating_percentiles_are_close(spark):
     ratings = np.random.default_rng(0).normal(1500, 80, 20_000)
     rows = [(1, datetime(2025, 1, 9), rating) for rating in ratings] + [(1, None, 0.0)]
     rated = MatchLog.of(frame(spark, rows, "team_id long, date timestamp_ntz, elo_pre double"))
-    ((league, _, n, *estimates),) = values(sketches.approx_rating_spread(rated, frame(spark, [], "teams")))
+    spread = sketches.approx_rating_spread(rated, frame(spark, [], "teams"))
+    ((league, _, n, *estimates),) = values(spread)
     assert (league, n) == ("Unknown", len(ratings))
     for estimate, share in zip(estimates, (0.05, 0.5, 0.95), strict=True):
         assert_near_quantile(ratings, estimate, share, 0.01)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from formbook import MatchLog, final_ratings, rate
 from formbook.operators import (
-    calibration,
     forecasters,
     form,
     leagues,
@@ -21,6 +20,7 @@ from formbook.operators import (
     records,
     trends,
 )
+from formbook.operators.calibration import match_pairs, quantile_reliability
 from formbook.operators.groups import ROWS_PER_TASK_SETTING, SEGMENT, Groups
 from formbook.operators.ordering import with_preceding
 from tests.compare import assert_same_rows
@@ -49,8 +49,8 @@ OPERATORS = {
     "peaks": trends.peaks_and_slumps,
     "months": trends.month_end_ratings,
     "missing_games": quality.missing_games,
-    "quantiles": lambda log: calibration.quantile_reliability(calibration.match_pairs(log), log.groups),
-    "discrimination": lambda log: forecasters.discrimination(calibration.match_pairs(log), ["map"]),
+    "quantiles": lambda log: quantile_reliability(match_pairs(log), log.groups),
+    "discrimination": lambda log: forecasters.discrimination(match_pairs(log), ["map"]),
     "difficulty": lambda log: opponents.difficulty(log, table(log, "opponent_roster")),
     "leagues": lambda log: leagues.league_tables(table(log, "teams"), log),
     "as_of": lambda log: pairings.forecast_pairings_as_of(table(log, "pairings"), log),

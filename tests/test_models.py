@@ -34,8 +34,8 @@ def sides_of(games: pd.DataFrame) -> tuple[list[tuple[str, str]], np.ndarray, np
     teams = [("team", str(team)) for team in games.team_id]
     opponents = [("opponent", name) for name in games.opponent]
     entities = sorted({*teams, *opponents})
-    one_hot = [np.eye(len(entities))[list(map(entities.index, side))] for side in (teams, opponents)]
-    return entities, *one_hot
+    places = [list(map(entities.index, side)) for side in (teams, opponents)]
+    return entities, *np.eye(len(entities))[places]
 
 
 def newton(design, outcomes, mean, variance, offset=0.0, prior=0.0) -> np.ndarray:
@@ -48,8 +48,12 @@ def newton(design, outcomes, mean, variance, offset=0.0, prior=0.0) -> np.ndarra
     return coefficients
 
 
+def logistic(x: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-x))
+
+
 def logistic_fit(design, outcomes, **options) -> np.ndarray:
-    return newton(design, outcomes, lambda x: 1 / (1 + np.exp(-x)), lambda p: p * (1 - p), **options)
+    return newton(design, outcomes, logistic, lambda p: p * (1 - p), **options)
 
 
 def venue_of(games: pd.DataFrame) -> np.ndarray:
@@ -102,7 +106,8 @@ def test_expected_goals_are_those_of_the_optimum(spark, log, tmp_path):
     expected = used.assign(mean=np.exp(design @ coefficients)).groupby("team_id")["mean"].sum()
     actual = values(rate_finishing(log.rows, str(tmp_path)), "team_id", "expected_goals")
     assert dict(actual) == pytest.approx(expected.to_dict())
-    assert values(spark.read.parquet(f"{tmp_path}/goal_model.parquet")) == [pytest.approx(coefficients)]
+    saved = spark.read.parquet(f"{tmp_path}/goal_model.parquet")
+    assert values(saved) == [pytest.approx(coefficients)]
 
 
 @pytest.fixture(scope="module")
@@ -114,13 +119,13 @@ def overconfident() -> pd.DataFrame:
 
 
 def test_logistic_correction_is_the_optimum_of_the_training_pairs(spark, overconfident):
-    untrained = frame(spark, [("new", 0.8, 1.0, False)], "name string, p double, y double, early boolean")
-    pairs = spark.createDataFrame(overconfident).union(untrained)
+    rows = [*overconfident.to_dict("records"), ("new", 0.8, 1.0, False)]
+    pairs = frame(spark, rows, "name string, p double, y double, early boolean")
     clipped, early = overconfident.p.clip(0.001, 0.999), overconfident.early.to_numpy()
     design = np.column_stack([np.ones(len(clipped)), np.log(clipped / (1 - clipped))])
     p, y = overconfident.p.to_numpy(), overconfident.y.to_numpy()
     line = logistic_fit(design[early], y[early], prior=np.array([0, 1]))
-    briers = [np.square(stated - y)[~early].mean() for stated in (p, 1 / (1 + np.exp(-design @ line)))]
+    briers = [np.square(stated - y)[~early].mean() for stated in (p, logistic(design @ line))]
     assert values(recalibration.logistic_correction(pairs, ["name"], F.col("early"))) == [
         pytest.approx(("bold", early.sum(), (~early).sum(), np.exp(line[0]), line[1], *briers)),
         pytest.approx(("new", 0, 1, 1.0, 1.0, 0.04, 0.04)),
@@ -162,7 +167,8 @@ def test_style_clusters_are_tight_and_repeatable(spark, medium_tables, tmp_path)
     own = distances(teams.cluster.to_numpy())
     assert sorted(set(teams.cluster)) == [0, 1, 2, 3, 4]
     assert (own.argmin(1) == teams.cluster).mean() >= 0.98
-    assert own[np.arange(len(own)), teams.cluster].sum() <= 1.1 * min(map(converged_cost, range(10)))
+    cost = own[np.arange(len(own)), teams.cluster].sum()
+    assert cost <= 1.1 * min(map(converged_cost, range(10)))
     assert spark.read.parquet(f"{tmp_path}/style_centres.parquet").count() == 5
 
 

@@ -20,7 +20,8 @@ NAN, INFINITY = float("nan"), float("inf")
 @pytest.fixture(scope="module")
 def awkward_tables(spark, tmp_path_factory) -> str:
     """Made-up tables with nulls, junk, repeated rows, ties and references that lead nowhere."""
-    folder, draw, noon = tmp_path_factory.mktemp("awkward"), random.Random(1), datetime(2025, 3, 1, 12)
+    folder = tmp_path_factory.mktemp("awkward")
+    draw, noon = random.Random(1), datetime(2025, 3, 1, 12)
     entries = random_entries(400) + [entry(900, 50, **dict.fromkeys(RAW_COLUMNS))] * 3
     contents = [
         None,
@@ -28,7 +29,7 @@ def awkward_tables(spark, tmp_path_factory) -> str:
         HEADER,
         f"{HEADER},ot\n{csv_line()},no",
         f"{HEADER}\r\n{csv_line(map='NA')}\r\n\r\n{csv_line()},extra\r\n2025-01-05,2",
-        f"﻿{HEADER},p_win_pre\n{csv_line()},0.625\n{csv_line(win_or_loss='l')}, 1.5 \n",
+        f"\ufeff{HEADER},p_win_pre\n{csv_line()},0.625\n{csv_line(win_or_loss='l')}, 1.5 \n",
     ]
     edits = [
         {
@@ -40,18 +41,20 @@ def awkward_tables(spark, tmp_path_factory) -> str:
         }
         for number in range(80)
     ]
+    edge_cases = [0.0, 0.3, 0.7, 1.0, 1.2, NAN, INFINITY, None]
     forecasts = [
         (
             number,
             draw.choice([match["match_id"]] * 8 + [None, -1]),
             draw.choice(["oracle", "oracle", "Oracle", "Unknown", None]),
             match["logged_at"] - timedelta(hours=draw.choice([-1, 0, 1, 1, 168, 169])),
-            draw.choice([draw.random(), draw.random(), 0.0, 0.3, 0.7, 1.0, 1.2, NAN, INFINITY, None]),
+            draw.choice([draw.random(), draw.random(), *edge_cases]),
             draw.choice([0.0, 0.0, 1.0, 1.0, 0.5, NAN, None]),
         )
         for number, match in enumerate(draw.choices(entries[:60], k=300))
     ]
     ratings = [1500.0, 1320.5, -40.0, 1e300, NAN, -INFINITY, None]
+    scores = [0.0, 0.5, 1.0, 3.0, NAN, None]
     tables = {
         "match_log": entries,
         "match_files": [
@@ -71,7 +74,7 @@ def awkward_tables(spark, tmp_path_factory) -> str:
             for number in range(60)
         ],
         "rating_pairs": [
-            (number, *draw.choices(ratings, k=2), *draw.choices([0.0, 0.5, 1.0, 3.0, NAN, None], k=2))
+            (number, *draw.choices(ratings, k=2), *draw.choices(scores, k=2))
             for number in range(60)
         ],
         "report_requests": [
@@ -105,20 +108,24 @@ def empty_tables(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def run_queries(spark, request, folder: str):
+    return run_cases(spark, request, lambda name: QUERIES[name](spark, folder).toArrow())
+
+
 @pytest.fixture(scope="module")
 def on_small(spark, request, small_tables):
-    return run_cases(spark, request, lambda name: QUERIES[name](spark, small_tables).toArrow())
+    return run_queries(spark, request, small_tables)
 
 
 @pytest.fixture(scope="module")
 def on_awkward(spark, request, awkward_tables):
     with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
-        return run_cases(spark, request, lambda name: QUERIES[name](spark, awkward_tables).toArrow())
+        return run_queries(spark, request, awkward_tables)
 
 
 @pytest.fixture(scope="module")
 def on_empty(spark, request, empty_tables):
-    return run_cases(spark, request, lambda name: QUERIES[name](spark, empty_tables).toArrow())
+    return run_queries(spark, request, empty_tables)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)

@@ -23,10 +23,11 @@ RULES = [EloRule(), EloRule(k=64, home_advantage=10, margin="simple", start=1000
 def replayed(log: MatchLog, rule: EloRule) -> list[tuple]:
     """The ``HISTORY`` of every match, one match after the other."""
     ratings, played, history = defaultdict(lambda: rule.start), defaultdict(int), []
-    details = ("opponent", "result", "home_or_away", "goal_diff")
-    for team, *_, opponent, result, venue, margin in values(log.rows, "team_id", *log.order, *details):
+    columns = ("team_id", *log.order, "opponent", "result", "home_or_away", "goal_diff")
+    advantages = {"H": rule.home_advantage, "A": -rule.home_advantage, None: 0}
+    for team, *_, opponent, result, venue, margin in values(log.rows, *columns):
         before = ratings[team]
-        lead = before - ratings[team, opponent] + {"H": 1, "A": -1, None: 0}[venue] * rule.home_advantage
+        lead = before - ratings[team, opponent] + advantages[venue]
         chance = 1 / (1 + 10 ** (-lead / 400))
         step = 0 if result is None else rule.k * ((result == "W") - chance)
         if rule.margin == "simple" and margin is not None:

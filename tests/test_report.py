@@ -46,7 +46,8 @@ def test_report_writes_every_artifact_and_a_rerun_replaces_them(spark, season, t
         re.findall("<h2>(.*?)</h2>", page)
     )
 
-    unrated = run_report(spark, season, str(out), ReportOptions(use_elo=False, per_tournament=False))
+    options = ReportOptions(use_elo=False, per_tournament=False)
+    unrated = run_report(spark, season, str(out), options)
     assert values(unrated, "games", "wins", "scored", "brier", "exp_wins") == [(2, 1, 2, 0.05, 1.2)]
     for name in ("ratings", "summary_tournaments"):
         assert spark.read.csv(f"{out}/{name}.csv", header=True).isEmpty()

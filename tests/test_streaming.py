@@ -91,10 +91,9 @@ def test_late_match_unites_two_sessions(spark, tmp_path):
 
 def test_only_a_newer_valid_upload_replaces_a_document(spark, tmp_path):
     one_match = f"{HEADER}\n{csv_line()}"
-    for file_id, (day, content) in enumerate(
-        [(2, one_match), (1, None), (5, HEADER), (9, "date"), (3, one_match), (4, one_match)]
-    ):
-        add_file(tmp_path, "match_files", [(file_id, 1, "log.csv", datetime(2025, 1, day), content)])
+    sent = [(2, one_match), (1, None), (5, HEADER), (9, "date"), (3, one_match), (4, one_match)]
+    for file_id, (day, text) in enumerate(sent):
+        add_file(tmp_path, "match_files", [(file_id, 1, "log.csv", datetime(2025, 1, day), text)])
     job = uploads.UploadIntake(spark, f"{tmp_path}/store")
     documents = backfill(job, str(tmp_path))
     assert values(documents, "file_id", "versions", "rejected", "records") == [(2, 4, 2, 0)]

@@ -3,12 +3,19 @@
 from __future__ import annotations
 
 import math
+import random
 from datetime import datetime
+from fractions import Fraction
 
 import pytest
 
 from formbook import MatchLog, summarize
-from formbook.operators.calibration import brier_scores, quantile_reliability, reliability
+from formbook.operators.calibration import (
+    brier_scores,
+    quantile_reliability,
+    reliability,
+    reported_brier_scores,
+)
 from formbook.operators.form import recent_results, scouting, streaks
 from formbook.operators.groups import Groups
 from formbook.operators.records import BREAKDOWNS, breakdown, overall
@@ -43,7 +50,8 @@ def test_breakdowns_count_results_and_drop_null_keys_except_venues(season):
         ("Otters", 1, 2, 0.5, 0, 66.7),
         ("Voles", 2, 1, 0.0, -1, 0.0),
     ]
-    assert values(season["home_away"], "home_or_away", "games") == [("A", 0), ("H", 3), ("Unknown", 1)]
+    venues = values(season["home_away"], "home_or_away", "games")
+    assert venues == [("A", 0), ("H", 3), ("Unknown", 1)]
 
 
 def test_blocks_without_their_columns_are_empty_or_absent(season):
@@ -63,7 +71,8 @@ def test_calibration_uses_matches_with_forecast_and_result(season):
 
 
 def test_even_and_missing_forecasts_are_no_upsets(season):
-    assert values(season["recent"], "seq", "p_win_pct", "delta", "favored_loss", "underdog_win") == [
+    flags = ("favored_loss", "underdog_win")
+    assert values(season["recent"], "seq", "p_win_pct", "delta", *flags) == [
         (1, 40, 0.6, False, True),
         (2, 80, -0.8, True, False),
         (3, 50, None, False, False),
@@ -83,7 +92,8 @@ def test_sections_of_a_summary_equal_the_separate_breakdowns(spark):
 
 def test_optional_breakdowns_can_be_switched_off(spark):
     log = log_of(spark, [entry(1)])
-    summary = summarize(log.with_rows(log.rows.drop("opponent")), per_tournament=False, split_phase=False)
+    unnamed = log.with_rows(log.rows.drop("opponent"))
+    summary = summarize(unnamed, per_tournament=False, split_phase=False)
     assert values(summary["records"], "section") == [("home_away",), ("maps",), ("overall",)]
     assert summary["scouting"].isEmpty()
 
@@ -130,6 +140,17 @@ def test_forecasts_outside_the_range_are_scored_but_kept_out_of_the_bins(spark):
     ]
 
 
+def test_reported_brier_is_the_exact_mean_with_halves_to_even(spark):
+    draw, rows, expected = random.Random(0), [], []
+    for group in range(4000):
+        greatest = draw.choice([100, 150, 10_000])
+        pairs = [(Fraction(draw.randint(0, greatest), 100), draw.randrange(2)) for _ in range(4)]
+        rows += [(group, float(p), float(y)) for p, y in pairs]
+        expected.append((group, 4, float(round(sum((p - y) ** 2 for p, y in pairs) / 4, 4))))
+    scores = reported_brier_scores(frame(spark, rows, "team long, p double, y double"), ["team"])
+    assert values(scores) == expected
+
+
 def test_quantile_bins_merge_equal_edges(spark):
     rows = [("tied", p, 1.0) for p in (0.1, 0.1, 0.1, 0.1, 0.5, 0.9)] + [("flat", 0.5, 0.0)] * 2
     pairs = frame(spark, rows, "name string, p double, y double")

@@ -106,9 +106,8 @@ def test_refreshed_ratings_survive_late_matches_repeats_and_a_stop(spark, tmp_pa
 def test_audit_puts_every_entry_in_exactly_one_table(spark, tmp_path):
     entries = [entry(1), entry(2, goals_for=None), entry(3, goals_against=" 6.0")]
     audit_matches(frame(spark, entries, "match_log"), str(tmp_path))
-    checked, quarantine = (
-        spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("checked_matches", "quarantine")
-    )
+    checked = spark.read.parquet(f"{tmp_path}/checked_matches.parquet")
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine.parquet")
     assert values(checked, "match_id") == [(1,), (2,)]
     assert values(quarantine, "match_id", "goals_against", "rules") == [
         (3, " 6.0", ["result_vs_goals", "goals_over_shots"])
@@ -121,7 +120,8 @@ def test_rejected_requests_are_reported_with_their_options(spark, tmp_path):
         {"request_id": 2, "team_id": 1},
         {"request_id": 3, "team_id": 2},
     ]
-    served = serve_requests(frame(spark, asked, "report_requests"), log_of(spark, [entry(1)]), str(tmp_path))
+    log = log_of(spark, [entry(1)])
+    served = serve_requests(frame(spark, asked, "report_requests"), log, str(tmp_path))
     assert values(served, "request_id", "status") == [(1, "rejected"), (2, "ok"), (3, "no_matches")]
     rejected = spark.read.parquet(f"{tmp_path}/rejected_requests.parquet")
     assert values(rejected, "request_id", "invalid_options") == [(1, ["elo_k", "calibration_bins"])]
