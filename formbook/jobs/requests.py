@@ -86,7 +86,7 @@ def _rating_figures(requests: DataFrame, log: MatchLog) -> DataFrame:
     """Per team and rule: the rating, the Brier score and the at most 1001 distinct forecasts."""
     keys = ["team_id", *_RULE_OPTIONS]
     copies = log.rows.join(requests.where("use_elo").select(*keys).distinct(), "team_id")
-    logs = MatchLog(copies, Groups(copies, keys), log.order)
+    logs = MatchLog.ordered(copies, keys, log.order)
     rated = rate(logs, EloRule(*map(F.col, _RULE_OPTIONS)), keep=["result"])
     return (
         match_pairs(rated)

@@ -46,7 +46,12 @@ class MatchLog:
         if not by:
             matches, by = matches.withColumn("team_id", F.lit(0).cast("long")), ["team_id"]
         order = [name for name in CHRONOLOGY if name in matches.columns]
-        return cls(matches, Groups(matches, by), (*order, *tiebreak))
+        return cls.ordered(matches, by, [*order, *tiebreak])
+
+    @classmethod
+    def ordered(cls, matches: DataFrame, by: Sequence[str], order: Sequence[str]) -> MatchLog:
+        """Describe matches in any order, such as a stored rated log by its ``seq``."""
+        return cls(matches, Groups(matches, by), tuple(order))
 
     @property
     def by(self) -> tuple[str, ...]:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.results import row_count
-from formbook.sources.workspace import checkpoint
+from formbook.operators.joins import join_null_safe
+from formbook.sources.workspace import checkpoint, checkpoint_table
 
 
 def fold_name(name: Column) -> Column:
@@ -83,6 +84,15 @@ def resolve_opponents(matches: DataFrame, roster: DataFrame, max_edits: int = 2)
     )
 
 
+def with_roster_names(matches: DataFrame, roster: DataFrame, max_edits: int = 2) -> DataFrame:
+    """Spell each opponent as the roster does, unless no entry or more than one is nearest."""
+    resolved = resolve_opponents(matches, roster, max_edits)
+    certain = resolved.where("opponent_id IS NOT NULL AND NOT ambiguous")
+    spellings = checkpoint_table(certain.selectExpr("opponent", "opponent_name AS _spelling"))
+    named = join_null_safe(matches, spellings, ["opponent"])
+    return named.withColumn("opponent", F.coalesce("_spelling", "opponent")).drop("_spelling")
+
+
 def _each(first: Column | int, last: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(first), F.lit(last)))
 

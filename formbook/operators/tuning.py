@@ -16,7 +16,6 @@ from formbook.functions.results import has_result, row_count
 from formbook.operators.calibration import ERROR_MILLIONTHS, match_pairs, valid_pairs
 from formbook.operators.elo_ledger import Ledger, array_of, play, play_in_turn, win_chances
 from formbook.operators.elo_replay import STEP_FIELDS, TERMS, in_play_order, step_columns
-from formbook.operators.groups import Groups
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import RATING_INPUTS, rate
 from formbook.sources.workspace import checkpoint
@@ -122,7 +121,7 @@ def _score_as_separate_logs(log: MatchLog, rules: Sequence[EloRule]) -> DataFram
     """Rate one copy of each log per rule, which lets very long logs be cut into segments."""
     copies = log.rows.select("*", _each_rule(rules))
     rule = EloRule(F.col("elo_k"), F.col("elo_home_adv"), F.col("elo_mov"))
-    logs = MatchLog(copies, Groups(copies, [*log.by, "rule"]), log.order)
+    logs = MatchLog.ordered(copies, [*log.by, "rule"], log.order)
     pairs = valid_pairs(match_pairs(rate(logs, rule, keep=["result"])))
     return pairs.groupBy("rule").agg(F.count("*"), F.sum(F.expr(ERROR_MILLIONTHS)))
 

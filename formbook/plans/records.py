@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.operators import records
+from formbook.operators.names import with_roster_names
 from formbook.operators.pairings import head_to_head
 from formbook.operators.summary import summarize
 from formbook.plans.inputs import cleaned_log, rated_log
@@ -21,6 +22,12 @@ def record_by_opponent(spark: SparkSession, folder: str) -> DataFrame:
     return records.breakdown(cleaned_log(spark, folder), "opponent")
 
 
+def record_by_roster_opponent(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's record against each opponent, with misspelt names counted as the proper one."""
+    log, roster = cleaned_log(spark, folder), read_table(spark, folder, "opponent_roster")
+    return records.breakdown(log.with_rows(with_roster_names(log.rows, roster)), "opponent")
+
+
 def record_by_map(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's record on each map, best win rate first."""
     return records.breakdown(cleaned_log(spark, folder), "map")

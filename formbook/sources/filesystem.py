@@ -22,6 +22,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
+def holds_only(spark: SparkSession, location: str, names: str) -> bool:
+    """Whether a path is free, or a folder all of whose entries match the pattern ``names``."""
+    filesystem, path = _resolve(spark, location)
+    if not filesystem.isDirectory(path):
+        return not filesystem.exists(path)
+    matching = filesystem.globStatus(path.suffix(f"/{names}")) or ()
+    return len(matching) >= len(filesystem.listStatus(path))
+
+
 def full_uri(spark: SparkSession, location: str) -> str:
     """The absolute URI of a path, which means the same on every machine of the cluster."""
     filesystem, path = _resolve(spark, location)

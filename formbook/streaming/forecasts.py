@@ -11,7 +11,7 @@ from formbook.functions.probability import squared_error
 from formbook.functions.results import has_result, or_unknown, outcome, row_count
 from formbook.operators.calibration import binary_pairs
 from formbook.sources.stored_table import StoredTable
-from formbook.streaming.job import StreamJob, store_batches
+from formbook.streaming.job import StreamJob, once_each, store_batches
 from formbook.streaming.matches import first_deliveries
 
 
@@ -65,11 +65,8 @@ class ForecastSettlement(StreamJob):
         self._days = days
 
     def writer(self, forecasts: DataFrame, entries: DataFrame) -> DataStreamWriter:
-        issued = (
-            forecasts.where(F.col("p").between(0, 1) & F.isnotnull("match_id"))
-            .drop("y")
-            .dropDuplicates(["forecast_id"])
-        )
+        proper = forecasts.where("p BETWEEN 0 AND 1 AND match_id IS NOT NULL")
+        issued = once_each(proper.drop("y"), "forecast_id")
         results = first_deliveries(entries, "team_id", "logged_at", "result").where(has_result())
         lead = F.col("logged_at") - F.col("issued_at")
         settled = (

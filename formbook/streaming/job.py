@@ -1,4 +1,4 @@
-"""What all streaming jobs share: their input, their checkpoint, and batch-wise storing."""
+"""What all streaming jobs share: their input, dropping repeats, and storing batch by batch."""
 
 from __future__ import annotations
 
@@ -6,7 +6,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formbook.sources.schemas import TABLE_SCHEMAS
@@ -27,6 +30,23 @@ def read_arrivals(
     return reader.parquet(path)
 
 
+def once_each(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on one row for each value of ``key``, however often and however late it is delivered.
+
+    In a stream Spark does not combine copies before the shuffle, so a mass of them would all reach
+    one task. They are therefore thinned out where they are read. Only the keys visit Python.
+    """
+
+    @F.arrow_udf("boolean")
+    def is_first_in_chunk(keys: pa.Array) -> pa.Array:
+        codes = keys.dictionary_encode(null_encoding="encode").indices
+        first = np.zeros(len(keys), bool)
+        first[np.unique(codes, return_index=True)[1]] = True
+        return pa.array(first)
+
+    return stream.where(is_first_in_chunk.asNondeterministic()(key)).dropDuplicates([key])
+
+
 class StreamJob(ABC):
     """A streaming query, and the folder that holds its checkpoint and its stored tables.
 

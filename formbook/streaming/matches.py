@@ -20,7 +20,6 @@ from formbook.functions.results import (
 )
 from formbook.operators.cleaning import normalize
 from formbook.operators.form import FORM_MATCHES, scouting
-from formbook.operators.groups import Groups
 from formbook.operators.leagues import with_league
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import (
@@ -34,12 +33,12 @@ from formbook.operators.records import record_rates, record_totals
 from formbook.sources.schemas import CLEANED_FIELDS
 from formbook.sources.stored_table import StoredTable
 from formbook.sources.workspace import checkpoint
-from formbook.streaming.job import StreamJob, store_batches
+from formbook.streaming.job import StreamJob, once_each, store_batches
 
 
 def first_deliveries(entries: DataFrame, *columns: str) -> DataFrame:
     """Clean the entries and pass on each ``match_id`` once, with the given further columns."""
-    return normalize(entries).select("match_id", *columns).dropDuplicates(["match_id"])
+    return once_each(normalize(entries).select("match_id", *columns), "match_id")
 
 
 class MatchIngest(StreamJob):
@@ -48,7 +47,7 @@ class MatchIngest(StreamJob):
     _SCHEMA = f"match_id bigint, team_id bigint, logged_at timestamp_ntz, {CLEANED_FIELDS}"
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
-        matches = normalize(entries.dropDuplicates(["match_id"]))
+        matches = normalize(once_each(entries, "match_id"))
         return matches.writeStream.format("parquet").option("path", f"{self.folder}/matches")
 
     def table(self) -> DataFrame:
@@ -105,7 +104,7 @@ class LiveRatings(StreamJob):
         return store_batches(matches, self._store)
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        log = MatchLog(batch, Groups(batch, ["team_id"]), ("logged_at", "match_id"))
+        log = MatchLog.ordered(batch, ["team_id"], ["logged_at", "match_id"])
         saved = self._ratings.read(version).join(_teams_of(batch), "team_id", "left_semi")
         rated = rate(log, self._rule, keep=["match_id", "opponent", "result"], openings=saved)
         stored = rated.with_rows(self._matches.append(rated.rows, version))

@@ -116,3 +116,18 @@ def test_empty_csv_is_skipped_but_leaves_no_stale_rows(spark, tmp_path):
     out.write_csv("ids", rows, skip_empty=True)
     out.write_csv("ids", rows.where("id > 1"), skip_empty=True)
     assert spark.read.csv(str(tmp_path / "ids.csv"), header=True).count() == 0
+
+
+@pytest.mark.parametrize("own_file", ["ids.csv", "ids.csv/notes.txt"])
+def test_an_artifact_never_replaces_something_else_of_its_name(spark, tmp_path, own_file):
+    (tmp_path / own_file).parent.mkdir(exist_ok=True)
+    (tmp_path / own_file).write_text("mine")
+    with pytest.raises(FileExistsError):
+        OutputFolder(str(tmp_path)).write_csv("ids", spark.range(1))
+    assert (tmp_path / own_file).read_text() == "mine"
+
+
+def test_partitioned_parquet_artifact_is_replaced_as_a_whole(spark, tmp_path):
+    out, rows = OutputFolder(str(tmp_path)), spark.range(3).selectExpr("id", "id % 2 AS side")
+    out.write_parquet("ids", rows, "side")
+    assert values(out.write_parquet("ids", rows.where("side = 1"), "side")) == [(1, 1)]

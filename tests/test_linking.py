@@ -9,7 +9,8 @@ import pytest
 
 from formbook.operators.components import connected_components
 from formbook.operators.names import resolve_opponents
-from tests.samples import frame, values
+from formbook.plans.records import record_by_roster_opponent
+from tests.samples import add_file, entry, frame, values
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -50,6 +51,19 @@ def test_names_resolve_as_by_comparing_all_with_all(spark, max_edits):
     assert values(resolved.drop("opponent_name")) == expected
 
 
+def test_records_merge_only_the_misspellings_that_are_certain(spark, tmp_path):
+    typed = ["Otters", " OTERS", "Ottres", "Voles", "Holes", "Badgers", "", None]
+    add_file(tmp_path, "match_log", [entry(n, opponent=name) for n, name in enumerate(typed)] * 2)
+    add_file(tmp_path, "opponent_roster", enumerate(["Otters", "Voles", "Moles"]))
+    assert values(record_by_roster_opponent(spark, str(tmp_path)), "opponent", "games") == [
+        ("", 2),
+        ("Badgers", 2),
+        ("Holes", 2),
+        ("Otters", 6),
+        ("Voles", 2),
+    ]
+
+
 @pytest.mark.parametrize("contracted", [False, True])
 def test_components_follow_long_chains_and_hubs(spark, request, contracted):
     if contracted:

@@ -62,7 +62,7 @@ def whole_and_segmented(spark, request):
     rated = rate(log_of(spark, random_entries(250, teams=40))).stored().rows
 
     def run(name: str):
-        log = MatchLog(rated, Groups(rated, ["team_id"]), ("seq",))
+        log = MatchLog.ordered(rated, ["team_id"], ["seq"])
         return log.groups.any_long, OPERATORS[name](log).toArrow()
 
     whole = run_cases(spark, request, run)

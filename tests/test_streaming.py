@@ -77,6 +77,15 @@ def test_live_ratings_resume_between_their_two_tables(spark, tmp_path):
     assert_same_rows(job.table().toArrow(), run_sql(sql_of("stream_live_ratings"), inbox))
 
 
+def test_a_mass_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    add_file(tmp_path, "match_log", [entry(1)] * 30_000 + [entry(2)])
+    job = matches.MatchIngest(spark, f"{tmp_path}/store")
+    query = job.start(read_arrivals(spark, table_path(str(tmp_path), "match_log"), "match_log"))
+    query.awaitTermination()
+    assert values(job.table(), "match_id") == [(1,), (2,)]
+    assert query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_late_match_unites_two_sessions(spark, tmp_path):
     noon, store = datetime(2025, 3, 1, 12), f"{tmp_path}/store"
     for minutes in ([0, 60, 91], [30]):
