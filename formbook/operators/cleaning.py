@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,15 +38,28 @@ def normalize(
         knockout_rounds: The round labels that count as the knockout phase.
     """
     require_columns(raw.columns)
-    typed = {
-        "date": parse_date("string(date)", date_formats),
-        "home_or_away": parse_venue("string(home_or_away)"),
-        "ot": parse_flag("string(ot)"),
-        **{name: parse_count(f"string({name})") for name in COUNT_COLUMNS},
-    }
-    derived = {
-        "result": parse_result("string(win_or_loss)"),
-        "goal_diff": F.try_subtract("goals_for", "goals_against"),
-        "phase": parse_phase("string(round)", knockout_rounds),
+    return normalize_present(raw, date_formats, knockout_rounds)
+
+
+def normalize_present(
+    raw: DataFrame,
+    date_formats: Sequence[str] = (),
+    knockout_rounds: Sequence[str] = KNOCKOUT_WORDS,
+) -> DataFrame:
+    """Like ``normalize``, for whichever of the raw columns a table has."""
+    present = set(raw.columns)
+    parsers = {
+        "date": partial(parse_date, other_formats=date_formats),
+        "home_or_away": parse_venue,
+        "ot": parse_flag,
+        **dict.fromkeys(COUNT_COLUMNS, parse_count),
     }
+    typed = {name: parse(f"string({name})") for name, parse in parsers.items() if name in present}
+    derived = {}
+    if "win_or_loss" in present:
+        derived["result"] = parse_result("string(win_or_loss)")
+    if {"goals_for", "goals_against"} <= present:
+        derived["goal_diff"] = F.try_subtract("goals_for", "goals_against")
+    if "round" in present:
+        derived["phase"] = parse_phase("string(round)", knockout_rounds)
     return raw.withColumns(typed).withColumns(derived)

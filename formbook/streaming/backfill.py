@@ -21,15 +21,16 @@ _LEAST_FILES_PER_BATCH = 2
 def backfill(job: StreamJob, folder: str, batches: int = 3) -> DataFrame:
     """Stream the job's tables in ``folder`` through it, in any order, and return its result.
 
-    A batch takes whole files, so a table of too few is first copied to smaller ones, in the
-    ``inbox`` under the job's folder. Very large tables take more than ``batches`` batches.
+    A batch takes whole files. If a table has too few, the columns that the job reads are first
+    copied to smaller ones in its ``inbox``. Very large tables take more than ``batches`` batches.
     """
     spark, enough_files = job.spark, batches * _LEAST_FILES_PER_BATCH
 
     def stream(table: str) -> DataFrame:
         path = table_path(folder, table)
         if filesystem.file_count(spark, path) < enough_files:
-            rows, path = read_table(spark, folder, table), f"{job.folder}/inbox/{table}"
+            rows = read_table(spark, folder, table).select(*job.reads[table])
+            path = f"{job.folder}/inbox/{table}"
             rows_per_file = math.ceil(rows.count() / (2 * enough_files))
             rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
         share = math.ceil(filesystem.file_count(spark, path) / batches)
@@ -45,9 +46,9 @@ def backfill_in_order(job: StreamJob, folder: str, arrival: str, batches: int =
     Runs of whole days, about equally large, are delivered to the ``inbox`` one after the other. The
     job is started after each and takes all of it as one batch.
     """
-    (table,) = job.reads
-    rows, inbox = read_table(job.spark, folder, table), f"{job.folder}/inbox/{table}"
-    day = F.unix_date(day_of(arrival))
+    ((table, columns),) = job.reads.items()
+    rows = read_table(job.spark, folder, table).select(*columns)
+    inbox, day = f"{job.folder}/inbox/{table}", F.unix_date(day_of(arrival))
     shares = [number / batches for number in range(1, batches + 1)]
     last_days = rows.agg(F.percentile_approx(day, shares, 100)).first()[0] or []
     for number, (after, until) in enumerate(pairwise([-math.inf, *last_days[:-1], math.inf])):

@@ -12,13 +12,13 @@ from formbook.functions.results import has_result, or_unknown, outcome, row_coun
 from formbook.operators.calibration import binary_pairs
 from formbook.sources.stored_table import StoredTable
 from formbook.streaming.job import StreamJob, once_each, store_batches
-from formbook.streaming.matches import first_deliveries
+from formbook.streaming.matches import ENTRY_COLUMNS, first_deliveries
 
 
 class SlidingBrier(StreamJob):
     """Keeps each forecaster's Brier score over windows of ``days`` that start at every midnight."""
 
-    reads = ("forecasts",)
+    reads = {"forecasts": ["forecaster", "issued_at", "p", "y"]}
     _SCHEMA = """
         forecaster string, window_start date, n bigint, brier double, mean_p double, emp_rate double
     """
@@ -54,7 +54,10 @@ class ForecastSettlement(StreamJob):
     A forecast is settled if the match was logged after it was issued, and within ``days`` of that.
     """
 
-    reads = ("forecasts", "match_log")
+    reads = {
+        "forecasts": ["forecast_id", "match_id", "forecaster", "issued_at", "p"],
+        "match_log": ENTRY_COLUMNS,
+    }
     _SCHEMA = """
         forecast_id bigint, match_id bigint, team_id bigint, forecaster string, p double,
         result string, squared_error double, lead_seconds bigint
@@ -66,8 +69,8 @@ class ForecastSettlement(StreamJob):
 
     def writer(self, forecasts: DataFrame, entries: DataFrame) -> DataStreamWriter:
         proper = forecasts.where("p BETWEEN 0 AND 1 AND match_id IS NOT NULL")
-        issued = once_each(proper.drop("y"), "forecast_id")
-        results = first_deliveries(entries, "team_id", "logged_at", "result").where(has_result())
+        issued = once_each(proper, "forecast_id")
+        results = first_deliveries(entries).where(has_result())
         lead = F.col("logged_at") - F.col("issued_at")
         settled = (
             issued.join(results, "match_id")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar
 
 import numpy as np
@@ -53,11 +53,12 @@ class StreamJob(ABC):
     A job started again on the same folder resumes where it stopped, and stores every row once.
 
     Attributes:
-        reads: The tables that the job takes as streams, in the order of ``start``'s arguments.
+        reads: The tables that the job takes as streams, in the order of ``start``'s arguments,
+            and the columns of each that it gets to see.
         lookups: The tables that its constructor takes after the folder.
     """
 
-    reads: ClassVar[tuple[str, ...]] = ("match_log",)
+    reads: ClassVar[Mapping[str, Sequence[str]]]
     lookups: ClassVar[tuple[str, ...]] = ()
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -74,7 +75,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as ``1 minute``."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        writer = self.writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
+        seen = [stream.select(*names) for stream, names in zip(streams, self.reads.values())]
+        writer = self.writer(*seen).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()
 
 

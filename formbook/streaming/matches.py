@@ -18,36 +18,35 @@ from formbook.functions.results import (
     total_of_totals,
     wins,
 )
-from formbook.operators.cleaning import normalize
+from formbook.operators.cleaning import normalize_present
 from formbook.operators.form import FORM_MATCHES, scouting
 from formbook.operators.leagues import with_league
-from formbook.operators.match_log import MatchLog
-from formbook.operators.ratings import (
-    FINAL_RATINGS_SCHEMA,
-    RATED_SIDE,
-    RATING_INPUTS,
-    final_ratings,
-    rate,
-)
+from formbook.operators.match_log import CHRONOLOGY, MatchLog
+from formbook.operators.ratings import FINAL_RATINGS_SCHEMA, RATED_SIDE, final_ratings, rate
 from formbook.operators.records import record_rates, record_totals
-from formbook.sources.schemas import CLEANED_FIELDS
+from formbook.sources.schemas import CLEANED_FIELDS, GOAL_COLUMNS
 from formbook.sources.stored_table import StoredTable
 from formbook.sources.workspace import checkpoint
 from formbook.streaming.job import StreamJob, once_each, store_batches
 
+# What every job reads of an entry.
+ENTRY_COLUMNS = ("match_id", "team_id", "logged_at", "win_or_loss")
+_GOALS = ("goals_for", "goals_against")
+
 
-def first_deliveries(entries: DataFrame, *columns: str) -> DataFrame:
-    """Clean the entries and pass on each ``match_id`` once, with the given further columns."""
-    return once_each(normalize(entries).select("match_id", *columns), "match_id")
+def first_deliveries(entries: DataFrame) -> DataFrame:
+    """Pass on each ``match_id`` once, cleaned."""
+    return normalize_present(once_each(entries, "match_id"))
 
 
 class MatchIngest(StreamJob):
     """Appends every entry, cleaned, to a Parquet table, once however often it is delivered."""
 
+    reads = {"match_log": ["*"]}
     _SCHEMA = f"match_id bigint, team_id bigint, logged_at timestamp_ntz, {CLEANED_FIELDS}"
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
-        matches = normalize(once_each(entries, "match_id"))
+        matches = first_deliveries(entries)
         return matches.writeStream.format("parquet").option("path", f"{self.folder}/matches")
 
     def table(self) -> DataFrame:
@@ -57,6 +56,7 @@ class MatchIngest(StreamJob):
 class OpponentRecords(StreamJob):
     """Keeps every team's record against every opponent. Repeated entries count, as in reports."""
 
+    reads = {"match_log": [*ENTRY_COLUMNS, "opponent", *GOAL_COLUMNS]}
     _SCHEMA = """
         team_id bigint, opponent string, games bigint, wins bigint, losses bigint, goals_for bigint,
         goals_against bigint, player_1_goals bigint, player_2_goals bigint, goal_diff bigint,
@@ -70,7 +70,7 @@ class OpponentRecords(StreamJob):
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         records = (
-            normalize(entries.where(F.isnotnull("opponent")))
+            normalize_present(entries.where(F.isnotnull("opponent")))
             .groupBy("team_id", "opponent")
             .agg(*record_totals(), F.max("logged_at").alias("last_logged_at"))
             .withColumns(record_rates())
@@ -88,6 +88,7 @@ class LiveRatings(StreamJob):
     batch is thus rated like any other log, and one very busy team does not hold it up.
     """
 
+    reads = {"match_log": [*ENTRY_COLUMNS, "opponent", "home_or_away", *_GOALS]}
     _SCHEMA = """
         match_id bigint, team_id bigint, seq bigint, opponent string, result string, elo_pre double,
         elo_post double, opp_elo_pre double, opp_elo_post double, p_win_pre double
@@ -100,8 +101,7 @@ class LiveRatings(StreamJob):
         self._ratings = StoredTable(spark, f"{folder}/ratings", FINAL_RATINGS_SCHEMA, RATED_SIDE)
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
-        matches = first_deliveries(entries, "team_id", "logged_at", *RATING_INPUTS)
-        return store_batches(matches, self._store)
+        return store_batches(first_deliveries(entries), self._store)
 
     def _store(self, batch: DataFrame, version: int) -> None:
         log = MatchLog.ordered(batch, ["team_id"], ["logged_at", "match_id"])
@@ -130,6 +130,7 @@ class LiveScouting(StreamJob):
     state that is kept.
     """
 
+    reads = {"match_log": [*ENTRY_COLUMNS, "opponent", *CHRONOLOGY]}
     _MATCH_SCHEMA = """
         team_id bigint, date timestamp_ntz, tournament_no bigint, game_no bigint, match_id bigint,
         opponent string, result string
@@ -146,7 +147,7 @@ class LiveScouting(StreamJob):
         self._scouting = StoredTable(spark, f"{folder}/scouting", self._SCHEMA, ["team_id"])
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
-        return store_batches(normalize(entries).select(*self._last.columns), self._store)
+        return store_batches(normalize_present(entries).select(*self._last.columns), self._store)
 
     def _store(self, batch: DataFrame, version: int) -> None:
         earlier = self._last.read(version).join(_teams_of(batch), "team_id", "left_semi")
@@ -169,6 +170,7 @@ class DailyLeagueResults(StreamJob):
     figures of the days that it touches.
     """
 
+    reads = {"match_log": [*ENTRY_COLUMNS, "date", "ot", *_GOALS]}
     lookups = ("teams",)
     _DAY = ("league", "day")
     _FIGURES = (
@@ -188,8 +190,7 @@ class DailyLeagueResults(StreamJob):
         self._days = StoredTable(spark, f"{folder}/days", schema, self._DAY)
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
-        columns = ("team_id", "logged_at", "date", "result", "ot", "goals_for", "goals_against")
-        return store_batches(first_deliveries(entries, *columns), self._store)
+        return store_batches(first_deliveries(entries), self._store)
 
     def _store(self, batch: DataFrame, version: int) -> None:
         day = day_of("logged_at")
@@ -221,6 +222,7 @@ class PlaySessions(StreamJob):
     visible too, and a late match can still unite two stored sessions.
     """
 
+    reads = {"match_log": [*ENTRY_COLUMNS, *_GOALS]}
     _FIGURES = ("matches", "wins", "losses", "goal_diff")
     _SCHEMA = """
         team_id bigint, session_start timestamp_ntz, session_end timestamp_ntz,
@@ -233,8 +235,7 @@ class PlaySessions(StreamJob):
         self._sessions = StoredTable(spark, f"{folder}/sessions", self._SCHEMA, ["team_id"])
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
-        matches = first_deliveries(entries, "team_id", "logged_at", "result", "goal_diff")
-        return store_batches(matches, self._store)
+        return store_batches(first_deliveries(entries), self._store)
 
     def _store(self, batch: DataFrame, version: int) -> None:
         # Matches in one slot of the clock, a pause long, always share a session. Summing them first

@@ -29,7 +29,7 @@ class UploadIntake(StreamJob):
         rejected: The uploads that were set aside for their header.
     """
 
-    reads = ("match_files",)
+    reads = {"match_files": ["*"]}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
