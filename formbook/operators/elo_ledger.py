@@ -12,6 +12,8 @@ from formbook.functions.elo import POINTS_PER_DECADE
 
 # Stands for the team among the names of a log, which can be any text or None.
 TEAM = 0
+# Plain Python numbers are quickest to loop over but large, so only this many steps are converted.
+_STEPS_AT_ONCE = 2000
 
 
 def play(ratings: list | np.ndarray, steps: Iterable[tuple]) -> list:
@@ -36,10 +38,13 @@ def play(ratings: list | np.ndarray, steps: Iterable[tuple]) -> list:
 
 def play_in_turn(ratings: np.ndarray, *steps: np.ndarray) -> np.ndarray:
     """``play`` for steps given as columns, one match after the other. Returns three columns."""
-    current = ratings.tolist()
-    record = play(current, zip(*(field.tolist() for field in steps)))
+    current, record = ratings.tolist(), np.empty(3 * len(steps[0]))
+    for first in range(0, len(steps[0]), _STEPS_AT_ONCE):
+        end = first + _STEPS_AT_ONCE
+        as_numbers = (field[first:end].tolist() for field in steps)
+        record[3 * first : 3 * end] = play(current, zip(*as_numbers))
     ratings[:] = current
-    return np.array(record).reshape(-1, 3).T
+    return record.reshape(-1, 3).T
 
 
 def win_chances(own: np.ndarray, other: np.ndarray, advantage: np.ndarray) -> np.ndarray:

@@ -16,7 +16,9 @@ exact, so the iteration always ends.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.elo import POINTS_PER_LOG_ODDS
-from formbook.operators.elo_ledger import TEAM, array_of, play_in_turn, win_chances
+from formbook.operators.elo_ledger import TEAM, play_in_turn, win_chances
 from formbook.operators.elo_replay import (
     FOCAL_ENTITY,
     STEP_FIELDS,
@@ -35,58 +37,46 @@ from formbook.operators.elo_replay import (
 from formbook.operators.groups import SEGMENT
 from formbook.operators.joins import join_null_safe
 from formbook.sources.schemas import extended
-from formbook.sources.workspace import checkpoint
+from formbook.sources.workspace import checkpoint, checkpoint_table
 
 # In rating points. Rounding in a serial replay of a few million matches is of the same size.
 SEAM_TOLERANCE = 1e-9
 # One task plays this many packed segments in about the time that ten parallel passes take.
-SEGMENTS_IN_TURN = 24
+SEGMENTS_IN_TURN = 40
 
 _STEPS = ("places", *TERMS)
 
 _logger = logging.getLogger(__name__)
 
 
-def segment_openings(
+def pack_segments(
     steps: DataFrame,
     by: Sequence[str],
     order: Sequence[Column],
     start: float,
     openings: DataFrame | None = None,
+    extra: Sequence[str] = (),
 ) -> DataFrame:
-    """The openings of every segment of ``steps``, given those of the logs as a whole."""
-    keys = [*by, SEGMENT]
+    """Store one row per segment, whose size is limited, with its ``TERMS`` in order as arrays.
+
+    ``opening`` is a first guess at the rating of the team and then those of the opponents
+    ``names``, and ``places`` says which of these each step meets. ``seq`` counts the matches that
+    came before the whole log.
+
+    Args:
+        openings: Ratings from which the logs as a whole continue.
+        extra: Further columns of doubles to pack.
+    """
+    keys, numbers = [*by, SEGMENT], [*TERMS, *extra]
     if openings is not None:
         pair = f"stack(2, '{FOCAL_ENTITY}', true, opponent, false) AS (entity, is_focal)"
         sides = steps.selectExpr(*keys, pair).distinct()
         openings = join_null_safe(sides, openings, [*by, "entity", "is_focal"], "inner")
-    guessed = packed = checkpoint(_pack(in_play_order(steps, keys, order, openings), keys, start))
-    in_turn = packed.groupBy(*by).count().where(F.col("count") > SEGMENTS_IN_TURN).isEmpty()
-
-    while True:
-        corrected = checkpoint(_walk(guessed if in_turn else _play_all(guessed), by))
-        widest_seam = corrected.agg(F.max("seam")).first()[0] or 0.0
-        _logger.info("segments of long logs meet to within %.3g rating points", widest_seam)
-        if widest_seam <= SEAM_TOLERANCE:
-            break
-        guessed = join_null_safe(packed.drop("opening"), corrected.select(*keys, "opening"), keys)
-
-    return corrected.selectExpr("*", "posexplode(opening) AS (place, rating)").selectExpr(
-        *keys, "get(names, place - 1) AS entity", "place = 0 AS is_focal", "rating", "seq"
-    )
-
-
-def _pack(ordered: DataFrame, keys: Sequence[str], start: float) -> DataFrame:
-    """One row per segment, whose size is limited, with its steps and a first guess as arrays.
-
-    ``opening`` has the rating of the team and then those of the opponents ``names``. ``seq`` counts
-    the matches that came before the whole log.
-    """
 
     def pack(segment: pa.Table) -> pa.Table:
-        (steps,) = segment.sort_by("seq").combine_chunks().to_batches()
-        ledger, is_match = open_ledger(steps, start)
-        matches, opponents = steps.filter(is_match), ledger.opponent[is_match]
+        (ordered,) = segment.sort_by("seq").combine_chunks().to_batches()
+        ledger, is_match = open_ledger(ordered, start)
+        matches, opponents = ordered.filter(is_match), ledger.opponent[is_match]
         met, firsts, places = np.unique(opponents, return_index=True, return_inverse=True)
         packed = _with_values(
             matches.select(keys)[:1],
@@ -95,40 +85,91 @@ def _pack(ordered: DataFrame, keys: Sequence[str], start: float) -> DataFrame:
             names=matches["opponent"].take(firsts),
             opening=ledger.ratings[[ledger.team[0], *met]],
             places=places + 1,
-            **{name: array_of(matches, name) for name in TERMS},
+            **{name: matches[name] for name in numbers},
         )
         return pa.table(packed)
 
     fields = f"""
         matches long, seq long, names array<string>, opening array<double>, places array<long>,
-        {", ".join(f"{name} array<double>" for name in TERMS)}"""
-    return (
-        ordered.select(*keys, "seq", *STEP_FIELDS)
+        {", ".join(f"{name} array<double>" for name in numbers)}"""
+    return checkpoint(
+        in_play_order(steps, keys, order, openings)
+        .select(*keys, "seq", *STEP_FIELDS, *extra)
         .groupBy(*keys)
-        .applyInArrow(pack, extended(ordered.select(*keys), fields))
+        .applyInArrow(pack, extended(steps.select(*keys), fields))
+    )
+
+
+def segment_openings(packed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The true openings of packed segments, one row per segment and side."""
+    sides = _settle(packed, by).selectExpr("*", "posexplode(opening) AS (place, rating)")
+    return sides.selectExpr(
+        *by, SEGMENT, "get(names, place - 1) AS entity", "place = 0 AS is_focal", "rating", "seq"
     )
 
 
-def _play_all(packed: DataFrame) -> DataFrame:
-    """Replace the steps of every segment by the ``closing`` and ``kept`` that they lead to."""
+def segment_forecasts(packed: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace the steps of packed segments by ``forecasts``, the win chance before each."""
+
+    def forecast(segment: pa.RecordBatch) -> list[np.ndarray]:
+        return [_play(segment, _values(segment, "opening")).forecasts]
+
+    return _in_place_of_steps(_reopened(packed, _settle(packed, by), by), ["forecasts"], forecast)
+
+
+def _settle(packed: DataFrame, by: Sequence[str]) -> DataFrame:
+    def close(segment: pa.RecordBatch) -> list[np.ndarray]:
+        played = _play(segment, _values(segment, "opening"))
+        return [played.closing, played.kept]
+
+    if packed.groupBy(*by).count().where(F.col("count") > SEGMENTS_IN_TURN).isEmpty():
+        return checkpoint_table(_walk(packed, by))
+    guessed = packed
+    while True:
+        closed = _in_place_of_steps(guessed, ["closing", "kept"], close)
+        corrected = checkpoint_table(_walk(closed, by))
+        widest_seam = corrected.agg(F.max("seam")).first()[0]
+        _logger.info("segments of long logs meet to within %.3g rating points", widest_seam)
+        if widest_seam <= SEAM_TOLERANCE:
+            return corrected
+        if not math.isfinite(widest_seam):
+            raise OverflowError("the rating rule drives ratings beyond the range of a double")
+        guessed = _reopened(packed, corrected, by)
 
-    def play_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _reopened(packed: DataFrame, corrected: DataFrame, by: Sequence[str]) -> DataFrame:
+    keys = [*by, SEGMENT]
+    return join_null_safe(packed.drop("opening"), corrected.select(*keys, "opening"), keys)
+
+
+def _in_place_of_steps(
+    packed: DataFrame, names: Sequence[str], compute: Callable[[pa.RecordBatch], list[np.ndarray]]
+) -> DataFrame:
+    def each_segment(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment in _rows(batches):
-            closing, kept = _play(segment, _values(segment, "opening"))
-            yield _with_values(segment.drop_columns(list(_STEPS)), closing=closing, kept=kept)
+            arrays = dict(zip(names, compute(segment)))
+            yield _with_values(segment.drop_columns(list(_STEPS)), **arrays)
+
+    fields = ", ".join(f"{name} array<double>" for name in names)
+    return packed.mapInArrow(each_segment, extended(packed.drop(*_STEPS), fields))
+
+
+class _Played(NamedTuple):
+    """Each side's closing rating and the share of an opening error that it keeps; the forecasts."""
 
-    schema = extended(packed.drop(*_STEPS), "closing array<double>, kept array<double>")
-    return packed.mapInArrow(play_segments, schema)
+    closing: np.ndarray
+    kept: np.ndarray
+    forecasts: np.ndarray
 
 
-def _play(segment: pa.RecordBatch, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each side's closing rating, and the share of an error in its opening that it keeps."""
+def _play(segment: pa.RecordBatch, opening: np.ndarray) -> _Played:
     places, won, advantage, stake, damping = (_values(segment, name) for name in _STEPS)
     ratings, team = opening.copy(), np.zeros_like(places)
     own, other, _ = play_in_turn(ratings, team, places, won, advantage, stake, damping)
-    expected = win_chances(own, other, advantage)
-    log_kept = np.log1p(-np.clip(stake * expected * (1 - expected) / POINTS_PER_LOG_ODDS, 0, 0.99))
-    return ratings, np.exp(np.bincount(np.append(team, places), np.tile(log_kept, 2)))
+    forecasts = win_chances(own, other, advantage)
+    forgotten = np.clip(stake * forecasts * (1 - forecasts) / POINTS_PER_LOG_ODDS, 0, 0.99)
+    kept = np.exp(np.bincount(np.append(team, places), np.tile(np.log1p(-forgotten), 2)))
+    return _Played(ratings, kept, forecasts)
 
 
 def _walk(segments: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -150,7 +191,7 @@ def _walk(segments: DataFrame, by: Sequence[str]) -> DataFrame:
             if "closing" in segment.column_names:
                 closing, kept = _values(segment, "closing"), _values(segment, "kept")
             else:
-                opening, (closing, kept) = corrected, _play(segment, corrected)
+                opening, (closing, kept, _) = corrected, _play(segment, corrected)
             error, forgotten = corrected - opening, 1 - kept
             shared = np.average(error, weights=forgotten) if forgotten.any() else 0.0
             closings.update(zip(sides, zip(closing, closing + kept * error + forgotten * shared)))

@@ -18,15 +18,17 @@ from formbook.operators.joins import broadcast_if_small, join_null_safe
 from formbook.sources.workspace import checkpoint, checkpoint_table, source_bytes
 
 ROWS_PER_TASK_SETTING = "spark.formbook.rowsPerTask"
-DEFAULT_ROWS_PER_TASK = 2_000_000
+# One task sorts and rates this many rows in about the time that cutting them up would take.
+DEFAULT_ROWS_PER_TASK = 4_000_000
 SEGMENT = "_segment"
 
 # Stored rows take more than this, so a small enough input needs no search for long groups.
 _LEAST_BYTES_PER_ROW = 8
 # A group at the limit is seen about this often when sizes are estimated: an error of some 3%.
 _SIGHTINGS_AT_LIMIT = 1000
-# Segments aim well below the limit, because range boundaries are approximate.
+# Segments aim well below the limit: their boundaries are approximate, and several can share a task.
 _SEGMENTS_PER_LIMIT = 4
+_LARGEST_SEGMENT = 250_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -99,8 +101,9 @@ class Groups:
     def _cut(self, numbered: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         # Row ids and range boundaries can differ from one computation to the next. Each is stored
         # before anything depends on it, which makes retries safe.
-        segments = numbered.count() * _SEGMENTS_PER_LIMIT / rows_per_task(numbered.sparkSession)
+        size = min(rows_per_task(numbered.sparkSession) / _SEGMENTS_PER_LIMIT, _LARGEST_SEGMENT)
+        segments = math.ceil(numbered.count() / size)
         if segments <= 1:
             return numbered.withColumn(SEGMENT, F.lit(0)).drop("_row")
-        ranged = numbered.repartitionByRange(math.ceil(segments), *self.by, *order, "_row")
+        ranged = numbered.repartitionByRange(segments, *self.by, *order, "_row")
         return checkpoint_table(ranged.withColumn(SEGMENT, F.spark_partition_id()).drop("_row"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from formbook.functions.results import row_count
 from formbook.operators.groups import SEGMENT, Groups, rows_per_task
 from formbook.operators.joins import join_null_safe
-from formbook.sources.workspace import checkpoint
+from formbook.sources.workspace import checkpoint, checkpoint_table
 
 
 def with_preceding(
@@ -52,7 +52,7 @@ def with_preceding(
     ).drop(*carried)
     local = _over_earlier_rows(long, [*keys, SEGMENT], order, sums, maxima)
     joined_up = (
-        join_null_safe(local, offsets, [*keys, SEGMENT])
+        join_null_safe(local, checkpoint_table(offsets), [*keys, SEGMENT])
         .withColumns({name: F.col(name) + F.col(carried[name]) for name in sums})
         .withColumns({name: F.greatest(name, carried[name]) for name in maxima})
         .drop(SEGMENT, *carried.values())

@@ -11,7 +11,7 @@ from formbook.functions.elo import DEFAULT_RULE, EloRule, win_probability
 from formbook.functions.results import row_count
 from formbook.functions.rounding import round_binary, round_scaled
 from formbook.operators.elo_replay import both_sides, in_play_order, replay, step_columns
-from formbook.operators.elo_segments import segment_openings
+from formbook.operators.elo_segments import pack_segments, segment_openings
 from formbook.operators.groups import SEGMENT, Groups
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_position, with_standing
@@ -56,9 +56,9 @@ def rate(
         short_openings, long_openings = (
             (None, None) if openings is None else log.groups.separate(openings)
         )
-        settled = segment_openings(long, log.by, order, rule.start, long_openings)
+        packed = pack_segments(long, log.by, order, rule.start, long_openings)
         whole = in_play_order(short, log.by, order, short_openings)
-        pieces = in_play_order(long, [*log.by, SEGMENT], order, settled)
+        pieces = in_play_order(long, [*log.by, SEGMENT], order, segment_openings(packed, log.by))
         rated = replay(whole, rule.start, carried).union(replay(pieces, rule.start, carried))
     else:
         rated = replay(in_play_order(steps, log.by, order, openings), rule.start, carried)

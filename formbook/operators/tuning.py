@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from formbook.functions.elo import DEFAULT_RULE, MARGIN_MODES, EloRule
 from formbook.functions.results import has_result, row_count
-from formbook.operators.calibration import ERROR_MILLIONTHS, match_pairs, valid_pairs
+from formbook.functions.sql import columns
 from formbook.operators.elo_ledger import Ledger, array_of, play, play_in_turn, win_chances
 from formbook.operators.elo_replay import STEP_FIELDS, TERMS, in_play_order, step_columns
+from formbook.operators.elo_segments import pack_segments, segment_forecasts
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import RATING_INPUTS, rate
 from formbook.sources.workspace import checkpoint
@@ -38,7 +39,7 @@ def score_rules(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
     """The Brier score of each rule's forecasts over all logs, with the best at ``position`` 1."""
     if log.groups.any_long:
         short, long = map(log.with_rows, log.groups.separate(log.rows))
-        parts = _score_in_one_pass(short, rules).union(_score_as_separate_logs(long, rules))
+        parts = _score_in_one_pass(short, rules).union(_score_in_segments(long, rules))
     else:
         parts = _score_in_one_pass(log, rules)
     totals = parts.groupBy("rule").agg(F.sum("n").alias("n"), F.sum("error").alias("error"))
@@ -60,7 +61,7 @@ def score_rules(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
 
 def _each_rule(rules: Sequence[EloRule]) -> Column:
     rows = (
-        f"struct({number} AS rule, {_number(rule.k)} AS elo_k, "
+        f"struct({number} AS rule, {float(rule.start)}d AS start, {_number(rule.k)} AS elo_k, "
         f"{_number(rule.home_advantage)} AS elo_home_adv, '{rule.margin}' AS elo_mov)"
         for number, rule in enumerate(rules)
     )
@@ -117,13 +118,26 @@ def _forecast(ledger: Ledger, *terms: np.ndarray) -> np.ndarray:
     return win_chances(played[0], played[1], advantage=terms[1])
 
 
-def _score_as_separate_logs(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
-    """Rate one copy of each log per rule, which lets very long logs be cut into segments."""
-    copies = log.rows.select("*", _each_rule(rules))
-    rule = EloRule(F.col("elo_k"), F.col("elo_home_adv"), F.col("elo_mov"))
-    logs = MatchLog.ordered(copies, [*log.by, "rule"], log.order)
-    pairs = valid_pairs(match_pairs(rate(logs, rule, keep=["result"])))
-    return pairs.groupBy("rule").agg(F.count("*"), F.sum(F.expr(ERROR_MILLIONTHS)))
+def _score_in_segments(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
+    """Sort and pack the segments of very long logs once, and play a copy of them for every rule."""
+    scored = {"_won": F.col("_value"), "_scored": has_result().cast("double")}
+    terms, order = step_columns(log, _UNIT_RULE), log.oldest_first()
+    steps = log.rows.withColumns(terms).withColumns(scored)
+    steps = steps.select(*log.by, *log.order, "opponent", *terms, *scored)
+    packed = pack_segments(log.groups.segmented(steps, order), log.by, order, 0.0, extra=[*scored])
+    under_rule = {
+        "opening": "array_repeat(start, size(opening))",
+        "_advantage": "transform(_advantage, venue -> venue * elo_home_adv)",
+        "_stake": "transform(if(elo_mov = 'simple', _stake, _scored), weight -> weight * elo_k)",
+        "_damping": "if(elo_mov = 'simple', _damping, array_repeat(0d, size(_damping)))",
+    }
+    copies = packed.select("*", _each_rule(rules)).withColumns(columns(under_rule))
+    return (
+        segment_forecasts(copies, [*log.by, "rule"])
+        .selectExpr("rule", "inline(arrays_zip(forecasts, _won, _scored)) AS (p, y, scored)")
+        .where("scored = 1")
+        .selectExpr("rule", "1 AS n", "pow(rint(p * 1000) - y * 1000, 2) AS error")
+    )
 
 
 def pooled_start_ratings(log: MatchLog, passes: int = 5, rule: EloRule = DEFAULT_RULE) -> DataFrame:
