@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--input", required=True, help="CSV files, or a .parquet table of uploads")
     report.add_argument("--out", default="out", help="the folder for all artifacts")
     report.add_argument("--mixed-headers", action="store_true", help="files have their own headers")
+    report.add_argument("--date-format", action="append", help="also read dates like MM/dd/yyyy")
     report.add_argument("--per-tournament", action=switch, help="break results down by tournament")
     report.add_argument("--split-phase", action=switch, help="compare group and knockout games")
     report.add_argument("--use-elo", action=switch, help="rate the matches")
@@ -97,8 +98,9 @@ def _report(args: argparse.Namespace) -> None:
     """Load, clean, rate and summarize CSV logs, and write tables and HTML pages."""
     given = {field.name: getattr(args, field.name) for field in fields(ReportOptions)}
     options = ReportOptions(**{name: value for name, value in given.items() if value is not None})
-    run_report(_session(args), args.input, args.out, options, args.mixed_headers).show()
-    print(f"Report written to {args.out}")
+    reading = {"mixed_headers": args.mixed_headers, "date_formats": args.date_format or ()}
+    run_report(_session(args), args.input, args.out, options, **reading).show()
+    print(f"Report written to {args.out}; each team's HTML page is under {args.out}/pages")
 
 
 def _list(args: argparse.Namespace) -> None:

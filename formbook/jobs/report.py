@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -65,13 +65,15 @@ def run_report(
     source: str,
     folder: str,
     options: ReportOptions = ReportOptions(),
+    *,
     mixed_headers: bool = False,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
     """Load, validate, clean, rate and summarize match logs, and write all artifacts to ``folder``.
 
-    ``source`` and ``mixed_headers`` are as for ``open_logs``. CSV files are one team's log unless
-    they have a ``team_id`` column. Each step starts from the table that the step before it wrote,
-    so logs are parsed once and rated once.
+    ``source`` and ``mixed_headers`` go to ``open_logs``, and ``date_formats`` to ``normalize``.
+    CSV files are one team's log unless they have a ``team_id`` column. Each step starts from the
+    table that the step before it wrote, so logs are parsed once and rated once.
 
     Returns:
         One row per team with its headline figures and row counts, read from the artifacts.
@@ -81,7 +83,7 @@ def run_report(
     """
     out = OutputFolder(folder)
     loaded = ingest(open_logs(spark, source, mixed_headers), out)
-    matches = normalize(loaded.matches)
+    matches = normalize(loaded.matches, date_formats)
     log = MatchLog.of(matches, ["team_id"] if "team_id" in matches.columns else [], loaded.tiebreak)
     if options.use_elo:
         log = export_matches(rate(log, options.rule()), out)

@@ -1,69 +1,64 @@
-"""Connected components by random contraction."""
+"""Connected components by repeatedly merging neighbours."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.operators.groups import rows_per_task
 from formbook.sources.workspace import checkpoint_table
 
+# A task links up this many Arrow batches of edges at a time: a million edges by default.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame, seed: int = 0) -> DataFrame:
     """Label each ``node`` that has a neighbour with a ``component``, which is one of its nodes.
 
-    ``edges`` has the bigint columns ``a`` and ``b``. Every node merges into whichever of itself and
-    its neighbours hashes lowest. That removes a fixed share of the nodes, also along a chain, so
-    the number of contractions grows with the logarithm of the size and not with the diameter. A hub
-    costs nothing extra, as its choice is an aggregate. Contraction goes on until the remaining
-    edges have been counted to fit one task, and the labels are then passed back up.
+    ``edges`` has the bigint columns ``a`` and ``b``. Each task links up the edges it reads, and
+    every node then merges into the lowest-hashing node that any task linked it with. That removes a
+    fixed share of the nodes or more, also along a chain, so the number of levels grows with the
+    logarithm of the size and not with the diameter. A hub costs nothing extra, as its choice is an
+    aggregate. Once no edge remains, the labels are passed back up.
     """
     edges = checkpoint_table(
-        edges.where(F.col("a") != F.col("b"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
+        edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
     )
-    if edges.count() <= rows_per_task(edges.sparkSession):
-        return edges.coalesce(1).mapInArrow(_label_remainder, "node long, component long")
+    if edges.isEmpty():
+        return edges.toDF("node", "component").limit(0)
 
-    lowest = F.least(
-        *(
-            F.struct(F.xxhash64(end, F.lit(seed)).alias("draw"), F.col(end).alias("node"))
-            for end in ("a", "b")
-        )
-    )
     merges = checkpoint_table(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lowest.alias("lowest"))
+        edges.selectExpr("*", *(f"xxhash64({end}, {seed}) AS {end}_draw" for end in "ab"))
+        .mapInArrow(_lowest_linked, "node long, lowest long, draw long")
         .groupBy("node")
-        .agg(F.min_by("lowest.node", "lowest.draw").alias("merged"))
+        .agg(F.min_by("lowest", "draw").alias("merged"))
     )
-    contracted = (
+    remaining = (
         edges.join(merges.toDF("a", "merged_a"), "a")
         .join(merges.toDF("b", "merged_b"), "b")
-        .select(F.col("merged_a").alias("a"), F.col("merged_b").alias("b"))
-    )
-    labels = connected_components(contracted, seed + 1).withColumnRenamed("node", "merged")
-    return checkpoint_table(
-        merges.join(labels, "merged", "left").select(
-            "node", F.coalesce("component", "merged").alias("component")
-        )
+        .selectExpr("merged_a AS a", "merged_b AS b")
     )
+    labels = connected_components(remaining, seed + 1).withColumnRenamed("node", "merged")
+    labelled = merges.join(labels, "merged", "left")
+    return labelled.selectExpr("node", "coalesce(component, merged) AS component")
 
 
-def _label_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lowest_linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hook trees onto lower roots and flatten them, until no edge joins two different trees."""
-    pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if not pairs:
-        return
-    nodes, ends = np.unique(np.hstack(pairs), return_inverse=True)
-    a, b = ends.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"node": nodes, "component": nodes[root]})
+    while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+        edges = pa.Table.from_batches(chunk)
+        ids, draws = (np.append(edges[f"a{part}"], edges[f"b{part}"]) for part in ("", "_draw"))
+        _, firsts, ends = np.unique(ids, return_index=True, return_inverse=True)
+        by_draw = np.argsort(draws[firsts])
+        a, b = np.argsort(by_draw)[ends].reshape(2, -1)
+        root = np.arange(len(firsts))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root[root] != root).any():
+                root = root[root]
+        own, lowest = firsts[by_draw], firsts[by_draw[root]]
+        yield pa.record_batch({"node": ids[own], "lowest": ids[lowest], "draw": draws[lowest]})

@@ -16,7 +16,7 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,7 +24,17 @@ from formbook.operators.joins import join_null_safe
 from formbook.sources import filesystem
 
 _FULL, _CHANGES = "full", "changes"
-_MARK_COMPLETE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_MARKER = "_SUCCESS"
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return filesystem.exists(spark, f"{folder}/{_MARKER}")
+
+
+def write_complete(writer: DataFrameWriter, folder: str) -> None:
+    """Write and mark a Parquet folder, in place of the remains of any interrupted attempt at it."""
+    marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    marking.mode("overwrite").parquet(folder)
 
 
 class StoredTable:
@@ -103,7 +113,7 @@ class StoredTable:
         return full, [version for version in self._complete(_CHANGES) if start < version < end]
 
     def _complete(self, kind: str) -> list[int]:
-        markers = filesystem.glob(self._spark, f"{self._folder(kind, '*')}/_SUCCESS")
+        markers = filesystem.glob(self._spark, f"{self._folder(kind, '*')}/{_MARKER}")
         return [int(marker.split("/")[-2].removeprefix("version=")) for marker in markers]
 
     def _folder(self, kind: str, version: int | str) -> str:
@@ -115,6 +125,4 @@ class StoredTable:
         return reader.option("basePath", f"{self._path}/{_CHANGES}").parquet(*folders)
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        # Overwriting only ever meets the remains of an interrupted attempt at this same version.
-        writer = rows.write.mode("overwrite").option(_MARK_COMPLETE, "true")
-        writer.parquet(self._folder(kind, version))
+        write_complete(rows.write, self._folder(kind, version))

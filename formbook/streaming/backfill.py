@@ -1,4 +1,7 @@
-"""Bring a new streaming job up to date by feeding it stored tables, unchanged, in batches."""
+"""Bring a new streaming job up to date by feeding it stored tables, unchanged, in batches.
+
+A backfill that was stopped can be run again, as long as the tables have stayed the same.
+"""
 
 from __future__ import annotations
 
@@ -11,6 +14,7 @@ from pyspark.sql import functions as F
 from formbook.concurrency import map_concurrently
 from formbook.functions.dates import day_of
 from formbook.sources import filesystem
+from formbook.sources.stored_table import is_complete, write_complete
 from formbook.sources.tables import read_table, table_path
 from formbook.streaming.job import FILES_PER_BATCH, StreamJob, read_arrivals
 
@@ -32,7 +36,7 @@ def backfill(job: StreamJob, folder: str, batches: int = 3) -> DataFrame:
             rows = read_table(spark, folder, table).select(*job.reads[table])
             path = f"{job.folder}/inbox/{table}"
             rows_per_file = math.ceil(rows.count() / (2 * enough_files))
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
+            _deliver(rows, path, rows_per_file)
         share = math.ceil(filesystem.file_count(spark, path) / batches)
         return read_arrivals(spark, path, table, min(share, FILES_PER_BATCH))
 
@@ -50,8 +54,15 @@ def backfill_in_order(job: StreamJob, folder: str, arrival: str, batches: int =
     rows = read_table(job.spark, folder, table).select(*columns)
     inbox, day = f"{job.folder}/inbox/{table}", F.unix_date(day_of(arrival))
     shares = [number / batches for number in range(1, batches + 1)]
-    last_days = rows.agg(F.percentile_approx(day, shares, 100)).first()[0] or []
+    # Exact, so that a second run cuts alike. It needs one counter per calendar day.
+    last_days = rows.agg(F.percentile(day, shares)).first()[0] or []
     for number, (after, until) in enumerate(pairwise([-math.inf, *last_days[:-1], math.inf])):
-        rows.where((day > after) & (day <= until)).write.parquet(f"{inbox}/{number}")
-        job.start(read_arrivals(job.spark, f"{inbox}/*", table, None)).awaitTermination()
+        if not filesystem.exists(job.spark, f"{inbox}/{number + 1}"):
+            _deliver(rows.where((day > after) & (day <= until)), f"{inbox}/{number}")
+            job.start(read_arrivals(job.spark, f"{inbox}/*", table, None)).awaitTermination()
     return job.table()
+
+
+def _deliver(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
+    if not is_complete(rows.sparkSession, path):
+        write_complete(rows.write.option("maxRecordsPerFile", rows_per_file), path)

@@ -83,6 +83,14 @@ def test_csv_files_keep_extra_columns_folder_keys_and_their_order(spark, tmp_pat
     assert values(loaded.quarantined, "overlong_record") == [(overlong,)]
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_csv_file_saved_by_a_spreadsheet_loads(spark, tmp_path, multi_line):
+    text = f"{HEADER}\r\n{csv_line(opponent='Zoë')}\r\n \t\r\n"
+    (tmp_path / "log.csv").write_bytes(text.encode("utf-8-sig"))
+    matches = load_csv_files(spark, str(tmp_path / "log.csv"), multi_line).matches
+    assert values(matches, "date", "opponent", "shots_against") == [("2025-03-01", "Zoë", "5")]
+
+
 @pytest.mark.parametrize("header", [HEADER.replace(",ot,", ","), f"{HEADER},ot"])
 def test_csv_file_needs_every_column_once(spark, tmp_path, header):
     (tmp_path / "log.csv").write_text(header + "\n")

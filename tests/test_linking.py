@@ -10,7 +10,7 @@ import pytest
 from formbook.operators.components import connected_components
 from formbook.operators.names import resolve_opponents
 from formbook.plans.records import record_by_roster_opponent
-from tests.samples import add_file, entry, frame, values
+from tests.samples import add_file, entry, frame, settings, values
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -64,14 +64,15 @@ def test_records_merge_only_the_misspellings_that_are_certain(spark, tmp_path):
     ]
 
 
-@pytest.mark.parametrize("contracted", [False, True])
-def test_components_follow_long_chains_and_hubs(spark, request, contracted):
-    if contracted:
-        request.getfixturevalue("tiny_tasks")
-    chain, star = random.Random(0).sample(range(150), 150), range(200, 300)
-    edges = [*zip(chain, chain[1:]), *((250, node) for node in star), (-1, -2), (-2, -1), (7, None)]
+@pytest.mark.parametrize("batch_rows", ["10000", "1"])
+def test_components_follow_long_chains_and_hubs_however_little_a_task_sees(spark, batch_rows):
+    chain, star = random.Random(0).sample(range(1500), 1500), range(2000, 2300)
+    edges = [*zip(chain, chain[1:]), *((2050, node) for node in star)]
+    edges += [(-1, -2), (-2, -1), (7, None), (5000, 5000)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        labels = connected_components(frame(spark, edges, "a long, b long")).collect()
     members: dict[int, set[int]] = {}
-    for node, component in connected_components(frame(spark, edges, "a long, b long")).collect():
+    for node, component in labels:
         members.setdefault(component, set()).add(node)
     assert sorted(members.values(), key=min) == [{-1, -2}, set(chain), set(star)]
     assert all(component in nodes for component, nodes in members.items())

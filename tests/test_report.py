@@ -12,14 +12,15 @@ from formbook import ReportOptions, run_report, summarize
 from formbook.cli import main
 from formbook.operators.pages import render_pages
 from formbook.plans.catalog import named_queries
-from tests.samples import HEADER, csv_line, entry, log_of, values
+from tests.samples import HEADER, csv_line, entry, frame, log_of, values
 
 
 @pytest.fixture
 def season(tmp_path) -> str:
-    # The markup in the second name is made up, to see that pages escape it.
-    lost = csv_line(game_no="2", opponent="<b>V&V</b>", win_or_loss="L", home_or_away="A")
-    (tmp_path / "season.csv").write_text(f"{HEADER},p_win_pre\n{csv_line()},0.9\n{lost},0.3\n")
+    # The markup in this name is made up, to see that pages escape it.
+    lost = csv_line(opponent="<b>V&V</b>", win_or_loss="L", home_or_away="A")
+    won_before = csv_line(date="28.02.2025")
+    (tmp_path / "season.csv").write_text(f"{HEADER},p_win_pre\n{lost},0.3\n{won_before},0.9\n")
     return str(tmp_path / "season.csv")
 
 
@@ -32,7 +33,8 @@ def test_report_writes_every_artifact_and_a_rerun_replaces_them(spark, season, t
     out = tmp_path / "out"
     out.mkdir()
     (out / "notes.txt").write_text("not an artifact")
-    main(["report", "--input", season, "--out", str(out), "--elo-k", "32", "--elo-home-adv", "0"])
+    flags = ["--elo-k", "32", "--elo-home-adv", "0", "--date-format", "dd.MM.yyyy"]
+    main(["report", "--input", season, "--out", str(out), *flags])
     assert f"Report written to {out}" in capsys.readouterr().out
 
     matches = spark.read.parquet(f"{out}/matches.parquet")
@@ -81,6 +83,13 @@ def test_long_tables_continue_on_linked_pages(spark):
     assert links == [[Path(pages[1][1]).name], [Path(pages[2][1]).name], []]
 
 
+def test_exported_log_keeps_further_columns(spark, tmp_path):
+    noted = frame(spark, [entry(1)], "match_log").selectExpr("*", "array(7) AS `my.notes`")
+    noted.write.parquet(f"{tmp_path}/match_log.parquet")
+    stored = named_queries()["rated_log_export"](spark, str(tmp_path)).inputFiles()
+    assert values(spark.read.parquet(*stored), "seq", "`my.notes`") == [(1, [7])]
+
+
 def test_every_team_gets_a_page(spark, small_tables):
     pages = named_queries()["team_report_pages"](spark, small_tables)
     teams = spark.read.parquet(f"{small_tables}/match_log.parquet").select("team_id").distinct()

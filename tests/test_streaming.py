@@ -13,10 +13,19 @@ from pyspark.errors import StreamingQueryException
 from formbook.cli import main
 from formbook.sources.tables import read_table, table_path
 from formbook.streaming import forecasts, matches, uploads
-from formbook.streaming.backfill import backfill
+from formbook.streaming.backfill import backfill, backfill_in_order
 from formbook.streaming.job import StreamJob, read_arrivals
 from tests.compare import assert_same_rows, run_sql, sql_of
-from tests.samples import HEADER, add_file, csv_line, entry, interrupted, run_cases, values
+from tests.samples import (
+    HEADER,
+    add_file,
+    csv_line,
+    entry,
+    interrupted,
+    random_entries,
+    run_cases,
+    values,
+)
 
 JOBS = {
     "stream_match_ingest": matches.MatchIngest,
@@ -67,14 +76,21 @@ def test_repeated_batch_and_shuffled_arrival_change_nothing(restarted, small_tab
     assert_same_rows(restarted[name].result(), run_sql(sql_of(name), small_tables))
 
 
-def test_live_ratings_resume_between_their_two_tables(spark, tmp_path):
-    job, inbox = matches.LiveRatings(spark, str(tmp_path)), tmp_path / "inbox"
-    add_file(inbox, "match_log", [entry(1)])
-    with interrupted("ratings", version=0), pytest.raises(StreamingQueryException):
-        run(job, inbox)
-    add_file(inbox, "match_log", [entry(1), entry(2, win_or_loss="L")])
-    run(job, inbox)
-    assert_same_rows(job.table().toArrow(), run_sql(sql_of("stream_live_ratings"), inbox))
+def test_backfill_of_live_ratings_resumes_between_their_two_tables(spark, tmp_path):
+    add_file(tmp_path, "match_log", random_entries(100))
+    job = matches.LiveRatings(spark, f"{tmp_path}/store")
+    with interrupted("ratings", version=1), pytest.raises(StreamingQueryException):
+        backfill_in_order(job, str(tmp_path), "logged_at")
+    resumed = backfill_in_order(job, str(tmp_path), "logged_at")
+    assert_same_rows(resumed.toArrow(), run_sql(sql_of("stream_live_ratings"), tmp_path))
+
+
+def test_backfill_takes_several_batches_and_counts_once_when_repeated(spark, tmp_path):
+    add_file(tmp_path, "match_log", map(entry, range(50)))
+    job = matches.OpponentRecords(spark, f"{tmp_path}/store")
+    for _ in range(2):
+        assert values(backfill(job, str(tmp_path)), "games") == [(50,)]
+    assert len(list((tmp_path / "store/checkpoint/commits").glob("[0-9]"))) == 3
 
 
 def test_a_mass_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
