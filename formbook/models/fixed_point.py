@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import BROADCAST_BYTES, join_null_safe
+from formbook.sources.sizes import partitions_for
 from formbook.sources.workspace import checkpoint_table
 
 _KEYS = ("team_id", "opponent")
@@ -61,7 +62,8 @@ def solve(
     size = sides.agg(F.sum(F.octet_length("opponent") + _BYTES_PER_ROW)).first()[0] or 0
     few_opponents = size <= BROADCAST_BYTES
     if few_opponents:
-        meetings = meetings.repartition("team_id").sortWithinPartitions("team_id").persist()
+        by_team = meetings.repartition(partitions_for(meetings), "team_id")
+        meetings = by_team.sortWithinPartitions("team_id").persist()
 
     histories = [f"{name}_{kind}" for name in updates for kind in ("results", "moves")]
     state = sides.withColumns(dict.fromkeys(histories, F.array().cast("array<double>")))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import starmap
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from formbook.concurrency import map_concurrently
 from formbook.functions.results import row_count
 from formbook.sources.artifacts import OutputFolder
+from formbook.sources.sizes import partitions_for
 from formbook.sources.workspace import checkpoint
 
 STYLE_FEATURES = ("mean_shots_for", "mean_shots_against", "mean_goals_for", "player_1_share")
@@ -47,7 +49,7 @@ def cluster_styles(matches: DataFrame, folder: str, styles: int = 5) -> DataFram
     """
     spark = matches.sparkSession
     # Seeded sampling repeats only if every partition holds the same rows in the same order.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = partitions_for(matches)
     teams = checkpoint(
         style_features(matches).repartition(partitions, "team_id").sortWithinPartitions("team_id")
     )
@@ -103,13 +105,9 @@ def _fill_empty_clusters(points: DataFrame, centres: Centres, count: int) -> Cen
 
 def _nearest(centres: Sequence[Sequence[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and its number as ``cluster``."""
-    options = [
-        F.struct(
-            sum((F.col("features")[axis] - value) ** 2 for axis, value in enumerate(centre)).alias(
-                "distance"
-            ),
-            F.lit(number).alias("cluster"),
-        )
-        for number, centre in enumerate(centres)
-    ]
-    return F.array_min(F.array(*options))
+
+    def option(number: int, centre: Sequence[float]) -> str:
+        squares = (f"pow(features[{axis}] - {value:.17e}, 2)" for axis, value in enumerate(centre))
+        return f"struct({' + '.join(squares)} AS distance, {number} AS cluster)"
+
+    return F.expr(f"array_min(array({', '.join(starmap(option, enumerate(centres)))}))")

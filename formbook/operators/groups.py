@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import broadcast_if_small, join_null_safe
-from formbook.sources.workspace import checkpoint, checkpoint_table, source_bytes
+from formbook.sources.sizes import source_bytes
+from formbook.sources.workspace import checkpoint, checkpoint_table
 
 ROWS_PER_TASK_SETTING = "spark.formbook.rowsPerTask"
 # One task sorts and rates this many rows in about the time that cutting them up would take.

@@ -32,12 +32,6 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """Spark's estimate of the size of everything that ``rows`` are read from. It runs no job."""
-    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from formbook.concurrency import map_concurrently
 from formbook.functions.dates import day_of
 from formbook.sources import filesystem
+from formbook.sources.sizes import partitions_for
 from formbook.sources.stored_table import is_complete, write_complete
 from formbook.sources.tables import read_table, table_path
 from formbook.streaming.job import FILES_PER_BATCH, StreamJob, read_arrivals
@@ -40,7 +41,7 @@ def backfill(job: StreamJob, folder: str, batches: int = 3) -> DataFrame:
         share = math.ceil(filesystem.file_count(spark, path) / batches)
         return read_arrivals(spark, path, table, min(share, FILES_PER_BATCH))
 
-    job.start(*map_concurrently(spark, stream, job.reads)).awaitTermination()
+    _run(job, folder, *map_concurrently(spark, stream, job.reads))
     return job.table()
 
 
@@ -59,10 +60,15 @@ def backfill_in_order(job: StreamJob, folder: str, arrival: str, batches: int =
     for number, (after, until) in enumerate(pairwise([-math.inf, *last_days[:-1], math.inf])):
         if not filesystem.exists(job.spark, f"{inbox}/{number + 1}"):
             _deliver(rows.where((day > after) & (day <= until)), f"{inbox}/{number}")
-            job.start(read_arrivals(job.spark, f"{inbox}/*", table, None)).awaitTermination()
+            _run(job, folder, read_arrivals(job.spark, f"{inbox}/*", table, None))
     return job.table()
 
 
+def _run(job: StreamJob, folder: str, *streams: DataFrame) -> None:
+    partitions = max(partitions_for(read_table(job.spark, folder, table)) for table in job.reads)
+    job.start(*streams, partitions=partitions).awaitTermination()
+
+
 def _deliver(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
     if not is_complete(rows.sparkSession, path):
         write_complete(rows.write.option("maxRecordsPerFile", rows_per_file), path)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
+from threading import Lock
 from typing import ClassVar
 
 import numpy as np
@@ -13,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from formbook.sources.schemas import TABLE_SCHEMAS
+from formbook.sources.sizes import SHUFFLE_PARTITIONS_SETTING
 
 FILES_PER_BATCH = 10_000
 
+_STARTING = Lock()
+
 
 def read_arrivals(
     spark: SparkSession, path: str, table: str, files_per_batch: int | None = FILES_PER_BATCH
@@ -72,12 +76,25 @@ class StreamJob(ABC):
     def table(self) -> DataFrame:
         """The stored result so far."""
 
-    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep going at an interval such as ``1 minute``."""
+    def start(
+        self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process what has arrived and stop, or keep going at an interval such as ``1 minute``.
+
+        The job's first start fixes the ``partitions`` of its state, by default to the session's
+        shuffle partitions.
+        """
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         seen = [stream.select(*names) for stream, names in zip(streams, self.reads.values())]
         writer = self.writer(*seen).option("checkpointLocation", f"{self.folder}/checkpoint")
-        return writer.trigger(**trigger).start()
+        # A query copies the session's settings as it starts; it has no option for this one.
+        with _STARTING:
+            configured = self.spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+            self.spark.conf.set(SHUFFLE_PARTITIONS_SETTING, partitions or configured)
+            try:
+                return writer.trigger(**trigger).start()
+            finally:
+                self.spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
 
 
 def store_batches(

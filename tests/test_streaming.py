@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from formbook.cli import main
+from formbook.sources.sizes import SHUFFLE_PARTITIONS_SETTING
 from formbook.sources.tables import read_table, table_path
 from formbook.streaming import forecasts, matches, uploads
 from formbook.streaming.backfill import backfill, backfill_in_order
@@ -85,11 +86,16 @@ def test_backfill_of_live_ratings_resumes_between_their_two_tables(spark, tmp_pa
     assert_same_rows(resumed.toArrow(), run_sql(sql_of("stream_live_ratings"), tmp_path))
 
 
-def test_backfill_takes_several_batches_and_counts_once_when_repeated(spark, tmp_path):
+def test_backfill_is_sized_to_its_table_and_counts_once_when_repeated(spark, tmp_path):
     add_file(tmp_path, "match_log", map(entry, range(50)))
     job = matches.OpponentRecords(spark, f"{tmp_path}/store")
-    for _ in range(2):
-        assert values(backfill(job, str(tmp_path)), "games") == [(50,)]
+    with settings(spark, {SHUFFLE_PARTITIONS_SETTING: "5000"}):
+        for _ in range(2):
+            records = backfill(job, str(tmp_path))
+        assert spark.conf.get(SHUFFLE_PARTITIONS_SETTING) == "5000"
+    assert values(records, "games") == [(50,)]
+    state = tmp_path / "store/checkpoint/state/0"
+    assert len(list(state.glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
     assert len(list((tmp_path / "store/checkpoint/commits").glob("[0-9]"))) == 3
 
 
