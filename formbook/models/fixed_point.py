@@ -1,9 +1,9 @@
 """Solve for values of teams and opponents that each depend on those of the sides they met.
 
 A sweep updates the teams from the opponents and then the reverse, with joins and aggregates. Sweeps
-alone converge slowly when both sides can drift together, so each starts from the blend of earlier
-results that cancels their errors best (Anderson acceleration). Values stay in DataFrames; only a
-few inner products per sweep are collected.
+alone converge slowly when both sides can drift together, so each starts from the blend of the
+opponents' earlier results that cancels their errors best (Anderson acceleration). Values stay in
+DataFrames; only a few inner products per sweep are collected.
 
 Opponent names are usually few. If they are measured to fit a broadcast, the meetings are
 partitioned by team once and no sweep shuffles them again; a team cannot be hot there, as it has a
@@ -19,11 +19,11 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from formbook.functions.sql import columns
 from formbook.operators.joins import BROADCAST_BYTES, join_null_safe
 from formbook.sources.sizes import partitions_for
 from formbook.sources.workspace import checkpoint_table
 
-_KEYS = ("team_id", "opponent")
 _TOTALS = ("games", "gained", "given")
 _HISTORY = 10
 # What a broadcast row takes besides its name: the values, and its place in the hash table.
@@ -35,6 +35,8 @@ _logger = logging.getLogger(__name__)
 def solve(
     meetings: DataFrame,
     updates: Mapping[str, str],
+    *,
+    stepwise: bool = False,
     tolerance: float = 1e-7,
     unit: float = 1.0,
     max_sweeps: int = 500,
@@ -45,7 +47,9 @@ def solve(
         meetings: A stored table of ``team_id``, ``opponent``, ``games``, the team's ``advantage``,
             and what the team ``gained`` and has ``given``.
         updates: For each value, a SQL aggregate over a side's meetings, seen from that side. It can
-            use the side's own values by name, and its rival's with the prefix ``other_``.
+            use the rival's values, whose names have the prefix ``other_``.
+        stepwise: Let updates also use the side's own values. Those of the teams then have to be
+            stored in every sweep; otherwise they follow from the opponents' values.
         tolerance: Stop when no value moves by more than this share of its size plus ``unit``.
 
     Returns:
@@ -55,93 +59,103 @@ def solve(
     Raises:
         RuntimeError: If the values have not settled after ``max_sweeps``.
     """
-    totals = [F.sum(name).alias(name) for name in _TOTALS]
-    teams = meetings.groupBy("team_id").agg(*totals)
-    opponents = _mirrored(meetings).groupBy("opponent").agg(*totals)
-    sides = checkpoint_table(teams.unionByName(opponents, allowMissingColumns=True))
-    size = sides.agg(F.sum(F.octet_length("opponent") + _BYTES_PER_ROW)).first()[0] or 0
-    few_opponents = size <= BROADCAST_BYTES
-    if few_opponents:
-        by_team = meetings.repartition(partitions_for(meetings), "team_id")
-        meetings = by_team.sortWithinPartitions("team_id").persist()
+    names = checkpoint_table(meetings.select("opponent").distinct())
+    size = names.agg(F.sum(F.octet_length("opponent") + _BYTES_PER_ROW)).first()[0] or 0
+    graph = _Graph(meetings, updates, few_opponents=size <= BROADCAST_BYTES)
 
     histories = [f"{name}_{kind}" for name in updates for kind in ("results", "moves")]
-    state = sides.withColumns(dict.fromkeys(histories, F.array().cast("array<double>")))
-    blend = _Blend()
+    state = names.withColumns(dict.fromkeys(histories, F.array().cast("array<double>")))
+    blend, teams = _Blend(), None
     try:
         for _ in range(max_sweeps):
             current = state.withColumns({name: blend.of(f"{name}_results") for name in updates})
-            state = checkpoint_table(_sweep(meetings, current, updates, few_opponents))
+            if stepwise:
+                teams = checkpoint_table(graph.updated("team_id", current, teams))
+                opponents = graph.updated("opponent", teams, current)
+            else:
+                opponents = graph.updated("opponent", graph.updated("team_id", current))
+            state = checkpoint_table(_remembered(current, opponents, list(updates)))
             largest, *products = state.selectExpr(*_progress(list(updates), unit)).first()
             _logger.info("values moved by up to %s of their size", largest)
-            if largest is None or largest <= tolerance:
-                return state.selectExpr(
-                    "if(opponent IS NULL, 'team', 'opponent') AS kind",
-                    "coalesce(opponent, string(team_id)) AS entity",
-                    *_TOTALS,
-                    *(f"{name}_results[0] AS {name}" for name in updates),
-                )
+            if (largest or 0) <= tolerance:
+                settled = state.withColumns({name: F.get(f"{name}_results", 0) for name in updates})
+                last = graph.updated("team_id", settled, teams)
+                # Teams whose results mirror each other can still move while no opponent does.
+                if not stepwise or _largest_move(teams, last, list(updates), unit) <= tolerance:
+                    return _entities(last, settled, list(updates))
             blend.record(products)
     finally:
-        meetings.unpersist()
+        graph.release()
     raise RuntimeError(f"values still move by {largest:.2g} after {max_sweeps} sweeps")
 
 
-def _mirrored(meetings: DataFrame) -> DataFrame:
-    """The meetings as the opponents see them."""
-    return meetings.selectExpr(
-        *_KEYS, "games", "-advantage AS advantage", "given AS gained", "gained AS given"
-    )
-
-
-def _sweep(
-    meetings: DataFrame, state: DataFrame, updates: Mapping[str, str], few_opponents: bool
-) -> DataFrame:
-    """Put the new values, and how far they moved, at the front of every side's histories."""
-
-    def look_up(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
-        if not few_opponents:
+class _Graph:
+    """The meetings, laid out for looking up the values of both their sides again and again."""
+
+    def __init__(
+        self, meetings: DataFrame, updates: Mapping[str, str], few_opponents: bool
+    ) -> None:
+        if few_opponents:
+            by_team = meetings.repartition(partitions_for(meetings), "team_id")
+            meetings = by_team.sortWithinPartitions("team_id").persist()
+        self._meetings, self._updates, self._few_opponents = meetings, updates, few_opponents
+
+    def updated(self, key: str, rivals: DataFrame, own: DataFrame | None = None) -> DataFrame:
+        """The totals and new values of the side with this ``key``. Its ``own`` default to zero."""
+        seen, rival_key = self._meetings, "opponent"
+        if key == "opponent":
+            mirrored = {"advantage": "-advantage", "gained": "given", "given": "gained"}
+            seen, rival_key = seen.withColumns(columns(mirrored)), "team_id"
+        others = (f"{name} AS other_{name}" for name in self._updates)
+        seen = self._look_up(seen, rivals.selectExpr(rival_key, *others), rival_key)
+        if own is None:
+            seen = seen.withColumns(dict.fromkeys(self._updates, F.lit(0.0)))
+        else:
+            seen = self._look_up(seen, own.select(key, *self._updates), key)
+        figures = {**{name: f"sum({name})" for name in _TOTALS}, **self._updates}
+        return seen.groupBy(key).agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
+
+    def release(self) -> None:
+        self._meetings.unpersist()
+
+    def _look_up(self, rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+        if not self._few_opponents:
             return join_null_safe(rows, values, [key], "inner")
         return rows.join(values.hint("broadcast" if key == "opponent" else "merge"), key)
 
-    def updated(seen: DataFrame, own: DataFrame, rivals: DataFrame) -> DataFrame:
-        key, rival_key = own.columns[0], rivals.columns[0]
-        rivals = rivals.toDF(rival_key, *(f"other_{name}" for name in updates))
-        return (
-            look_up(look_up(seen, rivals, rival_key), own, key)
-            .groupBy(key)
-            .agg(*(F.expr(f"{update} AS new_{name}") for name, update in updates.items()))
-        )
-
-    teams, opponents = state.where("opponent IS NULL"), state.where("opponent IS NOT NULL")
-    opponent_values = opponents.select("opponent", *updates)
-    new_teams = updated(meetings, teams.select("team_id", *updates), opponent_values)
-    new_opponents = updated(_mirrored(meetings), opponent_values, new_teams)
-    newest = {"results": "new_{0}", "moves": "new_{0} - {0}"}
+
+def _remembered(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Put the opponents' new values, and how far they moved, at the front of their histories."""
     histories = [
-        f"slice(array({value.format(name)}) || {name}_{kind}, 1, {_HISTORY}) AS {name}_{kind}"
-        for name in updates
-        for kind, value in newest.items()
+        f"slice(array({newest}) || before.{name}_{kind}, 1, {_HISTORY}) AS {name}_{kind}"
+        for name in names
+        for kind, newest in (("results", name), ("moves", f"{name} - before.{name}"))
     ]
-    return (
-        look_up(new_teams, teams, "team_id")
-        .unionByName(new_opponents.join(opponents, "opponent"))
-        .selectExpr(*_KEYS, *_TOTALS, *histories)
-    )
+    both = after.join(before.selectExpr("opponent", "struct(*) AS before"), "opponent")
+    return both.selectExpr("opponent", *_TOTALS, *histories)
 
 
 def _progress(names: Sequence[str], unit: float) -> list[str]:
     """Aggregates: the largest relative move, and the newest moves times those of each age."""
     moved = (f"try_divide(abs({name}_moves[0]), abs({name}_results[0]) + {unit})" for name in names)
-    # The opponents' values determine those of the teams, so only their moves steer the blend.
     products = (
         " + ".join(f"{name}_moves[0] * get({name}_moves, {age})" for name in names)
         for age in range(_HISTORY)
     )
-    return [
-        f"max(greatest(0d, {', '.join(moved)}))",
-        *(f"sum(if(opponent IS NULL, 0, games) * ({product}))" for product in products),
-    ]
+    largest = f"max(greatest(0d, {', '.join(moved)}))"
+    return [largest, *(f"sum(games * ({product}))" for product in products)]
+
+
+def _largest_move(before: DataFrame, after: DataFrame, names: Sequence[str], unit: float) -> float:
+    moved = (f"try_divide(abs({name} - before.{name}), abs({name}) + {unit})" for name in names)
+    both = after.join(before.selectExpr("team_id", "struct(*) AS before"), "team_id")
+    return both.selectExpr(f"max(greatest(0d, {', '.join(moved)}))").first()[0] or 0.0
+
+
+def _entities(teams: DataFrame, opponents: DataFrame, names: Sequence[str]) -> DataFrame:
+    teams = teams.selectExpr("'team' AS kind", "string(team_id) AS entity", *_TOTALS, *names)
+    opponents = opponents.selectExpr("'opponent'", "opponent", *_TOTALS, *names)
+    return checkpoint_table(teams.union(opponents))
 
 
 class _Blend:

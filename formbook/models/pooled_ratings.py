@@ -45,7 +45,8 @@ def common_scale_ratings(log: MatchLog, rule: EloRule = DEFAULT_RULE) -> DataFra
     newton = f"(sum(gained - games * {p}) - max(strength)) / (sum(games * {p} * (1 - {p})) + 1)"
     # Shortened like this, a Newton step on the logistic loss can never overshoot.
     update = f"max(strength) + signum({newton}) * log1p(abs({newton}))"
-    sides = solve(_meetings(decided_games(log), wins(), losses(), advantage), {"strength": update})
+    meetings = _meetings(decided_games(log), wins(), losses(), advantage)
+    sides = solve(meetings, {"strength": update}, stepwise=True)
     # The best strengths average zero. Their common level is what sweeps are slowest to settle.
     rating = rule.start + (F.col("strength") - _mean(sides, "strength")) * POINTS_PER_LOG_ODDS
     return sides.select("kind", "entity", "games", rating.alias("rating"))

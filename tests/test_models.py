@@ -60,7 +60,10 @@ def venue_of(games: pd.DataFrame) -> np.ndarray:
     return games.home_or_away.map({"H": 1.0, "A": -1.0}).fillna(0.0).to_numpy()
 
 
-def test_common_scale_ratings_are_the_optimum(log):
+@pytest.mark.parametrize("mirrored", [False, True])
+def test_common_scale_ratings_are_the_optimum(spark, log, mirrored):
+    if mirrored:
+        log = log_of(spark, [entry(1), entry(2, 2, win_or_loss="L", home_or_away="A")] * 50)
     games = log.rows.toPandas().dropna(subset=["result", "opponent"])
     entities, team, opponent = sides_of(games)
     won, points = (games.result == "W").to_numpy(float), 400 / np.log(10)

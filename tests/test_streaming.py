@@ -25,6 +25,7 @@ from tests.samples import (
     interrupted,
     random_entries,
     run_cases,
+    settings,
     values,
 )
 
