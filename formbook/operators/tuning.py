@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formbook.functions.elo import DEFAULT_RULE, MARGIN_MODES, EloRule
 from formbook.functions.results import has_result, row_count
 from formbook.functions.sql import columns
-from formbook.operators.elo_ledger import Ledger, array_of, play, play_in_turn, win_chances
+from formbook.operators.elo_ledger import Ledger, array_of, play, win_chances
 from formbook.operators.elo_replay import STEP_FIELDS, TERMS, in_play_order, step_columns
 from formbook.operators.elo_segments import pack_segments, segment_forecasts
 from formbook.operators.match_log import MatchLog
@@ -100,7 +100,7 @@ def _forecast(ledger: Ledger, *terms: np.ndarray) -> np.ndarray:
     """Play a batch whose terms have a column per rule, and give every match's forecasts.
 
     The first matches of all its logs are played together, then the second ones, and so on. What
-    remains of the longest logs is quicker to play in turn.
+    remains of the longest logs is quicker to play one match at a time.
     """
     team, opponent, terms = ledger.team, ledger.opponent, np.broadcast_arrays(*terms)
     depth = np.arange(len(team)) - np.searchsorted(team, team)
@@ -108,14 +108,15 @@ def _forecast(ledger: Ledger, *terms: np.ndarray) -> np.ndarray:
     ends = np.cumsum(widths[widths >= _LOGS_PLAYED_TOGETHER])
     *together, rest = np.split(np.argsort(depth, kind="stable"), ends)
 
-    played = np.empty((3, *terms[0].shape))
+    played = np.empty((len(team), 3, ledger.ratings.shape[1]))
     for rows in together:
         step = (team[rows], opponent[rows], *(term[rows] for term in terms))
-        played[:, rows] = play(ledger.ratings, [step])
-    for rule, ratings in enumerate(ledger.ratings.T):
-        steps = (team[rest], opponent[rest], *(term[rest, rule] for term in terms))
-        played[:, rest, rule] = play_in_turn(ratings, *steps)
-    return win_chances(played[0], played[1], advantage=terms[1])
+        played[rows] = np.stack(play(ledger.ratings, [step]), axis=1)
+    ratings = list(ledger.ratings)
+    steps = zip(team[rest].tolist(), opponent[rest].tolist(), *(term[rest] for term in terms))
+    played[rest] = np.reshape(play(ratings, steps), played[rest].shape)
+    ledger.ratings = np.array(ratings)
+    return win_chances(played[:, 0], played[:, 1], advantage=terms[1])
 
 
 def _score_in_segments(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
@@ -124,7 +125,8 @@ def _score_in_segments(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
     terms, order = step_columns(log, _UNIT_RULE), log.oldest_first()
     steps = log.rows.withColumns(terms).withColumns(scored)
     steps = steps.select(*log.by, *log.order, "opponent", *terms, *scored)
-    packed = pack_segments(log.groups.segmented(steps, order), log.by, order, 0.0, extra=[*scored])
+    segments = log.groups.segmented(steps, order)
+    packed = pack_segments(segments, log.by, order, _UNIT_RULE.start, extra=list(scored))
     under_rule = {
         "opening": "array_repeat(start, size(opening))",
         "_advantage": "transform(_advantage, venue -> venue * elo_home_adv)",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,6 +126,19 @@ def test_single_steps_allow_draws_and_survive_extremes(spark):
     ]
 
 
+def test_rules_are_scored_as_by_plain_replays_across_arrow_batches(spark):
+    log = log_of(spark, random_entries(600, teams=60))
+    results = [row[-1] for row in values(log.rows, "team_id", *log.order, "result")]
+
+    def brier(rule: EloRule) -> float:
+        pairs = zip((row[-1] for row in replayed(log, rule)), results)
+        return fmean((p - (result == "W")) ** 2 for p, result in pairs if result)
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        scores = values(score_rules(log, RULES), "elo_k", "brier")
+    assert scores == [(rule.k, pytest.approx(brier(rule), rel=1e-12)) for rule in RULES]
+
+
 @pytest.mark.parametrize(
     "tune",
     [
