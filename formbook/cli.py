@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
@@ -36,6 +37,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Bad options and missing or malformed input end it with a message."""
     parser = _parser()
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("formbook").setLevel(logging.INFO)
     try:
         args.run(args)
     except (FileExistsError, FileNotFoundError, ValueError) as error:
