@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
@@ -108,8 +107,8 @@ def _report(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     """Name every query and say what it gives."""
-    for name, query in sorted(named_queries().items()):
-        print(f"{name:<28} {inspect.getdoc(query).splitlines()[0]}")
+    lines = [f"{name:<28} {query.__doc__}\n" for name, query in sorted(named_queries().items())]
+    print("".join(lines), end="")
 
 
 def _query(args: argparse.Namespace) -> None:
