@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -37,6 +39,11 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return filesystem.makeQualified(path).toUri().toASCIIString()
 
 
+def arrow_uri(spark: SparkSession, location: str) -> str:
+    """The URI by which tasks open a path through Arrow, which knows S3 under its plain name."""
+    return re.sub(r"^s3[an]:", "s3:", full_uri(spark, location))
+
+
 def file_count(spark: SparkSession, location: str) -> int:
     """The files in a folder and its subfolders; 1 if the path is a file itself."""
     filesystem, path = _resolve(spark, location)
