@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from threading import Timer
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +17,7 @@ Columns = Mapping[str, Any]
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Working arrays take some twenty times the text that they describe.
 _BATCH_BYTES = "4m"
+_STALLED_SECONDS = 2
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -52,8 +54,9 @@ def with_computed(
     fields = to_arrow_schema(struct)
 
     @F.arrow_udf(struct)
-    def computed(values: pa.Array) -> pa.Array:
-        return pa.record_batch(dict(compute(values)), fields).to_struct_array()
+    def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for columns in _results(batches, lambda values: [compute(values)]):
+            yield pa.record_batch(dict(columns), fields).to_struct_array()
 
     # Otherwise a filter on the new columns is given its own copy of the call.
     return with_fields(rows, computed.asNondeterministic()(source))
@@ -67,8 +70,25 @@ def map_batches(
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for columns in compute(batch):
-                yield pa.record_batch(dict(columns), fields)
+        for columns in _results(batches, compute):
+            yield pa.record_batch(dict(columns), fields)
 
     return rows.mapInArrow(mapped, schema)
+
+
+def _results(batches: Iterator, compute: Callable[[Any], Iterable[Columns]]) -> Iterator[Columns]:
+    """Compute batch by batch, but read one batch ahead whenever sending a result takes long.
+
+    Spark sends input as fast as the socket takes it. Once that socket is full in both directions,
+    TCP can stop for good, and only reading from it gets it going again.
+    """
+    ahead = []
+    while (batch := ahead.pop() if ahead else next(batches, None)) is not None:
+        for result in compute(batch):
+            relief = Timer(_STALLED_SECONDS, lambda: ahead or ahead.append(next(batches, None)))
+            relief.start()
+            try:
+                yield result
+            finally:
+                relief.cancel()
+                relief.join()
