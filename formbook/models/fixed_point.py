@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from formbook.functions.sql import columns
 from formbook.operators.joins import BROADCAST_BYTES, join_null_safe
 from formbook.sources.sizes import partitions_for
-from formbook.sources.workspace import checkpoint_table
+from formbook.sources.workspace import Succession, checkpoint_table
 
 _TOTALS = ("games", "gained", "given")
 _HISTORY = 10
@@ -65,16 +65,16 @@ def solve(
 
     histories = [f"{name}_{kind}" for name in updates for kind in ("results", "moves")]
     state = names.withColumns(dict.fromkeys(histories, F.array().cast("array<double>")))
-    blend, teams = _Blend(), None
+    blend, teams, team_values, states = _Blend(), None, Succession(), Succession()
     try:
         for _ in range(max_sweeps):
             current = state.withColumns({name: blend.of(f"{name}_results") for name in updates})
             if stepwise:
-                teams = checkpoint_table(graph.updated("team_id", current, teams))
+                teams = team_values.store(graph.updated("team_id", current, teams))
                 opponents = graph.updated("opponent", teams, current)
             else:
                 opponents = graph.updated("opponent", graph.updated("team_id", current))
-            state = checkpoint_table(_remembered(current, opponents, list(updates)))
+            state = states.store(_remembered(current, opponents, list(updates)))
             largest, *products = state.selectExpr(*_progress(list(updates), unit)).first()
             _logger.info("values moved by up to %s of their size", largest)
             if (largest or 0) <= tolerance:

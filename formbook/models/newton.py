@@ -30,6 +30,9 @@ def fit_cells(
 
     Each line of ``design`` stands for ``rows`` observations whose outcomes add up to ``totals``.
     Newton steps are halved until they improve the fit, so the start does not matter.
+
+    Raises:
+        RuntimeError: If the coefficients have not settled after 200 steps.
     """
 
     def loss(coefficients: np.ndarray) -> float:
@@ -47,6 +50,6 @@ def fit_cells(
         while np.abs(step).max() > 1e-3 and loss(coefficients - step) > loss(coefficients):
             step /= 2
         coefficients -= step
-        if np.abs(step).max() < 1e-11:
-            break
-    return coefficients
+        if np.abs(step).max() < 1e-7:
+            return coefficients
+    raise RuntimeError(f"coefficients still move after {_MAX_STEPS} Newton steps")

@@ -10,7 +10,7 @@ from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import rate
 from formbook.sources.artifacts import OutputFolder
 from formbook.sources.tables import read_table
-from formbook.sources.workspace import new_folder
+from formbook.sources.workspace import output_folder
 
 
 def cleaned_log(spark: SparkSession, folder: str) -> MatchLog:
@@ -29,4 +29,4 @@ def named_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def new_output(spark: SparkSession, purpose: str) -> OutputFolder:
-    return OutputFolder(new_folder(spark, purpose))
+    return OutputFolder(output_folder(spark, purpose))

@@ -12,7 +12,7 @@ from formbook.models.experiments import run_experiment
 from formbook.models.styles import cluster_styles
 from formbook.models.win_model import train_and_forecast
 from formbook.plans.inputs import cleaned_log
-from formbook.sources.workspace import new_folder
+from formbook.sources.workspace import output_folder
 
 # The win model is trained on matches before this day and forecasts the rest.
 FIRST_FORECAST_DAY = date(2025, 7, 1)
@@ -35,20 +35,20 @@ def win_graph_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 def win_probability_model(spark: SparkSession, folder: str) -> DataFrame:
     """Forecasts for later matches from a model that was trained and saved on earlier ones."""
-    out = new_folder(spark, "win-model")
+    out = output_folder(spark, "win-model")
     return train_and_forecast(cleaned_log(spark, folder), FIRST_FORECAST_DAY, out)
 
 
 def win_model_experiments(spark: SparkSession, folder: str) -> DataFrame:
     """Backtests of candidate win models over the last quarters, with the best one promoted."""
-    return run_experiment(cleaned_log(spark, folder), new_folder(spark, "experiments"))
+    return run_experiment(cleaned_log(spark, folder), output_folder(spark, "experiments"))
 
 
 def expected_goals_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's goals against those that its shots, venues and phases usually bring."""
-    return rate_finishing(cleaned_log(spark, folder).rows, new_folder(spark, "goal-model"))
+    return rate_finishing(cleaned_log(spark, folder).rows, output_folder(spark, "goal-model"))
 
 
 def team_style_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Teams grouped into five playing styles."""
-    return cluster_styles(cleaned_log(spark, folder).rows, new_folder(spark, "styles"))
+    return cluster_styles(cleaned_log(spark, folder).rows, output_folder(spark, "styles"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.sources.tables import read_table
-from formbook.sources.workspace import new_folder
+from formbook.sources.workspace import output_folder
 from formbook.streaming import forecasts, matches
 from formbook.streaming.backfill import backfill, backfill_in_order
 from formbook.streaming.uploads import UploadIntake
@@ -13,48 +13,48 @@ from formbook.streaming.uploads import UploadIntake
 
 def stream_match_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Clean arriving entries into a stored table, exactly once each."""
-    return backfill(matches.MatchIngest(spark, new_folder(spark, "ingest")), folder)
+    return backfill(matches.MatchIngest(spark, output_folder(spark, "ingest")), folder)
 
 
 def stream_csv_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Take in CSV uploads, a newer valid one replacing the earlier file of the same name."""
-    return backfill(UploadIntake(spark, new_folder(spark, "uploads")), folder)
+    return backfill(UploadIntake(spark, output_folder(spark, "uploads")), folder)
 
 
 def stream_opponent_records(spark: SparkSession, folder: str) -> DataFrame:
     """Keep every team's record against every opponent current as matches arrive."""
-    return backfill(matches.OpponentRecords(spark, new_folder(spark, "records")), folder)
+    return backfill(matches.OpponentRecords(spark, output_folder(spark, "records")), folder)
 
 
 def stream_live_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Rate each match as it arrives, and flag upsets at once."""
-    job = matches.LiveRatings(spark, new_folder(spark, "ratings"))
+    job = matches.LiveRatings(spark, output_folder(spark, "ratings"))
     return backfill_in_order(job, folder, arrival="logged_at")
 
 
 def stream_opponent_scouting(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each team's scouting table current while matches arrive out of order."""
-    return backfill(matches.LiveScouting(spark, new_folder(spark, "scouting")), folder)
+    return backfill(matches.LiveScouting(spark, output_folder(spark, "scouting")), folder)
 
 
 def stream_daily_league_results(spark: SparkSession, folder: str) -> DataFrame:
     """Count each league's results, goals and late entries per day as matches arrive."""
     teams = read_table(spark, folder, "teams")
-    job = matches.DailyLeagueResults(spark, new_folder(spark, "days"), teams)
+    job = matches.DailyLeagueResults(spark, output_folder(spark, "days"), teams)
     return backfill(job, folder)
 
 
 def stream_play_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Group each team's arriving matches into sittings, with the record of each."""
-    return backfill(matches.PlaySessions(spark, new_folder(spark, "sessions")), folder)
+    return backfill(matches.PlaySessions(spark, output_folder(spark, "sessions")), folder)
 
 
 def stream_sliding_brier(spark: SparkSession, folder: str) -> DataFrame:
     """Keep each forecaster's Brier score over sliding seven-day windows."""
-    return backfill(forecasts.SlidingBrier(spark, new_folder(spark, "windows")), folder)
+    return backfill(forecasts.SlidingBrier(spark, output_folder(spark, "windows")), folder)
 
 
 def stream_forecast_settlement(spark: SparkSession, folder: str) -> DataFrame:
     """Pair arriving forecasts with arriving results, and score each forecast once."""
-    job = forecasts.ForecastSettlement(spark, new_folder(spark, "settlement"))
+    job = forecasts.ForecastSettlement(spark, output_folder(spark, "settlement"))
     return backfill(job, folder)

@@ -24,13 +24,21 @@ def exists(spark: SparkSession, location: str) -> bool:
     return filesystem.exists(path)
 
 
-def holds_only(spark: SparkSession, location: str, names: str) -> bool:
-    """Whether a path is free, or a folder all of whose entries match the pattern ``names``."""
+def mark(spark: SparkSession, location: str) -> bool:
+    """Create an empty file and its folders, and tell whether it was not there before."""
     filesystem, path = _resolve(spark, location)
-    if not filesystem.isDirectory(path):
-        return not filesystem.exists(path)
-    matching = filesystem.globStatus(path.suffix(f"/{names}")) or ()
-    return len(matching) >= len(filesystem.listStatus(path))
+    return filesystem.createNewFile(path)
+
+
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all the files under a folder."""
+    filesystem, path = _resolve(spark, location)
+    return filesystem.getContentSummary(path).getLength()
+
+
+def literally(location: str) -> str:
+    """A pattern that matches only this path, whatever characters it has."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", location)
 
 
 def full_uri(spark: SparkSession, location: str) -> str:
@@ -44,10 +52,11 @@ def arrow_uri(spark: SparkSession, location: str) -> str:
     return re.sub(r"^s3[an]:", "s3:", full_uri(spark, location))
 
 
-def file_count(spark: SparkSession, location: str) -> int:
-    """The files in a folder and its subfolders; 1 if the path is a file itself."""
+def discard(spark: SparkSession, location: str) -> None:
+    """Remove a scratch folder that this application created."""
     filesystem, path = _resolve(spark, location)
-    return filesystem.getContentSummary(path).getFileCount()
+    filesystem.delete(path, True)
+    filesystem.cancelDeleteOnExit(path)
 
 
 def discard_on_exit(spark: SparkSession, location: str) -> None:

@@ -4,12 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.formbook.outputDir"
+
+_tables_in_scope: ContextVar[list[str] | None] = ContextVar("tables_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -32,6 +38,12 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for results that are meant to stay: under ``spark.formbook.outputDir``, if set."""
+    root = spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)
+    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -45,7 +57,39 @@ def checkpoint_table(rows: DataFrame, *partition_by: str) -> DataFrame:
     has a true size, by which Spark decides whether to broadcast it, whereas a checkpoint inherits
     an estimate that every join multiplies.
     """
-    path = new_folder(rows.sparkSession, "table")
+    return _stored_at(rows, new_folder(rows.sparkSession, "table"), *partition_by)
+
+
+class Succession:
+    """The states of an iteration, each stored like ``checkpoint_table`` until the next one is."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        superseded, self._path = self._path, new_folder(rows.sparkSession, "table")
+        stored = _stored_at(rows, self._path)
+        if superseded is not None:
+            filesystem.discard(rows.sparkSession, superseded)
+        return stored
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free on leaving the intermediate tables made inside, which nothing may read afterwards."""
+    tables: list[str] = []
+    outer = _tables_in_scope.set(tables)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(outer)
+        for path in tables:
+            filesystem.discard(spark, path)
+
+
+def _stored_at(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     filesystem.discard_on_exit(rows.sparkSession, path)
+    if (tables := _tables_in_scope.get()) is not None:
+        tables.append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
