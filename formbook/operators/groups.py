@@ -8,14 +8,14 @@ groups apart, runs on their segments in parallel, and joins the segments up afte
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import broadcast_if_small, join_null_safe
-from formbook.sources.sizes import source_bytes
+from formbook.sources.sizes import SHUFFLE_PARTITIONS_SETTING, source_rows
 from formbook.sources.workspace import checkpoint, checkpoint_table
 
 ROWS_PER_TASK_SETTING = "spark.formbook.rowsPerTask"
@@ -23,13 +23,12 @@ ROWS_PER_TASK_SETTING = "spark.formbook.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 4_000_000
 SEGMENT = "_segment"
 
-# Stored rows take more than this, so a small enough input needs no search for long groups.
-_LEAST_BYTES_PER_ROW = 8
 # A group at the limit is seen about this often when sizes are estimated: an error of some 3%.
 _SIGHTINGS_AT_LIMIT = 1000
 # Segments aim well below the limit: their boundaries are approximate, and several can share a task.
 _SEGMENTS_PER_LIMIT = 4
-_LARGEST_SEGMENT = 250_000
+# While the cluster has partitions to spare, they are smaller still, to keep more of it busy.
+_SMALL_SEGMENT = 250_000
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -40,35 +39,56 @@ def rows_per_task(spark: SparkSession) -> int:
 class Groups:
     """The groups of a table by the columns ``by``.
 
-    Sizes are estimated once, on first use, from the key columns alone. They only decide how work
-    is laid out, never what it returns. The same object serves every table derived from ``rows``
-    whose groups are no larger, such as its aggregates.
+    Sizes are estimated once, on first use, from the key columns alone, and decide how work is laid
+    out. The same object serves every table derived from ``rows`` whose groups are no larger.
+
+    Args:
+        find_long: How to find the keys of the long groups, if not by counting ``rows``.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], known_short: bool = False) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        by: Sequence[str],
+        find_long: Callable[[], DataFrame | None] | None = None,
+    ) -> None:
         self.by = tuple(by)
         self._rows = rows
-        self._known_short = known_short
+        self._find_long = find_long or self._with_many_rows
 
     def of_at_most(self, size: int) -> Groups:
         """These groups for a derived table that has no more than ``size`` rows in each."""
         fits = size <= rows_per_task(self._rows.sparkSession)
-        return Groups(self._rows, self.by, known_short=True) if fits else self
+        return Groups(self._rows, self.by, lambda: None) if fits else self
+
+    def of_values(self, *columns: str) -> Groups:
+        """These groups for an aggregate that has a row for each value of any one of ``columns``."""
+
+        def with_many_values() -> DataFrame | None:
+            if not self.any_long:
+                return None
+            _, long = self.separate(self._rows.select(*{*self.by, *columns}))
+            values = F.array_max(F.array(F.lit(1), *map(F.approx_count_distinct, columns)))
+            return self._keys_where(long, values > rows_per_task(long.sparkSession))
+
+        known = set(columns) <= set(self._rows.columns)
+        return Groups(self._rows, self.by, with_many_values) if known else self
 
     @cached_property
     def _long_keys(self) -> DataFrame | None:
+        return self._find_long()
+
+    def _with_many_rows(self) -> DataFrame | None:
         limit = rows_per_task(self._rows.sparkSession)
-        if self._known_short or source_bytes(self._rows) <= limit * _LEAST_BYTES_PER_ROW:
+        if source_rows(self._rows) <= limit:
             return None
         rate = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
-        keys = (
-            self._rows.select(*self.by)
-            .sample(fraction=rate, seed=0)
-            .groupBy(*self.by)
-            .agg((F.count("*") > limit * rate).alias("_long"))
-            .where("_long")
-        )
-        return None if keys.isEmpty() else broadcast_if_small(checkpoint(keys))
+        sample = self._rows.select(*self.by).sample(fraction=rate, seed=0)
+        return self._keys_where(sample, F.count("*") > limit * rate)
+
+    def _keys_where(self, rows: DataFrame, is_long: Column) -> DataFrame | None:
+        keys = checkpoint(rows.groupBy(*self.by).agg(is_long.alias("_long")).where("_long"))
+        return None if keys.isEmpty() else broadcast_if_small(keys)
 
     @property
     def any_long(self) -> bool:
@@ -102,8 +122,9 @@ class Groups:
     def _cut(self, numbered: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         # Row ids and range boundaries can differ from one computation to the next. Each is stored
         # before anything depends on it, which makes retries safe.
-        size = min(rows_per_task(numbered.sparkSession) / _SEGMENTS_PER_LIMIT, _LARGEST_SEGMENT)
-        segments = math.ceil(numbered.count() / size)
+        spark, count = numbered.sparkSession, numbered.count()
+        welcome = min(count / _SMALL_SEGMENT, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+        segments = math.ceil(max(count * _SEGMENTS_PER_LIMIT / rows_per_task(spark), welcome))
         if segments <= 1:
             return numbered.withColumn(SEGMENT, F.lit(0)).drop("_row")
         ranged = numbered.repartitionByRange(segments, *self.by, *order, "_row")

@@ -1,19 +1,27 @@
-"""Lay out work by the size of its input, as Spark estimates it without running a job."""
+"""Lay out work by the size of its input, as far as that is known without running a job."""
 
 from __future__ import annotations
 
 import math
+from contextlib import closing
 
-from pyspark.sql import DataFrame
+from py4j.java_gateway import JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _LEAST_BYTES_PER_PARTITION = 8 * 1024 * 1024
+# Reading more footers than this one after the other takes longer than a Spark job.
+_MOST_FOOTERS = 24
 
 
 def source_bytes(rows: DataFrame) -> int:
     """The size of everything that ``rows`` are read from."""
-    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
-    return sum(int(str(sources.apply(n).stats().sizeInBytes())) for n in range(sources.size()))
+    return sum(int(str(source.stats().sizeInBytes())) for source in _sources(rows))
+
+
+def source_rows(rows: DataFrame) -> float:
+    """The exact number of rows that ``rows`` are read from, or infinity if that needs a job."""
+    return sum(_row_count(rows.sparkSession, source) for source in _sources(rows))
 
 
 def partitions_for(rows: DataFrame) -> int:
@@ -26,3 +34,32 @@ def partitions_for(rows: DataFrame) -> int:
     filled = math.ceil(source_bytes(rows) / _LEAST_BYTES_PER_PARTITION)
     configured = int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
     return min(configured, max(filled, spark.sparkContext.defaultParallelism))
+
+
+def _sources(rows: DataFrame) -> list[JavaObject]:
+    leaves = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    return [leaves.apply(number) for number in range(leaves.size())]
+
+
+def _row_count(spark: SparkSession, source: JavaObject) -> float:
+    kind = source.nodeName()
+    if kind == "LocalRelation":
+        return source.data().size()
+    if kind == "InMemoryRelation" and source.cacheBuilder().isCachedColumnBuffersLoaded():
+        return source.cacheBuilder().rowCountStats().value()
+    if kind == "LogicalRelation" and source.relation().toString() == "Parquet":
+        files = source.relation().inputFiles()
+        if len(files) <= _MOST_FOOTERS:
+            return _rows_in_footers(spark, list(files))
+    return math.inf
+
+
+def _rows_in_footers(spark: SparkSession, uris: list[str]) -> int:
+    java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    reader = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader")
+    path, uri = getattr(java, "org.apache.hadoop.fs.Path"), getattr(java, "java.net.URI")
+    total = 0
+    for name in uris:
+        with closing(reader.open(settings, path(uri(name)))) as file:
+            total += file.getRecordCount()
+    return total
