@@ -14,6 +14,18 @@ from formbook.functions.elo import POINTS_PER_DECADE
 TEAM = 0
 # Plain Python numbers are quickest to loop over but large, so only this many steps are converted.
 _STEPS_AT_ONCE = 2000
+# One NumPy step over this many ratings takes as long as that many steps over plain numbers.
+_WORTH_AN_ARRAY = 40
+
+# Ratings and moves are whole multiples of this, about a trillionth of a point. Their sums are then
+# exact, so the moves of a log add up to the same rating however the log is cut.
+_UNIT = 2.0**-40
+# Doubles of this size are one unit apart, so adding and subtracting it rounds a move.
+_ROUNDER = 1.5 * 2**52 * _UNIT
+
+
+def in_whole_units(ratings: ArrayLike) -> np.ndarray:
+    return np.rint(np.divide(ratings, _UNIT)) * _UNIT
 
 
 def play(ratings: list | np.ndarray, steps: Iterable[tuple]) -> list:
@@ -30,21 +42,47 @@ def play(ratings: list | np.ndarray, steps: Iterable[tuple]) -> list:
             expected = 1 / (1 + 10.0 ** (gap / POINTS_PER_DECADE))
         except OverflowError:
             expected = 0.0
-        move = stake * (won - expected) / (1 + damping * abs(gap))
+        move = stake * (won - expected) / (1 + damping * abs(gap)) + _ROUNDER - _ROUNDER
         ratings[team], ratings[opponent] = own + move, other - move
         record += own, other, move
     return record
 
 
 def play_in_turn(ratings: np.ndarray, *steps: np.ndarray) -> np.ndarray:
-    """``play`` for steps given as columns, one match after the other. Returns three columns."""
-    current, record = ratings.tolist(), np.empty(3 * len(steps[0]))
+    """``play`` for steps given as columns, one match after the other. Returns three columns.
+
+    Ratings and terms may also be rows, with one value for each of several rules.
+    """
+    current, record = _listed(ratings), np.empty((3 * len(steps[0]), *ratings.shape[1:]))
     for first in range(0, len(steps[0]), _STEPS_AT_ONCE):
         end = first + _STEPS_AT_ONCE
-        as_numbers = (field[first:end].tolist() for field in steps)
-        record[3 * first : 3 * end] = play(current, zip(*as_numbers))
+        record[3 * first : 3 * end] = play(current, zip(*(_listed(f[first:end]) for f in steps)))
     ratings[:] = current
-    return record.reshape(-1, 3).T
+    return record.reshape(-1, 3, *ratings.shape[1:]).swapaxes(0, 1)
+
+
+def play_together(ratings: np.ndarray, *steps: np.ndarray) -> np.ndarray:
+    """Like ``play_in_turn``, but quicker for the steps of many logs.
+
+    The first matches of all logs are one array step, then the second ones, and so on. What remains
+    of the few longest logs is played in turn.
+    """
+    team = steps[0]
+    depth = np.arange(len(team)) - np.searchsorted(team, team)
+    widths = np.bincount(depth)
+    ends = np.cumsum(widths[widths * ratings[0].size >= _WORTH_AN_ARRAY])
+    *waves, rest = np.split(np.argsort(depth, kind="stable"), ends)
+
+    record = np.empty((3, len(team), *ratings.shape[1:]))
+    with np.errstate(over="ignore"):
+        for rows in waves:
+            record[:, rows] = play(ratings, [[field[rows] for field in steps]])
+        record[:, rest] = play_in_turn(ratings, *(field[rest] for field in steps))
+    return record
+
+
+def _listed(values: np.ndarray) -> list:
+    return values.tolist() if values.ndim == 1 else list(values)
 
 
 def win_chances(own: np.ndarray, other: np.ndarray, advantage: np.ndarray) -> np.ndarray:
@@ -77,11 +115,11 @@ class Ledger:
         sides, places = np.unique([teams, opponents], return_inverse=True)
         self._log_of, self._name_of = np.divmod(sides, len(self._names))
         self.team, self.opponent = places.reshape(2, -1)
-        self.ratings = np.full((len(sides), *np.shape(start)), start, float)
+        self.ratings = np.full((len(sides), *np.shape(start)), in_whole_units(start))
 
         self._carried = previous._last_log() if logs[0] == 0 else {}
         for place, name in self._sides_of(0):
-            self.ratings[place] = self._carried.get(name, start)
+            self.ratings[place] = self._carried.get(name, self.ratings[place])
 
     def _sides_of(self, log: int) -> Iterator[tuple[int, object]]:
         places = np.flatnonzero(self._log_of == log)

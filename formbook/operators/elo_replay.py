@@ -6,7 +6,8 @@ from row to row, one Arrow batch at a time.
 
 *Steps* are matches with the columns of ``step_columns``. *Openings* are ratings to continue from,
 one row per side: the keys, ``entity``, ``is_focal``, ``rating``, and ``seq``, which on the team's
-own row says how many matches came before.
+own row says how many matches came before. The openings of segments also have a ``shift``, which is
+added to every rating that is reported for that side, but not to the ratings that are played with.
 """
 
 from __future__ import annotations
@@ -22,7 +23,13 @@ from pyspark.sql.types import DoubleType, StructField, StructType
 from formbook.functions.elo import EloRule
 from formbook.functions.results import has_result, outcome
 from formbook.functions.sql import identifier
-from formbook.operators.elo_ledger import Ledger, array_of, play_in_turn
+from formbook.operators.elo_ledger import (
+    Ledger,
+    array_of,
+    in_whole_units,
+    play_in_turn,
+    play_together,
+)
 from formbook.operators.match_log import MatchLog
 
 # The name under which a team appears among the ratings of its own log.
@@ -78,17 +85,18 @@ def _opening_steps(openings: DataFrame, keys: Sequence[str]) -> DataFrame:
         "if(is_focal, seq, 0) AS _played",
         "rating AS _value",
         *(f"0d AS {name}" for name in ("_advantage", "_stake", "_damping")),
+        *(["shift AS _shift"] if "shift" in openings.columns else []),
     )
 
 
 def open_ledger(
-    batch: pa.RecordBatch, start: float, previous: Ledger | None = None
+    batch: pa.RecordBatch, start: float, previous: Ledger | None = None, column: str = "_value"
 ) -> tuple[Ledger, np.ndarray]:
     """The ledger of a batch of steps, with its openings entered, and which steps are matches."""
     ledger = Ledger(batch, start, previous)
-    kind, value = array_of(batch, "_kind"), array_of(batch, "_value")
+    kind, value = array_of(batch, "_kind"), array_of(batch, column)
     places, is_match = np.where(kind == _TEAM_OPENING, ledger.team, ledger.opponent), kind == _MATCH
-    ledger.ratings[places[~is_match]] = value[~is_match]
+    ledger.ratings[places[~is_match]] = in_whole_units(value[~is_match])
     return ledger, is_match
 
 
@@ -99,17 +107,23 @@ def replay(ordered: DataFrame, start: float, keep: Sequence[str]) -> DataFrame:
     Spark cannot prune columns through Python, which is why they are listed.
     """
     carried = F.struct(*map(identifier, keep), "seq").alias("_carried")
-    source = ordered.select(carried, *STEP_FIELDS)
+    in_segments = "_shift" in ordered.columns
+    source = ordered.select(carried, *STEP_FIELDS, *(["_shift"] if in_segments else []))
+    # Segments must repeat to the last bit the moves that their shifts were worked out from.
+    play = play_in_turn if in_segments else play_together
     schema = StructType(
         [source.schema["_carried"], *(StructField(name, DoubleType()) for name in _RATING_FIELDS)]
     )
 
     def rate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ledger = None
+        ledger = shifts = None
         for batch in batches:
             ledger, is_match = open_ledger(batch, start, ledger)
             terms = (array_of(batch, name) for name in TERMS)
-            ratings = play_in_turn(ledger.ratings, ledger.team, ledger.opponent, *terms)
+            ratings = play(ledger.ratings, ledger.team, ledger.opponent, *terms)
+            if in_segments:
+                shifts, _ = open_ledger(batch, 0.0, shifts, "_shift")
+                ratings[:2] += shifts.ratings[[shifts.team, shifts.opponent]]
             rated = pa.record_batch([batch["_carried"], *ratings], names=schema.names)
             yield rated if is_match.all() else rated.filter(is_match)
 

@@ -1,10 +1,10 @@
 """Find the ratings at which each segment of a very long log opens, without a serial replay.
 
-Segments are sorted once and packed into one row of numbers each. A few such rows are quickest to
-play one after the other. For more, this is multiple shooting, as used to solve differential
-equations in parallel over time. All segments are played at once from guessed openings. A walk over
-their closing ratings then corrects the guesses, and the two alternate until every segment opens
-where the one before it closed, to within ``SEAM_TOLERANCE``.
+Segments are sorted once and packed into one row of numbers each. The method is multiple shooting,
+as used to solve differential equations in parallel over time. All segments are played at once from
+guessed openings. A walk over their closing ratings then corrects the guesses, and the two alternate
+until every segment opens where the one before it closed, to within ``SEAM_TOLERANCE``. What is left
+of each seam becomes a shift of the ratings that the segment reports, so that they meet exactly.
 
 The correction rests on two properties of Elo. A side forgets an error in its opening rating at a
 known rate per match, and what it forgets is not lost but passes to the other sides, because every
@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from formbook.functions.elo import POINTS_PER_LOG_ODDS
-from formbook.operators.elo_ledger import TEAM, play_in_turn, win_chances
+from formbook.operators.elo_ledger import TEAM, in_whole_units, play_in_turn, win_chances
 from formbook.operators.elo_replay import (
     FOCAL_ENTITY,
     STEP_FIELDS,
@@ -37,12 +37,10 @@ from formbook.operators.elo_replay import (
 from formbook.operators.groups import SEGMENT
 from formbook.operators.joins import join_null_safe
 from formbook.sources.schemas import extended
-from formbook.sources.workspace import checkpoint, checkpoint_table
+from formbook.sources.workspace import Succession, checkpoint
 
 # In rating points. Rounding in a serial replay of a few million matches is of the same size.
-SEAM_TOLERANCE = 1e-9
-# One task plays this many packed segments in about the time that ten parallel passes take.
-SEGMENTS_IN_TURN = 40
+SEAM_TOLERANCE = 2e-10
 
 _STEPS = ("places", *TERMS)
 
@@ -101,10 +99,16 @@ def pack_segments(
 
 
 def segment_openings(packed: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The true openings of packed segments, one row per segment and side."""
+    """The true openings of packed segments, and their shifts, in one row per segment and side."""
     sides = _settle(packed, by).selectExpr("*", "posexplode(opening) AS (place, rating)")
     return sides.selectExpr(
-        *by, SEGMENT, "get(names, place - 1) AS entity", "place = 0 AS is_focal", "rating", "seq"
+        *by,
+        SEGMENT,
+        "get(names, place - 1) AS entity",
+        "place = 0 AS is_focal",
+        "rating",
+        "shifts[place] AS shift",
+        "seq",
     )
 
 
@@ -122,13 +126,11 @@ def _settle(packed: DataFrame, by: Sequence[str]) -> DataFrame:
         played = _play(segment, _values(segment, "opening"))
         return [played.closing, played.kept]
 
-    if packed.groupBy(*by).count().where(F.col("count") > SEGMENTS_IN_TURN).isEmpty():
-        return checkpoint_table(_walk(packed, by))
-    guessed = packed
+    guessed, passes = packed, Succession()
     while True:
         closed = _in_place_of_steps(guessed, ["closing", "kept"], close)
-        corrected = checkpoint_table(_walk(closed, by))
-        widest_seam = corrected.agg(F.max("seam")).first()[0]
+        corrected = passes.store(_walk(closed, by))
+        widest_seam = corrected.agg(F.max("seam")).first()[0] or 0.0
         _logger.info("segments of long logs meet to within %.3g rating points", widest_seam)
         if widest_seam <= SEAM_TOLERANCE:
             return corrected
@@ -139,7 +141,8 @@ def _settle(packed: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def _reopened(packed: DataFrame, corrected: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = [*by, SEGMENT]
-    return join_null_safe(packed.drop("opening"), corrected.select(*keys, "opening"), keys)
+    openings = corrected.select(*keys, F.col("corrected").alias("opening"))
+    return join_null_safe(packed.drop("opening"), openings, keys)
 
 
 def _in_place_of_steps(
@@ -173,32 +176,32 @@ def _play(segment: pa.RecordBatch, opening: np.ndarray) -> _Played:
 
 
 def _walk(segments: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Better openings, and ``seam``: how far a segment opened from where the earlier ones closed.
+    """Add ``corrected`` openings, and ``seam``: how far a segment opened from earlier closings.
 
-    Segments that still have their steps are played on the way, which leaves no seam.
+    ``shifts`` lead from its openings to the ratings that all earlier moves add up to. No match is
+    played here: a task sees one number or two for each side of each segment.
     """
     in_order = Window.partitionBy(*by).orderBy(SEGMENT)
-    passed_on = [*by, SEGMENT, "seq", "names"]
+    passed_on = [*by, SEGMENT, "seq", "names", "opening"]
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         closings = {}
         for segment in _rows(batches):
             if segment["opens_log"][0].as_py():
                 closings = {}
-            sides, opening = [TEAM, *_values(segment, "names")], _values(segment, "opening")
-            earlier = [closings.get(side, (first, first)) for side, first in zip(sides, opening)]
-            played, corrected = np.array(earlier).T
-            if "closing" in segment.column_names:
-                closing, kept = _values(segment, "closing"), _values(segment, "kept")
-            else:
-                opening, (closing, kept, _) = corrected, _play(segment, corrected)
-            error, forgotten = corrected - opening, 1 - kept
+            sides = [TEAM, *_values(segment, "names")]
+            opening, closing, kept = (_values(segment, n) for n in ("opening", "closing", "kept"))
+            earlier = [closings.get(side, (first,) * 3) for side, first in zip(sides, opening)]
+            played, summed, corrected = np.array(earlier).T
+            error, forgotten, shifts = corrected - opening, 1 - kept, summed - opening
             shared = np.average(error, weights=forgotten) if forgotten.any() else 0.0
-            closings.update(zip(sides, zip(closing, closing + kept * error + forgotten * shared)))
-            seam = np.abs(played - opening).max()
-            yield _with_values(segment.select(passed_on), opening=corrected, seam=seam)
+            predicted = in_whole_units(closing + kept * error + forgotten * shared)
+            closings.update(zip(sides, zip(closing, closing + shifts, predicted)))
+            found = {"corrected": corrected, "shifts": shifts, "seam": abs(played - opening).max()}
+            yield _with_values(segment.select(passed_on), **found)
 
-    schema = extended(segments.select(passed_on), "opening array<double>, seam double")
+    fields = "corrected array<double>, shifts array<double>, seam double"
+    schema = extended(segments.select(passed_on), fields)
     return (
         segments.repartition(*by)
         .withColumn("seq", F.col("seq") + F.sum("matches").over(in_order) - F.col("matches"))

@@ -24,11 +24,13 @@ class MatchLog:
         groups: The key columns that tell logs apart, and which logs are very long.
         order: The columns that order a log, each ascending with nulls last. Undated matches
             therefore count as the most recent.
+        declared: The keys of logs that exist even if they have no matches, if there are such.
     """
 
     rows: DataFrame
     groups: Groups
     order: tuple[str, ...]
+    declared: DataFrame | None = None
 
     @classmethod
     def of(
@@ -36,6 +38,7 @@ class MatchLog:
         matches: DataFrame,
         by: Sequence[str] = ("team_id",),
         tiebreak: Sequence[str] = ("match_id",),
+        declared: DataFrame | None = None,
     ) -> MatchLog:
         """Describe cleaned matches, ordered by date, tournament and game, as far as they have them.
 
@@ -45,8 +48,9 @@ class MatchLog:
         """
         if not by:
             matches, by = matches.withColumn("team_id", F.lit(0).cast("long")), ["team_id"]
+            declared = matches.sparkSession.range(1, numPartitions=1).toDF("team_id")
         order = [name for name in CHRONOLOGY if name in matches.columns]
-        return cls.ordered(matches, by, [*order, *tiebreak])
+        return cls(matches, Groups(matches, by), (*order, *tiebreak), declared)
 
     @classmethod
     def ordered(cls, matches: DataFrame, by: Sequence[str], order: Sequence[str]) -> MatchLog:
@@ -86,7 +90,11 @@ class MatchLog:
     def sequenced(self) -> MatchLog:
         """Add ``seq``, each match's position in its log, from 1."""
         rows = with_position(self.rows, self.groups, self.oldest_first(), "seq")
-        return MatchLog(rows, self.groups, ("seq",))
+        return self.numbered(rows)
+
+    def numbered(self, rows: DataFrame) -> MatchLog:
+        """The same logs as ``rows`` that have their ``seq``."""
+        return replace(self, rows=rows, order=("seq",))
 
     def last_matches(self, count: int) -> DataFrame:
         """The last ``count`` matches of each log, with ``recency`` 1 for the latest."""

@@ -38,7 +38,8 @@ def rate(
     share one. ``p_win_pre`` is the forecast to three places, while steps use it unrounded. A match
     without a result gets a forecast and moves nothing.
 
-    Ordinary logs cost one shuffle. Those too long for one task are rated in parallel segments.
+    Ordinary logs cost one shuffle. Those too long for one task are rated in parallel segments,
+    which meet exactly and stay within about a billionth of a point of a serial replay.
 
     Args:
         keep: The columns to return besides the keys and the ratings; by default all of them.
@@ -66,10 +67,10 @@ def rate(
     expected = win_probability(F.col("elo_pre"), F.col("opp_elo_pre"), F.col("_advantage"))
     rated = (
         rated.withColumn("p_win_pre", expected)
-        .withColumn("p_win_pre", round_scaled("p_win_pre", 3))
+        .withColumn("p_win_pre", round_binary("p_win_pre", 3))
         .drop("_advantage")
     )
-    return MatchLog(rated, log.groups, ("seq",))
+    return log.numbered(rated)
 
 
 def margin_factor(rule: EloRule) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from formbook.functions.elo import DEFAULT_RULE, MARGIN_MODES, EloRule
 from formbook.functions.results import has_result, row_count
 from formbook.functions.sql import columns
-from formbook.operators.elo_ledger import Ledger, array_of, play, win_chances
+from formbook.operators.elo_ledger import Ledger, array_of, play_together, win_chances
 from formbook.operators.elo_replay import STEP_FIELDS, TERMS, in_play_order, step_columns
 from formbook.operators.elo_segments import pack_segments, segment_forecasts
 from formbook.operators.match_log import MatchLog
@@ -86,8 +86,10 @@ def _score_in_one_pass(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
             ledger = Ledger(batch, start, ledger)
             fields = (array_of(batch, name)[:, None] for name in (*TERMS, "_scored"))
             won, venue, weight, damping, scored = fields
-            stake = np.where(scales, weight, scored) * k
-            forecasts = _forecast(ledger, won, venue * home_advantage, stake, damping * scales)
+            advantage, stake = venue * home_advantage, np.where(scales, weight, scored) * k
+            terms = (won, advantage, stake, damping * scales)
+            own, other, _ = play_together(ledger.ratings, ledger.team, ledger.opponent, *terms)
+            forecasts = win_chances(own, other, advantage)
             errors += (np.square(np.rint(forecasts * 1000) - won * 1000) * scored).sum(axis=0)
             n += int(scored.sum())
         numbers = np.arange(len(k), dtype="int32")
@@ -96,29 +98,6 @@ def _score_in_one_pass(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
     return ordered.mapInArrow(score_batches, "rule int, n long, error double")
 
 
-def _forecast(ledger: Ledger, *terms: np.ndarray) -> np.ndarray:
-    """Play a batch whose terms have a column per rule, and give every match's forecasts.
-
-    The first matches of all its logs are played together, then the second ones, and so on. What
-    remains of the longest logs is quicker to play one match at a time.
-    """
-    team, opponent, terms = ledger.team, ledger.opponent, np.broadcast_arrays(*terms)
-    depth = np.arange(len(team)) - np.searchsorted(team, team)
-    widths = np.bincount(depth)
-    ends = np.cumsum(widths[widths >= _LOGS_PLAYED_TOGETHER])
-    *together, rest = np.split(np.argsort(depth, kind="stable"), ends)
-
-    played = np.empty((len(team), 3, ledger.ratings.shape[1]))
-    for rows in together:
-        step = (team[rows], opponent[rows], *(term[rows] for term in terms))
-        played[rows] = np.stack(play(ledger.ratings, [step]), axis=1)
-    ratings = list(ledger.ratings)
-    steps = zip(team[rest].tolist(), opponent[rest].tolist(), *(term[rest] for term in terms))
-    played[rest] = np.reshape(play(ratings, steps), played[rest].shape)
-    ledger.ratings = np.array(ratings)
-    return win_chances(played[:, 0], played[:, 1], advantage=terms[1])
-
-
 def _score_in_segments(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
     """Sort and pack the segments of very long logs once, and play a copy of them for every rule."""
     scored = {"_won": F.col("_value"), "_scored": has_result().cast("double")}
