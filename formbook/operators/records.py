@@ -20,6 +20,7 @@ from formbook.functions.results import (
     wins,
 )
 from formbook.functions.rounding import round_binary, round_scaled
+from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_position
 from formbook.sources.schemas import GOAL_COLUMNS
@@ -57,8 +58,8 @@ def record_rates() -> dict[str, Column]:
 def _overall_rates() -> dict[str, Column]:
     return {
         "goal_diff": F.try_subtract("goals_for", "goals_against"),
-        "win_pct": round_binary("wins / games", 3),
-        "goals_per_game": round_binary("goals_for / games", 2),
+        "win_pct": round_binary("wins / greatest(games, 1)", 3),
+        "goals_per_game": round_binary("goals_for / greatest(games, 1)", 2),
         "player_1_goal_share_percentage": round_binary(_goal_share("player_1_goals"), 2),
         "player_2_goal_share_percentage": round_binary(_goal_share("player_2_goals"), 2),
     }
@@ -69,9 +70,22 @@ def _goal_share(name: str) -> str:
 
 
 def overall(log: MatchLog) -> DataFrame:
-    """Each log's headline figures. Here every row counts as a game, with or without a result."""
+    """Each log's headline figures, which are zeros for a declared log without matches.
+
+    Here every row counts as a game, with or without a result.
+    """
     totals = [row_count("games"), wins(), losses(), *map(total, GOAL_COLUMNS)]
-    return log.rows.groupBy(*log.by).agg(*totals).withColumns(_overall_rates())
+    played = log.rows.groupBy(*log.by).agg(*totals)
+    return _with_empty_logs(played, log).withColumns(_overall_rates())
+
+
+def _with_empty_logs(totals: DataFrame, log: MatchLog, **others: object) -> DataFrame:
+    if log.declared is None:
+        return totals
+    empty = join_null_safe(log.declared, log.rows.select(*log.by).distinct(), log.by, "left_anti")
+    values = {**dict.fromkeys(RECORD_TOTALS, 0), **others}
+    zeros = empty.withColumns({name: F.lit(value) for name, value in values.items()})
+    return totals.unionByName(zeros, allowMissingColumns=True)
 
 
 def records_by(log: MatchLog, key: str) -> DataFrame:
@@ -92,7 +106,8 @@ def breakdown(log: MatchLog, key: str) -> DataFrame:
     """``records_by`` with a ``position``: opponents and maps by win rate, anything else by key."""
     records = records_by(log, key)
     order = [F.desc("win_pct"), key] if key in _BEST_FIRST else [key]
-    groups = log.groups.of_at_most(_VALUE_COUNTS[key]) if key in _VALUE_COUNTS else log.groups
+    few = _VALUE_COUNTS.get(key)
+    groups = log.groups.of_at_most(few) if few else log.groups.of_values(key)
     return with_position(records, groups, order).select(*log.by, key, "position", *RECORD_FIGURES)
 
 
@@ -122,7 +137,8 @@ def all_records(log: MatchLog, sections: Sequence[str] = tuple(BREAKDOWNS)) -> D
     ):
         rates[name] = F.when(is_overall, headline[overall_name]).otherwise(rates[name])
     records = (
-        totals.withColumn("item", F.coalesce(*items, F.when(is_overall, "all")))
+        _with_empty_logs(totals, log, section="overall", matches=0)
+        .withColumn("item", F.coalesce(*items, F.when(is_overall, "all")))
         .where("item IS NOT NULL")
         .withColumn("games", F.expr("if(section = 'overall', matches, games)"))
         .withColumns(rates)
@@ -130,7 +146,7 @@ def all_records(log: MatchLog, sections: Sequence[str] = tuple(BREAKDOWNS)) -> D
 
     best_first = F.col("section").isin([name for name, key in keys.items() if key in _BEST_FIRST])
     order = [F.when(best_first, F.col("win_pct")).desc(), *keys.values()]
-    placed = with_position(records, log.groups, order, within=["section"])
+    placed = with_position(records, log.groups.of_values(*keys.values()), order, within=["section"])
     return placed.select(*log.by, "section", "item", "position", *RECORD_FIGURES)
 
 
