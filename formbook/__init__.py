@@ -11,6 +11,7 @@ from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import final_ratings, rate
 from formbook.operators.summary import summarize
 from formbook.session import build_session
+from formbook.sources.artifacts import current_run
 from formbook.sources.csv_files import load_csv_files
 
 __all__ = [
@@ -18,6 +19,7 @@ __all__ = [
     "MatchLog",
     "ReportOptions",
     "build_session",
+    "current_run",
     "final_ratings",
     "load_csv_files",
     "normalize",

@@ -11,10 +11,12 @@ from pyspark.sql import SparkSession
 
 from formbook.functions.elo import MARGIN_MODES
 from formbook.jobs.edits import MatchStore
+from formbook.jobs.ingest import archive_logs
 from formbook.jobs.refresh import RatingRefresher
 from formbook.jobs.report import ReportOptions, run_report
 from formbook.plans.catalog import named_queries
 from formbook.session import build_session
+from formbook.sources.artifacts import current_run
 from formbook.sources.tables import read_table, scan, table_path
 from formbook.streaming import forecasts, matches, uploads
 from formbook.streaming.job import read_arrivals
@@ -30,6 +32,7 @@ STREAM_JOBS = {
     "sliding-brier": forecasts.SlidingBrier,
     "forecast-settlement": forecasts.ForecastSettlement,
 }
+_PAGES_NAMED = 5
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -58,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     report, switch = command("report", _report), argparse.BooleanOptionalAction
     report.add_argument("--input", required=True, help="CSV files, or a .parquet table of uploads")
     report.add_argument("--out", default="out", help="the folder for all artifacts")
-    report.add_argument("--mixed-headers", action="store_true", help="files have their own headers")
+    report.add_argument("--pages", action=switch, default=True, help="write an HTML page per team")
     report.add_argument("--date-format", action="append", help="also read dates like MM/dd/yyyy")
     report.add_argument("--per-tournament", action=switch, help="break results down by tournament")
     report.add_argument("--split-phase", action=switch, help="compare group and knockout games")
@@ -69,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--calibration-bins", type=int, help="the number of reliability bins")
     report.add_argument("--scout-recent", type=int, help="how many last matches scouting covers")
 
+    archive = command("archive", _archive)
+    archive.add_argument("--input", required=True, help="CSV files, or a .parquet table of uploads")
+    archive.add_argument("--out", required=True, help="the folder for the cleaned match table")
+
     command("list", _list)
     query = command("query", _query)
     query.add_argument("name", choices=named_queries(), metavar="name", help="see 'formbook list'")
@@ -100,9 +107,22 @@ def _report(args: argparse.Namespace) -> None:
     """Load, clean, rate and summarize CSV logs, and write tables and HTML pages."""
     given = {field.name: getattr(args, field.name) for field in fields(ReportOptions)}
     options = ReportOptions(**{name: value for name, value in given.items() if value is not None})
-    reading = {"mixed_headers": args.mixed_headers, "date_formats": args.date_format or ()}
-    run_report(_session(args), args.input, args.out, options, **reading).show()
-    print(f"Report written to {args.out}; each team's HTML page is under {args.out}/pages")
+    spark, formats = _session(args), args.date_format or ()
+    run_report(spark, args.input, args.out, options, pages=args.pages, date_formats=formats).show()
+    run = current_run(spark, args.out)
+    print(f"Report written to {run}")
+    if args.pages:
+        index = spark.read.parquet(f"{run}/page_index.parquet").where("page = 1")
+        for page in index.orderBy("team_id").take(_PAGES_NAMED):
+            print(f"Page of team {page.team_id}: {run}/pages/{page.path}")
+        print(f"All pages are listed in {run}/page_index.parquet")
+
+
+def _archive(args: argparse.Namespace) -> None:
+    """Clean CSV logs with any headers into one Parquet table that keeps their extra columns."""
+    spark = _session(args)
+    archive_logs(spark, args.input, args.out)
+    print(f"Matches written to {current_run(spark, args.out)}/matches.parquet")
 
 
 def _list(args: argparse.Namespace) -> None:

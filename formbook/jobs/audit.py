@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from formbook.concurrency import together
 from formbook.operators.quality import check_consistency
-from formbook.sources.artifacts import OutputFolder
+from formbook.sources.artifacts import new_run
 from formbook.sources.schemas import RAW_COLUMNS
 
 
 def audit_matches(raw: DataFrame, folder: str) -> DataFrame:
-    """Write every entry to one of two tables, and return a row per match and rule that it breaks.
+    """Write every entry to one of two tables of a new run, and list the rules that each breaks.
 
     ``quarantine.parquet`` gets the entries that break a rule, as they were typed and with their
     ``rules``. ``checked_matches.parquet`` gets the others, cleaned. Neither write needs a shuffle.
     """
-    out, checked = OutputFolder(folder), check_consistency(raw)
+    checked = check_consistency(raw)
     is_broken = F.size("rules") > 0
     others = [name for name in raw.columns if name not in RAW_COLUMNS]
     broken = checked.where(is_broken).select(*others, "raw.*", "rules")
     sound = checked.where(~is_broken).drop("raw", "rules")
-    quarantine, _ = together(
-        raw.sparkSession,
-        lambda: out.write_parquet("quarantine", broken),
-        lambda: out.write_parquet("checked_matches", sound),
-    )
+    with new_run(raw.sparkSession, folder) as out:
+        quarantine, _ = together(
+            raw.sparkSession,
+            lambda: out.write_parquet("quarantine", broken),
+            lambda: out.write_parquet("checked_matches", sound),
+        )
     return quarantine.select("match_id", F.explode("rules").alias("rule"), "team_id").distinct()

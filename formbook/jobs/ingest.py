@@ -1,24 +1,29 @@
-"""Load CSV logs into a raw table, and report what could not be loaded."""
+"""Load CSV logs into a table, and report what could not be loaded."""
 
 from __future__ import annotations
 
 from dataclasses import replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from formbook.concurrency import together
+from formbook.operators.cleaning import normalize
+from formbook.operators.ratings import RATING_COLUMNS
 from formbook.sources import filesystem
-from formbook.sources.artifacts import OutputFolder
+from formbook.sources.artifacts import OutputFolder, new_run
 from formbook.sources.csv_files import load_csv_files
-from formbook.sources.schemas import TABLE_SCHEMAS
-from formbook.sources.uploads import LoadedLogs, files_as_uploads, load_uploads
+from formbook.sources.schemas import DERIVED_COLUMNS
+from formbook.sources.tables import scan
+from formbook.sources.uploads import LoadedLogs, load_uploads
 
+MOST_EXTRA_COLUMNS = 50
+# Names under which a summary puts its own values beside those of a match.
+_WORKING_NAMES = (*DERIVED_COLUMNS, *RATING_COLUMNS, "recency", "p", "y", "bin_idx")
 
-def open_logs(spark: SparkSession, source: str, mixed_headers: bool = False) -> LoadedLogs:
-    """Open a table of uploads, if ``source`` ends in ``.parquet``, and otherwise CSV files.
 
-    Args:
-        mixed_headers: Let every CSV file have its own header, and reject bad files one by one.
+def open_logs(spark: SparkSession, source: str) -> LoadedLogs:
+    """Open a table of uploads, if ``source`` ends in ``.parquet``, and otherwise CSV files.
 
     Raises:
         FileNotFoundError: If ``source`` does not exist.
@@ -26,12 +31,28 @@ def open_logs(spark: SparkSession, source: str, mixed_headers: bool = False) ->
     if not filesystem.glob(spark, source):
         raise FileNotFoundError(f"input not found: {source}")
     if source.rstrip("/").endswith(".parquet"):
-        uploads = spark.read.schema(TABLE_SCHEMAS["match_files"]).parquet(source)
-    elif mixed_headers:
-        uploads = files_as_uploads(spark, source)
-    else:
-        return load_csv_files(spark, source)
-    return load_uploads(uploads, optional=["p_win_pre"])
+        return load_uploads(scan(spark, source, "match_files"))
+    return load_csv_files(spark, source)
+
+
+def with_common_columns(loaded: LoadedLogs, most: int = MOST_EXTRA_COLUMNS) -> LoadedLogs:
+    """Give columns of their own to ``p_win_pre`` and to up to ``most`` common extra fields.
+
+    Other extra fields stay in each record's list: rarer ones, and those whose name, in any case,
+    is taken or could be mistaken for a working column.
+    """
+    taken = [name.lower() for name in (*loaded.records.columns, *_WORKING_NAMES)]
+    name = F.col("name")
+    common = (
+        loaded.files.where("accepted")
+        .select(F.explode("header").alias("name"))
+        .where(~F.lower(name).isin("", *taken) & ~name.startswith("_"))
+        .groupBy(F.lower(name))
+        .agg(F.mode(name, deterministic=True).alias("name"), F.count("*").alias("files"))
+        .orderBy(F.desc("files"), name)
+        .take(most)
+    )
+    return loaded.with_columns(["p_win_pre", *(row.name for row in common)])
 
 
 def ingest(loaded: LoadedLogs, out: OutputFolder) -> LoadedLogs:
@@ -46,11 +67,19 @@ def ingest(loaded: LoadedLogs, out: OutputFolder) -> LoadedLogs:
         out.write_parquet("quarantined_records", stored.quarantined)
         return stored
 
-    if loaded.rejected is None:
-        return store_records()
-    stored, rejected = together(
+    stored, _ = together(
         loaded.records.sparkSession,
         store_records,
         lambda: out.write_parquet("rejected_files", loaded.rejected),
     )
-    return replace(stored, rejected=rejected)
+    return stored
+
+
+def archive_logs(spark: SparkSession, source: str, folder: str) -> DataFrame:
+    """Clean the logs into ``matches.parquet`` of a new run in ``folder``, and return that table.
+
+    Each record is stored once, with the list of all its extra fields, whatever their names.
+    """
+    loaded = open_logs(spark, source)
+    with new_run(spark, folder) as out:
+        return out.write_parquet("matches", normalize(ingest(loaded, out).matches))

@@ -13,13 +13,14 @@ from formbook.functions.elo import DEFAULT_RULE, EloRule
 from formbook.functions.parsing import parse_number
 from formbook.functions.results import row_count
 from formbook.jobs.exports import SUMMARY_CSVS, export_blocks, export_matches, export_pages
-from formbook.jobs.ingest import ingest, open_logs
+from formbook.jobs.ingest import ingest, open_logs, with_common_columns
 from formbook.operators.cleaning import normalize
 from formbook.operators.form import FORM_MATCHES
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import final_ratings, rate
 from formbook.operators.summary import summarize
-from formbook.sources.artifacts import OutputFolder
+from formbook.sources.artifacts import OutputFolder, new_run
+from formbook.sources.uploads import LoadedLogs
 
 CALIBRATION_BINS_RANGE = (2, 50)
 
@@ -66,14 +67,16 @@ def run_report(
     folder: str,
     options: ReportOptions = ReportOptions(),
     *,
-    mixed_headers: bool = False,
+    pages: bool = False,
     date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """Load, validate, clean, rate and summarize match logs, and write all artifacts to ``folder``.
+    """Load, validate, clean, rate and summarize match logs, as a new run of the output ``folder``.
 
-    ``source`` and ``mixed_headers`` go to ``open_logs``, and ``date_formats`` to ``normalize``.
-    CSV files are one team's log unless they have a ``team_id`` column. Each step starts from the
-    table that the step before it wrote, so logs are parsed once and rated once.
+    ``source`` goes to ``open_logs``, and ``date_formats`` to ``normalize``. Each step starts from
+    the table that the step before it wrote, so logs are parsed once and rated once.
+
+    Args:
+        pages: Also write an HTML page for every team.
 
     Returns:
         One row per team with its headline figures and row counts, read from the artifacts.
@@ -81,31 +84,35 @@ def run_report(
     Raises:
         FileNotFoundError: If ``source`` does not exist. Nothing has been written by then.
     """
-    out = OutputFolder(folder)
-    loaded = ingest(open_logs(spark, source, mixed_headers), out)
+    loaded = with_common_columns(open_logs(spark, source))
+    with new_run(spark, folder) as out:
+        log = _export_log(ingest(loaded, out), out, options, date_formats)
+        summary = summarize(
+            log,
+            final_ratings(log) if options.use_elo else None,
+            per_tournament=options.per_tournament,
+            split_phase=options.split_phase,
+            calibration_bins=options.calibration_bins,
+            scout_recent=options.scout_recent,
+        )
+        blocks = {name: summary[name] for name in summary if name != "records"}
+        written = export_blocks(blocks, out)
+        if pages:
+            # Pages start from what was written, except where the CSV leaves out the positions.
+            shown = written | {name: blocks[name] for name in SUMMARY_CSVS}
+            export_pages(shown, log.by, out, options.scout_recent)
+    return _overview(log.rows, written)
+
+
+def _export_log(
+    loaded: LoadedLogs, out: OutputFolder, options: ReportOptions, date_formats: Sequence[str]
+) -> MatchLog:
     matches = normalize(loaded.matches, date_formats)
-    log = MatchLog.of(matches, ["team_id"] if "team_id" in matches.columns else [], loaded.tiebreak)
+    log = MatchLog.of(matches, ["team_id"], loaded.tiebreak, loaded.teams)
     if options.use_elo:
-        log = export_matches(rate(log, options.rule()), out)
-    else:
-        supplied = parse_number("p_win_pre" if log.has("p_win_pre") else "NULL")
-        log = export_matches(log.with_rows(log.rows.withColumn("p_win_pre", supplied)), out)
-        for name in ("ratings", "current_rating"):
-            out.empty_if_present(spark, name)
-
-    summary = summarize(
-        log,
-        final_ratings(log) if options.use_elo else None,
-        per_tournament=options.per_tournament,
-        split_phase=options.split_phase,
-        calibration_bins=options.calibration_bins,
-        scout_recent=options.scout_recent,
-    )
-    blocks = {name: summary[name] for name in summary if name != "records"}
-    written = export_blocks(blocks, out)
-    # Pages start from what was written, except where the CSV output leaves out the positions.
-    export_pages(written | {name: blocks[name] for name in SUMMARY_CSVS}, log.by, out)
-    return _overview(log.rows, written)
+        return export_matches(rate(log, options.rule()), out)
+    supplied = matches.withColumn("p_win_pre", parse_number("p_win_pre"))
+    return export_matches(log.with_rows(supplied), out)
 
 
 def _overview(matches: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame:
@@ -132,4 +139,6 @@ def _overview(matches: DataFrame, written: Mapping[str, DataFrame]) -> DataFrame
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
     only_values = [F.expr(f"max({name}) AS {name}") for name in stacked.columns[1:]]
     folded = stacked.groupBy("team_id").agg(*only_values)
-    return folded.fillna(0, [name for name in counts.values() if name in folded.columns])
+    return folded.fillna(
+        0, [name for name in ("files", *counts.values()) if name in folded.columns]
+    )

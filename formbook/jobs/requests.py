@@ -17,7 +17,7 @@ from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_position, with_preceding
 from formbook.operators.ratings import RATING_INPUTS, current_rating, rate
-from formbook.sources.artifacts import OutputFolder
+from formbook.sources.artifacts import new_run
 
 RATING_POINTS_RANGE = (0, 400)
 _RULE_OPTIONS = ("elo_k", "elo_home_adv", "elo_mov")
@@ -48,10 +48,11 @@ def serve_requests(requests: DataFrame, log: MatchLog, folder: str) -> DataFrame
     """
     checked = validate_requests(requests)
     is_rejected = F.size("invalid_options") > 0
-    rejected = OutputFolder(folder).write_parquet("rejected_requests", checked.where(is_rejected))
+    with new_run(requests.sparkSession, folder) as out:
+        rejected = out.write_parquet("rejected_requests", checked.where(is_rejected))
     accepted = checked.where(~is_rejected).drop("invalid_options")
 
-    wanted = log.rows.join(accepted.select("team_id").distinct(), "team_id", "left_semi")
+    wanted = join_null_safe(log.rows, accepted.select("team_id").distinct(), log.by, "left_semi")
     log = log.with_rows(wanted.select("team_id", *log.order, *RATING_INPUTS, "phase")).stored()
     sizes = log.rows.groupBy("team_id").agg(
         row_count("games"),
@@ -85,7 +86,8 @@ def serve_requests(requests: DataFrame, log: MatchLog, folder: str) -> DataFrame
 def _rating_figures(requests: DataFrame, log: MatchLog) -> DataFrame:
     """Per team and rule: the rating, the Brier score and the at most 1001 distinct forecasts."""
     keys = ["team_id", *_RULE_OPTIONS]
-    copies = log.rows.join(requests.where("use_elo").select(*keys).distinct(), "team_id")
+    rules = requests.where("use_elo").select(*keys).distinct()
+    copies = join_null_safe(log.rows, rules, ["team_id"], "inner")
     logs = MatchLog.ordered(copies, keys, log.order)
     rated = rate(logs, EloRule(*map(F.col, _RULE_OPTIONS)), keep=["result"])
     return (

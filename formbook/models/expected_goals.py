@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from formbook.functions.elo import venue_sign
 from formbook.functions.results import row_count
 from formbook.models.newton import fit_cells, poisson
-from formbook.sources.artifacts import OutputFolder
+from formbook.sources.artifacts import new_run
 from formbook.sources.workspace import checkpoint_table
 
 PLAUSIBLE_SHOTS = (1, 99)
@@ -65,5 +65,6 @@ def rate_finishing(matches: DataFrame, folder: str) -> DataFrame:
     """Fit the model, save it as ``goal_model.parquet`` and return every team's ``finishing``."""
     usable = checkpoint_table(usable_matches(matches))
     coefficients = fit_goal_model(usable)
-    OutputFolder(folder).write_records(matches.sparkSession, "goal_model", [coefficients])
+    with new_run(matches.sparkSession, folder) as out:
+        out.write_records(matches.sparkSession, "goal_model", [coefficients])
     return finishing(usable, coefficients)

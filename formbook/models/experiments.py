@@ -18,6 +18,7 @@ from formbook.models.win_model import (
     with_model_forecast,
 )
 from formbook.operators.match_log import MatchLog
+from formbook.sources.artifacts import new_run
 from formbook.sources.stored_table import StoredTable
 from formbook.sources.workspace import checkpoint_table
 
@@ -43,7 +44,7 @@ def run_experiment(
     """Test each candidate on each of the last quarters, after training it on everything before.
 
     The candidate with the lowest Brier score over all quarters is ``promoted``, provided that it
-    beats the plain ratings: it is trained on all matches and saved under ``promoted/<experiment>``.
+    beats the plain ratings: it is trained on all matches and saved as the next run of ``promoted``.
     The runs are added to ``recorded_runs`` under a new experiment number, and returned.
     """
     spark, features = log.rows.sparkSession, checkpoint_table(match_features(log))
@@ -69,7 +70,8 @@ def run_experiment(
     best, record = max(candidates, key=gain), recorded_runs(spark, folder)
     experiment, promoted = record.next_version(), best.name if gain(best) > 0 else None
     if promoted is not None:
-        fit_win_model(features, best).write().overwrite().save(f"{folder}/promoted/{experiment}")
+        with new_run(spark, f"{folder}/promoted") as out:
+            fit_win_model(features, best).save(f"{out.path}/experiment-{experiment}")
     for run in runs:
         run.update(experiment=experiment, promoted=run["candidate"] == promoted)
     return record.append(spark.createDataFrame(runs, _RUNS_SCHEMA).repartition(1), experiment)

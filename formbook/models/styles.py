@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from formbook.concurrency import map_concurrently
 from formbook.functions.results import row_count
-from formbook.sources.artifacts import OutputFolder
+from formbook.sources.artifacts import new_run
 from formbook.sources.sizes import partitions_for
 from formbook.sources.workspace import checkpoint
 
@@ -74,7 +74,8 @@ def cluster_styles(matches: DataFrame, folder: str, styles: int = 5) -> DataFram
         }
         for number, centre in enumerate(centres)
     ]
-    OutputFolder(folder).write_records(spark, "style_centres", saved)
+    with new_run(spark, folder) as out:
+        out.write_records(spark, "style_centres", saved)
     return points.withColumn("cluster", _nearest(centres)["cluster"]).drop("features")
 
 

@@ -18,7 +18,7 @@ from formbook.functions.probability import log_loss, squared_error
 from formbook.functions.results import outcome
 from formbook.models.features import RATING_FEATURES, SHARED_FEATURES, TEAM_FEATURES, match_features
 from formbook.operators.match_log import MatchLog
-from formbook.sources.artifacts import OutputFolder
+from formbook.sources.artifacts import new_run
 
 _logger = logging.getLogger(__name__)
 
@@ -69,20 +69,20 @@ def train_and_forecast(
 ) -> DataFrame:
     """Train on the matches before ``cutoff`` and forecast the dated matches from that day on.
 
-    The model is saved as ``win_model``, beside its ``features.parquet``, and the forecasts come
-    from the saved copy. Its scores on the later matches, next to those of the ratings, go to
-    ``held_out_scores.parquet``.
+    A new run in ``folder`` gets the model as ``win_model``, beside its ``features.parquet``, and
+    the forecasts come from the saved copy. Its scores on the later matches, next to those of the
+    ratings, go to ``held_out_scores.parquet``.
     """
-    out = OutputFolder(folder)
-    features = out.write_parquet("features", match_features(log, cutoff))
-    model = fit_win_model(features.where(F.col("day") < cutoff), settings)
-    if model is not None:
-        model.write().overwrite().save(f"{folder}/win_model")
-        model = PipelineModel.load(f"{folder}/win_model")
-    later = with_model_forecast(features.where(F.col("day") >= cutoff), model)
-    forecasts = out.write_parquet(
-        "forecasts", later.select(*log.by, "seq", "match_id", "result", "p_win_pre", "p_model")
-    )
-    scores = forecasts.withColumn("won", outcome()).agg(*forecast_scores())
-    _logger.info("held-out scores: %s", out.write_parquet("held_out_scores", scores).first())
+    with new_run(log.rows.sparkSession, folder) as out:
+        features = out.write_parquet("features", match_features(log, cutoff))
+        model = fit_win_model(features.where(F.col("day") < cutoff), settings)
+        if model is not None:
+            model.save(f"{out.path}/win_model")
+            model = PipelineModel.load(f"{out.path}/win_model")
+        later = with_model_forecast(features.where(F.col("day") >= cutoff), model)
+        forecasts = out.write_parquet(
+            "forecasts", later.select(*log.by, "seq", "match_id", "result", "p_win_pre", "p_model")
+        )
+        scores = forecasts.withColumn("won", outcome()).agg(*forecast_scores())
+        _logger.info("held-out scores: %s", out.write_parquet("held_out_scores", scores).first())
     return forecasts

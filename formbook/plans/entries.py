@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from formbook.jobs.audit import audit_matches
 from formbook.jobs.edits import MatchStore
-from formbook.jobs.ingest import ingest
+from formbook.jobs.ingest import archive_logs, ingest
 from formbook.operators import quality
 from formbook.operators.match_log import CHRONOLOGY
 from formbook.operators.names import resolve_opponents
 from formbook.plans.inputs import cleaned_log, new_output
-from formbook.sources.tables import read_table
-from formbook.sources.uploads import check_headers, load_uploads
-from formbook.sources.workspace import new_folder
+from formbook.sources.schemas import DERIVED_COLUMNS, RAW_COLUMNS
+from formbook.sources.tables import read_table, table_path
+from formbook.sources.uploads import EXTRAS, check_headers, load_uploads
+from formbook.sources.workspace import output_folder
 
 
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +28,19 @@ def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
 def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Load the accepted uploads as one table of raw text, setting bad files and records aside."""
     uploads = load_uploads(read_table(spark, folder, "match_files"))
-    return ingest(uploads, new_output(spark, "ingest")).matches
+    required = replace(uploads, records=uploads.records.drop(EXTRAS))
+    return ingest(required, new_output(spark, "ingest")).matches
+
+
+def csv_log_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all uploads as one cleaned table, and list every extra field of each record."""
+    matches = archive_logs(
+        spark, table_path(folder, "match_files"), output_folder(spark, "archive")
+    )
+    return matches.selectExpr("*", f"posexplode_outer({EXTRAS}) AS (place, extra)").selectExpr(
+        *("file_id", "record_no", "coalesce(place + 1, 0) AS extra_no", "team_id"),
+        *(*RAW_COLUMNS, *DERIVED_COLUMNS, "extra.name AS extra_name", "extra.value AS extra_value"),
+    )
 
 
 def normalize_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +67,7 @@ def column_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def match_consistency_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine entries whose result, goals and shots disagree, and list the rules they break."""
-    return audit_matches(read_table(spark, folder, "match_log"), new_folder(spark, "audit"))
+    return audit_matches(read_table(spark, folder, "match_log"), output_folder(spark, "audit"))
 
 
 def missing_game_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,7 +83,7 @@ def opponent_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_match_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Store the raw matches, merge the feed of edits into them, and return the stored table."""
-    store = MatchStore(spark, new_folder(spark, "match-store"))
+    store = MatchStore(spark, output_folder(spark, "match-store"))
     store.load(read_table(spark, folder, "match_log"))
     store.merge(read_table(spark, folder, "match_edits"))
     return store.matches()

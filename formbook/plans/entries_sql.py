@@ -43,14 +43,30 @@ def _field(name: str) -> str:
     return f"CASE WHEN NOT list_contains({_NULL_TOKENS}, {value}) THEN {value} END AS {name}"
 
 
-UPLOADED_RECORDS = f"""
-SELECT file_id, record_no, r.team_id, {", ".join(map(_field, [*RAW_COLUMNS, "p_win_pre"]))}
+_LOADED = f"""
+SELECT file_id, record_no, r.team_id, {", ".join(map(_field, [*RAW_COLUMNS, "p_win_pre"]))},
+    header, fields
 FROM ({_CSV_RECORDS}) r JOIN ({_HEADERS}) USING (file_id)
 WHERE accepted AND record_no > 0 AND len(fields) <= len(header)
 """
 
+UPLOADED_RECORDS = f"SELECT * EXCLUDE (header, fields) FROM ({_LOADED})"
+
 CSV_INGEST = f"SELECT * EXCLUDE (p_win_pre) FROM ({UPLOADED_RECORDS})"
 
+CSV_LOG_ARCHIVE = f"""
+WITH extras AS (
+    SELECT *, row_number() OVER (PARTITION BY file_id ORDER BY place) AS number
+    FROM (
+        SELECT file_id, generate_subscripts(header, 1) AS place, unnest(header) AS extra_name
+        FROM ({_HEADERS}))
+    WHERE NOT list_contains({_REQUIRED} || ['result', 'goal_diff', 'phase'], extra_name))
+SELECT file_id, record_no, coalesce(number, 0)::INTEGER AS extra_no, team_id, {_RAW},
+    result, goal_diff, phase, extra_name,
+    CASE WHEN NOT list_contains({_NULL_TOKENS}, fields[place]) THEN fields[place] END AS extra_value
+FROM ({cleaned(_LOADED)}) LEFT JOIN extras USING (file_id)
+"""
+
 NORMALIZE_MATCHES = f"SELECT * EXCLUDE (logged_at) FROM ({CLEANED})"
 
 MATCH_SEQUENCE = f"SELECT team_id, seq, match_id, date, tournament_no, game_no FROM ({SEQUENCED})"

@@ -1,62 +1,124 @@
-"""Match logs stored as CSV files of any size, all with the same header."""
+"""Match logs stored as CSV files of any size, each with a header of its own."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.functions.csv_text import csv_fields, first_csv_record
 from formbook.functions.sql import identifier
-from formbook.sources.schemas import require_columns
-from formbook.sources.uploads import OVERLONG, LoadedLogs, null_if_token
+from formbook.operators.joins import broadcast_if_small
+from formbook.sources import filesystem
+from formbook.sources.uploads import (
+    OVERLONG,
+    LoadedLogs,
+    by_name,
+    check_headers,
+    extra_field,
+    layout_of_header,
+)
+from formbook.sources.workspace import checkpoint_table
 
-_IRREGULAR = "_irregular_record"
+_ORIGIN = ("file_id", "file_offset", "record_no")
 
 
-def load_csv_files(spark: SparkSession, path: str, multi_line: bool = True) -> LoadedLogs:
-    """Read a CSV file, a folder of them or a glob, with every column as text.
+def load_csv_files(spark: SparkSession, path: str) -> LoadedLogs:
+    """Read a CSV file, a folder of them or a glob, matching each file's columns by name.
 
-    Extra columns are kept, and so are those named by folders such as ``team_id=7``. Files whose
-    headers differ fail the scan instead of having their columns mixed up; read such files with
-    ``files_as_uploads``.
+    One pass over the lines finds each file's header, which is its first line with any text, and
+    whether a quoted field spans lines. Only such files are read by a single task; the others are
+    split among many. A file with a bad header is rejected and affects no other.
 
-    Args:
-        multi_line: Allow line breaks inside quotes. Without it, many tasks can share a large file.
+    Folders such as ``season=2025`` become columns. ``team_id`` comes from the record, else from
+    such a folder, and is otherwise 0. It is text if any header has it.
 
     Raises:
-        ValueError: If the header lacks a required column or has one twice.
+        ValueError: If no file at all has every required column once.
     """
-    options = {
-        "header": True,
-        "escape": '"',
-        "multiLine": multi_line,
-        "enforceSchema": False,
-        "columnPruning": False,
-        "columnNameOfCorruptRecord": _IRREGULAR,
-    }
-    # Spark renames repeated columns, which then count as missing.
-    header = spark.read.options(**options, recursiveFileLookup=True).csv(path).schema
-    names = header.fieldNames()
-    require_columns(names)
-
-    origin = {
-        "file_id": F.col("_metadata.file_path"),
-        "file_offset": F.col("_metadata.file_block_start"),
-        "record_no": F.monotonically_increasing_id(),
-    }
-    # Spark keeps the text of every record that has too few or too many fields.
-    irregular = F.col(_IRREGULAR)
-    text = F.when(irregular.isNotNull(), first_csv_record(_IRREGULAR))
-    # It refuses to read that column alone, so this test looks at one of the fields too.
-    is_blank_line = irregular.eqNullSafe("") & F.isnull(identifier(names[-1]))
+    files = checkpoint_table(check_headers(_first_lines(spark, path)))
+    accepted = files.where("accepted")
+    names_team = F.array_contains("header", "team_id")
+    # Only paths are collected, which Spark itself holds for any scan that it plans.
+    kinds = (
+        accepted.groupBy(F.size("header").alias("width"), "multi_line")
+        .agg(F.collect_list("file_id").alias("uris"), F.bool_or(names_team).alias("names_team"))
+        .collect()
+    )
+    if not kinds:
+        raise ValueError(f"no usable log in {path}{_first_fault(files)}")
+
+    folders = files.schema["folders"].dataType.names[1:]
+    team = F.coalesce("folders.team_id", F.lit("0")) if "team_id" in folders else F.lit(0)
+    team_of_record = team
+    if any(kind.names_team for kind in kinds):
+        team = team.cast("string")
+        team_of_record = F.coalesce(extra_field("team_id"), team)
+
+    scans = (_scan(spark, kind.uris, kind.width, kind.multi_line) for kind in kinds)
+    layouts = accepted.select("file_id", "folders", layout_of_header().alias("layout"))
+    records = by_name(reduce(DataFrame.union, scans).join(broadcast_if_small(layouts), "file_id"))
+    keys = {name: F.col("folders")[name] for name in folders if name not in records.columns}
+    return LoadedLogs(
+        records.withColumns({**keys, "team_id": team_of_record}).drop("folders"),
+        _ORIGIN,
+        files.drop("folders", "multi_line"),
+        teams=accepted.where(~names_team).select(team.alias("team_id")).distinct(),
+    )
+
+
+def _first_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each file's first line as its ``content``, the keys of its folders, and ``multi_line``."""
+    lines = spark.read.text(path)
+    keys = lines.columns[1:]
+    if not keys:
+        lines = spark.read.text(path, recursiveFileLookup=True)
+    located = lines.select(
+        F.struct("_metadata.file_path", *map(identifier, keys)).alias("folders"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        F.expr("""(length(value) - length(replace(value, '"', ''))) % 2 = 1""").alias("unclosed"),
+        "value",
+    )
+    has_text = F.col("value").rlike("[^ \t]")
+    return (
+        located.where(F.col("unclosed") | (F.col("place.file_block_start") == 0))
+        .groupBy("folders")
+        .agg(
+            F.min_by("value", F.when(has_text, F.col("place"))).alias("content"),
+            F.bool_or("unclosed").alias("multi_line"),
+        )
+        .withColumn("file_id", F.col("folders.file_path"))
+    )
+
+
+def _first_fault(files: DataFrame) -> str:
+    first = files.orderBy("file_id").first()
+    faults = [kind for kind in ("missing", "repeated") if first and first[kind]]
+    return "".join(f"; required columns are {kind}: {first[kind]}" for kind in faults)
+
+
+def _scan(spark: SparkSession, uris: Sequence[str], width: int, multi_line: bool) -> DataFrame:
+    """The ``fields`` of every record, by position, of files whose headers are equally wide."""
+    fields = [f"field_{number}" for number in range(width)]
     records = (
-        spark.read.options(**options)
-        .schema(header.add(_IRREGULAR, "string"))
-        .csv(path)
-        .withColumns({**origin, _IRREGULAR: text})
-        .where(~is_blank_line)
-        .withColumns({name: null_if_token(identifier(name)) for name in names})
-        .withColumn(OVERLONG, F.when(F.size(csv_fields(_IRREGULAR)) > len(names), irregular))
-        .drop(_IRREGULAR)
+        spark.read.schema(", ".join(f"{name} string" for name in [*fields, "irregular"]))
+        .options(header=True, escape='"', multiLine=multi_line, columnPruning=False)
+        .option("columnNameOfCorruptRecord", "irregular")
+        .csv([filesystem.literally(unquote(uri)) for uri in uris])
+    )
+    # Spark keeps the text of every record that has too few or too many fields.
+    irregular = F.col("irregular")
+    located = records.select(
+        F.col("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_block_start").alias("file_offset"),
+        F.monotonically_increasing_id().alias("record_no"),
+        F.when(irregular.isNotNull(), first_csv_record("irregular")).alias("irregular"),
+        F.array(*fields).alias("fields"),
     )
-    return LoadedLogs(records, tuple(origin))
+    # It refuses to read that text alone, so this test looks at one of the fields too.
+    is_blank_line = irregular.eqNullSafe("") & F.isnull(F.get("fields", width - 1))
+    overlong = F.when(F.size(csv_fields("irregular")) > width, irregular)
+    return located.where(~is_blank_line).select(*_ORIGIN, "fields", overlong.alias(OVERLONG))

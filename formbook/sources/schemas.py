@@ -26,6 +26,7 @@ RAW_COLUMNS = (
     "shots_for",
     "shots_against",
 )
+DERIVED_COLUMNS = ("result", "goal_diff", "phase")
 GOAL_COLUMNS = ("goals_for", "goals_against", "player_1_goals", "player_2_goals")
 SHOT_COLUMNS = ("shots_for", "shots_against")
 

@@ -6,16 +6,17 @@ Every file has its own header and is judged alone, so a bad one never stops the
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.csv_text import csv_fields, csv_records, first_csv_record
-from formbook.functions.sql import columns, literals
-from formbook.sources.schemas import NULL_TOKENS, RAW_COLUMNS
+from formbook.functions.sql import columns, literal, literals
+from formbook.sources.schemas import DERIVED_COLUMNS, NULL_TOKENS, RAW_COLUMNS
 
 OVERLONG = "overlong_record"
+EXTRAS = "extra_columns"
 
 
 @dataclass(frozen=True)
@@ -23,15 +24,23 @@ class LoadedLogs:
     """What came of reading CSV logs.
 
     Attributes:
-        records: Every data record, with each raw column as text. The column ``OVERLONG`` holds the
-            whole text of those that have more fields than their header.
+        records: Every data record, with each raw column as text. ``EXTRAS`` lists the ``name`` and
+            ``value`` of its other fields in their order, and ``OVERLONG`` holds the whole text of a
+            record that has more fields than its header.
         tiebreak: The columns that give the order in which the records were written down.
-        rejected: Files whose header lacks or repeats a required column, if the source allows any.
+        files: Every file, with the columns of ``check_headers``.
+        teams: The teams that have a log even if none of their files has a record.
     """
 
     records: DataFrame
     tiebreak: tuple[str, ...]
-    rejected: DataFrame | None = None
+    files: DataFrame
+    teams: DataFrame | None = None
+
+    @property
+    def rejected(self) -> DataFrame:
+        """The files whose header lacks or repeats a required column."""
+        return self.files.where("NOT accepted").drop("header", "accepted")
 
     @property
     def matches(self) -> DataFrame:
@@ -43,21 +52,20 @@ class LoadedLogs:
         """Where each of the other records stands, and its text."""
         return self.records.where(F.isnotnull(OVERLONG)).select(*self.tiebreak, OVERLONG)
 
+    def with_columns(self, names: Sequence[str]) -> LoadedLogs:
+        """Move the first extra field of each of these names into a column, null where it lacks."""
+        if not names:
+            return self
+        is_first = f"array_position({EXTRAS}.name, extra.name) = place + 1"
+        moved = f"extra.name IN ({literals(names)}) AND {is_first}"
+        rest = F.expr(f"filter({EXTRAS}, (extra, place) -> NOT ({moved}))")
+        values = {name: extra_field(name) for name in names}
+        return replace(self, records=self.records.withColumns({**values, EXTRAS: rest}))
 
-def null_if_token(field: str) -> Column:
-    """The field, or null if it is one of the ways to write "no value"."""
-    return F.expr(f"if({field} IN ({literals(NULL_TOKENS)}), NULL, {field})")
 
-
-def files_as_uploads(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files whose headers may differ as a table of uploads, with paths for ``file_id``.
-
-    Folders such as ``team_id=7`` become columns. Each file must fit in one task's memory.
-    """
-    files = spark.read.text(path, wholetext=True)
-    return files.withColumn("file_id", F.col("_metadata.file_path")).withColumnRenamed(
-        "value", "content"
-    )
+def extra_field(name: str) -> Column:
+    """The value of a record's first extra field of exactly this name."""
+    return F.expr(f"get({EXTRAS}.value, int(array_position({EXTRAS}.name, {literal(name)})) - 1)")
 
 
 def check_headers(uploads: DataFrame) -> DataFrame:
@@ -79,35 +87,49 @@ def check_headers(uploads: DataFrame) -> DataFrame:
     )
 
 
-def load_uploads(
-    uploads: DataFrame, optional: Sequence[str] = (), keep: Sequence[str] = ("team_id",)
-) -> LoadedLogs:
+def load_uploads(uploads: DataFrame, keep: Sequence[str] = ("team_id",)) -> LoadedLogs:
     """Split the accepted uploads into records, each known by ``file_id`` and ``record_no``.
 
     Fields stay untrimmed text, and short records are padded with nulls.
 
     Args:
-        optional: Further CSV columns to read; they are null for files that lack them.
         keep: Columns to repeat on every record, as far as ``uploads`` has them.
     """
-    names, kept = [*RAW_COLUMNS, *optional], [name for name in keep if name in uploads.columns]
-    checked = check_headers(uploads)
+    kept, checked = [name for name in keep if name in uploads.columns], check_headers(uploads)
     lines = F.posexplode(F.when(F.col("accepted"), csv_records("content")))
-    places = f"transform(array({literals(names)}), name -> int(array_position(header, name)) - 1)"
-    values = {
-        name: null_if_token(f"get(fields, places[{number}])") for number, name in enumerate(names)
-    }
     records = (
-        checked.withColumns(columns({"width": "size(header)", "places": places}))
-        .select("file_id", lines.alias("record_no", "record"), *kept, "width", "places")
+        checked.withColumn("layout", layout_of_header())
+        .select("file_id", lines.alias("record_no", "record"), *kept, "layout")
         .where("record_no > 0")
         .withColumn("record_no", F.expr("bigint(record_no)"))
         .withColumn("fields", _computed_once(csv_fields("record")))
-        .withColumns({**values, OVERLONG: F.expr("if(size(fields) > width, record, NULL)")})
-        .drop("record", "width", "places", "fields")
+        .withColumn(OVERLONG, F.expr("if(size(fields) > layout.width, record, NULL)"))
+        .drop("record")
     )
-    rejected = checked.where("NOT accepted").select(*uploads.columns, "missing", "repeated")
-    return LoadedLogs(records, ("file_id", "record_no"), rejected)
+    return LoadedLogs(by_name(records), ("file_id", "record_no"), checked)
+
+
+def layout_of_header() -> Column:
+    """Where a file's ``header`` has each required column and each extra one."""
+    required, known = literals(RAW_COLUMNS), literals([*RAW_COLUMNS, *DERIVED_COLUMNS])
+    return F.expr(f"""struct(
+        size(header) AS width,
+        transform(array({required}), name -> int(array_position(header, name)) - 1) AS places,
+        filter(
+            transform(header, (name, place) -> named_struct('name', name, 'place', place)),
+            extra -> extra.name NOT IN ({known})) AS extras)""")
+
+
+def by_name(records: DataFrame) -> DataFrame:
+    """Replace a record's ``fields`` and its file's ``layout`` by the raw columns and ``EXTRAS``."""
+
+    def field(place: str) -> str:
+        return f"if(get(fields, {place}) IN ({literals(NULL_TOKENS)}), NULL, get(fields, {place}))"
+
+    values = {name: field(f"layout.places[{number}]") for number, name in enumerate(RAW_COLUMNS)}
+    extra = f"named_struct('name', extra.name, 'value', {field('extra.place')})"
+    named = columns({**values, EXTRAS: f"transform(layout.extras, extra -> {extra})"})
+    return records.withColumns(named).drop("layout", "fields")
 
 
 def _computed_once(value: Column) -> Column:
