@@ -2,47 +2,64 @@
 
 Plain Parquet cannot be changed in place, so every update is a new numbered folder::
 
-    <path>/full/version=0       all rows
-    <path>/changes/version=1    new rows for some keys, and markers for keys that lost theirs
-
-A folder counts once Spark has marked it complete. Writing a version that is already complete does
-nothing, and earlier versions stay readable, so a job that stops half way can simply be run again.
-An update costs what it changes, not the size of the table.
+    <path>/kind=full/version=0       all rows
+    <path>/kind=changes/version=1    new rows for some keys, and markers for keys that lost theirs
+    <path>/kind=merged/version=21    all the changes since the last full version
+
+Each attempt at a version has a subfolder of its own, which counts once Spark has marked it
+complete. Writing a version that is already complete does nothing, and earlier versions stay
+readable, so a job that stops half way can simply be run again. An update costs what it changes, not
+the whole table.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from formbook.operators.joins import join_null_safe
 from formbook.sources import filesystem
 
-_FULL, _CHANGES = "full", "changes"
-_MARKER = "_SUCCESS"
+BUCKETS = 16
+
+_FULL, _MERGED, _CHANGES = "full", "merged", "changes"
+_MARKER = "/_SUCCESS"
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    return filesystem.exists(spark, f"{folder}/{_MARKER}")
+def complete_attempts(spark: SparkSession, pattern: str) -> list[str]:
+    """The finished results of ``write_attempt`` in the folders that match ``pattern``."""
+    markers = filesystem.glob(spark, f"{pattern}/attempt=*{_MARKER}")
+    return [marker.removesuffix(_MARKER) for marker in markers]
 
 
-def write_complete(writer: DataFrameWriter, folder: str) -> None:
-    """Write and mark a Parquet folder, in place of the remains of any interrupted attempt at it."""
+def write_attempt(writer: DataFrameWriter, folder: str) -> None:
+    """Write and mark Parquet files in ``folder``, beside the remains of interrupted attempts."""
     marking = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    marking.mode("overwrite").parquet(folder)
+    marking.parquet(f"{folder}/attempt={uuid.uuid4().hex}")
+
+
+class _Layer(NamedTuple):
+    version: int
+    kind: str
+    folder: str
 
 
 class StoredTable:
     """A table that is only appended to or, if it has a ``key``, whose rows are replaced by key.
 
     A key may own several rows, such as all the rows of one team. Once ``max_changes`` updates have
-    piled up, the next is written in full to keep reads cheap. Folders older than the last two full
-    versions are never read again and can be left to a retention policy.
+    piled up, they are merged into one, and only when they rival the table in size is it written in
+    full. Folders older than the last two full versions can be left to a retention policy.
+
+    Args:
+        bucket_by: A column by whose hash the files are parted, so that ``read_for`` skips most.
     """
 
     def __init__(
@@ -51,41 +68,42 @@ class StoredTable:
         path: str,
         schema: str,
         key: Sequence[str] = (),
+        bucket_by: str | None = None,
         max_changes: int = 20,
     ) -> None:
         self._spark, self._path, self._schema = spark, path, schema
-        self._key, self._max_changes = tuple(key), max_changes
+        self._key, self._bucket_by, self._max_changes = tuple(key), bucket_by, max_changes
         self.columns = StructType.fromDDL(schema).fieldNames()
 
     def versions(self) -> list[int]:
         """The complete versions, in order."""
-        return sorted(self._complete(_FULL) + self._complete(_CHANGES))
+        return [layer.version for layer in self._complete()]
 
     def next_version(self) -> int:
         return max(self.versions(), default=-1) + 1
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were ``before`` some version."""
-        full, changes = self._layers(before)
-        layers = []
-        if changes:
-            changed = self._read_changes(changes)
-            latest = changed.groupBy(*self._key).agg(F.max("version").alias("version"))
-            if self._key and len(changes) > 1:
-                changed = join_null_safe(changed, latest, [*self._key, "version"], "left_semi")
-            layers.append(changed.where(F.isnull("_removed")).select(*self.columns))
-        if full is not None:
-            rows = self._spark.read.schema(self._schema).parquet(self._folder(_FULL, full))
-            layers.append(join_null_safe(rows, latest, self._key, "left_anti") if changes else rows)
-        if not layers:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return reduce(DataFrame.union, layers)
+        return self._read(before, F.lit(True))
+
+    def read_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Like ``read``, for the values of ``bucket_by`` that occur in ``wanted``."""
+        buckets = wanted.select(self._bucket()).distinct().collect()
+        rows = self._read(before, F.col("bucket").isin([bucket for (bucket,) in buckets]))
+        values = wanted.select(self._bucket_by).distinct()
+        return join_null_safe(rows, values, [self._bucket_by], "left_semi")
 
     def append(self, rows: DataFrame, version: int) -> DataFrame:
         """Add rows to a table without a key, and return them as stored."""
         if version not in self.versions():
             self._write(rows.select(*self.columns), _CHANGES, version)
-        return self._read_changes([version]).select(*self.columns)
+        stored = [layer for layer in self._complete() if layer.version == version]
+        return self._scan(stored).select(*self.columns)
+
+    def overwrite(self, rows: DataFrame, version: int) -> None:
+        """Make ``rows`` the whole table."""
+        if version not in self.versions():
+            self._write(rows.select(*self.columns), _FULL, version)
 
     def replace(self, rows: DataFrame, version: int, cleared: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Keys in ``cleared`` lose their rows too."""
@@ -95,34 +113,71 @@ class StoredTable:
         if cleared is not None:
             markers = cleared.select(*self._key, F.lit(True).alias("_removed"))
             changed = rows.unionByName(markers, allowMissingColumns=True)
+
+        def unchanged(earlier: DataFrame) -> DataFrame:
+            return join_null_safe(earlier, changed.select(*self._key), self._key, "left_anti")
+
         full, changes = self._layers(version)
-        if full is None:
+        if not full:
             self._write(rows, _FULL, version)
-        elif len(changes) >= self._max_changes:
-            keys = changed.select(*self._key)
-            others = join_null_safe(self.read(version), keys, self._key, "left_anti")
-            self._write(others.union(rows), _FULL, version)
-        else:
+        elif len(changes) < self._max_changes:
             self._write(changed, _CHANGES, version)
+        elif self._bytes(changes) < self._bytes(full):
+            earlier = unchanged(self._latest(self._scan(changes)).select(*self.columns, "_removed"))
+            self._write(earlier.unionByName(changed, allowMissingColumns=True), _MERGED, version)
+        else:
+            self._write(unchanged(self.read(version)).union(rows), _FULL, version)
 
-    def _layers(self, before: int | None) -> tuple[int | None, list[int]]:
-        """The last full version, and the changes since."""
-        end = math.inf if before is None else before
-        full = max((version for version in self._complete(_FULL) if version < end), default=None)
-        start = -1 if full is None else full
-        return full, [version for version in self._complete(_CHANGES) if start < version < end]
-
-    def _complete(self, kind: str) -> list[int]:
-        markers = filesystem.glob(self._spark, f"{self._folder(kind, '*')}/{_MARKER}")
-        return [int(marker.split("/")[-2].removeprefix("version=")) for marker in markers]
-
-    def _folder(self, kind: str, version: int | str) -> str:
-        return f"{self._path}/{kind}/version={version}"
-
-    def _read_changes(self, versions: Sequence[int]) -> DataFrame:
-        reader = self._spark.read.schema(f"{self._schema}, _removed boolean, version bigint")
-        folders = [self._folder(_CHANGES, version) for version in versions]
-        return reader.option("basePath", f"{self._path}/{_CHANGES}").parquet(*folders)
+    def _read(self, before: int | None, in_buckets: Column) -> DataFrame:
+        full, changes = self._layers(before)
+        parts = [self._scan(full).where(in_buckets)] if full else []
+        if changes:
+            changed = self._scan(changes).where(in_buckets)
+            keys = changed.select(*self._key).distinct()
+            parts = [join_null_safe(rows, keys, self._key, "left_anti") for rows in parts]
+            latest = self._latest(changed) if self._key and len(changes) > 1 else changed
+            parts.append(latest.where(F.isnull("_removed")))
+        if not parts:
+            return self._spark.createDataFrame([], self._schema).limit(0)
+        return reduce(DataFrame.union, (rows.select(*self.columns) for rows in parts))
+
+    def _latest(self, changed: DataFrame) -> DataFrame:
+        latest = changed.groupBy(*self._key).agg(F.max("version").alias("version"))
+        return join_null_safe(changed, latest, [*self._key, "version"], "left_semi")
+
+    def _layers(self, before: int | None) -> tuple[list[_Layer], list[_Layer]]:
+        """The last full version, if there is one, and the changes that count since."""
+        full, changes = [], []
+        for layer in self._complete():
+            if layer.version >= (math.inf if before is None else before):
+                break
+            if layer.kind == _FULL:
+                full, changes = [layer], []
+            else:
+                changes = [layer] if layer.kind == _MERGED else [*changes, layer]
+        return full, changes
+
+    def _complete(self) -> list[_Layer]:
+        pattern, layers = f"{filesystem.literally(self._path)}/kind=*/version=*", {}
+        for folder in sorted(complete_attempts(self._spark, pattern)):
+            kind, version = (part.partition("=")[2] for part in folder.split("/")[-3:-1])
+            layers[version] = _Layer(int(version), kind, folder)
+        return sorted(layers.values())
+
+    def _bytes(self, layers: Sequence[_Layer]) -> int:
+        return sum(filesystem.total_bytes(self._spark, layer.folder) for layer in layers)
+
+    def _bucket(self) -> Column:
+        stored_type = StructType.fromDDL(self._schema)[self._bucket_by].dataType
+        return F.pmod(F.hash(F.col(self._bucket_by).cast(stored_type)), F.lit(BUCKETS))
+
+    def _scan(self, layers: Sequence[_Layer]) -> DataFrame:
+        fields = "_removed boolean, kind string, version bigint, attempt string, bucket int"
+        reader = self._spark.read.schema(f"{self._schema}, {fields}").option("basePath", self._path)
+        return reader.parquet(*(filesystem.literally(layer.folder) for layer in layers))
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        write_complete(rows.write, self._folder(kind, version))
+        writer = rows.write
+        if self._bucket_by is not None:
+            writer = rows.withColumn("bucket", self._bucket()).write.partitionBy("bucket")
+        write_attempt(writer, f"{self._path}/kind={kind}/version={version}")

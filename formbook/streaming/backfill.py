@@ -6,46 +6,48 @@ A backfill that was stopped can be run again, as long as the tables have stayed
 from __future__ import annotations
 
 import math
+import sys
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from formbook.concurrency import map_concurrently
 from formbook.functions.dates import day_of
 from formbook.sources import filesystem
 from formbook.sources.sizes import partitions_for
-from formbook.sources.stored_table import is_complete, write_complete
+from formbook.sources.stored_table import complete_attempts, write_attempt
 from formbook.sources.tables import read_table, table_path
-from formbook.streaming.job import FILES_PER_BATCH, StreamJob, read_arrivals
+from formbook.streaming.job import StreamJob, largest_batch, read_arrivals
 
-# A table is streamed where it lies if that gives every batch at least this many files.
-_LEAST_FILES_PER_BATCH = 2
+# Each ordered delivery scans the table, so they are large. Their size must not depend on the
+# cluster, as a backfill that is resumed on another one has to cut the table alike.
+ORDERED_BATCH_BYTES = 256 * 1024**3
 
 
 def backfill(job: StreamJob, folder: str, batches: int = 3) -> DataFrame:
-    """Stream the job's tables in ``folder`` through it, in any order, and return its result.
+    """Stream the job's tables in ``folder`` through it where they lie, and return its result.
 
-    A batch takes whole files. If a table has too few, the columns that the job reads are first
-    copied to smaller ones in its ``inbox``. Very large tables take more than ``batches`` batches.
+    A table is taken in ``batches`` batches, or in more if one would exceed the ``largest_batch``. A
+    batch is made of whole files, so a table of fewer files takes fewer.
     """
-    spark, enough_files = job.spark, batches * _LEAST_FILES_PER_BATCH
 
     def stream(table: str) -> DataFrame:
-        path = table_path(folder, table)
-        if filesystem.file_count(spark, path) < enough_files:
-            rows = read_table(spark, folder, table).select(*job.reads[table])
-            path = f"{job.folder}/inbox/{table}"
-            rows_per_file = math.ceil(rows.count() / (2 * enough_files))
-            _deliver(rows, path, rows_per_file)
-        share = math.ceil(filesystem.file_count(spark, path) / batches)
-        return read_arrivals(spark, path, table, min(share, FILES_PER_BATCH))
-
-    _run(job, folder, *map_concurrently(spark, stream, job.reads))
+        share = math.ceil(filesystem.total_bytes(job.spark, table_path(folder, table)) / batches)
+        # Spark streams a single file only if a pattern names it.
+        pattern = table_path(filesystem.literally(folder), f"{{{table}}}")
+        return read_arrivals(job.spark, pattern, table, min(share, largest_batch(job.spark)))
+
+    _run(job, folder, *map(stream, job.reads))
     return job.table()
 
 
-def backfill_in_order(job: StreamJob, folder: str, arrival: str, batches: int = 3) -> DataFrame:
+def backfill_in_order(
+    job: StreamJob,
+    folder: str,
+    arrival: str,
+    batches: int = 3,
+    bytes_per_batch: int = ORDERED_BATCH_BYTES,
+) -> DataFrame:
     """Like ``backfill``, for a job that needs its one table in order of the time ``arrival``.
 
     Runs of whole days, about equally large, are delivered to the ``inbox`` one after the other. The
@@ -54,13 +56,15 @@ def backfill_in_order(job: StreamJob, folder: str, arrival: str, batches: int =
     ((table, columns),) = job.reads.items()
     rows = read_table(job.spark, folder, table).select(*columns)
     inbox, day = f"{job.folder}/inbox/{table}", F.unix_date(day_of(arrival))
+    size = filesystem.total_bytes(job.spark, table_path(folder, table))
+    batches = max(batches, math.ceil(size / bytes_per_batch))
     shares = [number / batches for number in range(1, batches + 1)]
     # Exact, so that a second run cuts alike. It needs one counter per calendar day.
     last_days = rows.agg(F.percentile(day, shares)).first()[0] or []
     for number, (after, until) in enumerate(pairwise([-math.inf, *last_days[:-1], math.inf])):
         if not filesystem.exists(job.spark, f"{inbox}/{number + 1}"):
-            _deliver(rows.where((day > after) & (day <= until)), f"{inbox}/{number}")
-            _run(job, folder, read_arrivals(job.spark, f"{inbox}/*", table, None))
+            delivery = _deliver(rows.where((day > after) & (day <= until)), f"{inbox}/{number}")
+            _run(job, folder, read_arrivals(job.spark, f"{delivery}/*.parquet", table, sys.maxsize))
     return job.table()
 
 
@@ -69,6 +73,9 @@ def _run(job: StreamJob, folder: str, *streams: DataFrame) -> None:
     job.start(*streams, partitions=partitions).awaitTermination()
 
 
-def _deliver(rows: DataFrame, path: str, rows_per_file: int = 0) -> None:
-    if not is_complete(rows.sparkSession, path):
-        write_complete(rows.write.option("maxRecordsPerFile", rows_per_file), path)
+def _deliver(rows: DataFrame, path: str) -> str:
+    """Write the rows unless that has been done, and return the pattern of their folder."""
+    spark, pattern = rows.sparkSession, filesystem.literally(path)
+    if not complete_attempts(spark, pattern):
+        write_attempt(rows.write, path)
+    return filesystem.literally(min(complete_attempts(spark, pattern)))

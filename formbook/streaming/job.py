@@ -13,25 +13,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from formbook.session import STREAM_SETTINGS, changed_settings
 from formbook.sources.schemas import TABLE_SCHEMAS
 from formbook.sources.sizes import SHUFFLE_PARTITIONS_SETTING
+from formbook.sources.stored_table import StoredTable
+from formbook.sources.workspace import scratch_scope
 
-FILES_PER_BATCH = 10_000
+# A batch is cached while it is stored, so it takes on no more input than this for each core.
+BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 _STARTING = Lock()
 
 
+def largest_batch(spark: SparkSession) -> int:
+    """The bytes of input that one batch should have at most."""
+    return BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def read_arrivals(
-    spark: SparkSession, path: str, table: str, files_per_batch: int | None = FILES_PER_BATCH
+    spark: SparkSession, path: str, table: str, bytes_per_batch: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files that arrive under ``path``, with the schema declared for ``table``.
 
-    ``files_per_batch`` limits how much of a backlog one batch takes on.
+    A batch takes one whole file, or as many as fit in ``bytes_per_batch``: by default the
+    ``largest_batch``.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[table])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    limit = bytes_per_batch or largest_batch(spark)
+    return reader.option("maxBytesPerTrigger", limit).parquet(path)
 
 
 def once_each(stream: DataFrame, key: str) -> DataFrame:
@@ -76,25 +85,33 @@ class StreamJob(ABC):
     def table(self) -> DataFrame:
         """The stored result so far."""
 
+    def table_by_team(
+        self, name: str, schema: str, key: Sequence[str] = ("team_id",)
+    ) -> StoredTable:
+        """A stored table of this job from which a batch reads only the part that has its teams."""
+        return StoredTable(self.spark, f"{self.folder}/{name}", schema, key, bucket_by="team_id")
+
     def start(
         self, *streams: DataFrame, every: str | None = None, partitions: int | None = None
     ) -> StreamingQuery:
         """Process what has arrived and stop, or keep going at an interval such as ``1 minute``.
 
         The job's first start fixes the ``partitions`` of its state, by default to the session's
-        shuffle partitions.
+        shuffle partitions. That state lives in RocksDB, unless the session names another store.
         """
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         seen = [stream.select(*names) for stream, names in zip(streams, self.reads.values())]
         writer = self.writer(*seen).option("checkpointLocation", f"{self.folder}/checkpoint")
-        # A query copies the session's settings as it starts; it has no option for this one.
+        conf = self.spark.conf
+        # A query copies the session's settings as it starts; it has no options for these.
         with _STARTING:
-            configured = self.spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
-            self.spark.conf.set(SHUFFLE_PARTITIONS_SETTING, partitions or configured)
-            try:
+            changes = {
+                key: value for key, value in STREAM_SETTINGS.items() if not conf.get(key, None)
+            }
+            if partitions is not None:
+                changes[SHUFFLE_PARTITIONS_SETTING] = str(partitions)
+            with changed_settings(self.spark, changes):
                 return writer.trigger(**trigger).start()
-            finally:
-                self.spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
 
 
 def store_batches(
@@ -103,7 +120,8 @@ def store_batches(
     """Call ``store`` with every batch that has rows, and its number.
 
     After a stop, Spark repeats the last batch under the same number. ``store`` should therefore
-    read stored tables as they were before that version and write them as that version.
+    read stored tables as they were before that version and write them as that version. The
+    intermediate tables that it makes are freed after each batch.
     """
 
     def store_batch(batch: DataFrame, number: int) -> None:
@@ -113,7 +131,8 @@ def store_batches(
         try:
             # Counting computes the whole batch, which stateful operators need in order to commit.
             if batch.count() > 0:
-                store(batch, number)
+                with scratch_scope(batch.sparkSession):
+                    store(batch, number)
         finally:
             batch.unpersist()
 

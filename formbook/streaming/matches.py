@@ -26,7 +26,7 @@ from formbook.operators.ratings import FINAL_RATINGS_SCHEMA, RATED_SIDE, final_r
 from formbook.operators.records import record_rates, record_totals
 from formbook.sources.schemas import CLEANED_FIELDS, GOAL_COLUMNS
 from formbook.sources.stored_table import StoredTable
-from formbook.sources.workspace import checkpoint
+from formbook.sources.workspace import checkpoint_table
 from formbook.streaming.job import StreamJob, once_each, store_batches
 
 # What every job reads of an entry.
@@ -98,14 +98,14 @@ class LiveRatings(StreamJob):
         super().__init__(spark, folder)
         self._rule = rule
         self._matches = StoredTable(spark, f"{folder}/matches", self._SCHEMA)
-        self._ratings = StoredTable(spark, f"{folder}/ratings", FINAL_RATINGS_SCHEMA, RATED_SIDE)
+        self._ratings = self.table_by_team("ratings", FINAL_RATINGS_SCHEMA, RATED_SIDE)
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         return store_batches(first_deliveries(entries), self._store)
 
     def _store(self, batch: DataFrame, version: int) -> None:
         log = MatchLog.ordered(batch, ["team_id"], ["logged_at", "match_id"])
-        saved = self._ratings.read(version).join(_teams_of(batch), "team_id", "left_semi")
+        saved = self._ratings.read_for(batch, version)
         rated = rate(log, self._rule, keep=["match_id", "opponent", "result"], openings=saved)
         stored = rated.with_rows(self._matches.append(rated.rows, version))
         self._ratings.replace(final_ratings(stored), version)
@@ -143,20 +143,20 @@ class LiveScouting(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, count: int = FORM_MATCHES) -> None:
         super().__init__(spark, folder)
         self._count = count
-        self._last = StoredTable(spark, f"{folder}/last_matches", self._MATCH_SCHEMA, ["team_id"])
+        self._last = self.table_by_team("last_matches", self._MATCH_SCHEMA)
         self._scouting = StoredTable(spark, f"{folder}/scouting", self._SCHEMA, ["team_id"])
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         return store_batches(normalize_present(entries).select(*self._last.columns), self._store)
 
     def _store(self, batch: DataFrame, version: int) -> None:
-        earlier = self._last.read(version).join(_teams_of(batch), "team_id", "left_semi")
+        earlier = self._last.read_for(batch, version)
         log = MatchLog.of(batch.unionByName(earlier))
-        last = checkpoint(log.last_matches(self._count).drop("recency"))
+        last = checkpoint_table(log.last_matches(self._count))
         together(
             self.spark,
             lambda: self._last.replace(last, version),
-            lambda: self._scouting.replace(scouting(log.with_rows(last), self._count), version),
+            lambda: self._scouting.replace(scouting(log, self._count, last), version),
         )
 
     def table(self) -> DataFrame:
@@ -232,7 +232,7 @@ class PlaySessions(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, pause_minutes: int = 30) -> None:
         super().__init__(spark, folder)
         self._pause_seconds = 60 * pause_minutes
-        self._sessions = StoredTable(spark, f"{folder}/sessions", self._SCHEMA, ["team_id"])
+        self._sessions = self.table_by_team("sessions", self._SCHEMA)
 
     def writer(self, entries: DataFrame) -> DataStreamWriter:
         return store_batches(first_deliveries(entries), self._store)
@@ -250,7 +250,7 @@ class PlaySessions(StreamJob):
             losses(),
             total("goal_diff"),
         )
-        stored = self._sessions.read(version).join(_teams_of(batch), "team_id", "left_semi")
+        stored = self._sessions.read_for(batch, version)
 
         pause = F.make_dt_interval(secs=F.lit(self._pause_seconds))
         in_order = Window.partitionBy("team_id").orderBy("session_start")
@@ -271,7 +271,3 @@ class PlaySessions(StreamJob):
 
     def table(self) -> DataFrame:
         return self._sessions.read()
-
-
-def _teams_of(batch: DataFrame) -> DataFrame:
-    return batch.select("team_id").distinct()

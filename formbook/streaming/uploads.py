@@ -12,7 +12,7 @@ from formbook.operators.cleaning import normalize
 from formbook.sources.schemas import CLEANED_FIELDS, TABLE_SCHEMAS
 from formbook.sources.stored_table import StoredTable
 from formbook.sources.uploads import check_headers, load_uploads
-from formbook.sources.workspace import checkpoint
+from formbook.sources.workspace import checkpoint_table
 from formbook.streaming.job import StreamJob, store_batches
 
 _DOCUMENT = ["team_id", "file_name"]
@@ -44,9 +44,8 @@ class UploadIntake(StreamJob):
             f"{folder}/rejected",
             f"{TABLE_SCHEMAS['match_files']}, missing string, repeated string",
         )
-        self._documents = StoredTable(
-            spark,
-            f"{folder}/documents",
+        self._documents = self.table_by_team(
+            "documents",
             f"""{_DOCUMENT_FIELDS}, newest struct<uploaded_at timestamp_ntz, file_id bigint>,
             versions bigint, rejected bigint""",
             _DOCUMENT,
@@ -63,8 +62,8 @@ class UploadIntake(StreamJob):
             accepted.cast("long").alias("versions"),
             (~accepted).cast("long").alias("rejected"),
         )
-        known = self._documents.read(version).join(arrived, _DOCUMENT, "left_semi")
-        documents = checkpoint(
+        known = self._documents.read_for(batch, version).join(arrived, _DOCUMENT, "left_semi")
+        documents = checkpoint_table(
             arrived.unionByName(known)
             .groupBy(*_DOCUMENT)
             .agg(F.max("newest").alias("newest"), total("versions"), total("rejected"))
