@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from formbook.functions.elo import DEFAULT_RULE, EloRule
 from formbook.functions.parsing import is_one_of
 from formbook.operators.cleaning import normalize
+from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import FINAL_RATINGS_SCHEMA, RATING_INPUTS, final_ratings, rate
 from formbook.sources.schemas import RAW_COLUMNS, RAW_FIELDS, TABLE_SCHEMAS
@@ -21,11 +22,15 @@ def _is_valid_edit() -> Column:
     return F.coalesce(is_one_of("edit_kind", EDIT_KINDS), F.lit(False))
 
 
-def latest_edits(edits: DataFrame) -> DataFrame:
-    """The latest valid edit of each match, with ``deleted`` in place of its kind."""
+def latest_edits(edits: DataFrame, *per: str) -> DataFrame:
+    """The latest valid edit of each match, with ``deleted`` in place of its kind.
+
+    Args:
+        per: Further columns for each of whose values a match keeps an edit.
+    """
     deleted = is_one_of("edit_kind", ["delete"]).alias("deleted")
-    edit = F.struct("edited_at", "edit_id", deleted, "team_id", *RAW_COLUMNS)
-    latest = edits.where(_is_valid_edit()).groupBy("match_id").agg(F.max(edit).alias("edit"))
+    edit = F.max(F.struct("edited_at", "edit_id", deleted, "team_id", *RAW_COLUMNS))
+    latest = edits.where(_is_valid_edit()).groupBy("match_id", *per).agg(edit.alias("edit"))
     return latest.select("match_id", "edit.*")
 
 
@@ -85,16 +90,23 @@ class MatchStore:
 
 
 class CorrectedRatings:
-    """Stored final ratings, which follow corrections to the log by rating touched teams again."""
+    """Stored final ratings, which follow corrections to the log by rating touched teams again.
+
+    The ratings of the uncorrected log are stored once and never changed. Each correction stores the
+    teams that all edits so far touch, and their ratings, which stand in for those of the baseline.
+    A team whose only edit was undone thus returns to its baseline.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rule: EloRule = DEFAULT_RULE) -> None:
-        self._table = StoredTable(spark, f"{folder}/ratings", FINAL_RATINGS_SCHEMA, key=["team_id"])
+        self._baseline = StoredTable(spark, f"{folder}/baseline", FINAL_RATINGS_SCHEMA)
+        # A touched team has a row of nulls too, so that it is known even if no match is left to it.
+        self._corrections = StoredTable(spark, f"{folder}/corrections", FINAL_RATINGS_SCHEMA)
         self._rule = rule
 
     def load(self, match_log: DataFrame) -> None:
         """Store the ratings of the uncorrected log, unless that has been done already."""
-        if not self._table.versions():
-            self._table.replace(self._rate(match_log), version=0)
+        if not self._baseline.versions():
+            self._baseline.overwrite(self._rate(match_log), version=0)
 
     def correct(self, match_log: DataFrame, edits: DataFrame) -> DataFrame:
         """Replace the ratings of the teams that ``edits``, all edits so far, touch.
@@ -107,17 +119,20 @@ class CorrectedRatings:
         upserts = latest.where("NOT deleted").select(*columns)
         edited = match_log.join(latest, "match_id", "left_semi").select(*columns)
         touched = checkpoint_table(edited.union(upserts).select("team_id").distinct())
-        their_logs = match_log.join(touched, "team_id", "left_semi")
+        their_logs = join_null_safe(match_log, touched, ["team_id"], "left_semi")
         unedited = their_logs.join(latest, "match_id", "left_anti").select(*columns)
-        corrected = self._rate(unedited.union(upserts))
-        self._table.replace(corrected, self._table.next_version(), cleared=touched)
+        corrected = self._rate(unedited.union(upserts)).unionByName(
+            touched, allowMissingColumns=True
+        )
+        self._corrections.overwrite(corrected, self._corrections.next_version())
 
-        def teams(ratings: DataFrame, name: str) -> DataFrame:
-            return ratings.where("is_focal").selectExpr("team_id", f"struct(seq, rating) AS {name}")
+        def teams(table: StoredTable, name: str) -> DataFrame:
+            own = table.read().where("is_focal")
+            return own.selectExpr("team_id", f"struct(seq, rating) AS {name}")
 
         return (
-            touched.join(teams(self._table.read(before=1), "before"), "team_id", "left")
-            .join(teams(self.ratings(), "after"), "team_id", "left")
+            touched.join(teams(self._baseline, "before"), "team_id", "left")
+            .join(teams(self._corrections, "after"), "team_id", "left")
             .selectExpr(
                 "team_id",
                 "coalesce(before.seq, 0) AS matches_before",
@@ -129,7 +144,9 @@ class CorrectedRatings:
 
     def ratings(self) -> DataFrame:
         """The current ``final_ratings`` of all teams."""
-        return self._table.read()
+        corrections, is_marker = self._corrections.read(), F.isnull("is_focal")
+        untouched = self._baseline.read().join(corrections.where(is_marker), "team_id", "left_anti")
+        return untouched.union(corrections.where(~is_marker))
 
     def _rate(self, raw: DataFrame) -> DataFrame:
         log = MatchLog.of(normalize(raw))

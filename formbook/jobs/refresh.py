@@ -2,45 +2,56 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from formbook.concurrency import together
 from formbook.functions.elo import DEFAULT_RULE, EloRule
 from formbook.functions.results import row_count
 from formbook.operators.cleaning import normalize
+from formbook.operators.elo_replay import both_sides
 from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
-from formbook.operators.ratings import FINAL_RATINGS_SCHEMA, RATED_SIDE, final_ratings, rate
+from formbook.operators.ratings import (
+    FINAL_RATINGS_SCHEMA,
+    RATED_SIDE,
+    RATING_INPUTS,
+    final_ratings,
+    rate,
+)
 from formbook.sources.stored_table import StoredTable
-from formbook.sources.workspace import checkpoint
+from formbook.sources.workspace import checkpoint_table, scratch_scope
 
 _ORDER_FIELDS = "date timestamp_ntz, tournament_no bigint, game_no bigint, match_id bigint"
+_MATCH_FIELDS = f"""
+    team_id bigint, {_ORDER_FIELDS}, opponent string, result string, home_or_away string,
+    goal_diff bigint, seq bigint, elo_pre double, elo_post double, opp_elo_pre double,
+    opp_elo_post double
+"""
+# Besides its report, a load records the last match of each team that it touched.
+_LOAD_FIELDS = f"""
+    load_no int, team_id bigint, new_matches bigint, matches bigint, late_matches bigint,
+    replayed_matches bigint, rating double, {_ORDER_FIELDS}
+"""
 
 
 class RatingRefresher:
     """Ratings that, after every load, equal those from rating all matches so far afresh.
 
-    A team whose new matches all follow its earlier ones continues from its saved ratings. Only a
-    team with a late match, one that belongs before a match already rated, is replayed from the
-    start. Everything is kept in ``folder``, so each load can be a separate run.
+    A team continues from its saved ratings. If it has a late match, one that belongs before a match
+    already rated, its ratings are first wound back to that point: every stored match knows both
+    ratings before it. Only the matches from there on are played again. Everything is kept in
+    ``folder``, so each load can be a separate run.
     """
 
     def __init__(self, spark: SparkSession, folder: str, rule: EloRule = DEFAULT_RULE) -> None:
-        self._rule = rule
-        self._matches = StoredTable(
-            spark,
-            f"{folder}/matches",
-            f"""team_id bigint, {_ORDER_FIELDS},
-            opponent string, result string, home_or_away string, goal_diff bigint""",
-        )
-        self._ratings = StoredTable(spark, f"{folder}/ratings", FINAL_RATINGS_SCHEMA, RATED_SIDE)
-        # Besides its report, a load records the last match of each team that it touched.
-        self._loads = StoredTable(
-            spark,
-            f"{folder}/loads",
-            f"""load_no int, team_id bigint, new_matches bigint, matches bigint,
-            late_matches bigint, rating double, {_ORDER_FIELDS}""",
-        )
+        def table(name: str, schema: str, *key: str) -> StoredTable:
+            return StoredTable(spark, f"{folder}/{name}", schema, key, bucket_by="team_id")
+
+        self._spark, self._rule = spark, rule
+        self._matches = table("matches", _MATCH_FIELDS, "team_id", "seq")
+        self._ratings = table("ratings", FINAL_RATINGS_SCHEMA, *RATED_SIDE)
+        self._loads = table("loads", _LOAD_FIELDS)
 
     def apply_load(self, load_no: int, raw: DataFrame) -> None:
         """Rate a load of raw entries. One that is repeated or resumed after a stop counts once."""
@@ -49,43 +60,73 @@ class RatingRefresher:
             return
         if finished and load_no < finished[-1]:
             raise ValueError(f"load {load_no} comes too late: load {finished[-1]} has been applied")
-        if unfinished := set(self._matches.versions()) - {*finished, load_no}:
+        begun = {*self._matches.versions(), *self._ratings.versions()}
+        if unfinished := begun - {*finished, load_no}:
             raise ValueError(f"load {min(unfinished)} was interrupted and must be run again first")
-
-        new = MatchLog.of(self._matches.append(normalize(raw), load_no))
-        teams = checkpoint(self._compare_with_earlier(new))
-        is_late = F.col("late_matches") > 0
-        replayed = self._matches.read(load_no).join(teams.where(is_late), "team_id", "left_semi")
-        saved = self._ratings.read(load_no).join(teams.where(~is_late), "team_id", "left_semi")
-        log = MatchLog.of(new.rows.unionByName(replayed))
-        rated = rate(log, self._rule, keep=["opponent"], openings=saved)
-        self._ratings.replace(final_ratings(rated), load_no)
-
-        report = teams.join(self.ratings().where("is_focal"), "team_id").withColumns(
-            {"load_no": F.lit(load_no), "matches": F.col("seq")}
-        )
-        self._loads.append(report, load_no)
+        with scratch_scope(self._spark):
+            self._apply(load_no, MatchLog.of(normalize(raw)))
 
     def ratings(self) -> DataFrame:
         """The current ``final_ratings`` of all teams."""
         return self._ratings.read()
 
     def history(self) -> DataFrame:
-        """For each load and team in it: its new, late and total matches, and its rating after."""
-        columns = ("load_no", "team_id", "new_matches", "matches", "late_matches", "rating")
-        return self._loads.read().select(*columns)
+        """Per load and team in it: its new, total, late and replayed matches, and its rating."""
+        counts = ("new_matches", "matches", "late_matches", "replayed_matches")
+        return self._loads.read().select("load_no", "team_id", *counts, "rating")
+
+    def _apply(self, load_no: int, new: MatchLog) -> None:
+        new = new.with_rows(new.rows.select(*new.by, *new.order, *RATING_INPUTS)).stored()
+        teams = checkpoint_table(self._compare_with_earlier(new))
+        tail = checkpoint_table(self._stored_after_first_new(teams, new.order_key(), load_no))
+        openings = _wound_back(self._ratings.read_for(teams, load_no), tail)
+        log = MatchLog.of(new.rows.union(tail.select(*new.rows.columns)))
+        rated = rate(log, self._rule, openings=openings).stored()
+        together(
+            self._spark,
+            lambda: self._matches.replace(rated.rows, load_no),
+            lambda: self._ratings.replace(final_ratings(rated), load_no),
+        )
+
+        outcomes = rated.rows.groupBy("team_id").agg(
+            F.max("seq").alias("matches"),
+            F.max_by("elo_post", "seq").alias("rating"),
+            row_count("played"),
+        )
+        report = teams.join(outcomes, "team_id").withColumns(
+            {"load_no": F.lit(load_no), "replayed_matches": F.expr("played - new_matches")}
+        )
+        self._loads.append(report, load_no)
 
     def _compare_with_earlier(self, new: MatchLog) -> DataFrame:
-        """Per team of a load: its new and late matches, and the last match of its whole log."""
+        """Per team of a load: its new and late matches, the first of them and its last of all."""
         key, reached = new.order_key(), F.col("reached")
-        earlier = self._loads.read().groupBy("team_id").agg(F.max(key).alias("reached"))
+        earlier = self._loads.read_for(new.rows).groupBy("team_id").agg(F.max(key).alias("reached"))
         return (
             join_null_safe(new.rows, earlier, ["team_id"])
             .groupBy("team_id")
             .agg(
                 row_count("new_matches"),
                 F.count_if(key < reached).alias("late_matches"),
+                F.min(key).alias("first_new"),
                 F.max(F.greatest(key, reached)).alias("last"),
             )
-            .select("team_id", "new_matches", "late_matches", "last.*")
+            .select("team_id", "new_matches", "late_matches", "first_new", "last.*")
         )
+
+    def _stored_after_first_new(self, teams: DataFrame, key: Column, load_no: int) -> DataFrame:
+        late = teams.where("late_matches > 0").select("team_id", "first_new")
+        stored = join_null_safe(self._matches.read_for(late, load_no), late, ["team_id"], "inner")
+        return stored.where(key > F.col("first_new")).drop("first_new")
+
+
+def _wound_back(ratings: DataFrame, tail: DataFrame) -> DataFrame:
+    """The ``final_ratings`` as they stood before the rated matches ``tail`` ended their logs."""
+    before = tail.select("team_id", "seq", both_sides()).selectExpr(
+        *RATED_SIDE, "before AS rating", "seq - 1 AS seq"
+    )
+    return (
+        ratings.unionByName(before)
+        .groupBy(*RATED_SIDE)
+        .agg(F.min_by("rating", "seq").alias("rating"), F.min("seq").alias("seq"))
+    )
