@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from formbook.jobs.feature_store import HEAD_TO_HEAD_FEATURES, TEAM_FEATURES, FeatureStore
 from formbook.operators import form
 from formbook.operators.opponents import nemeses
 from formbook.plans.inputs import cleaned_log, rated_log
+from formbook.sources.tables import read_table
+from formbook.sources.workspace import output_folder
 
 
 def recent_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +54,11 @@ def win_loss_streaks(spark: SparkSession, folder: str) -> DataFrame:
 def nemesis_opponents(spark: SparkSession, folder: str) -> DataFrame:
     """The three opponents against which each team falls furthest short of its expected wins."""
     return nemeses(rated_log(spark, folder, "opponent", "result"))
+
+
+def match_feature_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the history of all teams' features, and give each pairing those known at its time."""
+    store = FeatureStore(spark, output_folder(spark, "features"))
+    store.build(read_table(spark, folder, "match_log"), read_table(spark, folder, "match_edits"))
+    served = store.serve(read_table(spark, folder, "pairings"), at="scheduled_at")
+    return served.select("pairing_id", "team_id", *TEAM_FEATURES, *HEAD_TO_HEAD_FEATURES)

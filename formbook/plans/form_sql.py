@@ -1,6 +1,16 @@
 """DuckDB SQL for the results of ``formbook.plans.form``."""
 
-from formbook.plans.inputs_sql import RATED, SEQUENCED, WINS, last_matches, round_scaled
+from formbook.plans.entries_sql import VALID_EDITS
+from formbook.plans.inputs_sql import (
+    RATED,
+    SEQUENCED,
+    WINS,
+    cleaned,
+    count_where,
+    last_matches,
+    round_scaled,
+    total,
+)
 
 RECENT_MATCHES = f"""
 SELECT team_id, seq, strftime(date, '%Y-%m-%d') AS date_str, opponent, home_or_away, result,
@@ -76,3 +86,28 @@ FROM (
     FROM ({RATED}) WHERE result IS NOT NULL AND opponent IS NOT NULL GROUP BY team_id, opponent)
 WHERE shortfall > 0 QUALIFY position <= 3
 """
+
+_ENTRIES_AND_EDITS = f"""
+SELECT DISTINCT * RENAME (logged_at AS known_at), 'LOGGED' AS kind FROM match_log
+UNION ALL BY NAME
+SELECT * RENAME (edited_at AS known_at) FROM ({VALID_EDITS})
+"""
+
+MATCH_FEATURE_STORE = f"""
+WITH events AS MATERIALIZED ({cleaned(_ENTRIES_AND_EDITS)}),
+known AS (
+    SELECT pairing_id, e.team_id, result, goals_for, goals_against,
+        date >= scheduled_at - INTERVAL 30 DAYS AND date < scheduled_at AS recent,
+        e.opponent IS NOT DISTINCT FROM p.opponent AS met
+    FROM pairings p JOIN (SELECT DISTINCT team_id, match_id FROM events) ever USING (team_id)
+    JOIN events e ON e.match_id = ever.match_id AND known_at < scheduled_at
+    QUALIFY kind <> 'DELETE' AND result IS NOT NULL AND 1 = row_number() OVER (
+        PARTITION BY pairing_id, e.match_id ORDER BY kind = 'LOGGED', known_at DESC, edit_id DESC))
+SELECT pairing_id, team_id, count(result) AS games, {WINS} AS wins,
+    {total("goals_for")} AS goals_for, {total("goals_against")} AS goals_against,
+    {count_where("recent")} AS recent_games,
+    {count_where("recent AND result = 'W'")} AS recent_wins,
+    {count_where("met")} AS h2h_games, {count_where("met AND result = 'W'")} AS h2h_wins
+FROM pairings LEFT JOIN known USING (pairing_id, team_id)
+GROUP BY ALL
+"""

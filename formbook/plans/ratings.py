@@ -11,10 +11,10 @@ from formbook.functions.elo import EloRule
 from formbook.jobs.edits import CorrectedRatings
 from formbook.jobs.exports import export_blocks
 from formbook.jobs.refresh import RatingRefresher
-from formbook.operators import pairings, ratings, trends, tuning
+from formbook.operators import pairings, projection, ratings, trends, tuning
 from formbook.plans.inputs import cleaned_log, new_output, rated_log
 from formbook.sources.tables import read_table
-from formbook.sources.workspace import checkpoint, new_folder
+from formbook.sources.workspace import checkpoint, output_folder
 
 # The days on which the second and the third load begin.
 LOAD_STARTS = (date(2025, 1, 1), date(2025, 7, 1))
@@ -67,6 +67,12 @@ def pairing_asof_preview(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def schedule_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each team's likely wins and closing rating over its scheduled pairings, with ranges."""
+    final = checkpoint(ratings.final_ratings(rated_log(spark, folder, "opponent")))
+    return projection.project_schedules(read_table(spark, folder, "pairings"), final)
+
+
 def pair_rating_update(spark: SparkSession, folder: str) -> DataFrame:
     """One Elo step for each row of a table of rated pairs, draws allowed."""
     updated = pairings.update_pairs(read_table(spark, folder, "rating_pairs"))
@@ -101,15 +107,16 @@ def opponent_start_ratings(spark: SparkSession, folder: str) -> DataFrame:
 def rerate_after_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Store all ratings, update the teams whose history was edited, and show how they moved."""
     match_log = read_table(spark, folder, "match_log")
-    stored = CorrectedRatings(spark, new_folder(spark, "corrected-ratings"))
+    stored = CorrectedRatings(spark, output_folder(spark, "corrected-ratings"))
     stored.load(match_log)
     return stored.correct(match_log, read_table(spark, folder, "match_edits"))
 
 
 def incremental_rating_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rate the log in three separate loads by time of entry, and report on each load."""
-    match_log, store = read_table(spark, folder, "match_log"), new_folder(spark, "rating-refresh")
+    match_log = read_table(spark, folder, "match_log")
+    store = output_folder(spark, "rating-refresh")
     load_of_entry = 1 + sum((day_of("logged_at") >= start).cast("int") for start in LOAD_STARTS)
     for load_no in range(1, len(LOAD_STARTS) + 2):
         RatingRefresher(spark, store).apply_load(load_no, match_log.where(load_of_entry == load_no))
-    return RatingRefresher(spark, store).history()
+    return RatingRefresher(spark, store).history().drop("replayed_matches")
