@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from formbook import build_session
 from formbook.operators.groups import ROWS_PER_TASK_SETTING
-from tests.samples import settings
+from formbook.session import changed_settings
 
 
 @pytest.fixture(scope="session")
@@ -35,18 +35,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def _tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _tables("sf0.01")
 
 
 @pytest.fixture
 def tiny_tasks(spark: SparkSession) -> Iterator[int]:
     """Count groups of more than a few rows as too long for one task, and give that limit."""
-    with settings(spark, {ROWS_PER_TASK_SETTING: "40"}):
+    with changed_settings(spark, {ROWS_PER_TASK_SETTING: "40"}):
         yield 40

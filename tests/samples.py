@@ -118,22 +118,6 @@ def values(rows: DataFrame, *names: str) -> list[tuple]:
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
-@contextmanager
-def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for a while."""
-    before = {name: spark.conf.get(name, None) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 @contextmanager
 def interrupted(table: str, version: int) -> Iterator[None]:
     """Stop a job with ``InterruptedError`` when it is about to write this version of a table."""

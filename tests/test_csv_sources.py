@@ -10,10 +10,11 @@ from datetime import datetime
 import pytest
 
 from formbook import load_csv_files
-from formbook.jobs.ingest import ingest, open_logs
-from formbook.sources.artifacts import OutputFolder
+from formbook.jobs.ingest import archive_logs, ingest, with_common_columns
+from formbook.session import changed_settings
+from formbook.sources.artifacts import OutputFolder, current_run, new_run
 from formbook.sources.schemas import NULL_TOKENS, RAW_COLUMNS
-from formbook.sources.uploads import check_headers, load_uploads
+from formbook.sources.uploads import EXTRAS, check_headers, load_uploads
 from tests.samples import HEADER, csv_line, frame, values
 
 AWKWARD_NAMES = ["a,b", 'say "hi"', '"', "back\\", '\\"', "two\nlines", "cr\r\nlf", " pad ", "é"]
@@ -58,7 +59,7 @@ def test_uploads_give_back_what_a_csv_writer_wrote(spark):
             fields = (None if field in NULL_TOKENS else field for field in record.values())
             expected.append((file_id, record_no, 1, *fields))
         contents.append(text.getvalue())
-    assert values(load_uploads(uploads(spark, *contents)).matches) == expected
+    assert values(load_uploads(uploads(spark, *contents)).matches.drop(EXTRAS)) == expected
 
 
 def test_ingest_sets_overlong_records_and_bad_files_aside(spark, tmp_path):
@@ -71,71 +72,86 @@ def test_ingest_sets_overlong_records_and_bad_files_aside(spark, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/rejected_files.parquet"), "file_id") == [(1,)]
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_csv_files_keep_extra_columns_folder_keys_and_their_order(spark, tmp_path, multi_line):
+@pytest.mark.parametrize("note", ["x", "two\nlines"])
+def test_csv_files_keep_extra_columns_folder_keys_and_their_order(spark, tmp_path, note):
     overlong = csv_line() + ",y,z"
-    lines = [csv_line(map='"a,b"') + ",x", "", overlong, csv_line(map="NULL"), "2025-01-01"]
+    lines = [csv_line(map='"a,b"') + f',"{note}"', "", overlong, csv_line(map="NULL"), "2025-01-01"]
     (tmp_path / "logs/team_id=7").mkdir(parents=True)
-    (tmp_path / "logs/team_id=7/log.csv").write_text("\n".join([f"{HEADER},my.note", *lines]))
-    loaded = load_csv_files(spark, f"{tmp_path}/logs", multi_line)
+    (
+        tmp_path / "logs/team_id=7/my log [1].csv"
+    ).write_text("\n".join([f"{HEADER},my.note", *lines]))
+    loaded = with_common_columns(load_csv_files(spark, f"{tmp_path}/logs"))
     in_order = loaded.matches.orderBy(*loaded.tiebreak).select("team_id", "map", "`my.note`")
-    assert in_order.collect() == [(7, "a,b", "x"), (7, None, None), (7, None, None)]
+    assert in_order.collect() == [(7, "a,b", note), (7, None, None), (7, None, None)]
     assert values(loaded.quarantined, "overlong_record") == [(overlong,)]
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_csv_file_saved_by_a_spreadsheet_loads(spark, tmp_path, multi_line):
-    text = f"{HEADER}\r\n{csv_line(opponent='Zoë')}\r\n \t\r\n"
+@pytest.mark.parametrize("name", ["Zoë", "Zoë\nand co"])
+def test_csv_file_saved_by_a_spreadsheet_loads(spark, tmp_path, name):
+    text = HEADER + "\r\n" + csv_line(opponent=f'"{name}"') + "\r\n \t\r\n"
     (tmp_path / "log.csv").write_bytes(text.encode("utf-8-sig"))
-    matches = load_csv_files(spark, str(tmp_path / "log.csv"), multi_line).matches
-    assert values(matches, "date", "opponent", "shots_against") == [("2025-03-01", "Zoë", "5")]
+    matches = load_csv_files(spark, str(tmp_path / "log.csv")).matches
+    assert values(matches, "date", "opponent", "shots_against") == [("2025-03-01", name, "5")]
 
 
-@pytest.mark.parametrize("header", [HEADER.replace(",ot,", ","), f"{HEADER},ot"])
-def test_csv_file_needs_every_column_once(spark, tmp_path, header):
+@pytest.mark.parametrize(
+    ("header", "fault"), [(HEADER.replace(",ot,", ","), "missing"), (f"{HEADER},ot", "repeated")]
+)
+def test_a_lone_csv_file_needs_every_column_once(spark, tmp_path, header, fault):
     (tmp_path / "log.csv").write_text(header + "\n")
-    with pytest.raises(ValueError, match="missing: ot$"):
+    with pytest.raises(ValueError, match=f"{fault}: ot$"):
         load_csv_files(spark, str(tmp_path / "log.csv"))
 
 
-def test_files_with_different_headers_are_never_mixed_up(spark, tmp_path):
-    swapped = HEADER.replace("map,opponent", "opponent,map")
-    (tmp_path / "a.csv").write_text(f"{HEADER}\n{csv_line()}\n")
-    (tmp_path / "b.csv").write_text(f"{swapped}\n{csv_line(map='Voles', opponent='Mill')}\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        open_logs(spark, str(tmp_path)).matches.collect()
-    mixed = open_logs(spark, str(tmp_path), mixed_headers=True).matches
-    assert values(mixed, "map", "opponent") == [("Harbour", "Otters"), ("Mill", "Voles")]
+def test_a_large_file_is_split_among_tasks_and_keeps_its_order(spark, tmp_path):
+    lines = [csv_line(game_no=str(number), map='"a,b"') for number in range(400)]
+    (tmp_path / "log.csv").write_text("\n".join([HEADER, *lines]))
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        loaded = load_csv_files(spark, str(tmp_path))
+        found = values(loaded.matches, *loaded.tiebreak, "game_no")
+    assert [int(row[-1]) for row in found] == list(range(400))
+    assert len({offset for _, offset, _, _ in found}) > 4
 
 
-def test_csv_artifact_reads_back_exactly_and_is_replaced_by_a_rerun(spark, tmp_path):
+def test_archive_keeps_every_extra_column_from_files_and_uploads_alike(spark, tmp_path):
+    contents = [
+        f"note,{HEADER},,Note,note,phase\nfirst,{csv_line()},N/A, b\n", f"{HEADER}\n2025-1-2"
+    ]
+    uploads(spark, *contents).write.parquet(f"{tmp_path}/uploads.parquet")
+    (tmp_path / "files").mkdir()
+    for number, content in enumerate(contents):
+        (tmp_path / f"files/{number}.csv").write_text(content)
+    for source in ("uploads.parquet", "files"):
+        stored = archive_logs(spark, f"{tmp_path}/{source}", f"{tmp_path}/out")
+        assert values(stored, "goal_diff", "phase", EXTRAS) == [
+            (2, "Group", [("note", "first"), ("", None), ("Note", " b"), ("note", None)]),
+            (None, "Group", []),
+        ]
+
+
+def test_csv_artifact_reads_back_exactly(spark, tmp_path):
     out, schema = OutputFolder(str(tmp_path)), "id long, name string, share double"
     names = [*AWKWARD_NAMES, "", None, "NA", "null", "#1", "\r", "\ufeff", "\0", '""']
     names.append("long" * 25_000)
     rows = [(number, name, 1 / (number + 3)) for number, name in enumerate(names)]
-    out.write_csv("names", frame(spark, [(99, "old", 0.0)], schema))
     assert values(out.write_csv("names", frame(spark, rows, schema))) == rows
 
 
-def test_empty_csv_is_skipped_but_leaves_no_stale_rows(spark, tmp_path):
+def test_empty_csv_is_skipped(spark, tmp_path):
     out, rows = OutputFolder(str(tmp_path)), frame(spark, [(1,)], "id long")
     assert out.write_csv("ids", rows.where("id > 1"), skip_empty=True).count() == 0
     assert not (tmp_path / "ids.csv").exists()
-    out.write_csv("ids", rows, skip_empty=True)
-    out.write_csv("ids", rows.where("id > 1"), skip_empty=True)
-    assert spark.read.csv(str(tmp_path / "ids.csv"), header=True).count() == 0
-
 
-@pytest.mark.parametrize("own_file", ["ids.csv", "ids.csv/notes.txt"])
-def test_an_artifact_never_replaces_something_else_of_its_name(spark, tmp_path, own_file):
-    (tmp_path / own_file).parent.mkdir(exist_ok=True)
-    (tmp_path / own_file).write_text("mine")
-    with pytest.raises(FileExistsError):
-        OutputFolder(str(tmp_path)).write_csv("ids", spark.range(1))
-    assert (tmp_path / own_file).read_text() == "mine"
 
+def test_only_a_complete_run_replaces_the_one_before_and_nothing_is_deleted(spark, tmp_path):
+    (tmp_path / "run-00002").write_text("mine")
+    with new_run(spark, str(tmp_path)) as first:
+        first.write_parquet("ids", spark.range(3))
+    with pytest.raises(InterruptedError), new_run(spark, str(tmp_path)):
+        raise InterruptedError
+    assert current_run(spark, str(tmp_path)) == first.path
 
-def test_partitioned_parquet_artifact_is_replaced_as_a_whole(spark, tmp_path):
-    out, rows = OutputFolder(str(tmp_path)), spark.range(3).selectExpr("id", "id % 2 AS side")
-    out.write_parquet("ids", rows, "side")
-    assert values(out.write_parquet("ids", rows.where("side = 1"), "side")) == [(1, 1)]
+    with new_run(spark, str(tmp_path)) as last:
+        last.write_parquet("ids", spark.range(1))
+    assert spark.read.parquet(f"{current_run(spark, str(tmp_path))}/ids.parquet").count() == 1
+    assert (tmp_path / "run-00002").read_text() == "mine"

@@ -3,13 +3,25 @@
 from __future__ import annotations
 
 import re
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import pytest
 
+from formbook import MatchLog, rate
+from formbook.concurrency import together
 from formbook.operators import joins
 from formbook.plans.catalog import named_queries
-from formbook.sources.workspace import CHECKPOINT_SETTING, checkpoint_table, shared_folder
+from formbook.session import changed_settings
+from formbook.sources import filesystem
+from formbook.sources.workspace import (
+    CHECKPOINT_SETTING,
+    OUTPUT_SETTING,
+    Succession,
+    checkpoint_table,
+    scratch_scope,
+    shared_folder,
+)
+from tests.samples import entry, log_of
 
 
 @pytest.fixture
@@ -56,6 +68,26 @@ def test_last_matches_are_cut_down_before_the_shuffle(plan_of):
     assert re.search("Exchange.*WindowGroupLimit.*Partial", plan_of("opponent_scouting"), re.DOTALL)
 
 
+def test_a_report_selects_the_last_matches_once(plan_of):
+    with patch.object(MatchLog, "last_matches", autospec=True, side_effect=MatchLog.last_matches):
+        assert "WindowGroupLimit" not in plan_of("report_tables")
+        assert MatchLog.last_matches.call_count == 1
+
+
+def test_a_long_log_is_played_by_segment_and_never_as_a_whole(spark, tiny_tasks):
+    log = log_of(spark, map(entry, range(3 * tiny_tasks)))
+    apart = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    rated = rate(log).rows
+    with changed_settings(spark, apart):
+        per_task = rated.selectExpr(
+            "spark_partition_id() AS task"
+        ).groupBy("task").count().collect()
+    assert max(rows for _, rows in per_task) <= tiny_tasks
+
+
 def test_large_tables_are_not_marked_for_broadcast(spark, monkeypatch):
     rows = spark.range(100)
     assert joins.broadcast_if_small(rows) is not rows
@@ -68,6 +100,24 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in file for file in files)
 
 
+def test_intermediate_tables_are_freed_once_nothing_needs_them(spark):
+    def is_there(files: list[str]) -> bool:
+        return filesystem.exists(spark, files[0])
+
+    rows, states = spark.range(3), Succession()
+    lasting = checkpoint_table(rows).inputFiles()
+    with scratch_scope(spark):
+        (scoped,) = together(spark, lambda: checkpoint_table(rows).inputFiles())
+    first, second = (states.store(rows).inputFiles() for _ in range(2))
+    assert list(map(is_there, (lasting, scoped, first, second))) == [True, False, False, True]
+
+
+def test_artifacts_of_queries_go_to_the_output_folder(spark, small_tables, tmp_path):
+    with changed_settings(spark, {OUTPUT_SETTING: str(tmp_path)}):
+        named_queries()["match_consistency_audit"](spark, small_tables)
+    assert list(tmp_path.glob("audit-*/run-00001/quarantine.parquet"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None

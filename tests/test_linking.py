@@ -10,7 +10,8 @@ import pytest
 from formbook.operators.components import connected_components
 from formbook.operators.names import resolve_opponents
 from formbook.plans.records import record_by_roster_opponent
-from tests.samples import add_file, entry, frame, settings, values
+from formbook.session import changed_settings
+from tests.samples import add_file, entry, frame, values
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -69,7 +70,7 @@ def test_components_follow_long_chains_and_hubs_however_little_a_task_sees(spark
     chain, star = random.Random(0).sample(range(1500), 1500), range(2000, 2300)
     edges = [*zip(chain, chain[1:]), *((2050, node) for node in star)]
     edges += [(-1, -2), (-2, -1), (7, None), (5000, 5000)]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
         labels = connected_components(frame(spark, edges, "a long, b long")).collect()
     members: dict[int, set[int]] = {}
     for node, component in labels:

@@ -23,8 +23,10 @@ from formbook.operators import (
 from formbook.operators.calibration import match_pairs, quantile_reliability
 from formbook.operators.groups import ROWS_PER_TASK_SETTING, SEGMENT, Groups
 from formbook.operators.ordering import with_preceding
+from formbook.session import changed_settings
+from formbook.sources.sizes import source_bytes, source_rows
 from tests.compare import assert_same_rows
-from tests.samples import frame, log_of, random_entries, run_cases, settings, values
+from tests.samples import frame, log_of, random_entries, run_cases, values
 
 
 def table(log: MatchLog, name: str):
@@ -66,7 +68,7 @@ def whole_and_segmented(spark, request):
         return log.groups.any_long, OPERATORS[name](log).toArrow()
 
     whole = run_cases(spark, request, run)
-    with settings(spark, {ROWS_PER_TASK_SETTING: "18"}):
+    with changed_settings(spark, {ROWS_PER_TASK_SETTING: "18"}):
         return whole, run_cases(spark, request, run)
 
 
@@ -101,6 +103,26 @@ def test_identical_copies_are_spread_over_segments(spark, tiny_tasks):
 
 def test_long_groups_are_found_from_a_sample(spark):
     source = spark.range(300_000).selectExpr("if(id % 3 = 0, -1, id DIV 100) AS key")
-    with settings(spark, {ROWS_PER_TASK_SETTING: "50000"}):
+    with changed_settings(spark, {ROWS_PER_TASK_SETTING: "50000"}):
         _, long = Groups(source, ["key"]).separate(source)
         assert values(long.groupBy("key").count()) == [(-1, 100_000)]
+
+
+def test_a_well_compressed_hot_group_is_found_by_one_search(spark, tmp_path):
+    hot = spark.range(200_000, numPartitions=1).selectExpr("7 AS key", "id % 5 AS kind")
+    hot.write.parquet(f"{tmp_path}/hot")
+    source = spark.read.parquet(f"{tmp_path}/hot")
+    assert source_bytes(source) < 10_000 and source_rows(source) == 200_000
+
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    groups = Groups(source.mapInArrow(counted, source.schema), ["key"])
+    with changed_settings(spark, {ROWS_PER_TASK_SETTING: "50000"}):
+        assert groups.any_long and groups.separate(source)[0].isEmpty()
+        assert scanned.value == 200_000
+        assert not groups.of_values("kind").any_long

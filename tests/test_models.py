@@ -10,13 +10,14 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from formbook.models import fixed_point, pooled_ratings, recalibration
+from formbook.models import fixed_point, newton, pooled_ratings, recalibration
 from formbook.models.expected_goals import rate_finishing
 from formbook.models.experiments import CANDIDATES, recorded_runs, run_experiment
 from formbook.models.features import match_features
 from formbook.models.styles import STYLE_FEATURES, cluster_styles
 from formbook.models.win_model import ModelSettings, train_and_forecast
 from formbook.plans.inputs import cleaned_log
+from formbook.sources.artifacts import current_run
 from tests.compare import assert_same_rows
 from tests.samples import entry, frame, log_of, random_entries, values
 
@@ -109,7 +110,7 @@ def test_expected_goals_are_those_of_the_optimum(spark, log, tmp_path):
     expected = used.assign(mean=np.exp(design @ coefficients)).groupby("team_id")["mean"].sum()
     actual = values(rate_finishing(log.rows, str(tmp_path)), "team_id", "expected_goals")
     assert dict(actual) == pytest.approx(expected.to_dict())
-    saved = spark.read.parquet(f"{tmp_path}/goal_model.parquet")
+    saved = spark.read.parquet(f"{current_run(spark, str(tmp_path))}/goal_model.parquet")
     assert values(saved) == [pytest.approx(coefficients)]
 
 
@@ -172,7 +173,8 @@ def test_style_clusters_are_tight_and_repeatable(spark, medium_tables, tmp_path)
     assert (own.argmin(1) == teams.cluster).mean() >= 0.98
     cost = own[np.arange(len(own)), teams.cluster].sum()
     assert cost <= 1.1 * min(map(converged_cost, range(10)))
-    assert spark.read.parquet(f"{tmp_path}/style_centres.parquet").count() == 5
+    run = current_run(spark, str(tmp_path))
+    assert spark.read.parquet(f"{run}/style_centres.parquet").count() == 5
 
 
 @pytest.mark.parametrize("shots", [[9] * 6, [1, 2, 3, 4, 5, 5, 5, 5]])
@@ -208,7 +210,7 @@ def test_win_model_beats_the_ratings_on_later_matches(spark, medium_tables, tmp_
         np.square(p - won).mean() for p in (decided.p_model, decided.p_win_pre, won.mean())
     )
     assert model < min(ratings, constant)
-    reported = spark.read.parquet(f"{tmp_path}/held_out_scores.parquet")
+    reported = spark.read.parquet(f"{current_run(spark, str(tmp_path))}/held_out_scores.parquet")
     assert values(reported, "brier", "rating_brier") == [pytest.approx((model, ratings))]
 
 
@@ -226,5 +228,11 @@ def test_experiment_records_its_runs_and_promotes_the_best(spark, medium_tables,
     errors = (runs.brier * runs.test_rows).groupby(runs.candidate).sum()
     assert len(runs) == 4 and set(runs[runs.promoted].candidate) == {errors.idxmin()}
     assert recorded_runs(spark, str(tmp_path)).read().count() == 4
-    assembler = PipelineModel.load(f"{tmp_path}/promoted/0").stages[0]
+    assembler = PipelineModel.load(f"{tmp_path}/promoted/run-00001/experiment-0").stages[0]
     assert assembler.getInputCols() == list(CANDIDATES[-1].features)
+
+
+def test_a_fit_that_has_not_settled_is_an_error(monkeypatch):
+    monkeypatch.setattr(newton, "_MAX_STEPS", 1)
+    with pytest.raises(RuntimeError, match="still move"):
+        newton.fit_cells(newton.poisson, np.ones((1, 1)), np.ones(1), np.full(1, 9.0), np.zeros(1))

@@ -8,9 +8,10 @@ from datetime import datetime, timedelta
 import pytest
 
 from formbook.plans.catalog import named_queries
+from formbook.session import changed_settings
 from formbook.sources.schemas import RAW_COLUMNS, TABLE_SCHEMAS
 from tests.compare import assert_same_rows, run_sql, sql_of
-from tests.samples import HEADER, add_file, csv_line, entry, random_entries, run_cases, settings
+from tests.samples import HEADER, add_file, csv_line, entry, random_entries, run_cases
 
 QUERIES = named_queries()
 WITH_SQL = [name for name in QUERIES if sql_of(name)]
@@ -119,7 +120,7 @@ def on_small(spark, request, small_tables):
 
 @pytest.fixture(scope="module")
 def on_awkward(spark, request, awkward_tables):
-    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
+    with changed_settings(spark, {"spark.sql.session.timeZone": "Pacific/Auckland"}):
         return run_queries(spark, request, awkward_tables)
 
 

@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from formbook import EloRule, MatchLog, final_ratings, rate
-from formbook.operators import elo_segments
 from formbook.operators.pairings import update_pairs
 from formbook.operators.ratings import leaderboard
 from formbook.operators.tuning import pooled_start_ratings, rule_grid, score_rules
+from formbook.session import changed_settings
 from tests.compare import assert_same_rows
-from tests.samples import entry, frame, log_of, random_entries, settings, values
+from tests.samples import entry, frame, log_of, random_entries, values
 
 HISTORY = ("team_id", "seq", "elo_pre", "elo_post", "opp_elo_post", "p_win_pre")
 RULES = [EloRule(), EloRule(k=64, home_advantage=10, margin="simple", start=1000)]
@@ -66,21 +66,28 @@ def test_invalid_rule_is_rejected(options):
 @pytest.mark.parametrize("rule", RULES)
 def test_history_equals_a_plain_replay_across_arrow_batches(spark, rule):
     log = log_of(spark, random_entries(500))
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert_history(rate(log, rule), replayed(log, rule))
 
 
-@pytest.mark.parametrize(
-    ("rule", "in_turn"),
-    [(RULES[0], 1000), *((rule, 0) for rule in [*RULES, EloRule(k=400)])],
-)
-def test_long_logs_rated_in_segments_equal_a_plain_replay(
-    spark, tiny_tasks, monkeypatch, rule, in_turn
-):
-    monkeypatch.setattr(elo_segments, "SEGMENTS_IN_TURN", in_turn)
+def test_many_logs_played_together_equal_a_plain_replay(spark):
+    log = log_of(spark, random_entries(4000, teams=600))
+    assert_history(rate(log, RULES[1]), replayed(log, RULES[1]))
+
+
+@pytest.mark.parametrize("rule", [*RULES, EloRule(k=400)])
+def test_segments_of_long_logs_equal_a_plain_replay_and_meet_exactly(spark, tiny_tasks, rule):
     log = log_of(spark, random_entries(500) + [entry(999)] * 3 * tiny_tasks)
     assert log.groups.any_long
-    assert_history(rate(log, rule), replayed(log, rule))
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        rated = rate(log, rule).stored()
+    assert_history(rated, replayed(log, rule))
+
+    last = defaultdict(lambda: rule.start)
+    columns = ("team_id", "seq", "opponent", "elo_pre", "opp_elo_pre", "elo_post", "opp_elo_post")
+    for team, _, opponent, *ratings in values(rated.rows, *columns):
+        assert ratings[:2] == [last[team], last[team, opponent]]
+        last[team], last[team, opponent] = ratings[2:]
 
 
 @pytest.mark.parametrize("segmented", [False, True])
@@ -134,7 +141,7 @@ def test_rules_are_scored_as_by_plain_replays_across_arrow_batches(spark):
         pairs = zip((row[-1] for row in replayed(log, rule)), results)
         return fmean((p - (result == "W")) ** 2 for p, result in pairs if result)
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+    with changed_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
         scores = values(score_rules(log, RULES), "elo_k", "brier")
     assert scores == [(rule.k, pytest.approx(brier(rule), rel=1e-12)) for rule in RULES]
 

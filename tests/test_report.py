@@ -8,7 +8,7 @@ from urllib.parse import unquote
 
 import pytest
 
-from formbook import ReportOptions, run_report, summarize
+from formbook import ReportOptions, current_run, run_report, summarize
 from formbook.cli import main
 from formbook.operators.pages import render_pages
 from formbook.plans.catalog import named_queries
@@ -24,25 +24,22 @@ def season(tmp_path) -> str:
     return str(tmp_path / "season.csv")
 
 
-def page_of(spark, out: Path) -> str:
-    ((path,),) = values(spark.read.parquet(f"{out}/page_index.parquet"), "path")
-    return (out / "pages" / path).read_text()
-
-
 def test_report_writes_every_artifact_and_a_rerun_replaces_them(spark, season, tmp_path, capsys):
     out = tmp_path / "out"
     out.mkdir()
     (out / "notes.txt").write_text("not an artifact")
     flags = ["--elo-k", "32", "--elo-home-adv", "0", "--date-format", "dd.MM.yyyy"]
-    main(["report", "--input", season, "--out", str(out), *flags])
-    assert f"Report written to {out}" in capsys.readouterr().out
+    main(["report", "--input", season, "--out", str(out), "--scout-recent", "7", *flags])
+    run = Path(current_run(spark, str(out)))
+    printed = re.search("Page of team 0: (.*)", capsys.readouterr().out)[1]
 
-    matches = spark.read.parquet(f"{out}/matches.parquet")
+    matches = spark.read.parquet(f"{run}/matches.parquet")
     assert values(matches, "seq", "elo_pre", "p_win_pre") == [(1, 1500, 0.5), (2, 1516, 0.523)]
     tables = {"ratings": 3, "summary_opponents": 2, "summary_maps": 1, "summary_tournaments": 1}
     for name, rows in tables.items():
-        assert spark.read.csv(f"{out}/{name}.csv", header=True).count() == rows
-    page = page_of(spark, out)
+        assert spark.read.csv(f"{run}/{name}.csv", header=True).count() == rows
+    page = Path(printed).read_text()
+    assert "Opponent scouting (last 7 matches)" in page
     assert "&lt;b&gt;V&amp;V&lt;/b&gt;" in page and "up-loss" in page
     assert {"Overall", "Opponents", "Maps", "Final ratings", "Reliability"} <= set(
         re.findall("<h2>(.*?)</h2>", page)
@@ -51,13 +48,51 @@ def test_report_writes_every_artifact_and_a_rerun_replaces_them(spark, season, t
     options = ReportOptions(use_elo=False, per_tournament=False)
     unrated = run_report(spark, season, str(out), options)
     assert values(unrated, "games", "wins", "scored", "brier", "exp_wins") == [(2, 1, 2, 0.05, 1.2)]
-    for name in ("ratings", "summary_tournaments"):
-        assert spark.read.csv(f"{out}/{name}.csv", header=True).isEmpty()
-    assert spark.read.parquet(f"{out}/current_rating.parquet").isEmpty()
-    assert "Final ratings" not in page_of(spark, out)
+    rerun = Path(current_run(spark, str(out)))
+    assert {path.name for path in run.iterdir()} - {path.name for path in rerun.iterdir()} == {
+        "ratings.csv",
+        "current_rating.parquet",
+        "summary_tournaments.csv",
+        "pages",
+        "page_index.parquet",
+    }
     assert (out / "notes.txt").exists()
 
 
+def test_files_with_their_own_headers_give_each_team_its_rows(spark, tmp_path):
+    swapped = HEADER.replace("map,opponent", "opponent,map")
+    files = {
+        "a.csv": f"team_id,{HEADER},notes\n1,{csv_line()},windy\n2,{csv_line(win_or_loss='L')},",
+        "b.csv": f"{swapped},team_id\n{csv_line(map='Voles', opponent='Mill')},1",
+        "bad.csv": f"{HEADER.replace('score', 'Score')}\n{csv_line()}",
+    }
+    (tmp_path / "logs").mkdir()
+    for name, text in files.items():
+        (tmp_path / "logs" / name).write_text(text)
+    overview = run_report(spark, f"{tmp_path}/logs", f"{tmp_path}/out", pages=True)
+    assert values(overview, "team_id", "files", "games", "wins") == [("1", 2, 2, 2), ("2", 1, 1, 0)]
+
+    run = current_run(spark, f"{tmp_path}/out")
+    assert values(spark.read.parquet(f"{run}/matches.parquet"), "team_id", "opponent", "notes") == [
+        ("1", "Otters", "windy"),
+        ("1", "Voles", None),
+        ("2", "Otters", None),
+    ]
+    (rejected,) = spark.read.parquet(f"{run}/rejected_files.parquet").collect()
+    assert (Path(rejected.file_id).name, rejected.missing) == ("bad.csv", "score")
+
+    run_report(spark, f"{tmp_path}/logs/b.csv", f"{tmp_path}/out", pages=True)
+    rerun = Path(current_run(spark, f"{tmp_path}/out"))
+    assert [page.name for page in rerun.rglob("*.html")] == ["team-1.html"]
+
+
+def test_a_log_without_matches_gets_a_row_of_zeros_and_a_page(spark, tmp_path):
+    (tmp_path / "log.csv").write_text(HEADER)
+    overview = run_report(spark, f"{tmp_path}/log.csv", f"{tmp_path}/out", pages=True)
+    assert values(overview, "team_id", "games", "wins", "goal_diff", "win_pct") == [(0, 0, 0, 0, 0)]
+    assert [page.name for page in tmp_path.rglob("*.html")] == ["team-0.html"]
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [

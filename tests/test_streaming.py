@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from formbook.cli import main
+from formbook.session import STATE_STORE_SETTING, changed_settings
 from formbook.sources.sizes import SHUFFLE_PARTITIONS_SETTING
 from formbook.sources.tables import read_table, table_path
 from formbook.streaming import forecasts, matches, uploads
@@ -25,7 +26,6 @@ from tests.samples import (
     interrupted,
     random_entries,
     run_cases,
-    settings,
     values,
 )
 
@@ -88,18 +88,34 @@ def test_backfill_of_live_ratings_resumes_between_their_two_tables(spark, tmp_pa
 
 
 def test_backfill_is_sized_to_its_table_and_counts_once_when_repeated(spark, tmp_path):
-    add_file(tmp_path, "match_log", map(entry, range(50)))
+    for _ in range(6):
+        add_file(tmp_path, "match_log", map(entry, range(10)))
     job = matches.OpponentRecords(spark, f"{tmp_path}/store")
-    with settings(spark, {SHUFFLE_PARTITIONS_SETTING: "5000"}):
+    with changed_settings(spark, {SHUFFLE_PARTITIONS_SETTING: "5000"}):
         for _ in range(2):
             records = backfill(job, str(tmp_path))
         assert spark.conf.get(SHUFFLE_PARTITIONS_SETTING) == "5000"
-    assert values(records, "games") == [(50,)]
+    assert values(records, "games") == [(60,)]
     state = tmp_path / "store/checkpoint/state/0"
     assert len(list(state.glob("[0-9]*"))) == spark.sparkContext.defaultParallelism
     assert len(list((tmp_path / "store/checkpoint/commits").glob("[0-9]"))) == 3
 
 
+@pytest.mark.parametrize("chosen", [None, "HDFSBackedStateStoreProvider"])
+def test_state_lives_in_rocksdb_unless_the_session_chose_a_store(spark, tmp_path, chosen):
+    plain = spark.newSession()
+    plain.conf.unset(STATE_STORE_SETTING)
+    if chosen:
+        plain.conf.set(
+            STATE_STORE_SETTING, f"org.apache.spark.sql.execution.streaming.state.{chosen}"
+        )
+    add_file(tmp_path, "match_log", [entry(1)])
+    backfill(matches.MatchIngest(plain, f"{tmp_path}/store"), str(tmp_path))
+    recorded = (tmp_path / "store/checkpoint/offsets/0").read_text()
+    assert (chosen or "RocksDBStateStoreProvider") in recorded
+    assert bool(plain.conf.get(STATE_STORE_SETTING, None)) == bool(chosen)
+
+
 def test_a_mass_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
     add_file(tmp_path, "match_log", [entry(1)] * 30_000 + [entry(2)])
     job = matches.MatchIngest(spark, f"{tmp_path}/store")

@@ -7,13 +7,13 @@ from datetime import datetime
 
 import pytest
 
-from formbook import final_ratings, rate
+from formbook import current_run, final_ratings, rate
 from formbook.cli import main
 from formbook.jobs.audit import audit_matches
 from formbook.jobs.edits import CorrectedRatings, MatchStore
 from formbook.jobs.refresh import RatingRefresher
 from formbook.jobs.requests import serve_requests
-from formbook.sources.stored_table import StoredTable
+from formbook.sources.stored_table import BUCKETS, StoredTable
 from tests.compare import assert_same_rows
 from tests.samples import add_file, entry, frame, interrupted, log_of, random_entries, values
 
@@ -27,10 +27,13 @@ def ratings_afresh(spark, entries):
     return final_ratings(rate(log_of(spark, entries))).toArrow()
 
 
-def test_stored_table_behaves_like_a_dictionary_across_compactions(spark, tmp_path):
-    schema, draw, states = "key string, amount long", random.Random(0), [{}]
+@pytest.mark.parametrize(("untouched", "compaction"), [(0, "full"), (5000, "merged")])
+def test_stored_table_behaves_like_a_dictionary(spark, tmp_path, untouched, compaction):
+    schema, draw = "key string, amount long", random.Random(0)
+    states = [{}, {"a": 0} | {str(draw.random()): 0 for _ in range(untouched)}]
     table = StoredTable(spark, str(tmp_path), schema, ["key"], max_changes=2)
-    for version in range(6):
+    table.replace(frame(spark, states[1].items(), schema), version=0)
+    for version in range(1, 6):
         *written, cleared = draw.sample(["a", "b", "c", "d", None], 3)
         rows = frame(spark, [(key, version) for key in written], schema)
         table.replace(rows, version, cleared=frame(spark, [(cleared, 0), (written[0], 0)], schema))
@@ -40,13 +43,28 @@ def test_stored_table_behaves_like_a_dictionary_across_compactions(spark, tmp_pa
     for version, state in enumerate(states):
         stored = values(table.read(before=version))
         assert dict(stored) == state and len(stored) == len(state)
+    assert (tmp_path / f"kind={compaction}/version=3").exists()
+
+
+def test_looking_up_one_team_reads_one_bucket(spark, tmp_path):
+    schema = "team_id long, amount long"
+    table = StoredTable(spark, str(tmp_path), schema, ["team_id"], bucket_by="team_id")
+    for version in range(2):
+        table.replace(
+            spark.range(100).selectExpr("id AS team_id", f"{version}L AS amount"), version
+        )
+    ((own,),) = spark.sql(f"SELECT pmod(hash(7L), {BUCKETS})").collect()
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != f"bucket={own}":
+            file.write_text("corrupted on purpose, so that reading it would fail")
+    assert values(table.read_for(frame(spark, [(7,)], "team_id int"))) == [(7, 1)]
 
 
 def test_half_written_version_is_invisible_and_written_again(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "amount long")
     unfinished = frame(spark, [(1,)], "amount long").write
     unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-        f"{tmp_path}/changes/version=0"
+        f"{tmp_path}/kind=changes/version=0/attempt=first"
     )
     assert table.read().isEmpty()
     table.append(frame(spark, [(2,)], "amount long"), version=0)
@@ -83,6 +101,36 @@ def test_corrected_ratings_equal_those_of_the_corrected_log(spark, tmp_path):
     assert_same_rows(stored.ratings().toArrow(), ratings_afresh(spark, corrected))
 
 
+def test_corrections_that_undo_earlier_ones_leave_no_stale_ratings(spark, tmp_path):
+    logged, edits = [entry(1), entry(2, 2)], []
+    match_log, stored = frame(spark, logged, "match_log"), CorrectedRatings(spark, str(tmp_path))
+    stored.load(match_log)
+    for feed, matches in [
+        ([edit(1, 9, 1, "upsert"), edit(2, 2, 1, "upsert", 3)], [entry(1), entry(9), entry(2, 3)]),
+        ([edit(3, 9, 2, "delete"), edit(4, 2, 2, "upsert", 4)], [entry(1), entry(2, 4)]),
+    ]:
+        edits += feed
+        moved = stored.correct(match_log, frame(spark, edits, "match_edits"))
+        assert_same_rows(stored.ratings().toArrow(), ratings_afresh(spark, matches))
+    assert values(moved, "team_id", "matches_before", "matches_after") == [(2, 1, 0), (4, 0, 1)]
+
+
+def test_a_late_or_undated_match_replays_only_the_tail(spark, tmp_path):
+    def played(day: int, opponent: str | None = "Otters") -> dict:
+        return entry(day, date=f"2025-03-{day}", opponent=opponent, win_or_loss="WL"[day % 3 == 0])
+
+    first = [played(day, ["Otters", "Voles", None][day % 3]) for day in range(1, 21)]
+    loads = [
+        [*first, played(22, "Herons"), played(23)], [played(21), entry(99, date=None)], [played(25)]
+    ]
+    refresher = RatingRefresher(spark, str(tmp_path))
+    for load_no, load in enumerate(loads, 1):
+        refresher.apply_load(load_no, frame(spark, load, "match_log"))
+    history = values(refresher.history(), "load_no", "matches", "late_matches", "replayed_matches")
+    assert history == [(1, 22, 0, 0), (2, 24, 1, 2), (3, 25, 1, 1)]
+    assert_same_rows(refresher.ratings().toArrow(), ratings_afresh(spark, sum(loads, [])))
+
+
 def test_refreshed_ratings_survive_late_matches_repeats_and_a_stop(spark, tmp_path):
     entries = random_entries(200) + [entry(900, 77, date="2024-10-01"), entry(901, 77)]
     first = [match for match in entries if match["match_id"] % 2 == 0]
@@ -106,8 +154,9 @@ def test_refreshed_ratings_survive_late_matches_repeats_and_a_stop(spark, tmp_pa
 def test_audit_puts_every_entry_in_exactly_one_table(spark, tmp_path):
     entries = [entry(1), entry(2, goals_for=None), entry(3, goals_against=" 6.0")]
     audit_matches(frame(spark, entries, "match_log"), str(tmp_path))
-    checked = spark.read.parquet(f"{tmp_path}/checked_matches.parquet")
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine.parquet")
+    run = current_run(spark, str(tmp_path))
+    checked = spark.read.parquet(f"{run}/checked_matches.parquet")
+    quarantine = spark.read.parquet(f"{run}/quarantine.parquet")
     assert values(checked, "match_id") == [(1,), (2,)]
     assert values(quarantine, "match_id", "goals_against", "rules") == [
         (3, " 6.0", ["result_vs_goals", "goals_over_shots"])
@@ -123,5 +172,5 @@ def test_rejected_requests_are_reported_with_their_options(spark, tmp_path):
     log = log_of(spark, [entry(1)])
     served = serve_requests(frame(spark, asked, "report_requests"), log, str(tmp_path))
     assert values(served, "request_id", "status") == [(1, "rejected"), (2, "ok"), (3, "no_matches")]
-    rejected = spark.read.parquet(f"{tmp_path}/rejected_requests.parquet")
+    rejected = spark.read.parquet(f"{current_run(spark, str(tmp_path))}/rejected_requests.parquet")
     assert values(rejected, "request_id", "invalid_options") == [(1, ["elo_k", "calibration_bins"])]
