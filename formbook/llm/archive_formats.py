@@ -30,7 +30,7 @@ class DamagedArchive(ValueError):
 
 
 class ArcRecord(NamedTuple):
-    """The fields of a header line, the time of capture that it states, and the bytes it declares."""
+    """The fields of a header line, its time of capture, and the bytes that it declares."""
 
     header: dict[str, str]
     captured_at: datetime
@@ -59,7 +59,8 @@ def arc_record(version: int, header: Mapping[str, object], content: bytes) -> by
 
 def arc_version_block(version: int, file_name: str, date: str) -> bytes:
     """The record with which an ARC file starts."""
-    values = (f"filedesc://{file_name}", "0.0.0.0", date, "text/plain", 200, None, None, 0, file_name)
+    url = f"filedesc://{file_name}"
+    values = (url, "0.0.0.0", date, "text/plain", 200, None, None, 0, file_name)
     legend = f"{version} 0 formbook\n{' '.join(ARC_FIELDS[version])}\n"
     return arc_record(version, dict(zip(ARC_FIELDS[2], values)), legend.encode())
 

@@ -50,9 +50,10 @@ def archive_files(spark: SparkSession, location: str, names: str = "*.{arc,arc.g
 def write_arc(captures: DataFrame, folder: str) -> DataFrame:
     """Write ARC files into a new ``folder``, one for each task and ``version``, and list them.
 
-    A capture has ``version`` (1 or 2), ``url``, ``ip``, ``captured_at``, ``content_type``, ``status``
-    and its ``content`` as bytes. A null content is empty, a null time is 1970, a null version is 1,
-    and any other null is a dash. Other columns are ignored, and an empty table gives no files.
+    A capture has ``version`` (1 or 2), ``url``, ``ip``, ``captured_at``, ``content_type``,
+    ``status`` and its ``content`` as bytes. A null content is empty, a null time is 1970, a null
+    version is 1, and any other null is a dash. Other columns are ignored, and an empty table gives
+    no files.
     """
     limit_batches(captures.sparkSession)
     date = F.date_format(F.col("captured_at").cast("timestamp_ntz"), "yyyyMMddHHmmss")
@@ -79,14 +80,14 @@ def convert_arc(
     """Write a WARC file into the new ``folder`` for each ARC file, which may be gzipped.
 
     The version block becomes a ``warcinfo`` record, an HTTP capture a ``response`` and any other a
-    ``resource``. Record ids are derived from the file and the place in it, so a retry writes the same
-    bytes. Of HTTP captures with equal payloads of ``min_revisit_bytes`` or more, only that with the
-    greatest ``precedence`` keeps the payload, and the others become ``revisit`` records of it.
-    ``precedence`` is an expression over ``index_arc``, by default the earliest capture; ties go to the
-    last file and record.
-
-    Each row of the result has the ``source`` file, the new ``path``, its number of ``captures``, and
-    the ``damage``, if any, at which that one file was given up. A file that is listed twice is
+    ``resource``. Record ids are derived from the file and the place in it, so a retry writes the
+    same bytes. Of HTTP captures with equal payloads of ``min_revisit_bytes`` or more, only that
+    with the greatest ``precedence`` keeps the payload, and the others become ``revisit`` records of
+    it. ``precedence`` is an expression over ``index_arc``, by default the earliest capture; ties go
+    to the last file and record.
+
+    Each row of the result has the ``source`` file, the new ``path``, its number of ``captures``,
+    and the ``damage``, if any, at which that one file was given up. A file that is listed twice is
     converted once, null paths and other columns are ignored, and no files give no rows.
     """
     target = _new_folder_uri(files.sparkSession, folder)
@@ -191,7 +192,8 @@ def _write_arc_files(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator
             record = formats.arc_record(version, header, row["content"])
             writers[version](record)
             offsets[version] += len(record)
-    yield pa.record_batch([pa.array([f"{folder}/{n}" for n in names.values()], pa.string())], ["path"])
+    paths = [f"{folder}/{name}" for name in names.values()]
+    yield pa.record_batch({"path": pa.array(paths, pa.string())})
 
 
 def _index_rows(path: str) -> Iterator[Row]:
@@ -261,14 +263,14 @@ def _as_capture(record: ArcRecord, original: Mapping[str, Any] | None) -> tuple[
     }
     if original is None:
         return fields, record.content
-    reference = {
+    revisit = {
         "WARC-Type": "revisit",
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["path"], original["number"]),
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": _warc_date(original["captured_at"]),
     }
-    return fields | reference, head
+    return fields | revisit, head
 
 
 def _warc_rows(path: str) -> Iterator[Row]:

@@ -25,7 +25,7 @@ class MergeTable:
         self._rank_of: dict[int, int] = {}
 
     def merge(self, symbols: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
-        """The tokens of each word, given as its one-byte tokens. Equal ranks merge leftmost first."""
+        """The tokens of each word, given as its one-byte tokens. Ties merge leftmost first."""
         tokens, starts, sizes = symbols.copy(), offsets[:-1], np.diff(offsets)
         long_words = np.flatnonzero(sizes > SHORT_WORD)
         self._merge_short(tokens, starts, sizes)

@@ -107,10 +107,12 @@ def identify(
     count against it.
 
     A text that is null or has no letter is ``und``, with score 0 and no spans, and so is every text
-    if the model learned nothing. Ties go to the language that sorts first. Rows are labelled on their
-    own, without a shuffle, so repeated rows get equal results and an empty table gives no rows.
+    if the model learned nothing. Ties go to the language that sorts first. Rows are labelled on
+    their own, without a shuffle, so repeated rows get equal results and an empty table gives no
+    rows.
     """
-    schema = "lang_pred string, score double, spans array<struct<start int, words int, lang string>>"
+    span = "struct<start int, words int, lang string>"
+    schema = f"lang_pred string, score double, spans array<{span}>"
     return with_computed(docs, "text", schema, partial(_label, model=model, penalty=switch_penalty))
 
 
@@ -196,11 +198,15 @@ def _label(texts: pa.Array, model: LanguageModel, penalty: float) -> Columns:
     words = Words.of(texts)
     spelling = _Spelling.of(words.distinct)
     scores, known = _word_scores(spelling, model)
-    path = viterbi.best_paths(scores, words.codes, words.offsets, viterbi.switching(states, penalty))
+    path = viterbi.best_paths(
+        scores, words.codes, words.offsets, viterbi.switching(states, penalty)
+    )
 
     row = owners(words.counts)
     letters = np.bincount(row, spelling.letters[words.codes], count)
-    placed = np.bincount(row * states + path, (spelling.letters * known)[words.codes], count * states)
+    placed = np.bincount(
+        row * states + path, (spelling.letters * known)[words.codes], count * states
+    )
     placed = placed.reshape(count, states)
     main = placed.argmax(axis=1)
     in_main = path == main[row]

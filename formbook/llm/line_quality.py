@@ -46,6 +46,9 @@ _PULL_TO_PRIOR = 0.5
 _TEMPLATE_TEXTS = 4
 _TEMPLATE_SHARE = 0.005
 
+_SAMPLE_LINE = """
+    doc_id long, version long, number int, line string, junk boolean, features array<double>
+"""
 _MEASURES = """
     n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     boilerplate array<boolean>, content_share double
@@ -62,13 +65,14 @@ def fit_line_model(
 
     Nobody has labelled lines, so these count as boilerplate: the lines of bad documents, lines that
     repeat within a text, and templates that many texts share. The fit reads at most ``max_lines``
-    lines of at most ``max_docs`` documents. It starts from ``PRIOR``, and without labels stays there.
+    lines of at most ``max_docs`` documents. It starts from ``PRIOR``, and without labels stays
+    there.
     """
     sample = labelled_sample(docs, labels, max_docs)
     lines = staged(
         map_batches(
             sample.selectExpr("CAST(doc_id AS long)", "label", "text", "xxhash64(text) AS version"),
-            "doc_id long, version long, number int, line string, junk boolean, features array<double>",
+            _SAMPLE_LINE,
             _sample_lines,
         )
     )
@@ -104,8 +108,8 @@ def judge_quality(
     - ``base_failed``: fewer than 50 words, or more than half of them repeated;
     - ``kept``: not ``base_failed``, and a content share of ``min_content_share`` or more.
 
-    Null and empty texts measure 0 and are not kept. Rows are judged on their own, without a shuffle,
-    so repeated rows get equal results and an empty table gives no rows.
+    Null and empty texts measure 0 and are not kept. Rows are judged on their own, without a
+    shuffle, so repeated rows get equal results and an empty table gives no rows.
     """
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)

@@ -39,13 +39,13 @@ def near_duplicates(
 ) -> DataFrame:
     """For each row, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
-    ``component_id`` is the smallest id that a chain of links reaches, and that document is ``kept``.
-    Every link is confirmed on the full sets of whole texts, and a pair on the threshold is linked.
-    Columns other than ``doc_id`` and ``text`` are ignored.
+    ``component_id`` is the smallest id that a chain of links reaches, and that document is
+    ``kept``. Every link is confirmed on the full sets of whole texts, and a pair on the threshold
+    is linked. Columns other than ``doc_id`` and ``text`` are ignored.
 
-    A text that is null or has no words is linked with nothing. Rows of one id are one document: each
-    comes back, and they should be copies. A row without an id is linked with nothing, has a null
-    component and is kept. An empty table gives no rows.
+    A text that is null or has no words is linked with nothing. Rows of one id are one document:
+    each comes back, and they should be copies. A row without an id is linked with nothing, has a
+    null component and is kept. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = staged(
@@ -76,7 +76,7 @@ def near_duplicates(
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Of each group of near duplicates, one row with its smallest id; and all rows without an id."""
+    """One row with the smallest id of each group, and all rows without an id."""
     dropped = staged(near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
     has_id = F.col("doc_id").isNotNull()
     kept = docs.where(has_id).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])

@@ -39,11 +39,11 @@ def cut_pieces(
 def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Give each piece a ``sequence_id`` and its ``offset`` there, in place of columns so named.
 
-    ``pieces`` has ``doc_id``, ``piece`` and ``length``; other columns ride along. Only the histogram
-    of lengths is collected. Patterns of up to three lengths that fill a sequence are fitted to it by
-    non-negative least squares and rounded, and what is left goes to the best-fitting sequences. The
-    plan, whose size is bounded by ``capacity``, is broadcast, and each piece finds its place by its
-    number among those of equal length.
+    ``pieces`` has ``doc_id``, ``piece`` and ``length``; other columns ride along. Only the
+    histogram of lengths is collected. Patterns of up to three lengths that fill a sequence are
+    fitted to it by non-negative least squares and rounded, and what is left goes to the
+    best-fitting sequences. The plan, whose size is bounded by ``capacity``, is broadcast, and each
+    piece finds its place by its number among those of equal length.
 
     Sequences are numbered from 0 and have no gaps. Ties go by a hash of ``doc_id`` and ``piece``,
     and repeated rows each get a place. A piece whose length is null, below 1 or above ``capacity``
@@ -82,7 +82,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Assemble packed pieces: each sequence's ``tokens``, and whose piece starts at which offset."""
+    """Each packed sequence's ``tokens``, and whose piece starts at which offset."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
     grouped = packed.dropna(subset="sequence_id").groupBy("sequence_id").agg(pieces.alias("pieces"))
     return grouped.selectExpr(

@@ -45,7 +45,7 @@ _PRODUCTS_AT_ONCE = 1_000_000
 
 @dataclass(frozen=True)
 class NeighbourModel:
-    """Term weights, the map to the latent space, and the labelled examples as unit vectors there."""
+    """Term weights, the map to the latent space, and the examples as unit vectors there."""
 
     rarity: np.ndarray
     projection: np.ndarray
@@ -80,7 +80,9 @@ def fit_neighbours(
     return NeighbourModel(rarity, projection, examples, table["label"].to_numpy())
 
 
-def score_quality(docs: DataFrame, model: NeighbourModel, neighbours: int = NEIGHBOURS) -> DataFrame:
+def score_quality(
+    docs: DataFrame, model: NeighbourModel, neighbours: int = NEIGHBOURS
+) -> DataFrame:
     """Add a ``score`` from 0 to 1 to each whole ``text``, in place of any column of that name.
 
     The model is broadcast, and every text's cosine with every example is computed, block by block.

@@ -24,8 +24,8 @@ _SHINGLES_AT_ONCE = 2048
 class Similarity:
     """Texts are alike if the Jaccard index of their shingle sets reaches ``threshold``.
 
-    The signature has as many bands of ``band_rows`` as it takes for a pair right at the threshold to
-    share none with a probability of ``miss_rate`` at most. That falls steeply for closer pairs.
+    The signature has as many bands of ``band_rows`` as it takes for a pair right at the threshold
+    to share none with a probability of ``miss_rate`` at most. That falls steeply for closer pairs.
     """
 
     threshold: float = 0.8

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from formbook.session import changed_settings
 from formbook.sources.workspace import checkpoint_table
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -17,13 +18,8 @@ def staged(rows: DataFrame) -> DataFrame:
     the join straight from a shuffle, which is what lets adaptive execution split a hot key over
     many tasks, and Spark knows the true size of the side that it might broadcast.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP_SETTING)
-    settings.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
+    with changed_settings(rows.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
         return checkpoint_table(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:

@@ -55,7 +55,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         visits.groupBy("unitig", "digest")
         .agg(F.min(F.struct("doc_id", "start")).alias("source"), F.max("doc_id").alias("last_id"))
         .where("source.doc_id < last_id")
-        .selectExpr("unitig", "digest", "source.doc_id AS source_id", "source.start AS source_start")
+        .selectExpr(
+            "unitig", "digest", "source.doc_id AS source_id", "source.start AS source_start"
+        )
     )
     verified = visits.join(sources, ["unitig", "digest"]).where("source_id < doc_id")
     return verified.select(*_DOCUMENT, "start", "length", "source_id", "source_start")

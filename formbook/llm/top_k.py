@@ -51,12 +51,13 @@ def top_k(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of the ``k`` best candidates of each query.
 
     Both tables have ``vec_id`` and an integer ``vector``, and neither is broadcast or collected.
-    Other columns are ignored. A candidate with the query's own id is skipped, ties go to the smaller
-    id, and a query with fewer than ``k`` candidates gets them all.
+    Other columns are ignored. A candidate with the query's own id is skipped, ties go to the
+    smaller id, and a query with fewer than ``k`` candidates gets them all.
 
-    Rows with a null id, vector or component take no part, repeated rows count once, and of differing
-    vectors under one id the lowest stands. A short vector counts as padded with zeros. An empty
-    table on either side gives no rows. Vectors so long that a score could overflow raise ValueError.
+    Rows with a null id, vector or component take no part, repeated rows count once, and of
+    differing vectors under one id the lowest stands. A short vector counts as padded with zeros. An
+    empty table on either side gives no rows. Vectors so long that a score could overflow raise
+    ValueError.
     """
     if k < 1 or bins < 2:
         raise ValueError("k must be positive, and there must be two bins or more")
@@ -69,7 +70,9 @@ def top_k(
     candidate_tiles = staged(packed).withColumn("query_block", _each_below(query_count))
 
     def tiles(floors: DataFrame) -> DataFrame:
-        blocks = _packed(query_blocks.join(floors, "vec_id"), "query", ["vec_id", "vector", "floor"])
+        blocks = _packed(
+            query_blocks.join(floors, "vec_id"), "query", ["vec_id", "vector", "floor"]
+        )
         query_tiles = blocks.withColumn("candidate_block", _each_below(candidate_count))
         return query_tiles.hint("merge").join(candidate_tiles, ["query_block", "candidate_block"])
 

@@ -67,7 +67,9 @@ def page_outcomes(pages: DataFrame) -> DataFrame:
     """
     visible = pages.select("url", F.regexp_replace("html", _INVISIBLE, "").alias("visible"))
     size, noise = F.length("visible"), F.regexp_count("visible", F.lit(f"[{SYMBOLS}!]"))
-    return visible.select("url", ((size < _LEAST_VISIBLE) | (noise > _MOST_NOISE * size)).alias("bad"))
+    return visible.select(
+        "url", ((size < _LEAST_VISIBLE) | (noise > _MOST_NOISE * size)).alias("bad")
+    )
 
 
 def host_reputation(
@@ -75,10 +77,10 @@ def host_reputation(
 ) -> DataFrame:
     """For each host of ``url``, the posterior of the rate at which its pages are ``bad``.
 
-    A row has ``host``, ``domain``, ``suffix``, the counts ``pages`` and ``bad_pages``, the posterior
-    mean ``bad_rate``, and ``least_bad_rate``, which lies ``z`` standard deviations below that. Null
-    outcomes are not counted, so a host that has no others takes its domain's rate. A repeated row
-    counts each time. The pages are reduced to hosts in one pass, before any shuffle.
+    A row has ``host``, ``domain``, ``suffix``, the counts ``pages`` and ``bad_pages``, the
+    posterior mean ``bad_rate``, and ``least_bad_rate``, which lies ``z`` standard deviations below
+    that. Null outcomes are not counted, so a host that has no others takes its domain's rate. A
+    repeated row counts each time. The pages are reduced to hosts in one pass, before any shuffle.
     """
     bad = F.col("bad").cast("boolean")
     labels = F.when(F.substring_index("host", ".", -2).isin(*suffixes), 2).otherwise(1)
@@ -109,9 +111,9 @@ def filter_urls(
 ) -> DataFrame:
     """Add a ``verdict`` on each ``url``, with its reasons, in place of columns of those names.
 
-    ``rule`` names the longest of the ``rules`` that fits ``host`` and ``path``, and that rule decides;
-    of equally long ones, that with the longer host. Without one, a URL is blocked only if the
-    ``outcomes`` (``url``, ``bad``) show that the ``least_bad_rate`` of its host exceeds
+    ``rule`` names the longest of the ``rules`` that fits ``host`` and ``path``, and that rule
+    decides; of equally long ones, that with the longer host. Without one, a URL is blocked only if
+    the ``outcomes`` (``url``, ``bad``) show that the ``least_bad_rate`` of its host exceeds
     ``max_bad_rate``; see ``host_reputation``. A host without outcomes is judged by its domain.
 
     A URL that is null or lacks ``://`` has an empty host and path, and is judged with its like.
@@ -127,7 +129,9 @@ def filter_urls(
     located = pages.withColumns({"host": host_of("url"), "path": path_of("url")})
     rule = F.lit(None).cast("struct<name string, verdict string>")
     for candidate in sorted(rules, key=lambda each: (len(each.name), len(each.host))):
-        named = F.struct(F.lit(candidate.name).alias("name"), F.lit(candidate.verdict).alias("verdict"))
+        named = F.struct(
+            F.lit(candidate.name).alias("name"), F.lit(candidate.verdict).alias("verdict")
+        )
         rule = F.when(_fits(candidate), named).otherwise(rule)
     by_reputation = F.when(F.col(known)["least_bad_rate"] > max_bad_rate, BLOCK).otherwise(ALLOW)
     return (
@@ -160,11 +164,12 @@ def _shrunk(children: DataFrame) -> DataFrame:
     the factor ``1 + (n - 1) / (s + 1)``. The strength is what explains the observed widening.
     """
     spread = "pow(bad_pages - pages * prior, 2) / (pages * greatest(prior * (1 - prior), 1e-12))"
-    (correlation,) = (
-        children.where("pages > 0").selectExpr(f"try_divide(sum({spread} - 1), sum(pages - 1))").first()
-    )
+    seen = children.where("pages > 0")
+    (correlation,) = seen.selectExpr(f"try_divide(sum({spread} - 1), sum(pages - 1))").first()
     strength = 1 / correlation - 1 if (correlation or 0) > 0 else _STRONGEST_PRIOR
     strength = min(max(strength, _WEAKEST_PRIOR), _STRONGEST_PRIOR)
     weight = F.col("pages") + strength
     rate = (F.col("bad_pages") + strength * F.col("prior")) / weight
-    return children.withColumns({"bad_rate": rate, "deviation": F.sqrt(rate * (1 - rate) / (weight + 1))})
+    return children.withColumns(
+        {"bad_rate": rate, "deviation": F.sqrt(rate * (1 - rate) / (weight + 1))}
+    )

@@ -51,7 +51,9 @@ def test_both_versions_convert_and_a_damaged_file_harms_no_other(spark, tmp_path
     assert len({row.record_id for row in records}) == 6
     found = {row.url: row for row in records if row.record_type != "warcinfo"}
     original = found["http://a.test/my%20page"]
-    assert {url: (r.record_type, r.captured_at, r.payload, r.refers_to) for url, r in found.items()} == {
+    assert {
+        url: (r.record_type, r.captured_at, r.payload, r.refers_to) for url, r in found.items()
+    } == {
         "http://a.test/my%20page": ("response", datetime(1996, 11, 4, 14, 21, 3), b"hello", None),
         "dns:a.test": ("resource", datetime(1996, 11, 4, 14, 21), b"hello", None),
         "http://b.test/": ("revisit", datetime(2001, 2, 3, 4, 5, 6), b"", original.record_id),

@@ -33,8 +33,12 @@ def test_viterbi_finds_the_best_of_all_paths():
     for steps, enter in ((np.eye(3) - 1, viterbi.switching(3, 1)), (free, viterbi.weighted(free))):
         found = viterbi.best_paths(scores, items, offsets, enter)
         for start, end in itertools.pairwise(offsets):
-            paths = np.array([found[start:end], *itertools.product(range(3), repeat=end - start)], int)
-            totals = scores[paths, items[start:end]].sum(1) + steps[paths[:, :-1], paths[:, 1:]].sum(1)
+            paths = np.array(
+                [found[start:end], *itertools.product(range(3), repeat=end - start)], int
+            )
+            totals = scores[paths, items[start:end]].sum(1) + steps[
+                paths[:, :-1], paths[:, 1:]
+            ].sum(1)
             assert totals[0] == pytest.approx(totals.max())
 
 
@@ -52,7 +56,9 @@ def test_mixed_text_is_cut_into_spans_but_one_stray_word_is_not(spark, model):
 def test_odd_rows_and_clashing_columns(spark, model):
     texts = [*BLANK_TEXTS, "12 + 3 = ½ !", "中文 文字", prose(30_000, 4, LETTERS["bb"]), "ж", "ж"]
     docs = documents(spark, [(None, text) for text in texts])
-    found = identify(docs.withColumns({"score": F.lit("mine"), "lang": F.lit("aa")}), model).collect()
+    found = identify(
+        docs.withColumns({"score": F.lit("mine"), "lang": F.lit("aa")}), model
+    ).collect()
     assert [(row.lang_pred, row.score, len(row.spans)) for row in found] == [
         *[("und", 0.0, 0)] * 4,
         ("aa", 0.0, 1),
@@ -75,5 +81,7 @@ def test_empty_tables(spark, model):
 
 def test_query_is_accurate_on_held_out_documents(spark, medium_tables):
     docs = queries.read_corpus_table(spark, medium_tables, "documents")
-    held_out = queries.document_languages(spark, medium_tables).where("held_out").join(docs, "doc_id")
+    held_out = queries.document_languages(
+        spark, medium_tables
+    ).where("held_out").join(docs, "doc_id")
     assert held_out.agg(F.avg(F.expr("CAST(lang = lang_pred AS int)"))).first()[0] > 0.98

@@ -48,8 +48,12 @@ def test_odd_rows_and_clashing_columns(spark):
         prose(150_000, 4),
     ]
     docs = documents(spark, [(None, text) for text in texts])
-    judged = judge_quality(docs.withColumns({"kept": F.lit("mine"), "n_words": F.lit(0.5)})).collect()
-    assert [tuple(row[name] for name in MEASURES) for row in judged] == list(map(brute_force, texts))
+    judged = judge_quality(
+        docs.withColumns({"kept": F.lit("mine"), "n_words": F.lit(0.5)})
+    ).collect()
+    assert [
+        tuple(row[name] for name in MEASURES) for row in judged
+    ] == list(map(brute_force, texts))
     assert [row.kept for row in judged] == [False] * 5 + [True, True, False, True, True]
 
 
@@ -61,7 +65,9 @@ def test_the_share_of_content_decides(spark):
     judged = by_id(judge_quality(documents(spark, rows)))
     assert judged[1].boilerplate == [True, False, False, False]
     assert judged[2].boilerplate == [True] * 5 + [False] * 3
-    assert [(row.base_failed, row.kept) for row in judged.values()] == [(False, True), (False, False)]
+    assert [
+        (row.base_failed, row.kept) for row in judged.values()
+    ] == [(False, True), (False, False)]
 
 
 def test_neighbours_settle_a_doubtful_line():

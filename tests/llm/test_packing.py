@@ -37,10 +37,9 @@ def places_of(rows):
 @given(st.lists(st.integers(0, 12), min_size=1, max_size=30))
 def test_any_histogram_gets_a_place_for_every_piece(counts):
     places = [
-        (slot.first_sequence + n // slot.copies, slot.first_offset + n % slot.copies * length, length)
-        for slot in plan_slots(np.array([0, *counts]))
-        for n in range(slot.end - slot.first)
-        for length in [slot.length]
+        (sequence + n // copies, offset + n % copies * length, length)
+        for length, first, end, sequence, copies, offset in plan_slots(np.array([0, *counts]))
+        for n in range(end - first)
     ]
     count_gapless_sequences(places, len(counts))
     lengths = [length for _, _, length in places]
@@ -62,11 +61,14 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
     packed = pack(cut_pieces(docs, vocabulary, capacity=64), capacity=64)
     pieces = packed.collect()
     count_gapless_sequences(places_of(pieces), 64)
-    assembled = {row.sequence_id: np.frombuffer(row.tokens, "<u4") for row in sequences(packed).collect()}
+    assembled = {
+        row.sequence_id: np.frombuffer(row.tokens, "<u4") for row in sequences(packed).collect()
+    }
     restored = defaultdict(list)
     for piece in sorted(pieces, key=lambda row: row.piece):
         assert piece.start == 64 * piece.piece == len(restored[piece.doc_id])
-        restored[piece.doc_id] += assembled[piece.sequence_id][piece.offset :][: piece.length].tolist()
+        tokens = assembled[piece.sequence_id][piece.offset : piece.offset + piece.length]
+        restored[piece.doc_id] += tokens.tolist()
     wanted = library_ids(library, [text for _, text in rows])
     assert restored == {doc_id: [*ids, 0] for (doc_id, _), ids in zip(rows, wanted)}
 

@@ -15,15 +15,17 @@ OUTCOMES = "url string, bad boolean"
 def outcomes(spark, counts):
     """Pages of made-up hosts, so many bad and so many good of each."""
     rows = [
-        (f"http://{host}/{n}", n < bad) for host, (bad, good) in counts.items() for n in range(bad + good)
+        (f"http://{host}/{n}", n < bad)
+        for host, (bad, good) in counts.items()
+        for n in range(bad + good)
     ]
     return table(spark, OUTCOMES, rows)
 
 
 def test_urls_are_parsed_and_the_longest_rule_wins(spark):
     cases = [
-        ("https://Shop.EXAMPLE.com/en/A?x=/#y", "shop.example.com", "/en/A", "example.com/en/", "block"),
-        ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
+        ("https://M.EXAMPLE.com/en/A?x=/#y", "m.example.com", "/en/A", "example.com/en/", "block"),
+        ("x://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
         ("http://myexample.com/en/", "myexample.com", "/en/", "com/", "allow"),
         ("http://example.com/EN/", "example.com", "/EN/", "com/", "allow"),
         ("http://example.com?next=/en/", "example.com", "", None, "allow"),
@@ -39,7 +41,9 @@ def test_urls_are_parsed_and_the_longest_rule_wins(spark):
     extra = {"host": F.lit(1), "verdict": F.lit(2), "_reputation": F.lit(3), "bad": F.lit(4)}
     pages = table(spark, "n int, url string", enumerate(case[0] for case in cases))
     judged = filter_urls(pages.withColumns(extra), outcomes(spark, {}), queries.URL_RULES)
-    found = judged.orderBy("n").select("url", "host", "path", "rule", "verdict", "_reputation", "bad")
+    found = judged.orderBy("n").select(
+        "url", "host", "path", "rule", "verdict", "_reputation", "bad"
+    )
     assert list(map(tuple, found.collect())) == [(*case, 3, 4) for case in cases]
 
 
