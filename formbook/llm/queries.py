@@ -21,7 +21,7 @@ from formbook.llm.shingles import Similarity
 from formbook.llm.substring_dedup import remove_repeats
 from formbook.llm.top_k import quantize, top_k
 from formbook.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls, page_outcomes
-from formbook.llm.words import words_of
+from formbook.llm.words import single_spaced
 from formbook.sources.tables import table_path
 
 VOCABULARY_FILE = "word_bpe_49k.json"
@@ -56,7 +56,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word windows that an earlier one has."""
     cut = remove_repeats(read_corpus_table(spark, folder, "documents"))
-    digest = F.sha2(F.array_join(words_of("text"), " "), 256)
+    digest = F.sha2(single_spaced("text"), 256)
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 

@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from formbook.llm.batches import Columns, map_batches, unused_name
 from formbook.llm.ragged import flat_bytes, offsets_of, owners, ranges, runs
 from formbook.llm.staging import staged
-from formbook.llm.words import HASH_BASE, SPACE, WORD, SpanHasher, Words
+from formbook.llm.words import HASH_BASE, SPACE, WORD, SpanHasher, Words, count_words, single_spaced
 
 WINDOW = 50
+# Up to this many 64-bit keys are broadcast; more are joined by a shuffle.
+BROADCAST_KEYS = 1_000_000
 
 # ``version`` tells apart different texts that were given the same id.
 _DOCUMENT = ["doc_id", "version"]
@@ -74,9 +76,9 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     neither loses words nor causes losses. Repeats within a document stay, and so do those between
     rows of the same id. An empty table gives no rows.
     """
-    spans, pieces = unused_name(docs, "_spans"), unused_name(docs, "_pieces")
+    spans, pieces, spaced = (unused_name(docs, name) for name in ("_spans", "_pieces", "_spaced"))
     span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    cuts = staged(
+    cuts = _per_document(
         repeated_spans(docs, window)
         .groupBy(*_DOCUMENT)
         .agg(F.sort_array(F.collect_set(span)).alias(spans))
@@ -88,12 +90,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     words = F.regexp_extract_all("text", F.lit(f"{SPACE}*+{WORD}{SPACE}*"), 0)
     kept = _outside(F.col(pieces), F.col(spans))
     results = {
-        "n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"),
+        "n_words": count_words(F.col(spaced)),
         "n_removed": F.when(untouched, 0).otherwise(F.size(pieces) - F.size(kept)).cast("long"),
         "text": F.when(untouched, F.col("text")).otherwise(F.array_join(kept, "")),
     }
-    split = joined.withColumn(pieces, F.when(~untouched, words))
-    return split.withColumns(results).drop(spans, pieces)
+    split = joined.withColumns({pieces: F.when(~untouched, words), spaced: single_spaced("text")})
+    return split.withColumns(results).drop(spans, pieces, spaced)
 
 
 def _outside(words: Column, spans: Column) -> Column:
@@ -124,7 +126,7 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "nodes")).alias("runs"))
     )
     return map_batches(
-        texts.join(staged(shared), _DOCUMENT),
+        texts.join(_per_document(shared), _DOCUMENT),
         f"{_DOCUMENT_FIELDS}, stretch int, text string",
         partial(_cut_stretches, node_size=window - 1),
     )
@@ -152,7 +154,13 @@ def _unitig_visits(stretches: DataFrame, window: int) -> DataFrame:
 def _keys_with_several(rows: DataFrame, key: str, value: str) -> DataFrame:
     """The keys whose rows differ in ``value``. A hot key costs one row for each task."""
     differing = rows.groupBy(key).agg((F.min(value) < F.max(value)).alias("several"))
-    return staged(differing.where("several").select(key))
+    keys = staged(differing.where("several").select(key))
+    return keys.hint("broadcast" if keys.count() <= BROADCAST_KEYS else "merge")
+
+
+def _per_document(lists: DataFrame) -> DataFrame:
+    """Lists of positions unpack to many times their stored size, so they are never broadcast."""
+    return staged(lists).hint("merge")
 
 
 def _keys(batch: pa.RecordBatch, names: list[str], rows: np.ndarray) -> Columns:

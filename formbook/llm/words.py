@@ -22,9 +22,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 HASH_BASE = 0x9E3779B97F4A7C15
 
 
-def words_of(text: Column | str) -> Column:
-    """The words of a text column, in Spark; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+def single_spaced(text: Column | str) -> Column:
+    """The words of a text column joined by one space, without making a string of each."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), f"{SPACE}+", " "))
+
+
+def count_words(spaced: Column) -> Column:
+    """The number of words in a ``single_spaced`` text."""
+    spaces = F.octet_length(spaced) - F.octet_length(F.replace(spaced, F.lit(" ")))
+    return (spaces + (spaced != "").cast("int")).cast("long")
 
 
 def joined(strings: pa.Array) -> str:

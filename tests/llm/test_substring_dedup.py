@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from formbook.llm import queries, queries_sql
+from formbook.llm import queries, queries_sql, substring_dedup
 from formbook.llm.substring_dedup import remove_repeats, repeated_spans
 from tests.compare import assert_same_rows
 from tests.llm.corpus import BLANK_TEXTS, documents, made_up_words, run_corpus_sql, split_words
@@ -37,8 +37,9 @@ def outcomes(rows):
     return Counter((r.doc_id, r.n_words, r.n_removed, tuple(split_words(r.text))) for r in rows)
 
 
-@pytest.mark.parametrize("window", [2, 7])
-def test_a_graph_full_of_branches_and_cycles_matches_brute_force(spark, window):
+@pytest.mark.parametrize(("window", "broadcast"), [(2, 1000), (7, 0)])
+def test_a_graph_of_branches_and_cycles_matches_brute_force(spark, monkeypatch, window, broadcast):
+    monkeypatch.setattr(substring_dedup, "BROADCAST_KEYS", broadcast)
     draw = random.Random(window)
     rows = [(n, " ".join(draw.choices("ab", k=draw.randint(0, 30)))) for n in range(60)]
     cut = remove_repeats(documents(spark, rows), window).collect()
