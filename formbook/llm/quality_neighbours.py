@@ -40,6 +40,7 @@ _CHARACTER_KINDS = (
 _SHAPES = 2 << len(_CHARACTER_KINDS)
 _WORD_BUCKETS = 512
 _TERMS = _SHAPES + _WORD_BUCKETS
+_TEXTS_AT_ONCE = 2000
 _PRODUCTS_AT_ONCE = 1_000_000
 
 
@@ -96,7 +97,9 @@ def score_quality(
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def score(texts: pa.Array) -> Columns:
-        return {"score": _vote(texts, NeighbourModel(**shared.value), neighbours)}
+        vote = partial(_vote, model=NeighbourModel(**shared.value), neighbours=neighbours)
+        starts = range(0, len(texts), _TEXTS_AT_ONCE)
+        return {"score": np.concatenate([vote(texts.slice(at, _TEXTS_AT_ONCE)) for at in starts])}
 
     return with_computed(docs, "text", "score double", score)
 
