@@ -104,7 +104,7 @@ def leaderboard(ratings: DataFrame, groups: Groups) -> DataFrame:
     Ratings are compared at six places, so that rounding noise does not decide between equals.
     """
     order = [round_scaled("rating", 6).desc(), F.desc("is_focal"), F.asc_nulls_last("entity")]
-    placed = with_position(ratings, groups, order)
+    placed = with_position(ratings, groups.of_values("opponent"), order)
     return placed.select(*groups.by, "position", "entity", "is_focal", "rating")
 
 
