@@ -47,7 +47,7 @@ def _row_count(spark: SparkSession, source: JavaObject) -> float:
         return source.data().size()
     if kind == "InMemoryRelation" and source.cacheBuilder().isCachedColumnBuffersLoaded():
         return source.cacheBuilder().rowCountStats().value()
-    if kind == "LogicalRelation" and source.relation().toString() == "Parquet":
+    if kind == "LogicalRelation" and source.relation().toString() == "parquet":
         files = source.relation().inputFiles()
         if len(files) <= _MOST_FOOTERS:
             return _rows_in_footers(spark, list(files))
