@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from formbook.llm.batches import Columns, map_batches
 from formbook.llm.ragged import binary_array, flat_bytes, list_array, offsets_of
 from formbook.llm.shingles import CirculantMinHash, Similarity, set_digest, shingle_sets
-from formbook.llm.staging import staged
+from formbook.llm.staging import staged, staged_result
 from formbook.operators.components import connected_components
 
 # The shingles in each of the two blocks of a tile.
@@ -48,6 +48,18 @@ def near_duplicates(
     null component and is kept. An empty table gives no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return staged_result(docs.sparkSession, partial(_grouped, texts, similarity, block_shingles))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """One row with the smallest id of each group, and all rows without an id."""
+    dropped = near_duplicates(docs, similarity).where("NOT kept").select("doc_id")
+    has_id = F.col("doc_id").isNotNull()
+    kept = docs.where(has_id).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return docs.where(~has_id).unionByName(kept)
+
+
+def _grouped(texts: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     sketches = staged(
         map_batches(
             texts,
@@ -75,14 +87,6 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row with the smallest id of each group, and all rows without an id."""
-    dropped = staged(near_duplicates(docs, similarity).where("NOT kept").select("doc_id"))
-    has_id = F.col("doc_id").isNotNull()
-    kept = docs.where(has_id).join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return docs.where(~has_id).unionByName(kept)
-
-
 def _with_representatives(sketches: DataFrame) -> DataFrame:
     """Each row with the smallest id that has the same set, if it can be linked, or else its own."""
     linkable = F.expr("doc_id IS NOT NULL AND n_shingles > 0")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from contextvars import copy_context
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.session import changed_settings
-from formbook.sources.workspace import checkpoint_table
+from formbook.sources.workspace import checkpoint_table, scratch_scope
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -22,6 +25,13 @@ def staged(rows: DataFrame) -> DataFrame:
         return checkpoint_table(rows)
 
 
+def staged_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``build`` returns, and then free the tables that it staged on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(staged, build())
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_docs: int) -> DataFrame:
     """``doc_id``, ``text`` and ``label`` of at most ``max_docs`` labelled documents.
 

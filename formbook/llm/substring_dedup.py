@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from formbook.llm.batches import Columns, map_batches, unused_name
 from formbook.llm.ragged import flat_bytes, offsets_of, owners, ranges, runs
-from formbook.llm.staging import staged
+from formbook.llm.staging import staged, staged_result
 from formbook.llm.words import HASH_BASE, SPACE, WORD, SpanHasher, Words, count_words, single_spaced
 
 WINDOW = 50
@@ -77,12 +77,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     rows of the same id. An empty table gives no rows.
     """
     spans, pieces, spaced = (unused_name(docs, name) for name in ("_spans", "_pieces", "_spaced"))
-    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
-    cuts = _per_document(
-        repeated_spans(docs, window)
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_set(span)).alias(spans))
-    )
+    cuts = staged_result(docs.sparkSession, partial(_cuts, docs, window))
+    cuts = _never_broadcast(cuts.withColumnRenamed("spans", spans))
     same = (docs["doc_id"] == cuts["doc_id"]) & (F.hash(docs["text"]) == cuts["version"])
     joined = docs.join(cuts, same, "left").drop(*(cuts[name] for name in _DOCUMENT))
 
@@ -98,6 +94,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return split.withColumns(results).drop(spans, pieces, spaced)
 
 
+def _cuts(docs: DataFrame, window: int) -> DataFrame:
+    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"))
+    in_order = F.sort_array(F.collect_set(span)).alias("spans")
+    return repeated_spans(docs, window).groupBy(*_DOCUMENT).agg(in_order)
+
+
 def _outside(words: Column, spans: Column) -> Column:
     """The words in the gaps between spans whose starts and ends both rise."""
     gap_starts = F.array_prepend(spans["end"], 0)
@@ -126,7 +128,7 @@ def _shared_stretches(texts: DataFrame, window: int) -> DataFrame:
         .agg(F.collect_set(F.struct("start", "nodes")).alias("runs"))
     )
     return map_batches(
-        texts.join(_per_document(shared), _DOCUMENT),
+        texts.join(_never_broadcast(staged(shared)), _DOCUMENT),
         f"{_DOCUMENT_FIELDS}, stretch int, text string",
         partial(_cut_stretches, node_size=window - 1),
     )
@@ -158,9 +160,9 @@ def _keys_with_several(rows: DataFrame, key: str, value: str) -> DataFrame:
     return keys.hint("broadcast" if keys.count() <= BROADCAST_KEYS else "merge")
 
 
-def _per_document(lists: DataFrame) -> DataFrame:
-    """Lists of positions unpack to many times their stored size, so they are never broadcast."""
-    return staged(lists).hint("merge")
+def _never_broadcast(lists: DataFrame) -> DataFrame:
+    """Lists of positions unpack to many times the stored size by which Spark would judge them."""
+    return lists.hint("merge")
 
 
 def _keys(batch: pa.RecordBatch, names: list[str], rows: np.ndarray) -> Columns:
