@@ -25,7 +25,8 @@ from formbook.llm.shingles import Similarity
 from formbook.llm.staging import staged
 from formbook.llm.substring_dedup import remove_repeats
 
-MIN_LANGUAGE_SCORE = 0.65
+# Half is enough, so that a good document stays when it quotes a passage in another language.
+MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
