@@ -17,6 +17,7 @@ def write_labels(spark, folder):
 
 def test_each_stage_removes_what_is_meant_for_it(spark, tmp_path):
     clean = {n: prose(200, n) for n in range(8)} | {8: prose(40_000, 8), None: prose(200, 9)}
+    clean[7] += "\n" + prose(160, 7, "абвгд")
     own_part = prose(100, 50)
     texts = clean | dict(enumerate([*BLANK_TEXTS, "1 2 3", prose(90, 1, "абвгд")], 10))
     texts |= {20: prose(30, 20), 21: prose(200, 21).replace(" ", " $$$ ")}
