@@ -79,8 +79,8 @@ def fit_line_model(
     least_texts = max(_TEMPLATE_TEXTS, _TEMPLATE_SHARE * sample.count())
     spread = lines.groupBy("line").agg((F.count_distinct("version") >= least_texts).alias("common"))
     training = (
-        lines.join(spread, "line")
-        .selectExpr("doc_id", "number", "features", "CAST(junk OR common AS long) AS state")
+        lines.join(staged(spread.where("common")), "line", "left")
+        .selectExpr("doc_id", "number", "features", "CAST(junk OR common IS TRUE AS long) AS state")
         .orderBy(F.xxhash64("doc_id"), "number")
         .limit(max_lines)
         .toArrow()
