@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 Columns = Mapping[str, Any]
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-# Working arrays take some twenty times the text that they describe.
-_BATCH_BYTES = "4m"
+# Working arrays take some forty times the text that they describe.
+_BATCH_BYTES = "2m"
 _STALLED_SECONDS = 2
 
 
@@ -92,3 +92,5 @@ def _results(batches: Iterator, compute: Callable[[Any], Iterable[Columns]]) ->
             finally:
                 relief.cancel()
                 relief.join()
+    # The worker may now sit idle for long, beside others of the same executor.
+    pa.default_memory_pool().release_unused()
