@@ -10,10 +10,11 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from formbook.models import fixed_point, newton, pooled_ratings, recalibration
+from formbook.models import fixed_point, pooled_ratings, recalibration
 from formbook.models.expected_goals import rate_finishing
 from formbook.models.experiments import CANDIDATES, recorded_runs, run_experiment
 from formbook.models.features import match_features
+from formbook.models.newton import fit_cells, poisson
 from formbook.models.styles import STYLE_FEATURES, cluster_styles
 from formbook.models.win_model import ModelSettings, train_and_forecast
 from formbook.plans.inputs import cleaned_log
@@ -233,6 +234,6 @@ def test_experiment_records_its_runs_and_promotes_the_best(spark, medium_tables,
 
 
 def test_a_fit_that_has_not_settled_is_an_error(monkeypatch):
-    monkeypatch.setattr(newton, "_MAX_STEPS", 1)
+    monkeypatch.setattr("formbook.models.newton._MAX_STEPS", 1)
     with pytest.raises(RuntimeError, match="still move"):
-        newton.fit_cells(newton.poisson, np.ones((1, 1)), np.ones(1), np.full(1, 9.0), np.zeros(1))
+        fit_cells(poisson, np.ones((1, 1)), np.ones(1), np.full(1, 9.0), np.zeros(1))
