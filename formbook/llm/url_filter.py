@@ -32,6 +32,8 @@ TWO_LABEL_SUFFIXES = (
 _WEAKEST_PRIOR, _STRONGEST_PRIOR = 2.0, 200.0
 _LEVELS = ("suffix", "domain", "host")
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_FINAL_DOT_AND_PORT = r"\.?(?::\d*+)?\z"
+_IP_ADDRESS = r"^(?:\d++(?:\.\d++){3}\z|\[)"
 
 _INVISIBLE = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w++;|\s++"
 _LEAST_VISIBLE = 20
@@ -81,13 +83,21 @@ def host_reputation(
     posterior mean ``bad_rate``, and ``least_bad_rate``, which lies ``z`` standard deviations below
     that. Null outcomes are not counted, so a host that has no others takes its domain's rate. A
     repeated row counts each time. The pages are reduced to hosts in one pass, before any shuffle.
+
+    A user, a port or a final dot does not make another host. An IP address is its own domain, under
+    an empty suffix.
     """
     bad = F.col("bad").cast("boolean")
     labels = F.when(F.substring_index("host", ".", -2).isin(*suffixes), 2).otherwise(1)
+    is_address = F.col("host").rlike(_IP_ADDRESS)
+    parents = {
+        "suffix": F.when(is_address, "").otherwise(_last_labels(labels)),
+        "domain": F.when(is_address, F.col("host")).otherwise(_last_labels(labels + 1)),
+    }
     hosts = staged(
-        outcomes.groupBy(host_of("url").alias("host"))
+        outcomes.groupBy(_bare(host_of("url")).alias("host"))
         .agg(F.count(bad).alias("pages"), F.count_if(bad).alias("bad_pages"))
-        .withColumns({"suffix": _last_labels(labels), "domain": _last_labels(labels + 1)})
+        .withColumns(parents)
     )
     totals = [F.sum(count).alias(count) for count in ("pages", "bad_pages")]
     pages, bad_pages = hosts.agg(*totals).first()
@@ -135,7 +145,7 @@ def filter_urls(
         rule = F.when(_fits(candidate), named).otherwise(rule)
     by_reputation = F.when(F.col(known)["least_bad_rate"] > max_bad_rate, BLOCK).otherwise(ALLOW)
     return (
-        located.join(reputation, F.col("host") == F.col(known)["host"], "left")
+        located.join(reputation, _bare(F.col("host")) == F.col(known)["host"], "left")
         .withColumns(
             {
                 "rule": rule["name"],
@@ -153,6 +163,10 @@ def _fits(rule: Rule) -> Column:
     return within & F.col("path").startswith(rule.path)
 
 
+def _bare(host: Column) -> Column:
+    return F.regexp_replace(F.substring_index(host, "@", -1), _FINAL_DOT_AND_PORT, "")
+
+
 def _last_labels(count: Column) -> Column:
     return F.call_function("substring_index", F.col("host"), F.lit("."), -count)
 

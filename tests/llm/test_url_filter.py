@@ -64,6 +64,21 @@ def test_a_host_follows_its_domain_until_its_own_pages_outweigh_that(spark, host
     assert {row.host: row.verdict for row in judged.collect()} == wanted
 
 
+def test_a_user_a_port_or_a_final_dot_does_not_shed_a_reputation(spark):
+    counts = {"junk.test": (80, 0)} | {f"site{n}.test": (2, 38) for n in range(8)}
+    spellings = ["junk.test:8080", "junk.test.", "junk.test.:80", "site0.test@junk.test"]
+    pages = table(spark, "url string", [(f"http://{host}/",) for host in spellings])
+    judged = filter_urls(pages, outcomes(spark, counts)).collect()
+    assert {row.host: row.verdict for row in judged} == dict.fromkeys(spellings, "block")
+
+
+def test_addresses_that_end_alike_do_not_share_a_domain(spark):
+    counts = {"10.0.2.7": (9, 0), "10.1.2.7:80": (0, 9), "[2001:db8::7]:80": (0, 9)}
+    found = host_reputation(outcomes(spark, counts)).select("host", "domain", "suffix").collect()
+    addresses = ["10.0.2.7", "10.1.2.7", "[2001:db8::7]"]
+    assert sorted(map(tuple, found)) == [(address, address, "") for address in addresses]
+
+
 def test_the_posterior_of_a_lone_host_worked_by_hand(spark):
     (found,) = host_reputation(outcomes(spark, {"www.site.test": (6, 2)})).collect()
     rate = (6 + 1) / (8 + 2)
