@@ -5,9 +5,9 @@ Groups are what is wanted, not pairs, so a bucket is never expanded into its pai
 1. Documents with the same shingle set are represented by one of them.
 2. Each member of a bucket is compared with the bucket's most central member. That joins up a group
    of near copies of any size at a cost in proportion to its size.
-3. A bucket that still holds several groups is open. A member leaves it if too few of its shingles
-   occur in any other group, which proves that it has no link there. That clears the buckets which
-   only a common passage fills.
+3. A bucket of three or more that still holds several groups is open. A member leaves it if too few
+   of its shingles occur in any other group, which proves that it has no link there. That clears the
+   buckets which only a common passage fills.
 4. What remains is compared in tiles of bounded size, which report only links that join two groups.
 
 No step drops a link: two documents that share a bucket and are alike end up in one group.
@@ -77,7 +77,9 @@ def _grouped(texts: DataFrame, similarity: Similarity, block_shingles: int) -> D
         )
     )
     groups = _groups(_links_to_centres(members, sets, similarity))
-    contenders = _contenders(_in_groups(members, "doc_id", groups), sets, similarity)
+    # In a bucket of two, the comparison with the centre was the only one to make.
+    unsettled = members.where("size > 2")
+    contenders = _contenders(_in_groups(unsettled, "doc_id", groups), sets, similarity)
     further = _groups(_links_in_tiles(contenders, sets, similarity, block_shingles))
 
     grouped = _in_groups(_in_groups(copies, "representative", groups), "group", further)
@@ -180,13 +182,22 @@ def _links_in_tiles(
     """Links between the groups of each bucket.
 
     The members of a bucket's largest group need no comparing with each other. So a tile is one
-    block of the members outside that group, and one block of all the members.
+    block of the members outside that group, and one block of all the members. Similar documents
+    meet in many bands, so of the buckets that have the same members only one is tiled.
     """
-    weights = members.groupBy("bucket", "group").agg(F.sum("n_shingles").alias("weight"))
+    weights = members.groupBy("bucket", "group").agg(
+        F.sum("n_shingles").alias("weight"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(38, 0)")).alias("membership"),
+    )
     layouts = staged(
         weights.groupBy("bucket")
-        .agg(F.max(F.struct("weight", "group")).alias("largest"), F.sum("weight").alias("total"))
+        .agg(
+            F.max(F.struct("weight", "group")).alias("largest"),
+            F.sum("weight").alias("total"),
+            F.sum("membership").alias("membership"),
+        )
         .where("largest.weight < total")
+        .dropDuplicates(["largest", "total", "membership"])
         .selectExpr(
             "bucket",
             "largest.group AS largest",

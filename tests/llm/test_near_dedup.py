@@ -61,6 +61,20 @@ def test_chains_and_crowds_around_the_threshold_lose_no_link(spark):
     assert 20 < sum(kept for *_, kept in wanted) < 200
 
 
+def test_small_families_that_meet_in_many_bands_lose_no_link(spark):
+    draw = random.Random(1)
+    texts = [
+        edited(made_up_words(150, family), draw.choice([0, 1, 1, 3]), draw)
+        for family in range(120)
+        for _ in range(2 + family % 3)
+    ]
+    draw.shuffle(texts)
+    rows = [(n, " ".join(words)) for n, words in enumerate(texts)]
+    rows += rows[:40]
+    found = near_duplicates(documents(spark, rows), Similarity(0.85))
+    assert Counter(map(tuple, found.collect())) == brute_force(rows, 85)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     words, long = made_up_words(104, 1), made_up_words(150_000, 2)
     rows = [
