@@ -104,35 +104,34 @@ def replay(ordered: DataFrame, start: float, keep: Sequence[str]) -> DataFrame:
     """Rate steps that are ``in_play_order``.
 
     Returns the columns ``keep``, ``seq``, and both sides' ratings before and after each match.
-    Spark cannot prune columns through Python, which is why they are listed.
+    Only the terms of the steps go to Python; all other columns wait in the JVM.
     """
-    carried = F.struct(*map(identifier, keep), "seq").alias("_carried")
     in_segments = "_shift" in ordered.columns
-    source = ordered.select(carried, *STEP_FIELDS, *(["_shift"] if in_segments else []))
+    step = F.struct(*STEP_FIELDS, *(["_shift"] if in_segments else []))
     # Segments must repeat to the last bit the moves that their shifts were worked out from.
     play = play_in_turn if in_segments else play_together
-    schema = StructType(
-        [source.schema["_carried"], *(StructField(name, DoubleType()) for name in _RATING_FIELDS)]
-    )
 
-    def rate_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in _RATING_FIELDS]))
+    def rate_steps(chunks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         ledger = shifts = None
-        for batch in batches:
-            ledger, is_match = open_ledger(batch, start, ledger)
+        for batch in map(pa.RecordBatch.from_struct_array, chunks):
+            ledger, _ = open_ledger(batch, start, ledger)
             terms = (array_of(batch, name) for name in TERMS)
             ratings = play(ledger.ratings, ledger.team, ledger.opponent, *terms)
             if in_segments:
                 shifts, _ = open_ledger(batch, 0.0, shifts, "_shift")
                 ratings[:2] += shifts.ratings[[shifts.team, shifts.opponent]]
-            rated = pa.record_batch([batch["_carried"], *ratings], names=schema.names)
-            yield rated if is_match.all() else rated.filter(is_match)
-
-    return source.mapInArrow(rate_batches, schema).selectExpr(
-        "_carried.*",
-        "elo_pre",
-        "elo_pre + _move AS elo_post",
-        "opp_elo_pre",
-        "opp_elo_pre - _move AS opp_elo_post",
+            yield pa.StructArray.from_arrays(list(ratings), _RATING_FIELDS)
+
+    # A rating depends on the rows before it, so Spark must neither filter first nor drop the sort.
+    rated = ordered.withColumn("_rated", rate_steps.asNondeterministic()(step))
+    return rated.where(F.col("_kind") == _MATCH).selectExpr(
+        *map(identifier, keep),
+        "seq",
+        "_rated.elo_pre",
+        "_rated.elo_pre + _rated._move AS elo_post",
+        "_rated.opp_elo_pre",
+        "_rated.opp_elo_pre - _rated._move AS opp_elo_post",
     )
 
 

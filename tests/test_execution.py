@@ -60,6 +60,19 @@ def test_only_the_needed_columns_are_read(plan_of):
     )
 
 
+def test_only_the_terms_of_a_rating_step_go_to_python(plan_of):
+    (sent,) = re.findall("ArrowEvalPython.*", plan_of("rating_history"))
+    assert "_stake" in sent and "match_id" not in sent
+
+
+def test_a_filter_on_rated_matches_does_not_change_their_ratings(spark):
+    rated = rate(log_of(spark, map(entry, range(30)))).rows.select("match_id", "elo_post")
+    wanted = sorted(row for row in rated.collect() if row.match_id >= 20)
+    later = rated.where("match_id >= 20")
+    assert sorted(later.collect()) == wanted
+    assert later.selectExpr("max(elo_post)").first()[0] == max(row.elo_post for row in wanted)
+
+
 def test_filters_reach_the_scan(plan_of):
     assert "PushedFilters: [IsNotNull(opponent)]" in plan_of("record_by_opponent")
 
