@@ -19,8 +19,8 @@ from formbook.sources.sizes import SHUFFLE_PARTITIONS_SETTING, source_rows
 from formbook.sources.workspace import checkpoint, checkpoint_table
 
 ROWS_PER_TASK_SETTING = "spark.formbook.rowsPerTask"
-# One task sorts and rates this many rows in about the time that cutting them up would take.
-DEFAULT_ROWS_PER_TASK = 4_000_000
+# Memory sets this limit: a task's sorts hold up to 500 bytes per match, so some 250 MB in all.
+DEFAULT_ROWS_PER_TASK = 500_000
 SEGMENT = "_segment"
 
 # A group at the limit is seen about this often when sizes are estimated: an error of some 3%.
