@@ -5,9 +5,10 @@ alone converge slowly when both sides can drift together, so each starts from th
 opponents' earlier results that cancels their errors best (Anderson acceleration). Values stay in
 DataFrames; only a few inner products per sweep are collected.
 
-Opponent names are usually few. If they are measured to fit a broadcast, the meetings are
-partitioned by team once and no sweep shuffles them again; a team cannot be hot there, as it has a
-few meetings per name at most. Otherwise every join is a shuffle, whose hot keys Spark splits.
+Opponent names can be long, so sweeps know them by number. They are usually few. If their values are
+measured to fit a broadcast, the meetings are partitioned by team once and no sweep shuffles them
+again; a team cannot be hot there, as it has a few meetings per name at most. Otherwise every join
+is a shuffle, whose hot keys Spark splits. The values of the teams are never broadcast.
 """
 
 from __future__ import annotations
@@ -20,13 +21,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from formbook.functions.sql import columns
-from formbook.operators.joins import BROADCAST_BYTES, join_null_safe
+from formbook.operators.joins import BROADCAST_BYTES, broadcast_if_small, join_null_safe
 from formbook.sources.sizes import partitions_for
 from formbook.sources.workspace import Succession, checkpoint_table
 
 _TOTALS = ("games", "gained", "given")
 _HISTORY = 10
-# What a broadcast row takes besides its name: the values, and its place in the hash table.
+# What a broadcast row takes: its number, the values, and its place in the hash table.
 _BYTES_PER_ROW = 80
 
 _logger = logging.getLogger(__name__)
@@ -59,12 +60,16 @@ def solve(
     Raises:
         RuntimeError: If the values have not settled after ``max_sweeps``.
     """
-    names = checkpoint_table(meetings.select("opponent").distinct())
-    size = names.agg(F.sum(F.octet_length("opponent") + _BYTES_PER_ROW)).first()[0] or 0
-    graph = _Graph(meetings, updates, few_opponents=size <= BROADCAST_BYTES)
+    names = meetings.select(F.col("opponent").alias("entity")).distinct()
+    names = checkpoint_table(names.withColumn("opponent", F.monotonically_increasing_id()))
+    named = meetings.withColumnRenamed("opponent", "entity")
+    numbered = checkpoint_table(named.join(broadcast_if_small(names), "entity").drop("entity"))
+    size = names.count() * _BYTES_PER_ROW
+    graph = _Graph(numbered, updates, few_opponents=size <= BROADCAST_BYTES)
 
     histories = [f"{name}_{kind}" for name in updates for kind in ("results", "moves")]
-    state = names.withColumns(dict.fromkeys(histories, F.array().cast("array<double>")))
+    no_history = dict.fromkeys(histories, F.array().cast("array<double>"))
+    state = names.select("opponent").withColumns(no_history)
     blend, teams, team_values, states = _Blend(), None, Succession(), Succession()
     try:
         for _ in range(max_sweeps):
@@ -82,7 +87,7 @@ def solve(
                 last = graph.updated("team_id", settled, teams)
                 # Teams whose results mirror each other can still move while no opponent does.
                 if not stepwise or _largest_move(teams, last, list(updates), unit) <= tolerance:
-                    return _entities(last, settled, list(updates))
+                    return _entities(last, _merged(settled, names, "opponent"), list(updates))
             blend.record(products)
     finally:
         graph.release()
@@ -120,10 +125,15 @@ class _Graph:
 
     def _look_up(self, rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
         if not self._few_opponents:
-            return join_null_safe(rows, values, [key], "inner")
+            return join_null_safe(rows, values.hint("merge"), [key], "inner")
         return rows.join(values.hint("broadcast" if key == "opponent" else "merge"), key)
 
 
+def _merged(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Join by shuffle, even if a side compresses so well that Spark would broadcast it."""
+    return left.join(right.hint("merge"), key)
+
+
 def _remembered(before: DataFrame, after: DataFrame, names: Sequence[str]) -> DataFrame:
     """Put the opponents' new values, and how far they moved, at the front of their histories."""
     histories = [
@@ -131,7 +141,7 @@ def _remembered(before: DataFrame, after: DataFrame, names: Sequence[str]) -> Da
         for name in names
         for kind, newest in (("results", name), ("moves", f"{name} - before.{name}"))
     ]
-    both = after.join(before.selectExpr("opponent", "struct(*) AS before"), "opponent")
+    both = _merged(after, before.selectExpr("opponent", "struct(*) AS before"), "opponent")
     return both.selectExpr("opponent", *_TOTALS, *histories)
 
 
@@ -148,13 +158,13 @@ def _progress(names: Sequence[str], unit: float) -> list[str]:
 
 def _largest_move(before: DataFrame, after: DataFrame, names: Sequence[str], unit: float) -> float:
     moved = (f"try_divide(abs({name} - before.{name}), abs({name}) + {unit})" for name in names)
-    both = after.join(before.selectExpr("team_id", "struct(*) AS before"), "team_id")
+    both = _merged(after, before.selectExpr("team_id", "struct(*) AS before"), "team_id")
     return both.selectExpr(f"max(greatest(0d, {', '.join(moved)}))").first()[0] or 0.0
 
 
 def _entities(teams: DataFrame, opponents: DataFrame, names: Sequence[str]) -> DataFrame:
     teams = teams.selectExpr("'team' AS kind", "string(team_id) AS entity", *_TOTALS, *names)
-    opponents = opponents.selectExpr("'opponent'", "opponent", *_TOTALS, *names)
+    opponents = opponents.selectExpr("'opponent'", "entity", *_TOTALS, *names)
     return checkpoint_table(teams.union(opponents))
 
 
