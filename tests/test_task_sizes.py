@@ -15,6 +15,7 @@ from tests.samples import add_file, entry, frame
 MATCHES = 600_000
 ORDERED_QUERIES = [
     "recent_matches",
+    "rated_log_export",
 ]
 
 
