@@ -11,12 +11,8 @@ from pyspark.sql import functions as F
 
 from formbook.concurrency import map_concurrently
 from formbook.models.features import RATING_FEATURES, TEAM_FEATURES, match_features
-from formbook.models.win_model import (
-    ModelSettings,
-    fit_win_model,
-    forecast_scores,
-    with_model_forecast,
-)
+from formbook.models.logistic import Regression, fit_together
+from formbook.models.win_model import ModelSettings, fit_win_model, forecast_scores
 from formbook.operators.match_log import MatchLog
 from formbook.sources.artifacts import new_run
 from formbook.sources.stored_table import StoredTable
@@ -48,11 +44,17 @@ def run_experiment(
     The runs are added to ``recorded_runs`` under a new experiment number, and returned.
     """
     spark, features = log.rows.sparkSession, checkpoint_table(match_features(log))
-
-    def backtest(trial: tuple[ModelSettings, date]) -> dict:
-        settings, start = trial
-        model = fit_win_model(features.where(F.col("period") < start), settings)
-        tested = with_model_forecast(features.where(F.col("period") == start), model)
+    trials = list(product(candidates, _last_quarters(features, periods)))
+    regressions = [
+        Regression(settings.features, settings.penalty, F.col("period") < start)
+        for settings, start in trials
+    ]
+    forecasts = fit_together(features, "won", regressions)
+
+    def backtest(trial: int) -> dict:
+        settings, start = trials[trial]
+        forecast = F.col("p_win_pre") if forecasts[trial] is None else forecasts[trial]
+        tested = features.where(F.col("period") == start).withColumn("p_model", forecast)
         return {
             "candidate": settings.name,
             "features": ",".join(settings.features),
@@ -61,7 +63,7 @@ def run_experiment(
             **tested.agg(*forecast_scores()).first().asDict(),
         }
 
-    runs = map_concurrently(spark, backtest, product(candidates, _last_quarters(features, periods)))
+    runs = map_concurrently(spark, backtest, range(len(trials)))
 
     def gain(settings: ModelSettings) -> float:
         own = (run for run in runs if run["candidate"] == settings.name)
