@@ -16,6 +16,7 @@ MATCHES = 600_000
 ORDERED_QUERIES = [
     "recent_matches",
     "rated_log_export",
+    "match_feature_store",
 ]
 
 
