@@ -17,6 +17,7 @@ ORDERED_QUERIES = [
     "recent_matches",
     "rated_log_export",
     "match_feature_store",
+    "win_loss_streaks",
 ]
 
 
