@@ -12,6 +12,9 @@ from formbook.operators.groups import SEGMENT, Groups, rows_per_task
 from formbook.operators.joins import join_null_safe
 from formbook.sources.workspace import checkpoint, checkpoint_table
 
+# Blocks are dealt to tasks by hash, so several of them must fit in one.
+_BLOCKS_PER_TASK = 10
+
 
 def with_preceding(
     rows: DataFrame,
@@ -116,7 +119,7 @@ def with_lookback(
 
     if not groups.any_long:
         return look_back(rows, *groups.by)
-    span = max(size, rows_per_task(rows.sparkSession))
+    span = max(size, rows_per_task(rows.sparkSession) // _BLOCKS_PER_TASK)
     home, reached = (F.floor((F.col(position) + ahead) / span) for ahead in (0, size))
     blocks = rows.select("*", F.posexplode(F.sequence(home, reached)).alias("_lent", SEGMENT))
     return look_back(blocks, *groups.by, SEGMENT).where(F.col("_lent") == 0).drop("_lent", SEGMENT)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -22,7 +23,7 @@ from formbook.operators import (
 )
 from formbook.operators.calibration import match_pairs, quantile_reliability
 from formbook.operators.groups import ROWS_PER_TASK_SETTING, SEGMENT, Groups
-from formbook.operators.ordering import with_preceding
+from formbook.operators.ordering import with_lookback, with_preceding
 from formbook.session import changed_settings
 from formbook.sources.sizes import source_bytes, source_rows
 from tests.compare import assert_same_rows
@@ -126,3 +127,17 @@ def test_a_well_compressed_hot_group_is_found_by_one_search(spark, tmp_path):
         assert groups.any_long and groups.separate(source)[0].isEmpty()
         assert scanned.value == 200_000
         assert not groups.of_values("kind").any_long
+
+
+def test_lookback_blocks_that_share_a_task_stay_within_its_limit(spark):
+    source = spark.range(1, 4001).selectExpr("7 AS key", "id AS place")
+    settings = {
+        ROWS_PER_TASK_SETTING: "1000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with changed_settings(spark, settings):
+        sums = with_lookback(source, Groups(source, ["key"]), "place", 3, {"sum": F.sum("place")})
+        found = values(sums.withColumn("task", F.spark_partition_id()), "place", "sum", "task")
+    assert [total for _, total, _ in found[3:]] == [3 * place - 6 for place in range(4, 4001)]
+    assert max(Counter(task for *_, task in found).values()) < 1000
