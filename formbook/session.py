@@ -16,6 +16,8 @@ STREAM_SETTINGS = {
     # Streams remember every id that they have seen, which is too much for the heap.
     STATE_STORE_SETTING: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for progress reports costs a lookup before every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 RECOMMENDED_SETTINGS = {

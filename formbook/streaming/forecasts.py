@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from formbook.concurrency import together
 from formbook.functions.dates import day_of
 from formbook.functions.probability import squared_error
 from formbook.functions.results import has_result, or_unknown, outcome, row_count
@@ -52,12 +53,19 @@ class ForecastSettlement(StreamJob):
     """Scores each forecast once its match is logged, whichever of the two arrives first.
 
     A forecast is settled if the match was logged after it was issued, and within ``days`` of that.
+
+    Neither side ever expires, and most matches have no forecast. Both sides therefore wait in
+    Parquet tables that each batch joins in bulk, and the stream's state holds only the ids.
     """
 
     reads = {
         "forecasts": ["forecast_id", "match_id", "forecaster", "issued_at", "p"],
         "match_log": ENTRY_COLUMNS,
     }
+    _FORECASTS = """
+        forecast_id bigint, match_id bigint, forecaster string, issued_at timestamp_ntz, p double
+    """
+    _RESULTS = "match_id bigint, team_id bigint, logged_at timestamp_ntz, result string"
     _SCHEMA = """
         forecast_id bigint, match_id bigint, team_id bigint, forecaster string, p double,
         result string, squared_error double, lead_seconds bigint
@@ -66,14 +74,26 @@ class ForecastSettlement(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, days: int = 7) -> None:
         super().__init__(spark, folder)
         self._days = days
+        self._forecasts = StoredTable(spark, f"{folder}/forecasts", self._FORECASTS)
+        self._results = StoredTable(spark, f"{folder}/results", self._RESULTS)
+        self._settled = StoredTable(spark, f"{folder}/settled", self._SCHEMA)
 
     def writer(self, forecasts: DataFrame, entries: DataFrame) -> DataStreamWriter:
         proper = forecasts.where("p BETWEEN 0 AND 1 AND match_id IS NOT NULL")
         issued = once_each(proper, "forecast_id")
         results = first_deliveries(entries).where(has_result())
+        return store_batches(issued.unionByName(results, allowMissingColumns=True), self._settle)
+
+    def _settle(self, batch: DataFrame, number: int) -> None:
+        issued, results = together(
+            batch.sparkSession,
+            lambda: self._forecasts.append(batch.where(F.isnull("result")), number),
+            lambda: self._results.append(batch.where(has_result()), number),
+        )
         lead = F.col("logged_at") - F.col("issued_at")
         settled = (
-            issued.join(results, "match_id")
+            _paired(issued, self._results.read(before=number + 1))
+            .unionByName(_paired(results, self._forecasts.read(before=number)))
             .where(F.col("issued_at") < F.col("logged_at"))
             .where(lead <= F.make_dt_interval(days=F.lit(self._days)))
             .select(
@@ -87,7 +107,13 @@ class ForecastSettlement(StreamJob):
                 lead.cast("long").alias("lead_seconds"),
             )
         )
-        return settled.writeStream.format("parquet").option("path", f"{self.folder}/settled")
+        self._settled.append(settled, number)
 
     def table(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/settled")
+        return self._settled.read()
+
+
+def _paired(arrived: DataFrame, waiting: DataFrame) -> DataFrame:
+    """Join by match, skipping the files of ``waiting`` that lie outside the ids that arrived."""
+    least, greatest = arrived.agg(F.min("match_id"), F.max("match_id")).first()
+    return arrived.join(waiting.where(F.col("match_id").between(least, greatest)), "match_id")

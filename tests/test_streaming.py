@@ -148,3 +148,19 @@ def test_only_a_newer_valid_upload_replaces_a_document(spark, tmp_path):
     assert job.records.read().isEmpty()
     assert values(job.rejected.read(), "file_id") == [(1,), (3,)]
     assert not (tmp_path / "store/inbox").exists()
+
+
+def test_forecasts_settle_once_in_any_order_with_only_ids_in_the_state(spark, tmp_path):
+    def forecast(match_id: int) -> dict:
+        ids = {"forecast_id": 10 * match_id, "match_id": match_id}
+        return {**ids, "issued_at": datetime(2025, 3, 1, 19), "p": 0.5}
+
+    job = forecasts.ForecastSettlement(spark, f"{tmp_path}/store")
+    for issued, logged in (([1, 3, 4], [2, 3]), ([2, 3], [1, 3, 5])):
+        add_file(tmp_path, "forecasts", map(forecast, issued))
+        add_file(tmp_path, "match_log", map(entry, logged))
+        streams = (read_arrivals(spark, table_path(str(tmp_path), t), t) for t in job.reads)
+        query = job.start(*streams)
+        query.awaitTermination()
+    assert values(job.table(), "forecast_id", "lead_seconds") == [(n, 3600) for n in (10, 20, 30)]
+    assert {state.operatorName for state in query.recentProgress[0].stateOperators} == {"dedupe"}
