@@ -18,6 +18,7 @@ ORDERED_QUERIES = [
     "rated_log_export",
     "match_feature_store",
     "win_loss_streaks",
+    "forecast_skill_vs_rating",
 ]
 
 
