@@ -19,6 +19,7 @@ ORDERED_QUERIES = [
     "match_feature_store",
     "win_loss_streaks",
     "forecast_skill_vs_rating",
+    "recent_form",
 ]
 
 
