@@ -17,7 +17,7 @@ from formbook.functions.dates import day_of
 from formbook.functions.elo import DEFAULT_RULE, POINTS_PER_LOG_ODDS, venue_sign
 from formbook.functions.probability import clip, log_odds
 from formbook.functions.results import outcome
-from formbook.operators.joins import join_null_safe
+from formbook.operators.joins import broadcast_if_small, join_null_safe
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_preceding
 from formbook.operators.ratings import rate
@@ -83,11 +83,15 @@ def _own_features(log: MatchLog) -> DataFrame:
 
 
 def _earlier_mean(matches: DataFrame, key: str, value: Column, name: str) -> DataFrame:
-    """For each ``key`` and period, the mean of ``value`` over the periods before it."""
+    """For each ``key`` and period, the mean of ``value`` over the periods before it.
+
+    A few names own most matches, so the means are broadcast if they are measured to be small.
+    """
     earlier = Window.partitionBy(key).orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     mean = F.sum("total").over(earlier) / (F.sum("n").over(earlier) + _EVEN_POOLED_MATCHES)
-    return (
+    means = (
         matches.groupBy(key, "period")
         .agg(F.sum(value).alias("total"), F.count(value).alias("n"))
         .select(key, "period", F.coalesce(mean, F.lit(0.0)).alias(name))
     )
+    return broadcast_if_small(checkpoint_table(means))

@@ -18,6 +18,7 @@ from formbook.models.newton import fit_cells, poisson
 from formbook.models.styles import STYLE_FEATURES, cluster_styles
 from formbook.models.win_model import ModelSettings, train_and_forecast
 from formbook.plans.inputs import cleaned_log
+from formbook.session import changed_settings
 from formbook.sources.artifacts import current_run
 from tests.compare import assert_same_rows
 from tests.samples import entry, frame, log_of, random_entries, values
@@ -237,3 +238,9 @@ def test_a_fit_that_has_not_settled_is_an_error(monkeypatch):
     monkeypatch.setattr("formbook.models.newton._MAX_STEPS", 1)
     with pytest.raises(RuntimeError, match="still move"):
         fit_cells(poisson, np.ones((1, 1)), np.ones(1), np.full(1, 9.0), np.zeros(1))
+
+
+def test_matches_are_not_shuffled_by_opponent_or_map_for_their_features(spark, log, capsys):
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        match_features(log, CUTOFF).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
