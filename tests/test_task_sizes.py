@@ -20,6 +20,7 @@ ORDERED_QUERIES = [
     "win_loss_streaks",
     "forecast_skill_vs_rating",
     "recent_form",
+    "team_report_pages",
 ]
 
 
