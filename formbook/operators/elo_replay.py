@@ -58,23 +58,24 @@ def in_play_order(
     keys: Sequence[str],
     order: Sequence[Column],
     openings: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Bring each log's steps together and in order, number them and mark where a log begins.
 
     Openings are sorted in ahead of the matches as steps of their own, which saves a join.
+
+    Args:
+        partitions: How many partitions to deal the logs into; by default Spark decides.
     """
     steps = steps.withColumn("_played", F.lit(1))
     if openings is not None:
         steps = steps.unionByName(_opening_steps(openings, keys), allowMissingColumns=True)
         order = [F.desc("_kind"), *order]
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        steps.repartition(*keys)
-        .withColumns(
-            {"seq": F.sum("_played").over(so_far), "_opens_log": F.row_number().over(so_far) == 1}
-        )
-        .sortWithinPartitions(*keys, *order)
-    )
+    dealt = steps.repartition(partitions, *keys) if partitions else steps.repartition(*keys)
+    return dealt.withColumns(
+        {"seq": F.sum("_played").over(so_far), "_opens_log": F.row_number().over(so_far) == 1}
+    ).sortWithinPartitions(*keys, *order)
 
 
 def _opening_steps(openings: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -54,6 +54,7 @@ def pack_segments(
     start: float,
     openings: DataFrame | None = None,
     extra: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
     """Store one row per segment, whose size is limited, with its ``TERMS`` in order as arrays.
 
@@ -64,6 +65,7 @@ def pack_segments(
     Args:
         openings: Ratings from which the logs as a whole continue.
         extra: Further columns of doubles to pack.
+        partitions: How many partitions to deal the segments into; by default Spark decides.
     """
     keys, numbers = [*by, SEGMENT], [*TERMS, *extra]
     if openings is not None:
@@ -91,7 +93,7 @@ def pack_segments(
         matches long, seq long, names array<string>, opening array<double>, places array<long>,
         {", ".join(f"{name} array<double>" for name in numbers)}"""
     return checkpoint(
-        in_play_order(steps, keys, order, openings)
+        in_play_order(steps, keys, order, openings, partitions)
         .select(*keys, "seq", *STEP_FIELDS, *extra)
         .groupBy(*keys)
         .applyInArrow(pack, extended(steps.select(*keys), fields))

@@ -10,11 +10,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from formbook.operators.joins import broadcast_if_small, join_null_safe
+from formbook.operators.tasks import partitions_to_hold
 from formbook.sources.sizes import SHUFFLE_PARTITIONS_SETTING, source_rows
 from formbook.sources.workspace import checkpoint, checkpoint_table
 
@@ -36,6 +38,14 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+class _Census(NamedTuple):
+    """About how many rows all groups have and how many the long ones, and the keys of those."""
+
+    size: float = 0
+    long_size: float = 0
+    long_keys: DataFrame | None = None
+
+
 class Groups:
     """The groups of a table by the columns ``by``.
 
@@ -54,7 +64,7 @@ class Groups:
     ) -> None:
         self.by = tuple(by)
         self._rows = rows
-        self._find_long = find_long or self._with_many_rows
+        self._find_long = find_long
 
     def of_at_most(self, size: int) -> Groups:
         """These groups for a derived table that has no more than ``size`` rows in each."""
@@ -75,16 +85,25 @@ class Groups:
         return Groups(self._rows, self.by, with_many_values) if known else self
 
     @cached_property
-    def _long_keys(self) -> DataFrame | None:
-        return self._find_long()
-
-    def _with_many_rows(self) -> DataFrame | None:
+    def _census(self) -> _Census:
+        if self._find_long is not None:
+            return _Census(long_keys=self._find_long())
         limit = rows_per_task(self._rows.sparkSession)
-        if source_rows(self._rows) <= limit:
-            return None
+        if (known := source_rows(self._rows)) <= limit:
+            return _Census(known)
         rate = min(1.0, _SIGHTINGS_AT_LIMIT / limit)
         sample = self._rows.select(*self.by).sample(fraction=rate, seed=0)
-        return self._keys_where(sample, F.count("*") > limit * rate)
+        seen = checkpoint(sample.groupBy(*self.by).agg(F.count("*").alias("_seen")))
+        is_long = F.col("_seen") > limit * rate
+        in_all, in_long = seen.agg(F.sum("_seen"), F.sum(F.when(is_long, F.col("_seen")))).first()
+        if not in_long:
+            return _Census((in_all or 0) / rate)
+        keys = checkpoint(seen.select(*self.by, is_long.alias("_long")).where("_long"))
+        return _Census(in_all / rate, in_long / rate, broadcast_if_small(keys))
+
+    @property
+    def _long_keys(self) -> DataFrame | None:
+        return self._census.long_keys
 
     def _keys_where(self, rows: DataFrame, is_long: Column) -> DataFrame | None:
         keys = checkpoint(rows.groupBy(*self.by).agg(is_long.alias("_long")).where("_long"))
@@ -95,6 +114,21 @@ class Groups:
         """Whether some group has more rows than one task should take."""
         return self._long_keys is not None
 
+    @property
+    def size(self) -> float:
+        """About how many rows all groups have together; 0 if ``find_long`` spares counting them."""
+        return self._census.size
+
+    @property
+    def partitions(self) -> int | None:
+        """The ``partitions_to_hold`` all the groups."""
+        return partitions_to_hold(self._rows.sparkSession, self.size)
+
+    @property
+    def segment_partitions(self) -> int | None:
+        """The same for the segments of long groups, with room to spare as each is large."""
+        return partitions_to_hold(self._rows.sparkSession, 2 * self._census.long_size)
+
     def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the short groups and those of the long ones. Needs ``any_long``."""
         return (

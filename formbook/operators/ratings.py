@@ -50,6 +50,7 @@ def rate(
     terms = step_columns(log, rule)
     unused = set(log.rows.columns) - {*carried, *log.order, "opponent"}
     steps, order = log.rows.withColumns(terms).drop(*unused), log.oldest_first()
+    for_logs, for_segments = log.groups.partitions, log.groups.segment_partitions
 
     if log.groups.any_long:
         short, long = log.groups.separate(steps)
@@ -57,12 +58,15 @@ def rate(
         short_openings, long_openings = (
             (None, None) if openings is None else log.groups.separate(openings)
         )
-        packed = pack_segments(long, log.by, order, rule.start, long_openings)
-        whole = in_play_order(short, log.by, order, short_openings)
-        pieces = in_play_order(long, [*log.by, SEGMENT], order, segment_openings(packed, log.by))
+        packed = pack_segments(
+            long, log.by, order, rule.start, long_openings, partitions=for_segments
+        )
+        settled = segment_openings(packed, log.by)
+        whole = in_play_order(short, log.by, order, short_openings, for_logs)
+        pieces = in_play_order(long, [*log.by, SEGMENT], order, settled, for_segments)
         rated = replay(whole, rule.start, carried).union(replay(pieces, rule.start, carried))
     else:
-        rated = replay(in_play_order(steps, log.by, order, openings), rule.start, carried)
+        rated = replay(in_play_order(steps, log.by, order, openings, for_logs), rule.start, carried)
 
     expected = win_probability(F.col("elo_pre"), F.col("opp_elo_pre"), F.col("_advantage"))
     rated = (

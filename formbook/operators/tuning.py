@@ -75,7 +75,8 @@ def _number(value: float) -> str:
 def _score_in_one_pass(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
     """Shuffle and sort the logs once, and keep a rating per rule for every side."""
     steps = log.rows.withColumns(step_columns(log, _UNIT_RULE)).withColumn("_scored", has_result())
-    ordered = in_play_order(steps, log.by, log.oldest_first()).select(*STEP_FIELDS, "_scored")
+    ordered = in_play_order(steps, log.by, log.oldest_first(), partitions=log.groups.partitions)
+    ordered = ordered.select(*STEP_FIELDS, "_scored")
     settings = [(rule.k, rule.home_advantage, rule.start) for rule in rules]
     k, home_advantage, start = np.array(settings, float).T
     scales = np.array([rule.margin == "simple" for rule in rules])
@@ -105,7 +106,8 @@ def _score_in_segments(log: MatchLog, rules: Sequence[EloRule]) -> DataFrame:
     steps = log.rows.withColumns(terms).withColumns(scored)
     steps = steps.select(*log.by, *log.order, "opponent", *terms, *scored)
     segments = log.groups.segmented(steps, order)
-    packed = pack_segments(segments, log.by, order, _UNIT_RULE.start, extra=list(scored))
+    start, partitions = _UNIT_RULE.start, log.groups.segment_partitions
+    packed = pack_segments(segments, log.by, order, start, extra=[*scored], partitions=partitions)
     under_rule = {
         "opening": "array_repeat(start, size(opening))",
         "_advantage": "transform(_advantage, venue -> venue * elo_home_adv)",
