@@ -18,6 +18,7 @@ from formbook.jobs.edits import latest_edits
 from formbook.operators.cleaning import normalize_present
 from formbook.operators.groups import Groups
 from formbook.operators.ordering import with_preceding
+from formbook.operators.tasks import tasks_sized_for
 from formbook.sources.artifacts import current_run, new_run
 from formbook.sources.workspace import checkpoint_table, scratch_scope
 
@@ -44,9 +45,14 @@ class FeatureStore:
         recent = F.greatest("known_from", "date"), F.least(F.col("known_until"), expiry)
         one, won = F.lit(1), is_win().cast("int")
         record = {"games": one, "wins": won} | {name: F.col(name) for name in _GOALS}
-
-        with scratch_scope(self._spark), new_run(self._spark, self._folder) as out:
-            games = checkpoint_table(_versions(match_log, edits).where(has_result()))
+        matches = Groups(match_log.select("match_id").union(edits.select("match_id")), ["match_id"])
+
+        with (
+            tasks_sized_for(self._spark, matches.size),
+            scratch_scope(self._spark),
+            new_run(self._spark, self._folder) as out,
+        ):
+            games = checkpoint_table(_versions(match_log, edits, matches).where(has_result()))
             dated = games.where(F.isnotnull("date"))
             of_teams = _changes(games, _TEAM, *known, record).unionByName(
                 _changes(dated, _TEAM, *recent, {"recent_games": one, "recent_wins": won}),
@@ -74,7 +80,7 @@ class FeatureStore:
         return _as_of(served, at, meetings, _MEETING, HEAD_TO_HEAD_FEATURES)
 
 
-def _versions(match_log: DataFrame, edits: DataFrame) -> DataFrame:
+def _versions(match_log: DataFrame, edits: DataFrame, matches: Groups) -> DataFrame:
     """Each cleaned version of each match, with ``known_from`` and, if replaced, ``known_until``."""
     logged = match_log.selectExpr(*_ENTRY, "logged_at AS known_from").distinct()
     edited = latest_edits(edits, "edited_at").selectExpr(
@@ -84,7 +90,7 @@ def _versions(match_log: DataFrame, edits: DataFrame) -> DataFrame:
     # The next edit is the earliest of the later ones, which is the greatest of their negated times.
     followed = with_preceding(
         versions,
-        Groups(match_log.select("match_id").union(edits.select("match_id")), ["match_id"]),
+        matches,
         [F.desc_nulls_last("edited_at")],
         maxima={"until_epoch": F.expr(f"{_EPOCH} - edited_at")},
     )

@@ -138,12 +138,8 @@ class Groups:
 
     def split(self, rows: DataFrame, order: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
         """``separate`` and ``segmented`` together, for rows too costly to compute twice."""
-        marked = join_null_safe(rows, self._long_keys, self.by).withColumns(
-            {"_long": F.col("_long").isNotNull(), "_row": F.monotonically_increasing_id()}
-        )
-        stored = checkpoint_table(marked, "_long")
-        short, long = (stored.where(test).drop("_long") for test in ("NOT _long", "_long"))
-        return short.drop("_row"), self._cut(long, order)
+        short, long = self.separate(checkpoint_table(rows))
+        return short, self.segmented(long, order)
 
     def segmented(self, rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         """Store the rows of long groups with a ``SEGMENT`` number that rises with ``order``.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from formbook.functions.results import row_count
 from formbook.operators.groups import SEGMENT, Groups, rows_per_task
-from formbook.operators.joins import join_null_safe
+from formbook.operators.joins import broadcast_if_small, join_null_safe
+from formbook.operators.tasks import spread
 from formbook.sources.workspace import checkpoint, checkpoint_table
 
 # Blocks are dealt to tasks by hash, so several of them must fit in one.
@@ -38,7 +39,7 @@ def with_preceding(
     """
     sums, maxima, keys = sums or {}, maxima or {}, [*groups.by, *within]
     if not groups.any_long:
-        return _over_earlier_rows(rows, keys, order, sums, maxima)
+        return _over_earlier_rows(spread(rows, keys, groups.partitions), keys, order, sums, maxima)
 
     short, long = groups.split(rows, [*within, *order])
     totals = long.groupBy(*keys, SEGMENT).agg(
@@ -53,9 +54,11 @@ def with_preceding(
         {carried[name]: F.col(name) for name in sums},
         {carried[name]: F.col(name) for name in maxima},
     ).drop(*carried)
+    short = spread(short, keys, groups.partitions)
+    long = spread(long, [*keys, SEGMENT], groups.segment_partitions)
     local = _over_earlier_rows(long, [*keys, SEGMENT], order, sums, maxima)
     joined_up = (
-        join_null_safe(local, checkpoint_table(offsets), [*keys, SEGMENT])
+        join_null_safe(local, broadcast_if_small(checkpoint_table(offsets)), [*keys, SEGMENT])
         .withColumns({name: F.col(name) + F.col(carried[name]) for name in sums})
         .withColumns({name: F.greatest(name, carried[name]) for name in maxima})
         .drop(SEGMENT, *carried.values())

@@ -7,15 +7,30 @@ merges those by their compressed size, which says little about the memory that s
 from __future__ import annotations
 
 import math
+import threading
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from formbook.session import changed_settings
 from formbook.sources.sizes import SHUFFLE_PARTITIONS_SETTING
 
 ROWS_PER_PARTITION_SETTING = "spark.formbook.rowsPerPartition"
 # A mean: groups are dealt whole and by hash, so some partitions get a few times as many.
 DEFAULT_ROWS_PER_PARTITION = 250_000
 
+# A match takes some 20 bytes when compressed, and ten to twenty times that in a sort or a hash map.
+_SMALL_READS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
+_blocks_lock = threading.Lock()
+_open_blocks: Counter[SparkSession] = Counter()
+_changes: defaultdict[SparkSession, ExitStack] = defaultdict(ExitStack)
+
 
 def partitions_to_hold(spark: SparkSession, size: float) -> int | None:
     """How many partitions ``size`` rows need, or None if they fit the fewest that Spark makes."""
@@ -24,3 +39,35 @@ def partitions_to_hold(spark: SparkSession, size: float) -> int | None:
     wave = min(configured, spark.sparkContext.defaultParallelism)
     waves = math.ceil(size / (each * wave))
     return waves * wave if waves > 1 else None
+
+
+def spread(rows: DataFrame, keys: Sequence[str], partitions: int | None) -> DataFrame:
+    """Shuffle ``rows`` ahead of a step that needs them by ``keys``, if ``partitions`` are given."""
+    return rows.repartition(partitions, *keys) if partitions else rows
+
+
+@contextmanager
+def tasks_sized_for(spark: SparkSession, size: float) -> Iterator[None]:
+    """Lay out the scans and shuffles of the actions inside for about ``size`` rows.
+
+    This is for aggregates and joins. Shuffling their input by hand would keep Spark from combining
+    rows before the shuffle and from splitting hot keys. Blocks may overlap, also between threads;
+    the session gets its own settings back when the last one ends.
+    """
+    needed = partitions_to_hold(spark, size)
+    if needed is None:
+        yield
+        return
+    try:
+        with _blocks_lock:
+            _open_blocks[spark] += 1
+            partitions = max(needed, int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)))
+            settings = {SHUFFLE_PARTITIONS_SETTING: str(partitions), **_SMALL_READS}
+            _changes[spark].enter_context(changed_settings(spark, settings))
+        yield
+    finally:
+        with _blocks_lock:
+            _open_blocks[spark] -= 1
+            if not _open_blocks[spark]:
+                del _open_blocks[spark]
+                _changes.pop(spark, ExitStack()).close()

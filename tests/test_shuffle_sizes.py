@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import ExitStack
 from datetime import datetime
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from formbook.operators.groups import ROWS_PER_TASK_SETTING, SEGMENT
+from formbook.operators.tasks import tasks_sized_for
 from formbook.plans.catalog import named_queries
 from formbook.session import changed_settings
 from formbook.sources.sizes import SHUFFLE_PARTITIONS_SETTING
@@ -77,6 +79,8 @@ def fewest_partitions(plans: list[str], key: str = "") -> int:
     "name",
     [
         "rated_log_export",
+        "match_feature_store",
+        "match_sequence",
     ],
 )
 def test_every_shuffle_is_sized_for_the_input(run, name):
@@ -90,3 +94,15 @@ def test_segments_of_long_logs_are_rated_in_enough_tasks(run):
     rows, plans = run("rated_log_export", CROWDED | long_logs)
     assert len(rows) == MATCHES
     assert fewest_partitions([plan for plan in plans if "_opens_log" in plan], SEGMENT) >= NEEDED
+
+
+def test_overlapping_jobs_keep_their_layout_and_restore_the_session(spark):
+    with changed_settings(spark, CROWDED):
+        chosen = spark.conf.getAll
+        with pytest.raises(InterruptedError), ExitStack() as earlier_job:
+            earlier_job.enter_context(tasks_sized_for(spark, MATCHES))
+            with tasks_sized_for(spark, 2 * MATCHES):
+                earlier_job.close()
+                assert int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)) == 2 * NEEDED
+                raise InterruptedError
+        assert spark.conf.getAll == chosen
