@@ -19,6 +19,7 @@ from formbook.operators.form import FORM_MATCHES
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ratings import final_ratings, rate
 from formbook.operators.summary import summarize
+from formbook.operators.tasks import tasks_sized_for
 from formbook.sources.artifacts import OutputFolder, new_run
 from formbook.sources.uploads import LoadedLogs
 
@@ -87,20 +88,21 @@ def run_report(
     loaded = with_common_columns(open_logs(spark, source))
     with new_run(spark, folder) as out:
         log = _export_log(ingest(loaded, out), out, options, date_formats)
-        summary = summarize(
-            log,
-            final_ratings(log) if options.use_elo else None,
-            per_tournament=options.per_tournament,
-            split_phase=options.split_phase,
-            calibration_bins=options.calibration_bins,
-            scout_recent=options.scout_recent,
-        )
-        blocks = {name: summary[name] for name in summary if name != "records"}
-        written = export_blocks(blocks, out)
-        if pages:
-            # Pages start from what was written, except where the CSV leaves out the positions.
-            shown = written | {name: blocks[name] for name in SUMMARY_CSVS}
-            export_pages(shown, log.by, out, options.scout_recent)
+        with tasks_sized_for(spark, log.groups.size):
+            summary = summarize(
+                log,
+                final_ratings(log) if options.use_elo else None,
+                per_tournament=options.per_tournament,
+                split_phase=options.split_phase,
+                calibration_bins=options.calibration_bins,
+                scout_recent=options.scout_recent,
+            )
+            blocks = {name: summary[name] for name in summary if name != "records"}
+            written = export_blocks(blocks, out)
+            if pages:
+                # Pages start from what was written, except where the CSV leaves out the positions.
+                shown = written | {name: blocks[name] for name in SUMMARY_CSVS}
+                export_pages(shown, log.by, out, options.scout_recent)
     return _overview(log.rows, written)
 
 

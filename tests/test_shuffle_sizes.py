@@ -81,6 +81,8 @@ def fewest_partitions(plans: list[str], key: str = "") -> int:
         "rated_log_export",
         "match_feature_store",
         "match_sequence",
+        "team_report_pages",
+        "report_tables",
     ],
 )
 def test_every_shuffle_is_sized_for_the_input(run, name):
