@@ -83,6 +83,7 @@ def fewest_partitions(plans: list[str], key: str = "") -> int:
         "match_sequence",
         "team_report_pages",
         "report_tables",
+        "win_loss_streaks",
     ],
 )
 def test_every_shuffle_is_sized_for_the_input(run, name):
