@@ -16,6 +16,7 @@ from formbook.operators.groups import Groups
 from formbook.operators.joins import join_null_safe
 from formbook.operators.match_log import MatchLog
 from formbook.operators.ordering import with_preceding
+from formbook.operators.tasks import in_sized_tasks
 from formbook.sources.schemas import extended
 
 # Forecasts per bootstrap shard. A task holds this many times the number of resamples in memory.
@@ -100,7 +101,7 @@ def skill_against_ratings(forecasts: DataFrame, rated: MatchLog) -> DataFrame:
         .groupBy("forecaster", "match_id", "won", "p_win_pre")
         .agg(F.max_by("p", F.struct("issued_at", "forecast_id")).alias("p"))
     )
-    return (
+    scores = (
         last_words.groupBy("forecaster")
         .agg(
             row_count("matches"),
@@ -109,6 +110,7 @@ def skill_against_ratings(forecasts: DataFrame, rated: MatchLog) -> DataFrame:
         )
         .withColumn("brier_ratio", F.try_divide("brier", "rating_brier"))
     )
+    return in_sized_tasks(scores, rated.groups.size + Groups(proper, ["match_id"]).size)
 
 
 def brier_intervals(
