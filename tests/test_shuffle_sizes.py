@@ -110,3 +110,10 @@ def test_overlapping_jobs_keep_their_layout_and_restore_the_session(spark):
                 assert int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING)) == 2 * NEEDED
                 raise InterruptedError
         assert spark.conf.getAll == chosen
+
+
+@pytest.mark.parametrize("name", ["recent_form", "recent_matches", "opponent_scouting"])
+def test_last_matches_are_selected_in_enough_tasks(run, name):
+    rows, plans = run(name, CROWDED)
+    assert fewest_partitions([plan for plan in plans if "WindowGroupLimit" in plan]) >= NEEDED
+    assert rows and rows == run(name, {})[0]
